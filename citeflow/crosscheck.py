@@ -18,13 +18,15 @@ _SHARED = files("citeflow.plans") / "sql" / "shared"
 def sql_for(job: Job) -> str | None:
     """A self-contained query for the job's result, or None if that result is not exact."""
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    body = statement.read_text(encoding="utf-8")
-    inputs = dict(re.findall(r"^-- (\w+) = (\w+)$", body, re.MULTILINE))
-    used = _definitions(body, inputs)
+    return self_contained(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def self_contained(query: str) -> str:
+    """The query preceded by the shared definitions that it uses."""
+    inputs = dict(re.findall(r"^-- (\w+) = (\w+)$", query, re.MULTILINE))
+    used = _definitions(query, inputs)
     prelude = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
-    return f"WITH {prelude}\nSELECT * FROM (\n{body})" if used else body
+    return f"WITH {prelude}\nSELECT * FROM (\n{query})" if used else query
 
 
 def _definitions(query: str, inputs: Mapping[str, str]) -> dict[str, str]:

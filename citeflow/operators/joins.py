@@ -15,6 +15,9 @@ from citeflow.session import shuffle_partitions
 ROWS_PER_SHARD_SETTING = "spark.citeflow.join.rowsPerShard"
 _DEFAULT_ROWS_PER_SHARD = 10_000
 
+# Shards reach partitions by their hash, so it takes several per partition to load them evenly.
+_SHARDS_PER_PARTITION = 4
+
 _SHARDS = "_shards"
 
 
@@ -38,7 +41,8 @@ def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     rows_per_shard = int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(_DEFAULT_ROWS_PER_SHARD)))
-    shards = F.least(F.ceil(F.col("_rows") / rows_per_shard), F.lit(partitions)).cast("int")
+    most_shards = F.lit(_SHARDS_PER_PARTITION * partitions)
+    shards = F.least(F.ceil(F.col("_rows") / rows_per_shard), most_shards).cast("int")
     return (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
@@ -101,8 +105,8 @@ def _with_shard_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> D
 def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
     # The partition number separates identical rows. Unlike a random salt, it puts a row in the
     # same shard again when a lost task is recomputed.
-    shard = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col(_SHARDS))
-    return _with_shard_count(rows, keys, hot).withColumn(salt, shard).drop(_SHARDS)
+    shard = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), F.col(_SHARDS))
+    return _with_shard_count(rows, keys, hot).withColumn(salt, shard.cast("int")).drop(_SHARDS)
 
 
 def _copy(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:

@@ -32,7 +32,9 @@ def _held_out_year(policy: Policy, training_years: int) -> int:
 
 
 def _log_errors(what: str, errors: Mapping[str, float | None]) -> None:
-    logger.info("Mean absolute error of %s: %s; of the mean: %s", what, errors["model"], errors["mean"])
+    if errors["model"] is not None:
+        message = "Mean absolute error of %s: %.2f, against %.2f for always predicting the mean"
+        logger.info(message, what, errors["model"], errors["mean"])
 
 
 def forecast_monthly_tickets(
@@ -194,16 +196,17 @@ def segment_drivers(
     measures = [F.log("tickets"), F.col("mean_mph"), F.col("school_share"), F.col("work_share")]
     profiles, spread = materialize_and_measure(
         profiles,
-        plates=F.count("*"),
         means=F.array(*map(F.avg, measures)),
         deviations=F.array(*map(F.stddev_pop, measures)),
     )
-    if not spread["plates"]:
-        return profiles.withColumn("segment", F.lit(0))
     point = [
-        (measure - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (measure - mean) / deviation
         for measure, mean, deviation in zip(measures, spread["means"], spread["deviations"])
+        if deviation is not None and deviation > 1e-12
     ]
+    if not point:
+        # No measure tells the plates apart, and Spark's k-means fails on a single distinct point.
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=segments, seed=seed, maxIter=60, tol=2e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from citeflow.catalog import Job
-from citeflow.crosscheck import sql_for
+from citeflow.crosscheck import self_contained, sql_for
 from citeflow.schemas import TABLES
 
 
@@ -25,6 +25,11 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query_shared(data_dir: str | Path, query: str) -> list[tuple]:
+    """The rows of a query that may use the shared SQL definitions."""
+    return duck(data_dir).sql(self_contained(query)).fetchall()
+
+
 def _without_zone(table: pa.Table) -> pa.Table:
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
