@@ -2,7 +2,6 @@
 
 import argparse
 import ast
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -10,7 +9,6 @@ from typing import Any
 
 from citeflow import catalog
 from citeflow.policy import DEFAULT_POLICY
-from citeflow.reporting import logger
 from citeflow.session import build_session
 
 _POLICY_FLAGS = ("first_year", "as_of", "min_reading", "max_reading")
@@ -81,8 +79,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if unknown := sorted(set(options) - set(catalog.options(job))):
         parser.error(f"{arguments.job} does not take {', '.join(unknown)}")
 
-    logging.basicConfig(format="%(message)s")
-    logger.setLevel(logging.INFO)
     result = job(build_session(arguments.master), arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)

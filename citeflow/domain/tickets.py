@@ -19,10 +19,9 @@ REJECT_COLUMNS = ("id", "license_plate", READING, "speed_limit", "ticket_time",
 
 
 def ticket_rules(policy: Policy) -> list[Rule]:
-    """The nine rules, for tickets that have been through ``with_issue_time``."""
-    issued_at = F.col("issued_at")
-    too_early = issued_at < times.utc_new_year(policy.first_year)
-    too_late = issued_at >= times.utc_new_year(policy.as_of.year + 1)
+    """The nine rules that a valid ticket passes."""
+    too_early = times.is_before_year(F.col("ticket_time"), policy.first_year)
+    too_late = times.is_after_year(F.col("ticket_time"), policy.as_of.year)
     # The messages, in the order in which they are reported.
     return [
         required("id", "Missing ticket ID"),
@@ -40,10 +39,17 @@ def ticket_rules(policy: Policy) -> list[Rule]:
 def with_issue_time(tickets: DataFrame) -> DataFrame:
     """Add the instant ``issued_at`` and the date as written, ``issued_on``; null if unreadable."""
     text = F.col("ticket_time")
-    # Spark copies a projected expression into every filter that uses it. Exploding a one-element
-    # array instead makes it parse each time once.
-    parsed = tickets.withColumn("issued_at", F.explode(F.array(times.instant(text))))
-    return parsed.withColumn("issued_on", F.when(F.isnotnull("issued_at"), times.written_day(text)))
+    issued_on = F.when(times.is_readable(text), times.written_day(text))
+    return tickets.withColumns({"issued_at": times.instant(text), "issued_on": issued_on})
+
+
+def with_readable_time(tickets: DataFrame) -> DataFrame:
+    """The tickets whose time can be read, with ``issued_at`` and ``issued_on``."""
+    # Filtering the result of with_issue_time would make Spark match the pattern twice.
+    text = F.col("ticket_time")
+    return tickets.where(times.is_readable(text)).withColumns(
+        {"issued_at": times.named_instant(text), "issued_on": times.written_day(text)}
+    )
 
 
 def with_fee(tickets: DataFrame, policy: Policy) -> DataFrame:
@@ -59,17 +65,17 @@ def checked(tickets: DataFrame, policy: Policy) -> DataFrame:
 
 def valid(tickets: DataFrame, policy: Policy) -> DataFrame:
     """The tickets that break no rule, with issue time and fee."""
-    return with_fee(with_issue_time(tickets).where(passes(ticket_rules(policy))), policy)
+    return with_fee(with_issue_time(tickets.where(passes(ticket_rules(policy)))), policy)
 
 
 def dated(tickets: DataFrame, policy: Policy) -> DataFrame:
     """The valid tickets whose time can be read. Their days lie within the policy's years."""
-    return valid(tickets, policy).where(F.isnotnull("issued_at"))
+    return with_fee(with_readable_time(tickets.where(passes(ticket_rules(policy)))), policy)
 
 
 def with_clock(tickets: DataFrame) -> DataFrame:
-    """Of tickets with issue time, those that have a readable time of day."""
-    return tickets.where(F.isnotnull("issued_at") & times.has_clock(F.col("ticket_time")))
+    """Of tickets with a readable time, those that have a time of day."""
+    return tickets.where(times.has_clock(F.col("ticket_time")))
 
 
 def has_plausible_reading(policy: Policy) -> Column:

@@ -10,27 +10,57 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _DATE_LENGTH = len("yyyy-MM-dd")
+_NAMES_OF_UTC = ("UTC", "Etc/UTC", "GMT")
 
 
-def instant(text: Column) -> Column:
-    """The instant that an ISO date or date-time names, or null for any other text.
+def is_readable(text: Column) -> Column:
+    """Whether the text is a real ISO date, alone or with a clock time and an optional offset.
 
-    A bare date is midnight and a time without an offset is UTC. The patterns come first because
-    Spark's cast also accepts text such as ``2023`` or ``10:15``.
+    Spark's cast alone would also accept text such as ``2023`` or ``10:15``.
     """
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    in_utc = F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
-    return F.when(text.rlike(rf"^{_DATE}(?:{_CLOCK})?\z"), in_utc).when(
-        text.rlike(rf"^{_DATE}{_CLOCK}{_OFFSET}\z"), text.try_cast("timestamp")
-    )
+    return text.rlike(rf"^{_DATE}(?:{_CLOCK}{_OFFSET}?)?\z") & written_day(text).isNotNull()
 
 
-def written_day(text: Column) -> Column:
+def written_day(readable: Column) -> Column:
     """The date that a readable time starts with, whatever its offset."""
-    return F.substring(text, 1, _DATE_LENGTH).try_cast("date")
+    return readable.try_cast("date")
+
+
+def named_instant(readable: Column) -> Column:
+    """The instant of a readable time. A bare date is midnight, and no offset means UTC."""
+    # The first condition is settled while planning, so a session in UTC pays only for the cast.
+    zoned = (
+        F.when(F.current_timezone().isin(*_NAMES_OF_UTC), readable)
+        .when(readable.rlike(rf"{_OFFSET}\z"), readable)
+        .otherwise(F.concat(readable, F.when(has_clock(readable), "Z").otherwise("T00:00:00Z")))
+    )
+    return zoned.try_cast("timestamp")
+
+
+def instant(text: Column) -> Column:
+    """The instant that the text names, or null if it is not readable."""
+    return F.when(is_readable(text), named_instant(text))
+
+
+def is_before_year(text: Column, year: int) -> Column:
+    """Whether the text names an instant before a UTC year; null or false if it does not.
+
+    An offset moves a time by less than a day, so text that sorts after the year's first day is
+    not parsed at all.
+    """
+    return F.when(text < f"{year:04d}-01-02", instant(text) < _utc_new_year(year))
+
+
+def is_after_year(text: Column, year: int) -> Column:
+    """Whether the text names an instant after a UTC year; null or false if it does not."""
+    return F.when(text >= f"{year:04d}-12-31", instant(text) >= _utc_new_year(year + 1))
+
+
+def _utc_new_year(year: int) -> Column:
+    return F.lit(f"{year:04d}-01-01T00:00:00Z").cast("timestamp")
 
 
 def has_clock(text: Column) -> Column:
@@ -43,11 +73,6 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^(?!0000){_DATE}\z"), text.try_cast("date"))
 
 
-def utc_new_year(year: int) -> Column:
-    """The first instant of a year in UTC."""
-    return F.lit(f"{year:04d}-01-01T00:00:00Z").cast("timestamp")
-
-
 def period_number(moment: Column, seconds: int) -> Column:
     """The number of whole periods of the given length between 1970 and an instant."""
     return F.floor(F.unix_seconds(moment) / seconds)

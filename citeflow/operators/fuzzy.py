@@ -1,15 +1,14 @@
 """Finding all strings that are at most one edit apart, without comparing all pairs.
 
-A target is cut into segments and indexed once per segment, under everything but that segment. One
-edit touches one segment, so a query finds its target under at least one of those keys. Up to
-``_MAX_SEGMENTS`` characters a segment is a single character, and the alphabet bounds how many
-targets share a key. Longer texts get longer segments, which keeps their cost linear.
+A target is indexed once per character, under everything before and after that character. One edit
+touches one place, so a query finds its target under at least one of those keys, and the alphabet
+bounds how many targets share a key. Only hashes are shuffled, however long the strings are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_SEGMENTS = 16
+_BLOCK_LENGTH = 256
 
 
 def within_one_edit(queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -17,30 +16,41 @@ def within_one_edit(queries: DataFrame, targets: DataFrame) -> DataFrame:
 
     The inputs hold distinct, non-empty strings in their columns ``query`` and ``target``.
     """
-    query_length = F.length("query")
-    probes = queries.select(
-        "query", F.explode(F.sequence(query_length - 1, query_length + 1)).alias("_length")
+    queries = queries.select("query", F.xxhash64("query").alias("_query"))
+    targets = targets.select("target", F.xxhash64("target").alias("_target"))
+    length = F.length("query")
+    probes = queries.withColumn("_length", F.explode(F.sequence(length - 1, length + 1)))
+    candidates = (
+        _keys(probes.where(F.col("_length") > 0), "query")
+        .join(_keys(targets.withColumn("_length", F.length("target")), "target"), "_key")
+        .select("_query", "_target")
+        .distinct()
     )
-    index = targets.select("target", F.length("target").alias("_length"))
-    distance = F.levenshtein("query", "target", 1)
     return (
-        _with_keys(probes.where(F.col("_length") > 0), "query")
-        .join(_with_keys(index, "target"), "_key")
-        .select("query", "target", distance.alias("distance"))
+        candidates.join(queries, "_query")
+        .join(targets, "_target")
+        .select("query", "target", F.levenshtein("query", "target", 1).alias("distance"))
         .where(F.col("distance") >= 0)
-        .distinct()
     )
 
 
-def _with_keys(rows: DataFrame, text: str) -> DataFrame:
-    """One ``_key`` per segment of a target of ``_length``, made of what lies before and after."""
-    length, segment = F.col("_length"), F.col("_segment")
-    segments = F.least(length, F.lit(_MAX_SEGMENTS))
-
-    def start_of(number: Column) -> Column:
-        return F.floor(number * length / segments).cast("int")
+def _keys(rows: DataFrame, text: str) -> DataFrame:
+    """The text's hash with one ``_key`` per character of a target of ``_length``.
 
-    before, after = F.left(text, start_of(segment)), F.right(text, length - start_of(segment + 1))
-    return rows.withColumn("_segment", F.explode(F.sequence(F.lit(0), segments - 1))).select(
-        text, F.xxhash64(length, segment, before, after).alias("_key")
+    What lies outside a block of characters is hashed once for the whole block, so a long text is
+    not read again for each of its characters.
+    """
+    length, start, place = F.col("_length"), F.col("_start"), F.col("_place")
+    size = F.least(length - start, F.lit(_BLOCK_LENGTH))
+    rest = length - start - size
+    starts = F.sequence(F.lit(0), length - 1, F.lit(_BLOCK_LENGTH))
+    blocks = rows.withColumn("_start", F.explode(starts)).select(
+        f"_{text}",
+        F.xxhash64(length, start, F.left(text, start), F.right(text, rest)).alias("_outside"),
+        F.substr(text, start + 1, F.length(text) - start - rest).alias("_block"),
+        size.alias("_size"),
+    )
+    before, after = F.left("_block", place), F.right("_block", F.col("_size") - place - 1)
+    return blocks.withColumn("_place", F.explode(F.sequence(F.lit(0), F.col("_size") - 1))).select(
+        f"_{text}", F.xxhash64("_outside", place, before, after).alias("_key")
     )

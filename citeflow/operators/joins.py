@@ -95,20 +95,18 @@ def skew_safe_join(
 
 def _with_shard_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     # Structs compare their nulls as equal, so a flood of null keys is spread like any other.
-    return (
-        rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-        .withColumn(_SHARDS, F.coalesce(_SHARDS, F.lit(1)))
-        .drop("_hot_key")
-    )
+    is_that_key = F.struct(*keys) == F.col("_hot_key")
+    return rows.join(F.broadcast(hot), is_that_key, "left").drop("_hot_key")
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
     # The partition number separates identical rows. Unlike a random salt, it puts a row in the
     # same shard again when a lost task is recomputed.
-    shard = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), F.col(_SHARDS))
-    return _with_shard_count(rows, keys, hot).withColumn(salt, shard.cast("int")).drop(_SHARDS)
+    lot = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    shard = F.when(F.isnull(_SHARDS), 0).otherwise(F.pmod(lot, F.col(_SHARDS)).cast("int"))
+    return _with_shard_count(rows, keys, hot).withColumn(salt, shard).drop(_SHARDS)
 
 
 def _copy(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    every_shard = F.explode(F.sequence(F.lit(0), F.col(_SHARDS) - 1))
+    every_shard = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(_SHARDS) - 1)))
     return _with_shard_count(rows, keys, hot).withColumn(salt, every_shard).drop(_SHARDS)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citeflow.session import shuffle_partitions
-from citeflow.sources.workspace import materialize
+from citeflow.sources.workspace import materialize_and_measure
 
 _CUTS_PER_PARTITION = 8
 _MAX_CUTS = 8192
@@ -98,7 +98,8 @@ class OrderedGroups:
         """Add one column per measure."""
         position = F.struct(*self.order)
         slices = Window.partitionBy(self.key).orderBy(_SLICE)
-        rows = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
+        # Naming the flag here lets a later scan's filter on it pass this window.
+        rows = Window.partitionBy(self.key, _SLICE, _IS_CUT).orderBy(*self.order)
         inbox = {f"_carried_{name}": measure for name, measure in measures.items()}
 
         # Only groups that were cut take part, so there are at most two rows per cut to broadcast.
@@ -122,12 +123,15 @@ def ordered_groups(rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGr
     The cut points are a fixed-size uniform sample of the rows, so a group gets slices in
     proportion to its size, wherever in the order its rows crowd. Most groups stay in one piece.
     """
-    rows = materialize(rows)
+    rows, measured = materialize_and_measure(rows, count=F.count("*"))
     cut_count = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
     position = F.struct(*order)
+    lot = F.pmod(F.xxhash64(key, "_cut"), F.lit(max(measured["count"], 1)))
     cuts = (
         rows.select(key, position.alias("_cut"))
-        .orderBy(F.xxhash64(key, "_cut"), key, "_cut")
+        # Without the filter every task would send its own full sample to the one that merges them.
+        .where(lot < 2 * cut_count)
+        .orderBy(lot, key, "_cut")
         .limit(cut_count)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))

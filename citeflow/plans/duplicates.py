@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeflow.domain import registers
 from citeflow.domain.dataset import Dataset
-from citeflow.domain.tickets import totals, with_clock, with_issue_time
+from citeflow.domain.tickets import totals, with_clock, with_readable_time
 from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.ordered import ordered_groups, previous
 from citeflow.policy import DEFAULT_POLICY, Policy
@@ -100,7 +100,7 @@ def double_issued_tickets(
     """
     tickets = Dataset(spark, data_dir).tickets.dropna(subset=["id", "license_plate"])
     stops = (
-        with_clock(with_issue_time(tickets))
+        with_clock(with_readable_time(tickets))
         .groupBy("license_plate", "id")
         .agg(F.min(F.unix_micros("issued_at")).alias("micros"))
     )

@@ -10,8 +10,9 @@ from citeflow.domain.quality_report import quality_reports
 from citeflow.domain.questions import NAME
 from citeflow.domain.tickets import checked
 from citeflow.policy import DEFAULT_POLICY, Policy
-from citeflow.reporting import log_table
+from citeflow.reporting import report_tables
 from citeflow.schemas import TICKET_FIELDS
+from citeflow.session import side_by_side
 from citeflow.sources import automobile_xml, people_csv, ticket_json
 from citeflow.sources.stored import publish
 from citeflow.sources.workspace import materialize
@@ -27,8 +28,8 @@ def ticket_reports_from_files(
     """Read the raw files, validate and audit the tickets, and answer the three questions.
 
     Question 1 is the busiest officer, 2 the three busiest months and 3 the ten highest payers.
-    The reports on quality, keys and trends are logged. With an ``output_dir`` they and the answers
-    are also stored there, one table each.
+    Quality, keys and trends are reported on the side. With an ``output_dir`` those reports and the
+    answers are also stored there, one table each.
     """
     reports = build_reports(
         ticket_json.read_tickets(spark, data_dir).select(*TICKET_FIELDS),
@@ -37,10 +38,9 @@ def ticket_reports_from_files(
         policy,
     )
     if output_dir:
-        reports = {name: publish(rows, f"{output_dir}/{name}") for name, rows in reports.items()}
+        reports = side_by_side(lambda name, rows: publish(rows, f"{output_dir}/{name}"), reports)
     answers = reports.pop("answers")
-    for title, report in reports.items():
-        log_table(title, report)
+    report_tables(reports)
     return answers
 
 
@@ -48,9 +48,12 @@ def build_reports(
     tickets: DataFrame, people: DataFrame, automobiles: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
     """All reports of the analysis by name. Each input is computed once, however many use it."""
-    tickets = materialize(checked(tickets, policy))
-    people = materialize(people.select("id", *NAME, "profession"))
-    automobiles = materialize(automobiles.select("license_plate", "person_id"))
+    inputs = {
+        "tickets": checked(tickets, policy).drop("issued_at"),
+        "people": people.select("id", *NAME, "profession"),
+        "automobiles": automobiles.select("license_plate", "person_id"),
+    }
+    tickets, people, automobiles = side_by_side(lambda name, rows: materialize(rows, name), inputs).values()
 
     officers = registers.officers(people, policy)
     valid = tickets.where("is_valid")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
 from citeflow.operators.profiling import infer_types
-from citeflow.reporting import logger
+from citeflow.reporting import report
 from citeflow.schemas import AUTOMOBILE_FIELDS, PERSON_FIELDS, TICKET_FIELDS
 from citeflow.sources import automobile_xml, people_csv, ticket_json
 from citeflow.sources.raw_files import PEOPLE_FILES, TICKET_FILES
@@ -14,13 +14,13 @@ from citeflow.sources.workspace import materialize, new_folder
 
 
 def load_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the people files into one typed table, and log its schema and row count.
+    """Read the people files into one typed table, and report its schema and row count.
 
     Short lines are padded, surplus fields are dropped and a bad birth date becomes null, so no
     line stops the load or goes missing.
     """
     people = people_csv.read_people(spark, data_dir).select(*PERSON_FIELDS)
-    logger.info("Loaded %d people: %s", people.count(), people.schema.simpleString())
+    report(f"Loaded {people.count()} people: {people.schema.simpleString()}")
     return people
 
 

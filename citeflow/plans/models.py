@@ -1,7 +1,7 @@
 """Models learned from the tickets.
 
 The predictive ones hold out the policy's last full year: they learn from the years before it,
-predict it, and log how well they did.
+predict it, and report how well they did.
 """
 
 from collections.abc import Mapping
@@ -19,7 +19,7 @@ from citeflow.domain.tickets import READING, has_plausible_reading
 from citeflow.operators.scoring import area_under_roc
 from citeflow.operators.timelines import fill_range
 from citeflow.policy import DEFAULT_POLICY, Policy
-from citeflow.reporting import logger
+from citeflow.reporting import report
 from citeflow.sources.workspace import materialize, materialize_and_measure
 
 _PLATE = "license_plate"
@@ -31,10 +31,12 @@ def _held_out_year(policy: Policy, training_years: int) -> int:
     return policy.last_full_year
 
 
-def _log_errors(what: str, errors: Mapping[str, float | None]) -> None:
+def _report_errors(what: str, errors: Mapping[str, float | None]) -> None:
     if errors["model"] is not None:
-        message = "Mean absolute error of %s: %.2f, against %.2f for always predicting the mean"
-        logger.info(message, what, errors["model"], errors["mean"])
+        report(
+            f"Mean absolute error of {what}: {errors['model']:.2f},"
+            f" against {errors['mean']:.2f} for always predicting the mean"
+        )
 
 
 def forecast_monthly_tickets(
@@ -71,7 +73,7 @@ def forecast_monthly_tickets(
         model=F.avg(F.abs(F.col("forecast") - F.col("actual_count"))),
         mean=F.avg(F.abs(F.col("past_mean") - F.col("actual_count"))),
     )
-    _log_errors("the monthly forecast", errors)
+    _report_errors("the monthly forecast", errors)
     return forecast.drop("past_mean")
 
 
@@ -101,7 +103,7 @@ def estimate_missing_readings(
         model=F.avg(F.abs(known - F.col("estimated_mph"))),
         mean=F.avg(F.abs(known - model.mean)),
     )
-    _log_errors("the estimated readings", errors)
+    _report_errors("the estimated readings", errors)
     return estimates
 
 
@@ -142,7 +144,8 @@ def predict_repeat_offence(
         # Fewer digits make the risks independent of the order in which tasks added up their sums.
         F.bround(1 / (1 + F.exp(-log_odds)), 6).alias("risk"),
     ).where(F.col("past_tickets") > 0)
-    logger.info("Area under the ROC curve of the risk: %s", area_under_roc(risks, "risk", "reoffended"))
+    area = area_under_roc(risks, "risk", "reoffended")
+    report(f"Area under the ROC curve of the risk: {'undefined' if area is None else round(area, 3)}")
     return risks
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from citeflow.domain import registers
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.quality_report import quality_reports, rejects
-from citeflow.domain.tickets import ticket_rules, with_issue_time
+from citeflow.domain.tickets import ticket_rules
 from citeflow.functions.times import year_and_month
 from citeflow.operators import rules
 from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.rules import Rule
 from citeflow.policy import DEFAULT_POLICY, Policy
-from citeflow.reporting import log_table
+from citeflow.reporting import report_tables
 from citeflow.schemas import TICKET_FIELDS
 from citeflow.sources.stored import publish
 from citeflow.sources.workspace import new_folder
@@ -25,11 +25,10 @@ def validate_tickets(
 ) -> DataFrame:
     """Check every ticket against the nine rules and flag it, dropping nothing.
 
-    Also logs the quality score, the failures per message and five sample rejects.
+    Also reports the quality score, the failures per message and five sample rejects.
     """
     checked = Dataset(spark, data_dir, policy).checked_tickets
-    for title, report in quality_reports(checked, policy).items():
-        log_table(title, report)
+    report_tables(quality_reports(checked, policy))
     return checked.select(*TICKET_FIELDS, "validation_errors", "is_valid")
 
 
@@ -48,7 +47,7 @@ def invalid_tickets(
 
 
 def _ticket_tally(data: Dataset) -> DataFrame:
-    return rules.tally(with_issue_time(data.tickets), ticket_rules(data.policy))
+    return rules.tally(data.tickets, ticket_rules(data.policy))
 
 
 def quality_summary(
@@ -135,7 +134,7 @@ def ticket_attrition(
         data.checked_tickets.select(
             F.inline(F.array(lookup("officer", "officer_id"), lookup("plate", "license_plate"))),
             "is_valid",
-            F.isnotnull("issued_at").alias("is_dated"),
+            F.isnotnull("issued_on").alias("is_dated"),
             "fee",
         )
         .groupBy("lookup", "key", "is_valid", "is_dated")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.readings import ROAD
-from citeflow.domain.tickets import READING, has_plausible_reading, with_clock, with_issue_time
+from citeflow.domain.tickets import READING, has_plausible_reading, with_clock, with_readable_time
 from citeflow.operators.effects import crossed_effects
 from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.ordered import ordered_groups, previous, running_sum, weighted_median
@@ -29,14 +29,14 @@ def check_radar_readings(
     )
     return (
         Dataset(spark, data_dir, policy)
-        .valid_tickets.where(~has_plausible_reading(policy) | F.isnull("issued_at"))
+        .valid_tickets.where(~has_plausible_reading(policy) | F.isnull("issued_on"))
         .select(
             "id",
             "officer_id",
             READING,
             "ticket_time",
             status.alias("reading_status"),
-            F.isnull("issued_at").alias("time_unreadable"),
+            F.isnull("issued_on").alias("time_unreadable"),
         )
     )
 
@@ -92,7 +92,7 @@ def stuck_radar_runs(spark: SparkSession, data_dir: str, *, min_tickets: int = 5
         raise ValueError("A run has at least two tickets")
     tickets = Dataset(spark, data_dir).tickets.dropna(subset=["id", "officer_id", READING])
     stops = (
-        with_clock(with_issue_time(tickets))
+        with_clock(with_readable_time(tickets))
         .select("officer_id", "issued_at", "id", F.col(READING).alias("reading"))
         .distinct()
     )

@@ -15,7 +15,7 @@ from citeflow.domain.dataset import Dataset
 from citeflow.domain.readings import HOUR_OF_DAY, ROAD, fit_reading_model, with_hour
 from citeflow.domain.tickets import READING, has_plausible_reading
 from citeflow.policy import DEFAULT_POLICY, Policy
-from citeflow.reporting import logger
+from citeflow.reporting import report
 from citeflow.sources.workspace import materialize, materialize_and_measure
 
 # What a fault is taken to look like: the share of readings that it spoils, or the standard
@@ -44,7 +44,10 @@ def detect_faulty_radar_periods(
     a working radar does.
     """
     readings, normal = _learn_normal(Dataset(spark, data_dir, policy))
-    logger.info("Normal radar behaviour: %s", normal)
+    report(
+        f"Normally {normal.implausible_share:.1%} of the readings are implausible, and the others"
+        f" stray from what is expected by {normal.deviation_mph:.1f} mph"
+    )
     days = _evidence_per_day(readings, normal)
     return (
         _faulty_days(days, min_evidence)

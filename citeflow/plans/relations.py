@@ -178,18 +178,19 @@ def match_mistyped_plates(spark: SparkSession, data_dir: str, *, min_length: int
     letters and digits would match too much and are left out.
     """
     data = Dataset(spark, data_dir)
-
-    def with_form(plates: DataFrame, name: str) -> DataFrame:
-        formed = plates.withColumn(name, plate_form(_PLATE))
-        return formed.where(F.length(name) >= min_length)
-
-    orphans = integrity.orphans(data.tickets, _PLATE, data.automobiles, _PLATE)
-    unregistered = materialize(with_form(orphans.toDF(_PLATE, "tickets"), "query"))
-    registered = materialize(
-        with_form(registers.registered_plates(data.automobiles), "target")
-        .groupBy("target")
+    # Written out first, or Spark would push the length filter down to every ticket and vehicle.
+    orphans = materialize(integrity.orphans(data.tickets, _PLATE, data.automobiles, _PLATE))
+    forms = materialize(
+        registers.registered_plates(data.automobiles)
+        .groupBy(plate_form(_PLATE).alias("target"))
         .agg(F.count("*").alias("plates"), F.min(_PLATE).alias("lowest_plate"))
     )
+    unregistered = (
+        orphans.toDF(_PLATE, "tickets")
+        .withColumn("query", plate_form(_PLATE))
+        .where(F.length("query") >= min_length)
+    )
+    registered = forms.where(F.length("target") >= min_length)
     matches = within_one_edit(unregistered.select("query").distinct(), registered.select("target"))
     closest = (
         matches.join(registered, "target")

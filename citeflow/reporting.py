@@ -1,16 +1,37 @@
-"""Logging of the small side reports that jobs give beside their result."""
+"""The small side reports that jobs give beside their result.
+
+They go to the logger ``citeflow``, or to standard error if the application has not set up logging.
+"""
 
 import logging
+import sys
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-logger = logging.getLogger("citeflow")
+from citeflow.session import side_by_side
+
+_logger = logging.getLogger("citeflow")
+_logger.setLevel(logging.INFO)
+
+
+def report(message: str) -> None:
+    """Tell whoever runs the job."""
+    if _logger.hasHandlers():
+        _logger.info(message)
+    else:
+        print(message, file=sys.stderr)
+
+
+def report_tables(tables: Mapping[str, DataFrame]) -> None:
+    """Report tables whose size does not grow with the data, such as a summary or a top ten."""
+    for text in side_by_side(_as_text, tables).values():
+        report(text)
 
 
-def log_table(title: str, report: DataFrame) -> None:
-    """Log a report whose size does not grow with the data, such as a summary or a top ten."""
-    lines = [report.columns]
-    lines += [["null" if value is None else str(value) for value in row] for row in report.collect()]
+def _as_text(title: str, rows: DataFrame) -> str:
+    lines = [rows.columns]
+    lines += [["null" if value is None else str(value) for value in row] for row in rows.collect()]
     widths = [max(map(len, column)) for column in zip(*lines)]
     table = "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
-    logger.info("%s\n%s\n", title, table)
+    return f"{title}\n{table}\n"

@@ -1,8 +1,11 @@
 """A Spark session with the settings that suit these jobs. Callers may bring their own instead."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,3 +28,15 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(
+    action: Callable[[str, DataFrame], Any], tables: Mapping[str, DataFrame]
+) -> dict[str, Any]:
+    """Run an action on each of a few named tables at once, so that their Spark jobs overlap."""
+    with ThreadPoolExecutor() as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(action), name, rows)
+            for name, rows in tables.items()
+        }
+    return {name: outcome.result() for name, outcome in running.items()}

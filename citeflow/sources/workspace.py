@@ -22,18 +22,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that has not been used before."""
-    return f"{shared_folder(spark)}/citeflow/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder, below one that holds only what this application wrote."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/citeflow/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, name: str = "scratch") -> DataFrame:
     """Compute the rows once and read them back, for results that several steps need.
 
     They go to a Parquet table rather than through ``DataFrame.checkpoint``, which keeps the
     planner's size estimate. A table has a true size, so Spark knows when it may be broadcast, and
     estimates cannot snowball in a loop of joins.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
+    folder = new_folder(rows.sparkSession, name)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

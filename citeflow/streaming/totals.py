@@ -53,7 +53,7 @@ def stream_hourly_counts(
     """
     output_dir = output_dir or new_folder(spark, "stream_hourly_counts")
     arriving = stream_table(spark, data_dir, "tickets", files_per_batch)
-    timed = tickets.with_clock(tickets.valid(arriving, policy))
+    timed = tickets.with_clock(tickets.dated(arriving, policy))
     is_late = F.unix_micros("delivered_at") - F.unix_micros("issued_at") > late_after_seconds * 1_000_000
 
     late = StoredTable(spark, f"{output_dir}/late_tickets", DELIVERED_TICKET)

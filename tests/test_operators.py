@@ -174,6 +174,21 @@ def test_no_pair_within_one_edit_is_missed(spark):
     assert_same_rows(rows_of(pairs), [row for row in distances if row[2] <= 1])
 
 
+def test_one_edit_is_found_anywhere_in_a_very_long_text(spark):
+    target = "".join(random.Random(6).choices("ABCDEFGH", k=513))
+    edited = {
+        target[:at] + new + target[at + cut :]
+        for at in (0, 1, 254, 255, 256, 257, 511, 512)
+        for new, cut in (("", 1), ("#", 1), ("#", 0))
+    } | {target + "#"}
+    queries = [target, f"#{target[1:-1]}#", *edited]
+    pairs = within_one_edit(
+        spark.createDataFrame([(text,) for text in queries], "query string"),
+        spark.createDataFrame([(target,)], "target string"),
+    )
+    assert_same_rows(rows_of(pairs), [(target, target, 0), *((text, target, 1) for text in edited)])
+
+
 def test_the_bloom_filter_passes_all_members_and_few_others(spark):
     values = spark.range(60_000).select("id", F.col("id").cast("string").alias("text"))
     members = bloom.build_filter(values.where("id < 20000"), "text")
