@@ -45,6 +45,12 @@ class Dataset:
         """Later deliveries, still nested."""
         return tables.read_table(self.spark, self.data_dir, "ticket_batches")
 
+    @cached_property
+    def ticket_versions(self) -> DataFrame:
+        """Every delivery of every ticket that has an id, from the table and the later batches."""
+        later = ticket_json.flatten(self.ticket_batches, "delivered_at")
+        return self.tickets.unionByName(later).dropna(subset="id")
+
     @cached_property
     def checked_tickets(self) -> DataFrame:
         """All tickets with issue time, fee and the outcome of validation."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.domain.tickets import totals
-from citeflow.functions.times import year_and_month, year_month_label
+from citeflow.functions.times import month_name, year_and_month, year_month_label
 from citeflow.operators.integrity import key_audit
 from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.ranking import top
@@ -68,8 +68,7 @@ def per_season(per_month: DataFrame) -> DataFrame:
     months = per_month.groupBy(F.col("month").alias("month_num")).agg(
         F.sum("ticket_count").alias("ticket_count")
     )
-    name = F.monthname(F.make_date(F.lit(1970), "month_num", F.lit(1)))
-    return _in_order(months.select(name.alias("month"), "*"), "month_num")
+    return _in_order(months.select(month_name(F.col("month_num")).alias("month"), "*"), "month_num")
 
 
 def _in_order(periods: DataFrame, *keys: str) -> DataFrame:

@@ -93,6 +93,11 @@ def year_and_month(day: Column | str) -> list[Column]:
     return [F.year(day).alias("year"), F.month(day).alias("month")]
 
 
+def month_name(month: Column) -> Column:
+    """The English three-letter name of a month from 1 to 12."""
+    return F.monthname(F.make_date(F.lit(1970), month, F.lit(1)))
+
+
 def year_month_label(year: Column, month: Column) -> Column:
     """The year followed by the unpadded month: January 2021 is ``20211``. Do not sort by it."""
     return F.concat(year.cast("string"), month.cast("string"))

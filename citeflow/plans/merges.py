@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeflow.domain.dataset import Dataset
 from citeflow.operators.versions import history, merge_changes, winners
 from citeflow.schemas import PERSON_FIELDS
-from citeflow.sources import automobile_xml, people_csv, ticket_json
+from citeflow.sources import automobile_xml, people_csv
 from citeflow.sources.stored import StoredTable, publish
 from citeflow.sources.workspace import materialize, new_folder
 
@@ -100,7 +100,5 @@ def ticket_version_history(
     Both the loaded tickets and the later batches count. Sending a ticket again adds no version.
     """
     output_dir = output_dir or new_folder(spark, "ticket_version_history")
-    data = Dataset(spark, data_dir)
-    deliveries = data.tickets.unionByName(ticket_json.flatten(data.ticket_batches, "delivered_at"))
-    versions = history(deliveries.dropna(subset="id"), "id", "delivered_at")
+    versions = history(Dataset(spark, data_dir).ticket_versions, "id", "delivered_at")
     return publish(versions, f"{output_dir}/ticket_history")

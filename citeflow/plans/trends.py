@@ -12,9 +12,11 @@ from citeflow.domain.dataset import Dataset
 from citeflow.domain.months import count_per_month_number, month_range, with_year_and_month
 from citeflow.domain.tickets import with_clock, with_issue_time
 from citeflow.functions import times
+from citeflow.operators.ranking import first_per_group
 from citeflow.operators.timelines import fill_gaps, fill_range
 from citeflow.policy import DEFAULT_POLICY, Policy
 
+_SEASONS = ["winter", "spring", "summer", "autumn"]
 _HOURS_PER_WEEK = 7 * 24
 _HOURS_FROM_MONDAY_TO_EPOCH = 3 * 24
 
@@ -95,6 +97,48 @@ def monthly_growth(
     )
 
 
+def _months_of_full_years(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
+    counts = count_per_month_number(Dataset(spark, data_dir, policy).dated_tickets)
+    months = fill_range(counts, "month_number", month_range(policy.first_year, policy.last_full_year))
+    return with_year_and_month(months)
+
+
+def trend_highlights(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Name the month, the season and the year that stand out most, upwards and downwards.
+
+    Only the policy's full years count. ``ratio`` compares a month or a season with the mean of its
+    kind, and a year with the year before. Winter starts in December; ties go to the earlier period.
+    """
+    year, month, kind = F.col("year"), F.col("month"), F.col("kind")
+    season = F.floor(month % 12 / 3).cast("int")
+    periods = {
+        "month": (month, times.month_name(month)),
+        "season": (season, F.get(F.lit(_SEASONS), season)),
+        "year": (year, year.cast("string")),
+    }
+    memberships = [
+        F.struct(F.lit(name).alias("kind"), position.alias("position"), label.alias("period"))
+        for name, (position, label) in periods.items()
+    ]
+    peers = Window.partitionBy("kind")
+    year_before = F.lag("ticket_count").over(peers.orderBy("position"))
+    usual = F.when(kind == "year", year_before).otherwise(F.avg("ticket_count").over(peers))
+    compared = (
+        _months_of_full_years(spark, data_dir, policy)
+        .select(F.inline(F.array(*memberships)), "ticket_count")
+        .groupBy("kind", "position", "period")
+        .agg(F.sum("ticket_count").alias("ticket_count"))
+        .withColumn("ratio", F.try_divide("ticket_count", usual))
+        .dropna(subset="ratio")
+        .withColumn("extreme", F.explode(F.lit(["highest", "lowest"])))
+    )
+    towards_extreme = F.when(F.col("extreme") == "highest", -F.col("ratio")).otherwise(F.col("ratio"))
+    extremes = first_per_group(compared, ["kind", "extreme"], [towards_extreme, "position"], 1)
+    return extremes.select("kind", "extreme", "period", "ticket_count", "ratio")
+
+
 def seasonal_decomposition(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -103,15 +147,13 @@ def seasonal_decomposition(
     This is the classical multiplicative method: the trend is a centred twelve-month mean, and a
     month's index is its mean ratio to the trend, scaled so that the indexes average one.
     """
-    counts = count_per_month_number(Dataset(spark, data_dir, policy).dated_tickets)
-    months = fill_range(counts, "month_number", month_range(policy.first_year, policy.last_full_year))
     outer = Window.orderBy("month_number").rowsBetween(-6, 6)
     inner = Window.orderBy("month_number").rowsBetween(-5, 5)
     centred = (F.sum("ticket_count").over(outer) + F.sum("ticket_count").over(inner)) / 24
     raw_index = F.avg(F.try_divide("ticket_count", "trend")).over(Window.partitionBy("month"))
     mean_index = F.avg("raw_index").over(Window.partitionBy())
     return (
-        with_year_and_month(months)
+        _months_of_full_years(spark, data_dir, policy)
         .withColumn("trend", F.when(F.count("*").over(outer) == 13, centred))
         .withColumn("raw_index", raw_index)
         .withColumn("seasonal_index", F.try_divide("raw_index", mean_index))
