@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.domain.tickets import READING
+from citeflow.domain.tickets import READING, TIME
 from citeflow.functions.times import has_clock, utc_hour
 from citeflow.operators.joins import hot_keys, skew_safe_join
 from citeflow.sources.workspace import materialize
@@ -20,7 +20,7 @@ _UNKNOWN_HOUR = -1
 
 def with_hour(dated: DataFrame) -> DataFrame:
     """Add ``hour``, the hour of the day in UTC. Bare dates share a value of their own."""
-    hour = F.when(has_clock(F.col("ticket_time")), utc_hour(F.col("issued_at")))
+    hour = F.when(has_clock(TIME), utc_hour(F.col("issued_at")))
     return dated.withColumn("hour", F.coalesce(hour, F.lit(_UNKNOWN_HOUR)))
 
 

@@ -13,22 +13,23 @@ from citeflow.operators.rules import Rule, annotate, passes, required
 from citeflow.policy import Policy
 
 READING = "recorded_mph_over_limit"
+TIME = "ticket_time"
 
 # What a person needs to see to find and repair a rejected ticket.
-REJECT_COLUMNS = ("id", "license_plate", READING, "speed_limit", "ticket_time", "validation_errors")
+REJECT_COLUMNS = ("id", "license_plate", READING, "speed_limit", TIME, "validation_errors")
 
 
 def ticket_rules(policy: Policy) -> list[Rule]:
     """The nine rules that a valid ticket passes."""
-    too_early = times.is_before_year(F.col("ticket_time"), policy.first_year)
-    too_late = times.is_after_year(F.col("ticket_time"), policy.as_of.year)
+    too_early = times.is_before_year(TIME, policy.first_year)
+    too_late = times.is_after_year(TIME, policy.as_of.year)
     # The messages, in the order in which they are reported.
     return [
         required("id", "Missing ticket ID"),
         required("license_plate", "Missing license plate"),
         required("officer_id", "Missing officer ID"),
         required("speed_limit", "Missing speed limit"),
-        required("ticket_time", "Missing timestamp"),
+        required(TIME, "Missing timestamp"),
         Rule(f"Invalid year (before {policy.first_year})", too_early),
         Rule("Invalid future date", too_late),
         required("school_zone_ind", "Missing school zone indicator"),
@@ -38,17 +39,15 @@ def ticket_rules(policy: Policy) -> list[Rule]:
 
 def with_issue_time(tickets: DataFrame) -> DataFrame:
     """Add the instant ``issued_at`` and the date as written, ``issued_on``; null if unreadable."""
-    text = F.col("ticket_time")
-    issued_on = F.when(times.is_readable(text), times.written_day(text))
-    return tickets.withColumns({"issued_at": times.instant(text), "issued_on": issued_on})
+    issued_on = F.when(times.is_readable(TIME), times.written_day(TIME))
+    return tickets.withColumns({"issued_at": times.instant(TIME), "issued_on": issued_on})
 
 
 def with_readable_time(tickets: DataFrame) -> DataFrame:
     """The tickets whose time can be read, with ``issued_at`` and ``issued_on``."""
     # Filtering the result of with_issue_time would make Spark match the pattern twice.
-    text = F.col("ticket_time")
-    return tickets.where(times.is_readable(text)).withColumns(
-        {"issued_at": times.named_instant(text), "issued_on": times.written_day(text)}
+    return tickets.where(times.is_readable(TIME)).withColumns(
+        {"issued_at": times.named_instant(TIME), "issued_on": times.written_day(TIME)}
     )
 
 
@@ -75,7 +74,7 @@ def dated(tickets: DataFrame, policy: Policy) -> DataFrame:
 
 def with_clock(tickets: DataFrame) -> DataFrame:
     """Of tickets with a readable time, those that have a time of day."""
-    return tickets.where(times.has_clock(F.col("ticket_time")))
+    return tickets.where(times.has_clock(TIME))
 
 
 def has_plausible_reading(policy: Policy) -> Column:

@@ -1,6 +1,8 @@
 """Reading times from text and placing them on the calendar.
 
-No function here raises on bad input, and none depends on the session's time zone.
+No function here raises on bad input, and none depends on the session's time zone. Those that read
+a time take the name of its column: nearly every job uses them, and as SQL text they reach Spark in
+one call rather than in dozens.
 """
 
 from pyspark.sql import Column
@@ -13,59 +15,69 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _DATE_LENGTH = len("yyyy-MM-dd")
-_NAMES_OF_UTC = ("UTC", "Etc/UTC", "GMT")
 
 
-def is_readable(text: Column) -> Column:
-    """Whether the text is a real ISO date, alone or with a clock time and an optional offset.
+def _readable_sql(text: str) -> str:
+    # The cast alone would also accept text such as 2023 or 10:15.
+    return rf"""(
+        {text} RLIKE r'^{_DATE}(?:{_CLOCK}{_OFFSET}?)?\z' AND try_cast({text} AS DATE) IS NOT NULL
+    )"""
 
-    Spark's cast alone would also accept text such as ``2023`` or ``10:15``.
-    """
-    return text.rlike(rf"^{_DATE}(?:{_CLOCK}{_OFFSET}?)?\z") & written_day(text).isNotNull()
+
+def _instant_sql(readable: str) -> str:
+    # The first condition is settled while planning, so a session in UTC pays only for the cast.
+    return rf"""try_cast(CASE
+        WHEN current_timezone() IN ('UTC', 'Etc/UTC', 'GMT') THEN {readable}
+        WHEN {readable} RLIKE r'{_OFFSET}\z' THEN {readable}
+        WHEN length({readable}) > {_DATE_LENGTH} THEN {readable} || 'Z'
+        ELSE {readable} || 'T00:00:00Z'
+    END AS TIMESTAMP_LTZ)"""
 
 
-def written_day(readable: Column) -> Column:
+def is_readable(text: str) -> Column:
+    """Whether the text is a real ISO date, alone or with a clock time and an optional offset."""
+    return F.expr(_readable_sql(text))
+
+
+def written_day(readable: str) -> Column:
     """The date that a readable time starts with, whatever its offset."""
-    return readable.try_cast("date")
+    return F.expr(f"try_cast({readable} AS DATE)")
 
 
-def named_instant(readable: Column) -> Column:
+def named_instant(readable: str) -> Column:
     """The instant of a readable time. A bare date is midnight, and no offset means UTC."""
-    # The first condition is settled while planning, so a session in UTC pays only for the cast.
-    zoned = (
-        F.when(F.current_timezone().isin(*_NAMES_OF_UTC), readable)
-        .when(readable.rlike(rf"{_OFFSET}\z"), readable)
-        .otherwise(F.concat(readable, F.when(has_clock(readable), "Z").otherwise("T00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp")
+    return F.expr(_instant_sql(readable))
 
 
-def instant(text: Column) -> Column:
+def has_clock(readable: str) -> Column:
+    """Whether a readable time goes on after its date."""
+    return F.length(readable) > _DATE_LENGTH
+
+
+def instant(text: str) -> Column:
     """The instant that the text names, or null if it is not readable."""
     return F.when(is_readable(text), named_instant(text))
 
 
-def is_before_year(text: Column, year: int) -> Column:
+def is_before_year(text: str, year: int) -> Column:
     """Whether the text names an instant before a UTC year; null or false if it does not.
 
     An offset moves a time by less than a day, so text that sorts after the year's first day is
     not parsed at all.
     """
-    return F.when(text < f"{year:04d}-01-02", instant(text) < _utc_new_year(year))
+    bound = f"TIMESTAMP_LTZ '{year:04d}-01-01T00:00:00Z'"
+    return _if_readable(text, f"{text} < '{year:04d}-01-02'", f"{_instant_sql(text)} < {bound}")
 
 
-def is_after_year(text: Column, year: int) -> Column:
+def is_after_year(text: str, year: int) -> Column:
     """Whether the text names an instant after a UTC year; null or false if it does not."""
-    return F.when(text >= f"{year:04d}-12-31", instant(text) >= _utc_new_year(year + 1))
+    bound = f"TIMESTAMP_LTZ '{year + 1:04d}-01-01T00:00:00Z'"
+    return _if_readable(text, f"{text} >= '{year:04d}-12-31'", f"{_instant_sql(text)} >= {bound}")
 
 
-def _utc_new_year(year: int) -> Column:
-    return F.lit(f"{year:04d}-01-01T00:00:00Z").cast("timestamp")
-
-
-def has_clock(text: Column) -> Column:
-    """Whether a readable time goes on after its date."""
-    return F.length(text) > _DATE_LENGTH
+def _if_readable(text: str, is_candidate: str, verdict: str) -> Column:
+    # Unlike AND, a CASE keeps Spark from computing the costly part ahead for every row.
+    return F.expr(f"CASE WHEN {is_candidate} THEN CASE WHEN {_readable_sql(text)} THEN {verdict} END END")
 
 
 def strict_date(text: Column) -> Column:

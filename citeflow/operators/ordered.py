@@ -121,10 +121,12 @@ def ordered_groups(rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGr
     """Prepare rows for window functions. Key and order together must identify a row.
 
     The cut points are a fixed-size uniform sample of the rows, so a group gets slices in
-    proportion to its size, wherever in the order its rows crowd. Most groups stay in one piece.
+    proportion to its size, wherever in the order its rows crowd. A group that looks smaller than
+    half a shuffle partition stays in one piece.
     """
     rows, measured = materialize_and_measure(rows, count=F.count("*"))
-    cut_count = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
+    partitions = shuffle_partitions(rows.sparkSession)
+    cut_count = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
     position = F.struct(*order)
     lot = F.pmod(F.xxhash64(key, "_cut"), F.lit(max(measured["count"], 1)))
     cuts = (
@@ -135,16 +137,17 @@ def ordered_groups(rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGr
         .limit(cut_count)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .where(F.size("_cuts") > cut_count // (2 * partitions))
     )
     sliced = rows.join(F.broadcast(cuts), key, "left").withColumns(
-        {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0)}
+        {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_position": position}
     )
     # A binary search for the number of the group's cuts at or before the row.
     for bit in reversed(range(cut_count.bit_length())):
         step = 1 << bit
-        is_passed = F.get("_cuts", F.col(_SLICE) + (step - 1)) <= position
-        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + F.when(is_passed, step).otherwise(0))
-    return OrderedGroups(sliced.drop("_cuts"), key, order)
+        advance = f"IF(get(_cuts, {_SLICE} + {step - 1}) <= _position, {step}, 0)"
+        sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + {advance}"))
+    return OrderedGroups(sliced.drop("_cuts", "_position"), key, order)
 
 
 def weighted_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,8 @@ def required(column: str, name: str) -> Rule:
 
 def passes(rules: Sequence[Rule]) -> Column:
     """Whether a row breaks none of the rules. Never null."""
-    return reduce(and_, (~F.coalesce(rule.fails, F.lit(False)) for rule in rules), F.lit(True))
+    never = F.lit(False)
+    return ~reduce(or_, (F.coalesce(rule.fails, never) for rule in rules), never)
 
 
 def messages(rules: Sequence[Rule]) -> Column:
