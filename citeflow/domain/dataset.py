@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain import registers, tickets
+from citeflow.operators.joins import HotKeys
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import TABLES
 from citeflow.sources import automobile_xml, people_csv, raw_files, tables, ticket_json
@@ -81,6 +82,31 @@ class Dataset:
         """Each pair of plate and owner once."""
         return registers.ownerships(self.automobiles)
 
+    @cached_property
+    def busy_officers(self) -> HotKeys:
+        """The officers who issued a large share of the tickets."""
+        return HotKeys(self.tickets, "officer_id")
+
+    @cached_property
+    def busy_plates(self) -> HotKeys:
+        """The plates that received a large share of the tickets."""
+        return HotKeys(self.tickets, "license_plate")
+
+    @cached_property
+    def shared_plates(self) -> HotKeys:
+        """The plates that a large share of the vehicles is registered under."""
+        return HotKeys(self.automobiles, "license_plate")
+
+    @cached_property
+    def fleet_owners(self) -> HotKeys:
+        """The owners of a large share of the vehicles."""
+        return HotKeys(self.automobiles, "person_id")
+
+    @cached_property
+    def shared_ids(self) -> HotKeys:
+        """The ids that a large share of the people rows carries."""
+        return HotKeys(self.people, "id")
+
     def _table(self, name: str, parse: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         if tables.has_table(self.spark, self.data_dir, name):
             return tables.read_table(self.spark, self.data_dir, name)

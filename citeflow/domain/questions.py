@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from citeflow.domain.tickets import totals
 from citeflow.functions.times import month_name, year_and_month, year_month_label
 from citeflow.operators.integrity import key_audit
-from citeflow.operators.joins import skew_safe_join
+from citeflow.operators.joins import HotKeys, skew_safe_join
 from citeflow.operators.ranking import top
 
 NAME = ("first_name", "last_name")
@@ -22,7 +22,8 @@ def _scaled_by_name(per_id: DataFrame, people: DataFrame, id_column: str) -> Dat
     """Per id and spelling of its name: the id's totals times the number of such people rows."""
     names = people.groupBy(F.col("id").alias(id_column), *NAME).agg(F.count("*").alias("copies"))
     scaled = [(F.col(total) * F.col("copies")).alias(total) for total in per_id.drop(id_column).columns]
-    return skew_safe_join(names, per_id, id_column).select(id_column, *NAME, *scaled)
+    joined = skew_safe_join(names, per_id, id_column, left_hot=HotKeys(people, "id"))
+    return joined.select(id_column, *NAME, *scaled)
 
 
 def count_per_officer(valid: DataFrame, officers: DataFrame) -> DataFrame:
@@ -72,8 +73,7 @@ def per_season(per_month: DataFrame) -> DataFrame:
 
 
 def _in_order(periods: DataFrame, *keys: str) -> DataFrame:
-    # The calendar bounds the rows, and one partition spares the sampling pass of a global sort.
-    return periods.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, keys))
+    return periods.orderBy(*map(F.asc_nulls_last, keys))
 
 
 def fees_per_owner(valid: DataFrame, automobiles: DataFrame, people: DataFrame) -> DataFrame:

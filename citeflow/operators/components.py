@@ -5,10 +5,10 @@ component analysis", 2020). The number of passes grows with the logarithm of the
 and a component that has shrunk to one node takes no part in later passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.joins import skew_safe_join
+from citeflow.operators.joins import HotKeys, skew_safe_join
 from citeflow.sources.workspace import materialize, materialize_and_measure
 
 
@@ -60,38 +60,39 @@ def _contract(edges: DataFrame) -> DataFrame | None:
         edges, measured = materialize_and_measure(edges, edges=F.count("*"))
         if not measured["edges"]:
             break
-        moves = materialize(_choose_labels(edges, seed=len(passes)))
+        both_ways = edges.union(edges.select("other", "node"))
+        hubs = HotKeys(both_ways, "node")
+        moves = materialize(_choose_labels(both_ways, hubs, seed=len(passes)))
         passes.append(moves)
-        edges = _tidy(_relabel(_relabel(edges, "node", moves), "other", moves))
+        for end in ("node", "other"):
+            edges = _relabel(edges, end, moves, hubs)
+        edges = _tidy(edges)
 
-    labels = None
+    labels = passes.pop() if passes else None
     for moves in reversed(passes):
-        labels = moves if labels is None else _relabel(moves, "label", labels, how="left")
+        labels = _relabel(moves, "label", labels, HotKeys(moves, "label"), how="left")
     return labels
 
 
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_labels(both_ways: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """Name each node after its first neighbour in a random order, or after that one's first.
 
     The second hop lets a star, however large, collapse in a single pass.
     """
 
-    def drawn(node: str):
+    def drawn(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("name"))
 
-    flipped = edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
-    firsts = (
-        edges.unionByName(flipped)
-        .groupBy("node")
-        .agg(F.min(drawn("other"))["name"].alias("first"))
-    )
+    firsts = both_ways.groupBy("node").agg(F.min(drawn("other"))["name"].alias("first"))
     seconds = firsts.select(F.col("node").alias("first"), F.col("first").alias("second"))
     label = F.least(drawn("first"), drawn("second"))["name"]
-    return skew_safe_join(firsts, seconds, "first").select("node", label.alias("label"))
+    return skew_safe_join(firsts, seconds, "first", left_hot=hubs).select("node", label.alias("label"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, how: str = "inner") -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys, how: str = "inner"
+) -> DataFrame:
     """Replace the nodes in a column by their labels."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    relabelled = skew_safe_join(rows, lookup, column, how)
+    relabelled = skew_safe_join(rows, lookup, column, how, left_hot=hot)
     return relabelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

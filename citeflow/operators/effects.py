@@ -9,7 +9,7 @@ leave the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.joins import hot_keys, skew_safe_join
+from citeflow.operators.joins import HotKeys, skew_safe_join
 from citeflow.sources.workspace import materialize, materialize_and_measure
 
 
@@ -30,12 +30,7 @@ def crossed_effects(
     if penalty <= 0:
         raise ValueError("The penalty must be positive")
     cells = _with_partner_weights(materialize(cells), penalty)
-    hot = {key: hot_keys(cells, key).cache() for key in ("subject", "partner")}
-    try:
-        return _solve(cells, hot, penalty, tolerance, max_steps)
-    finally:
-        for keys in hot.values():
-            keys.unpersist()
+    return _solve(cells, penalty, tolerance, max_steps)
 
 
 def _with_partner_weights(cells: DataFrame, penalty: float) -> DataFrame:
@@ -49,9 +44,9 @@ def _with_partner_weights(cells: DataFrame, penalty: float) -> DataFrame:
     return materialize(joined.select("subject", "partner", "n", share.alias("share"), rest.alias("y")))
 
 
-def _solve(
-    cells: DataFrame, hot: dict[str, DataFrame], penalty: float, tolerance: float, max_steps: int
-) -> DataFrame:
+def _solve(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -> DataFrame:
+    hot = {key: HotKeys(cells, key) for key in ("subject", "partner")}
+
     def total(values: Column) -> Column:
         return F.sum(values) + penalty
 
@@ -93,7 +88,7 @@ def _solve(
     raise RuntimeError(f"The effects have not converged after {max_steps} steps")
 
 
-def _with_image(state: DataFrame, cells: DataFrame, hot: dict[str, DataFrame]) -> DataFrame:
+def _with_image(state: DataFrame, cells: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
     """Add ``image``: the system's matrix times the column ``scaled``."""
 
     def pass_over(vector: DataFrame, source: str, target: str, weight: str) -> DataFrame:

@@ -5,21 +5,24 @@ not when one input is an aggregate on the join key, which is the usual case in t
 keys are salted here instead.
 """
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.session import shuffle_partitions
+from citeflow.sources.workspace import materialize
 
 ROWS_PER_SHARD_SETTING = "spark.citeflow.join.rowsPerShard"
 _DEFAULT_ROWS_PER_SHARD = 10_000
+_SAMPLED_ROWS_PER_SHARD = 100
 
 # Shards reach partitions by their hash, so it takes several per partition to load them evenly.
 _SHARDS_PER_PARTITION = 4
 
-_SHARDS = "_shards"
-
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -31,26 +34,52 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The most frequent keys, each with the number of shards to spread it over.
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """The rows of a selective filter, written out unless they can be broadcast anyway.
 
-    There are at most as many as shuffle partitions, so the result can always be broadcast, and
-    every other key holds less than one partition's fair share of the rows.
+    The planner takes a filter to keep everything. If the true size allows a broadcast, the other
+    side of a join is spared its shuffle.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+class HotKeys:
+    """The keys that have too many rows for one task, sought once and only if a join needs them.
+
+    They are estimated from a sample. A mistake costs balance, but never changes a join's result.
     """
-    keys = _as_list(on)
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    rows_per_shard = int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(_DEFAULT_ROWS_PER_SHARD)))
-    most_shards = F.lit(_SHARDS_PER_PARTITION * partitions)
-    shards = F.least(F.ceil(F.col("_rows") / rows_per_shard), most_shards).cast("int")
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_shard)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(partitions)
-        .select(F.struct(*keys).alias("_hot_key"), shards.alias(_SHARDS))
-    )
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
+        self._rows, self._keys = rows, _as_list(on)
+
+    @cached_property
+    def shards(self) -> dict[int, int]:
+        """By the hash of each hot key, how many shards to spread it over; the hottest first.
+
+        A shard is a fixed share of all rows, so the number of shuffle partitions bounds the
+        number of hot keys and of their shards, however large the data is.
+        """
+        spark = self._rows.sparkSession
+        most_shards = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
+        min_rows = int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(_DEFAULT_ROWS_PER_SHARD)))
+        fraction = min(_SAMPLED_ROWS_PER_SHARD / min_rows, 1.0)
+        sample = self._rows.select(self._keys).sample(fraction, seed=0)
+        counts = (
+            sample.rollup(F.xxhash64(*self._keys))
+            .count()
+            .where(F.col("count") > fraction * min_rows)
+            .orderBy(F.desc("count"))
+            .limit(most_shards + 1)
+        )
+        sizes = dict(counts.collect())
+        shard_size = max(fraction * min_rows, sizes.pop(None, 0) / most_shards)
+        return {key: math.ceil(size / shard_size) for key, size in sizes.items() if size > shard_size}
+
+    def shard_count(self, keys: Sequence[str]) -> Column:
+        """The number of shards of the key in these columns, which is 1 unless it is hot."""
+        key = F.xxhash64(*keys)
+        by_key = F.create_map(*map(F.lit, chain.from_iterable(self.shards.items())))
+        return F.when(key.isin(*self.shards), by_key[key]).otherwise(1)
 
 
 def skew_safe_join(
@@ -59,22 +88,22 @@ def skew_safe_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    left_hot: DataFrame | None = None,
-    right_hot: DataFrame | None = None,
+    left_hot: HotKeys | None = None,
+    right_hot: HotKeys | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, with the hot keys of ``left`` spread over tasks.
 
-    If Spark can broadcast a side, nothing is shuffled and the plain join is used. Otherwise the
-    rows of each hot key are dealt into shards and their partners are copied to every shard.
+    The rows of each hot key are dealt into shards and their partners are copied to every shard.
+    If Spark can broadcast a side, or no key is hot, the plain join is used.
 
     Args:
         left: The side that may have hot keys. Select only the columns you need first.
         right: The side with few rows per key.
-        on: The names of the key columns.
+        on: The names of the key columns, which have the same types on both sides.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        left_hot: The ``hot_keys`` of ``left``, if there is a cheaper way to them than to compute
-            ``left`` twice. They affect only the balance, never the result.
-        right_hot: The ``hot_keys`` of ``right``, for an inner join that may be hot on both sides.
+        left_hot: The hot keys of a table that ``left`` derives from, which spares computing
+            ``left`` twice.
+        right_hot: The hot keys of ``right``, for an inner join that may be hot on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot salt a {how} join")
@@ -83,30 +112,26 @@ def skew_safe_join(
     keys = _as_list(on)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
-
-    left_hot = hot_keys(left, keys) if left_hot is None else left_hot
-    salts = ["_left_shard"]
-    left, right = _deal(left, keys, left_hot, salts[0]), _copy(right, keys, left_hot, salts[0])
-    if right_hot is not None:
+    if left.select(keys).dtypes != right.select(keys).dtypes:
+        raise ValueError(f"The types of {keys} differ between the sides, and so would their hashes")
+
+    salts = []
+    left_hot = left_hot or HotKeys(left, keys)
+    if left_hot.shards:
+        salts.append("_left_shard")
+        left, right = _salt(left, right, left_hot.shard_count(keys), salts[-1])
+    if right_hot and right_hot.shards:
         salts.append("_right_shard")
-        left, right = _copy(left, keys, right_hot, salts[1]), _deal(right, keys, right_hot, salts[1])
+        right, left = _salt(right, left, right_hot.shard_count(keys), salts[-1])
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
-def _with_shard_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    # Structs compare their nulls as equal, so a flood of null keys is spread like any other.
-    is_that_key = F.struct(*keys) == F.col("_hot_key")
-    return rows.join(F.broadcast(hot), is_that_key, "left").drop("_hot_key")
-
-
-def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
+def _salt(dealt: DataFrame, copied: DataFrame, shards: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Put each row of one side in one of its key's shards, and each of the other in all of them."""
     # The partition number separates identical rows. Unlike a random salt, it puts a row in the
     # same shard again when a lost task is recomputed.
-    lot = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
-    shard = F.when(F.isnull(_SHARDS), 0).otherwise(F.pmod(lot, F.col(_SHARDS)).cast("int"))
-    return _with_shard_count(rows, keys, hot).withColumn(salt, shard).drop(_SHARDS)
-
-
-def _copy(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    every_shard = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(_SHARDS) - 1)))
-    return _with_shard_count(rows, keys, hot).withColumn(salt, every_shard).drop(_SHARDS)
+    lot = F.hash(*dealt.columns).cast("long") + F.spark_partition_id()
+    return (
+        dealt.withColumn(salt, F.pmod(lot, shards).cast("int")),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), shards - 1))),
+    )

@@ -48,8 +48,9 @@ def duplicate_row_inflation(
     """List the owners whose fees are overstated by repeated register rows, and by how much."""
     data = Dataset(spark, data_dir, policy)
     vehicles = data.automobiles.groupBy("license_plate", "person_id").agg(F.count("*").alias("rows"))
+    per_plate = totals(data.valid_tickets, "license_plate")
     per_owner = (
-        skew_safe_join(vehicles, totals(data.valid_tickets, "license_plate"), "license_plate")
+        skew_safe_join(vehicles, per_plate, "license_plate", left_hot=data.shared_plates)
         .groupBy("person_id")
         .agg(
             F.sum(F.col("fees") * F.col("rows")).alias("fees_per_people_row"),

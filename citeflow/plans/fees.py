@@ -8,7 +8,7 @@ from citeflow.domain.dataset import Dataset
 from citeflow.domain.questions import NAME
 from citeflow.functions.fees import zone_name
 from citeflow.functions.times import completed_years, year_and_month
-from citeflow.operators.joins import hot_keys, skew_safe_join
+from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.ordered import ordered_groups, running_sum
 from citeflow.operators.ranking import quantile_totals, top
 from citeflow.operators.versions import winners
@@ -42,9 +42,10 @@ def top_payers(
     return questions.biggest_payers(fees_per_person(spark, data_dir, policy=policy), k)
 
 
-def _charges(priced: DataFrame, ownerships: DataFrame) -> DataFrame:
-    """Each plate's ``tickets`` and ``fees``, once for each of its owners."""
-    return skew_safe_join(ownerships, tickets.totals(priced, _PLATE), _PLATE)
+def _charges(data: Dataset, priced: DataFrame, owners: DataFrame, *split_by: str) -> DataFrame:
+    """Each plate's ``tickets`` and ``fees``, once for each of its rows in ``owners``."""
+    per_plate = tickets.totals(priced, _PLATE, *split_by)
+    return skew_safe_join(owners, per_plate, _PLATE, left_hot=data.shared_plates)
 
 
 def top_payers_by_name(
@@ -53,13 +54,10 @@ def top_payers_by_name(
     """Rank the ``k`` highest payers, taking all ids with the same name for one citizen."""
     data = Dataset(spark, data_dir, policy)
     names = registers.folded_names(data.people).select(F.col("id").alias("person_id"), *NAME).distinct()
-    named = skew_safe_join(data.ownerships, names, "person_id", right_hot=hot_keys(names, "person_id"))
-    charges = skew_safe_join(
-        named,
-        tickets.totals(data.valid_tickets, _PLATE),
-        _PLATE,
-        left_hot=hot_keys(data.automobiles, _PLATE),
+    named = skew_safe_join(
+        data.ownerships, names, "person_id", left_hot=data.fleet_owners, right_hot=data.shared_ids
     )
+    charges = _charges(data, data.valid_tickets, named)
     # Two namesakes may share a plate, so each name needs its distinct plates and its distinct ids.
     plate = [_PLATE, "tickets", "fees"]
     distinct = charges.groupingSets(
@@ -85,7 +83,7 @@ def top_payers_cleaned(
     newest = winners(data.tickets.dropna(subset="id"), "id", "delivered_at")
     trusted = tickets.dated(newest.where(tickets.has_plausible_reading(policy)), policy)
     per_owner = (
-        _charges(trusted, data.ownerships)
+        _charges(data, trusted, data.ownerships)
         .groupBy("person_id")
         .agg(F.sum("fees").alias("total_fees_paid"), F.sum("tickets").alias("number_of_tickets"))
         .join(registers.person_ids(data.people, "person_id"), "person_id", "left_semi")
@@ -121,7 +119,7 @@ def fee_concentration(
     """Show the share of all fees that each tenth of the ticketed owners carries, highest first."""
     data = Dataset(spark, data_dir, policy)
     per_owner = (
-        _charges(data.valid_tickets, data.ownerships)
+        _charges(data, data.valid_tickets, data.ownerships)
         .groupBy("person_id")
         .agg(F.sum("fees").alias("fees"))
     )
@@ -142,10 +140,9 @@ def fees_by_owner_age(
     """Total tickets and fees by the owner's age on the day of the ticket, which exposes minors."""
     data = Dataset(spark, data_dir, policy)
     births = data.people.groupBy(F.col("id").alias("person_id")).agg(F.min("date_of_birth").alias("born"))
-    owners = skew_safe_join(data.ownerships, births, "person_id", "left")
+    owners = skew_safe_join(data.ownerships, births, "person_id", "left", left_hot=data.fleet_owners)
     # A plate has at most one row per day of the policy's years.
-    per_day = tickets.totals(data.dated_tickets, _PLATE, "issued_on")
-    charges = skew_safe_join(owners, per_day, _PLATE, left_hot=hot_keys(data.automobiles, _PLATE))
+    charges = _charges(data, data.dated_tickets, owners, "issued_on")
     age = F.col("age")
     band = (
         F.when(age.isNull() | (age < 0), "unknown")
@@ -183,8 +180,8 @@ def owner_fee_ledger(
             data.dated_tickets.select("id", _PLATE, "issued_at", "fee"),
             data.ownerships,
             _PLATE,
-            left_hot=hot_keys(data.tickets, _PLATE),
-            right_hot=hot_keys(data.automobiles, _PLATE),
+            left_hot=data.busy_plates,
+            right_hot=data.shared_plates,
         )
     )
     moment = ["person_id", "issued_at"]

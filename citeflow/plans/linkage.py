@@ -56,8 +56,9 @@ def household_fees(
     )
     vehicles = data.automobiles.select("license_plate", "person_id")
     plates = skew_safe_join(vehicles, members, "person_id").select("license_plate", "household_id")
+    per_plate = totals(data.valid_tickets, "license_plate")
     charges = (
-        skew_safe_join(plates.distinct(), totals(data.valid_tickets, "license_plate"), "license_plate")
+        skew_safe_join(plates.distinct(), per_plate, "license_plate", left_hot=data.shared_plates)
         .groupBy("household_id")
         .agg(F.sum("tickets").alias("tickets"), F.sum("fees").alias("total_fees"))
     )

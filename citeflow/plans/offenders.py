@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.registers import has_plausible_model_year
 from citeflow.functions.text import folded
-from citeflow.operators.joins import hot_keys, skew_safe_join
+from citeflow.operators.joins import HotKeys, skew_safe_join, with_true_size
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.sources.workspace import materialize
 
@@ -54,19 +54,17 @@ def _tickets_per_owner_and_day(data: Dataset) -> DataFrame:
             F.min("day").alias("day"),
         )
     )
-    shared_plates = hot_keys(data.automobiles, _PLATE)
-
     per_plate = ids.where("has_one_plate").groupBy(_PLATE, "day").agg(F.count("*").alias("tickets"))
-    counted = skew_safe_join(data.ownerships, per_plate, _PLATE, left_hot=shared_plates)
+    counted = skew_safe_join(data.ownerships, per_plate, _PLATE, left_hot=data.shared_plates)
 
-    spread_ids = ids.where(~F.col("has_one_plate")).select("id")
+    spread_ids = with_true_size(ids.where(~F.col("has_one_plate")).select("id"))
     spread = materialize(
-        skew_safe_join(tickets, spread_ids, "id", "left_semi")
+        skew_safe_join(tickets, spread_ids, "id", "left_semi", left_hot=HotKeys(data.tickets, "id"))
         .groupBy("id", _PLATE)
         .agg(F.min("day").alias("day"))
     )
     one_by_one = (
-        skew_safe_join(spread, data.ownerships, _PLATE, right_hot=shared_plates)
+        skew_safe_join(spread, data.ownerships, _PLATE, right_hot=data.shared_plates)
         .groupBy("person_id", "id")
         .agg(F.min("day").alias("day"), F.lit(1).alias("tickets"))
     )
@@ -108,7 +106,7 @@ def ticket_rate_by_vehicle(
     )
     counts = data.valid_tickets.groupBy(_PLATE).agg(F.count("*").alias("tickets"))
     return (
-        skew_safe_join(plates, counts, _PLATE, "left")
+        skew_safe_join(plates, counts, _PLATE, "left", left_hot=data.shared_plates)
         .groupBy("decade", "color")
         .agg(
             F.count("*").alias("plates"),

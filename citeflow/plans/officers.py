@@ -7,7 +7,7 @@ from citeflow.domain import questions
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.tickets import READING, has_plausible_reading, with_clock
 from citeflow.functions.times import HOUR, period_number, year_and_month
-from citeflow.operators.joins import skew_safe_join
+from citeflow.operators.joins import skew_safe_join, with_true_size
 from citeflow.operators.ranking import first_per_group, with_rank
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.sources.workspace import materialize
@@ -133,7 +133,10 @@ def officers_ticketed_as_owners(
         .agg(F.count("*").alias("tickets"), F.sum("fee").alias("fees"))
         .select(F.struct(plate, issuer).alias("cell"), "tickets", "fees")
     )
-    owned = skew_safe_join(data.ownerships, data.officer_ids.toDF("person_id"), "person_id", "left_semi")
+    officers = with_true_size(data.officer_ids).toDF("person_id")
+    owned = with_true_size(
+        skew_safe_join(data.ownerships, officers, "person_id", "left_semi", left_hot=data.fleet_owners)
+    )
     wanted = owned.withColumn("officer_id", F.explode(F.array(F.lit(None), "person_id"))).select(
         F.struct(plate, issuer).alias("cell"), "person_id", issuer.isNotNull().alias("is_own")
     )

@@ -124,11 +124,19 @@ def _evidence_per_day(readings: DataFrame, normal: _Normal) -> DataFrame:
     )
     good, commonest, drift = F.col("good_readings"), F.col("commonest"), F.col("drift")
     repeats = F.greatest(commonest - 1, F.lit(0))
+    implausible = _share_evidence(F.col("bad_readings"), good, normal.implausible_share)
+    stuck = _share_evidence(repeats, good - commonest, normal.commonest_share)
+
+    def shifted(excess: Column) -> Column:
+        # A radar that is stuck or stores nonsense also strays, which is no second fault.
+        score = _SHIFT * (excess - good * _SHIFT / 2)
+        return F.when(F.greatest(implausible, stuck) > 0, F.least(score, F.lit(0.0))).otherwise(score)
+
     evidence = {
-        "implausible": _share_evidence(F.col("bad_readings"), good, normal.implausible_share),
-        "stuck": _share_evidence(repeats, good - commonest, normal.commonest_share),
-        "reads_high": _SHIFT * (drift - good * _SHIFT / 2),
-        "reads_low": _SHIFT * (-drift - good * _SHIFT / 2),
+        "implausible": implausible,
+        "stuck": stuck,
+        "reads_high": shifted(drift),
+        "reads_low": shifted(-drift),
     }
     faults = [
         F.struct(F.lit(fault).alias("fault"), score.alias("evidence"))

@@ -9,12 +9,15 @@ from citeflow.domain.tickets import totals
 from citeflow.functions.text import plate_form
 from citeflow.operators import integrity
 from citeflow.operators.fuzzy import within_one_edit
-from citeflow.operators.joins import hot_keys, skew_safe_join
+from citeflow.operators.joins import skew_safe_join, with_true_size
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import TICKET_FIELDS
 from citeflow.sources.workspace import materialize
 
 _PLATE = "license_plate"
+_ISSUER = ("officer_id", "officer_last_name", "officer_profession")
+_VEHICLE = (_PLATE, "vin", "person_id")
+_OWNER_NAME = ("owner_first_name", "owner_last_name")
 
 
 def audit_ticket_keys(
@@ -49,11 +52,16 @@ def list_orphan_keys(
     return orphans.select("relationship", "key_value", reason.alias("reason"), "child_rows")
 
 
-def _having_match(data: Dataset, tickets: DataFrame, keys: DataFrame) -> DataFrame:
-    """The tickets whose key is among the given distinct keys."""
-    key = keys.columns
-    matched = skew_safe_join(tickets, keys, key, "left_semi", left_hot=hot_keys(data.tickets, key))
-    return matched.select(*TICKET_FIELDS)
+def _by_officers(data: Dataset, tickets: DataFrame) -> DataFrame:
+    officers = with_true_size(data.officer_ids)
+    kept = skew_safe_join(tickets, officers, "officer_id", "left_semi", left_hot=data.busy_officers)
+    return kept.select(*TICKET_FIELDS)
+
+
+def _on_registered_plates(data: Dataset, tickets: DataFrame) -> DataFrame:
+    plates = registers.registered_plates(data.automobiles)
+    kept = skew_safe_join(tickets, plates, _PLATE, "left_semi", left_hot=data.busy_plates)
+    return kept.select(*TICKET_FIELDS)
 
 
 def tickets_of_known_officers(
@@ -61,14 +69,13 @@ def tickets_of_known_officers(
 ) -> DataFrame:
     """Keep the tickets, valid or not, that a police officer issued."""
     data = Dataset(spark, data_dir, policy)
-    return _having_match(data, data.tickets.select(*TICKET_FIELDS), data.officer_ids)
+    return _by_officers(data, data.tickets.select(*TICKET_FIELDS))
 
 
 def tickets_of_registered_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tickets, valid or not, whose plate is in the vehicle register."""
     data = Dataset(spark, data_dir)
-    plates = registers.registered_plates(data.automobiles)
-    return _having_match(data, data.tickets.select(*TICKET_FIELDS), plates)
+    return _on_registered_plates(data, data.tickets.select(*TICKET_FIELDS))
 
 
 def traceable_tickets(
@@ -76,42 +83,39 @@ def traceable_tickets(
 ) -> DataFrame:
     """Keep the tickets that have both a real officer and a registered plate, each as it came."""
     data = Dataset(spark, data_dir, policy)
-    by_officers = _having_match(data, data.tickets.select(*TICKET_FIELDS), data.officer_ids)
-    return _having_match(data, by_officers, registers.registered_plates(data.automobiles))
+    return _on_registered_plates(data, _by_officers(data, data.tickets.select(*TICKET_FIELDS)))
 
 
-def _attach(data: Dataset, tickets: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Pair each ticket with every matching row of details; either side may have a hot key."""
-    left_hot, right_hot = hot_keys(data.tickets, key), hot_keys(details, key)
-    return skew_safe_join(tickets, details, key, left_hot=left_hot, right_hot=right_hot)
+def _stops(data: Dataset, *keys: str) -> DataFrame:
+    return data.valid_tickets.select("id", "ticket_time", *keys, "fee")
 
 
-def _issuers(data: Dataset) -> DataFrame:
-    return data.people.select(
-        F.col("id").alias("officer_id"),
-        F.col("last_name").alias("officer_last_name"),
-        F.col("profession").alias("officer_profession"),
+def _with_issuer(data: Dataset, stops: DataFrame) -> DataFrame:
+    issuers = data.people.select("id", "last_name", "profession").toDF(*_ISSUER)
+    return skew_safe_join(
+        stops, issuers, "officer_id", left_hot=data.busy_officers, right_hot=data.shared_ids
     )
 
 
-def _vehicles(data: Dataset) -> DataFrame:
-    return data.automobiles.select(_PLATE, "vin", "person_id")
+def _with_vehicle(data: Dataset, stops: DataFrame, vehicles: DataFrame) -> DataFrame:
+    return skew_safe_join(
+        stops, vehicles, _PLATE, left_hot=data.busy_plates, right_hot=data.shared_plates
+    )
 
 
 def _owned_vehicles(data: Dataset) -> DataFrame:
-    owners = data.people.select(
-        F.col("id").alias("person_id"),
-        F.col("first_name").alias("owner_first_name"),
-        F.col("last_name").alias("owner_last_name"),
+    """The vehicles with their owners' names, so that the tickets meet both in one join."""
+    owners = data.people.select("id", "first_name", "last_name").toDF("person_id", *_OWNER_NAME)
+    vehicles = data.automobiles.select(*_VEHICLE)
+    return materialize(
+        skew_safe_join(
+            vehicles, owners, "person_id", left_hot=data.fleet_owners, right_hot=data.shared_ids
+        )
     )
-    owned = skew_safe_join(_vehicles(data), owners, "person_id", right_hot=hot_keys(owners, "person_id"))
-    return materialize(owned.select(*_vehicles(data).columns, "owner_first_name", "owner_last_name"))
 
 
-def _valid_with(data: Dataset, details: DataFrame) -> DataFrame:
-    key = details.columns[0]
-    tickets = data.valid_tickets.select("id", "ticket_time", key, "fee")
-    return _attach(data, tickets, details, key).select("id", "ticket_time", *details.columns, "fee")
+def _laid_out(stops: DataFrame, *details: str) -> DataFrame:
+    return stops.select("id", "ticket_time", *details, "fee")
 
 
 def tickets_with_issuers(
@@ -119,7 +123,7 @@ def tickets_with_issuers(
 ) -> DataFrame:
     """Pair each valid ticket with every people row of its issuer, whatever the profession."""
     data = Dataset(spark, data_dir, policy)
-    return _valid_with(data, _issuers(data))
+    return _laid_out(_with_issuer(data, _stops(data, "officer_id")), *_ISSUER)
 
 
 def tickets_with_vehicles(
@@ -127,7 +131,8 @@ def tickets_with_vehicles(
 ) -> DataFrame:
     """Pair each valid ticket with every vehicle registered under its plate."""
     data = Dataset(spark, data_dir, policy)
-    return _valid_with(data, _vehicles(data))
+    vehicles = data.automobiles.select(*_VEHICLE)
+    return _laid_out(_with_vehicle(data, _stops(data, _PLATE), vehicles), *_VEHICLE)
 
 
 def tickets_with_owners(
@@ -135,7 +140,8 @@ def tickets_with_owners(
 ) -> DataFrame:
     """Pair each valid ticket with every vehicle of its plate and every people row of its owner."""
     data = Dataset(spark, data_dir, policy)
-    return _valid_with(data, _owned_vehicles(data))
+    owned = _with_vehicle(data, _stops(data, _PLATE), _owned_vehicles(data))
+    return _laid_out(owned, *_VEHICLE, *_OWNER_NAME)
 
 
 def enrich_tickets(
@@ -146,10 +152,9 @@ def enrich_tickets(
     A ticket that lacks one of them drops out, and repeated register rows repeat the ticket.
     """
     data = Dataset(spark, data_dir, policy)
-    issuers, vehicles = _issuers(data), _owned_vehicles(data)
-    tickets = data.valid_tickets.select("id", "ticket_time", "officer_id", _PLATE, "fee")
-    enriched = _attach(data, _attach(data, tickets, issuers, "officer_id"), vehicles, _PLATE)
-    return enriched.select("id", "ticket_time", *issuers.columns, *vehicles.columns, "fee")
+    issued = _with_issuer(data, _stops(data, "officer_id", _PLATE))
+    enriched = _with_vehicle(data, issued, _owned_vehicles(data))
+    return _laid_out(enriched, *_ISSUER, *_VEHICLE, *_OWNER_NAME)
 
 
 def disputed_plates(

@@ -119,6 +119,7 @@ def test_planted_radar_faults_are_found_and_nothing_else(spark, tmp_path):
         ("O1", "implausible", 20, 29, lambda mph: None),
         ("O1", "implausible", 60, 64, lambda mph: -mph),
         ("O2", "stuck", 40, 45, lambda mph: 21),
+        ("O2", "stuck", 70, 75, lambda mph: 60),
         ("O3", "reads_high", 50, 69, lambda mph: mph + 10),
         ("O4", "reads_low", 10, 29, lambda mph: max(mph - 10, 1)),
     ]

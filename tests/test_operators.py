@@ -14,7 +14,7 @@ from citeflow.operators import bloom, ordered, ranking
 from citeflow.operators.components import connected_components
 from citeflow.operators.effects import crossed_effects
 from citeflow.operators.fuzzy import within_one_edit
-from citeflow.operators.joins import hot_keys, skew_safe_join
+from citeflow.operators.joins import HotKeys, skew_safe_join
 from citeflow.operators.scoring import area_under_roc
 from citeflow.operators.timelines import fill_gaps
 from tests.comparing import assert_same_rows, rows_of
@@ -38,7 +38,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(sides, how):
 
 def test_a_join_can_be_salted_on_both_sides(sides):
     left, right = sides
-    salted = skew_safe_join(left, right, "key", right_hot=hot_keys(right, "key"))
+    salted = skew_safe_join(left, right, "key", right_hot=HotKeys(right, "key"))
     assert_same_rows(rows_of(salted), rows_of(left.join(right, "key")))
 
 
@@ -47,7 +47,17 @@ def test_joins_that_salting_would_change_are_refused(sides):
     with pytest.raises(ValueError):
         skew_safe_join(left, right, "key", "full")
     with pytest.raises(ValueError):
-        skew_safe_join(left, right, "key", "left", right_hot=hot_keys(right, "key"))
+        skew_safe_join(left, right, "key", "left", right_hot=HotKeys(right, "key"))
+    with pytest.raises(ValueError, match="types"):
+        skew_safe_join(left, right.select(F.col("b").cast("long").alias("a")), "a")
+
+
+def test_only_keys_with_a_large_share_are_hot(spark):
+    a_third, a_hundredth = F.col("id") % 3 == 0, F.col("id") % 100 == 1
+    key = F.when(a_third, -1).when(a_hundredth, -2).otherwise(F.col("id"))
+    rows = spark.range(3_000_000).select("id", key.alias("key"))
+    assert list(HotKeys(rows, "key").shards.values()) == [pytest.approx(32 / 3, abs=1)]
+    assert HotKeys(rows, "id").shards == {}
 
 
 def test_identical_rows_of_a_hot_key_reach_several_tasks(spark):
