@@ -22,6 +22,8 @@ def within_one_edit(queries: DataFrame, targets: DataFrame) -> DataFrame:
     probes = queries.withColumn("_length", F.explode(F.sequence(length - 1, length + 1)))
     candidates = (
         _keys(probes.where(F.col("_length") > 0), "query")
+        # The planner's estimate misses the many keys per string and could pick a huge broadcast.
+        .hint("merge")
         .join(_keys(targets.withColumn("_length", F.length("target")), "target"), "_key")
         .select("_query", "_target")
         .distinct()
