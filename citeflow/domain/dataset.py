@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain import registers, tickets
-from citeflow.operators.joins import HotKeys
+from citeflow.operators.hot_keys import HotKeys
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import TABLES
 from citeflow.sources import automobile_xml, people_csv, raw_files, tables, ticket_json

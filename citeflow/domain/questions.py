@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from citeflow.domain.tickets import totals
 from citeflow.functions.times import month_name, year_and_month, year_month_label
 from citeflow.operators.integrity import key_audit
-from citeflow.operators.joins import HotKeys, skew_safe_join
+from citeflow.operators.hot_keys import HotKeys
+from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.ranking import top
 
 NAME = ("first_name", "last_name")

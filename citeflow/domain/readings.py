@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from citeflow.domain.tickets import READING, TIME
 from citeflow.functions.times import has_clock, utc_hour
-from citeflow.operators.joins import HotKeys, skew_safe_join
+from citeflow.operators.hot_keys import HotKeys
+from citeflow.operators.joins import skew_safe_join
 from citeflow.sources.workspace import materialize
 
 # The circumstances of a stop, as opposed to who made it and who was stopped.
@@ -37,7 +38,7 @@ class ReadingModel:
         for effects in self.effects:
             factor = effects.drop("effect").columns
             predicted = (
-                skew_safe_join(predicted, effects, factor, "left", left_hot=HotKeys(tickets, factor))
+                skew_safe_join(predicted, effects, factor, "left", left_hot=HotKeys(tickets, *factor))
                 .withColumn("expected_mph", F.col("expected_mph") + F.zeroifnull("effect"))
                 .drop("effect")
             )

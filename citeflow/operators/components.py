@@ -8,7 +8,8 @@ and a component that has shrunk to one node takes no part in later passes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.joins import HotKeys, skew_safe_join
+from citeflow.operators.hot_keys import HotKeys
+from citeflow.operators.joins import skew_safe_join
 from citeflow.sources.workspace import materialize, materialize_and_measure
 
 

@@ -5,28 +5,14 @@ not when one input is an aggregate on the join key, which is the usual case in t
 keys are salted here instead.
 """
 
-import math
 from collections.abc import Sequence
-from functools import cached_property
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.session import shuffle_partitions
+from citeflow.operators.hot_keys import HotKeys
 from citeflow.sources.workspace import materialize
 
-ROWS_PER_SHARD_SETTING = "spark.citeflow.join.rowsPerShard"
-_DEFAULT_ROWS_PER_SHARD = 10_000
-_SAMPLED_ROWS_PER_SHARD = 100
-
-# Shards reach partitions by their hash, so it takes several per partition to load them evenly.
-_SHARDS_PER_PARTITION = 4
-
-
-def _as_list(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
@@ -43,45 +29,6 @@ def with_true_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-class HotKeys:
-    """The keys that have too many rows for one task, sought once and only if a join needs them.
-
-    They are estimated from a sample. A mistake costs balance, but never changes a join's result.
-    """
-
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
-        self._rows, self._keys = rows, _as_list(on)
-
-    @cached_property
-    def shards(self) -> dict[int, int]:
-        """By the hash of each hot key, how many shards to spread it over; the hottest first.
-
-        A shard is a fixed share of all rows, so the number of shuffle partitions bounds the
-        number of hot keys and of their shards, however large the data is.
-        """
-        spark = self._rows.sparkSession
-        most_shards = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
-        min_rows = int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(_DEFAULT_ROWS_PER_SHARD)))
-        fraction = min(_SAMPLED_ROWS_PER_SHARD / min_rows, 1.0)
-        sample = self._rows.select(self._keys).sample(fraction, seed=0)
-        counts = (
-            sample.rollup(F.xxhash64(*self._keys))
-            .count()
-            .where(F.col("count") > fraction * min_rows)
-            .orderBy(F.desc("count"))
-            .limit(most_shards + 1)
-        )
-        sizes = dict(counts.collect())
-        shard_size = max(fraction * min_rows, sizes.pop(None, 0) / most_shards)
-        return {key: math.ceil(size / shard_size) for key, size in sizes.items() if size > shard_size}
-
-    def shard_count(self, keys: Sequence[str]) -> Column:
-        """The number of shards of the key in these columns, which is 1 unless it is hot."""
-        key = F.xxhash64(*keys)
-        by_key = F.create_map(*map(F.lit, chain.from_iterable(self.shards.items())))
-        return F.when(key.isin(*self.shards), by_key[key]).otherwise(1)
-
-
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
@@ -109,20 +56,20 @@ def skew_safe_join(
         raise ValueError(f"Cannot salt a {how} join")
     if right_hot is not None and how != "inner":
         raise ValueError("Only an inner join can be split on its right side")
-    keys = _as_list(on)
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise ValueError(f"The types of {keys} differ between the sides, and so would their hashes")
 
     salts = []
-    left_hot = left_hot or HotKeys(left, keys)
+    left_hot = left_hot or HotKeys(left, *keys)
     if left_hot.shards:
         salts.append("_left_shard")
-        left, right = _salt(left, right, left_hot.shard_count(keys), salts[-1])
+        left, right = _salt(left, right, left_hot.shard_count(*keys), salts[-1])
     if right_hot and right_hot.shards:
         salts.append("_right_shard")
-        right, left = _salt(right, left, right_hot.shard_count(keys), salts[-1])
+        right, left = _salt(right, left, right_hot.shard_count(*keys), salts[-1])
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
 

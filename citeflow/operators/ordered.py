@@ -1,18 +1,21 @@
 """Window functions over ordered groups of any size.
 
-A plain window sends each group to one task. Here the large groups are cut into slices at sampled
-rows. Each slice is a window partition of its own and receives from the other slices only what it
-needs: the value before its first row, say, or the total so far. The results are exactly those of
-the plain window.
+A plain window sends each group to one task, which suits all but the hot groups. Those are cut into
+slices at sampled rows. Each slice is a window partition of its own and receives from the other
+slices only what it needs: the value before its first row, say, or the total so far. The results
+are exactly those of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from citeflow.operators.hot_keys import HotKeys
+from citeflow.operators.joins import skew_safe_join
 from citeflow.session import shuffle_partitions
 from citeflow.sources.workspace import materialize_and_measure
 
@@ -20,7 +23,6 @@ _CUTS_PER_PARTITION = 8
 _MAX_CUTS = 8192
 
 _SLICE = "_slice"
-_IS_CUT = "_is_cut"
 
 
 class Measure(NamedTuple):
@@ -79,33 +81,45 @@ def group_sum(value: Column | str) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by a key and ordered within each group. Create one with ``ordered_groups``."""
+    """Rows grouped by a key and ordered within each group. Create one with ``ordered_groups``.
 
-    sliced: DataFrame
+    ``parts`` holds the whole groups and, if there are hot ones, their slices.
+    """
+
+    parts: Sequence[DataFrame]
     key: str
     order: Sequence[str]
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE, _IS_CUT)
+        return reduce(DataFrame.unionByName, (part.drop(_SLICE) for part in self.parts))
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows. Later measures see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, parts=[part.where(condition) for part in self.parts])
 
     def scan(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure."""
+        scanned = [
+            (self._scan_slices if _SLICE in part.columns else self._scan_whole)(part, measures)
+            for part in self.parts
+        ]
+        return replace(self, parts=scanned)
+
+    def _scan_whole(self, whole: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        rows, nothing = Window.partitionBy(self.key).orderBy(*self.order), F.lit(None)
+        return whole.withColumns({name: each.finish(nothing, rows) for name, each in measures.items()})
+
+    def _scan_slices(self, sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         position = F.struct(*self.order)
         slices = Window.partitionBy(self.key).orderBy(_SLICE)
-        # Naming the flag here lets a later scan's filter on it pass this window.
-        rows = Window.partitionBy(self.key, _SLICE, _IS_CUT).orderBy(*self.order)
+        rows = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
         inbox = {f"_carried_{name}": measure for name, measure in measures.items()}
 
-        # Only groups that were cut take part, so there are at most two rows per cut to broadcast.
+        # One row per cut and per hot key, and the number of shuffle partitions bounds both.
         carried = (
-            self.sliced.where(_IS_CUT)
-            .groupBy(self.key, _SLICE)
+            sliced.groupBy(self.key, _SLICE)
             .agg(*(measure.summarize(position).alias(name) for name, measure in inbox.items()))
             .withColumns({name: measure.carry(F.col(name), slices) for name, measure in inbox.items()})
         )
@@ -113,41 +127,78 @@ class OrderedGroups:
             name: measure.finish(F.col(carried_name), rows)
             for carried_name, (name, measure) in zip(inbox, measures.items())
         }
-        joined = self.sliced.join(F.broadcast(carried), [self.key, _SLICE], "left")
-        return replace(self, sliced=joined.withColumns(results).drop(*inbox))
+        joined = sliced.join(F.broadcast(carried), [self.key, _SLICE], "left")
+        return joined.withColumns(results).drop(*inbox)
+
+
+def ordered_groups(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    *,
+    hot: HotKeys | None = None,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> OrderedGroups:
+    """Prepare rows for window functions.
+
+    Args:
+        rows: The rows.
+        key: The column to group by.
+        order: The columns to order by. With the key they must identify a condensed row.
+        hot: The hot keys of a table that ``rows`` derives from, which spares computing it twice.
+        condense: An aggregation within the groups to apply first. Whole groups need just one
+            shuffle for it and the windows together.
+    """
+    hot = hot or HotKeys(rows, key)
+    parts = [condense(rows.where(~hot.includes(key)).repartition(key))]
+    if hot.shards:
+        parts.append(_sliced(condense(rows.where(hot.includes(key))), key, order))
+    return OrderedGroups(parts, key, order)
 
 
-def ordered_groups(rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
-    """Prepare rows for window functions. Key and order together must identify a row.
+def _sliced(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's slice number.
 
     The cut points are a fixed-size uniform sample of the rows, so a group gets slices in
-    proportion to its size, wherever in the order its rows crowd. A group that looks smaller than
-    half a shuffle partition stays in one piece.
+    proportion to its size, wherever in the order its rows crowd.
     """
     rows, measured = materialize_and_measure(rows, count=F.count("*"))
-    partitions = shuffle_partitions(rows.sparkSession)
-    cut_count = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
-    position = F.struct(*order)
-    lot = F.pmod(F.xxhash64(key, "_cut"), F.lit(max(measured["count"], 1)))
+    cut_count = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
+    placed = rows.withColumn("_position", F.struct(*order))
+    lot = F.pmod(F.xxhash64(key, "_position"), F.lit(max(measured["count"], 1)))
     cuts = (
-        rows.select(key, position.alias("_cut"))
+        placed.select(key, "_position")
         # Without the filter every task would send its own full sample to the one that merges them.
         .where(lot < 2 * cut_count)
-        .orderBy(lot, key, "_cut")
+        .orderBy(lot, key, "_position")
         .limit(cut_count)
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .where(F.size("_cuts") > cut_count // (2 * partitions))
-    )
-    sliced = rows.join(F.broadcast(cuts), key, "left").withColumns(
-        {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_position": position}
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
+    sliced = placed.join(F.broadcast(cuts), key, "left").withColumn(_SLICE, F.lit(0))
     # A binary search for the number of the group's cuts at or before the row.
     for bit in reversed(range(cut_count.bit_length())):
         step = 1 << bit
         advance = f"IF(get(_cuts, {_SLICE} + {step - 1}) <= _position, {step}, 0)"
         sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + {advance}"))
-    return OrderedGroups(sliced.drop("_cuts", "_position"), key, order)
+    return sliced.drop("_cuts", "_position")
+
+
+def with_balance(rows: DataFrame, key: str, moment: str, amount: str) -> DataFrame:
+    """Add ``balance``: the key's amounts up to the row's moment, all rows at that moment included.
+
+    The three columns are never null. The rows are read several times, so pass a stored table.
+    """
+    hot = HotKeys(rows, key)
+    so_far = F.sum(amount).over(Window.partitionBy(key).orderBy(moment))
+    ordinary = rows.where(~hot.includes(key)).withColumn("balance", so_far)
+    if not hot.shards:
+        return ordinary
+    crowded = rows.where(hot.includes(key))
+    steps = crowded.groupBy(key, moment).agg(F.sum(amount).alias("_step"))
+    groups = OrderedGroups([_sliced(steps, key, [moment])], key, [moment])
+    balances = groups.scan(balance=running_sum("_step")).rows.drop("_step")
+    return ordinary.unionByName(skew_safe_join(crowded, balances, [key, moment]))
 
 
 def weighted_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:

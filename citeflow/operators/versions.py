@@ -63,7 +63,7 @@ def history(rows: DataFrame, key: str, time: str) -> DataFrame:
     fields = rows.drop(time).columns
     state = F.struct(*fields)
     versions = (
-        ordered_groups(winners(rows, [key, time], time), key, [time])
+        ordered_groups(rows, key, [time], condense=lambda group: winners(group, [key, time], time))
         .scan(_before=previous(state))
         .where(~state.eqNullSafe(F.col("_before")))
         .scan(version=running_sum(F.lit(1)), valid_to=following(time))

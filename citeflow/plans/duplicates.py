@@ -99,13 +99,15 @@ def double_issued_tickets(
 
     Each id counts once per plate, at its earliest time. Times without a clock part are left out.
     """
-    tickets = Dataset(spark, data_dir).tickets.dropna(subset=["id", "license_plate"])
-    stops = (
-        with_clock(with_readable_time(tickets))
-        .groupBy("license_plate", "id")
-        .agg(F.min(F.unix_micros("issued_at")).alias("micros"))
+    data = Dataset(spark, data_dir)
+    timed = with_clock(with_readable_time(data.tickets.dropna(subset=["id", "license_plate"])))
+
+    def earliest_per_id(tickets: DataFrame) -> DataFrame:
+        return tickets.groupBy("license_plate", "id").agg(F.unix_micros(F.min("issued_at")).alias("micros"))
+
+    in_order = ordered_groups(
+        timed, "license_plate", ["micros", "id"], hot=data.busy_plates, condense=earliest_per_id
     )
-    in_order = ordered_groups(stops, "license_plate", ["micros", "id"])
     gap = F.col("micros") - F.col("before.micros")
     return (
         in_order.scan(before=previous(F.struct("id", "micros")))

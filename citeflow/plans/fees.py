@@ -9,7 +9,7 @@ from citeflow.domain.questions import NAME
 from citeflow.functions.fees import zone_name
 from citeflow.functions.times import completed_years, year_and_month
 from citeflow.operators.joins import skew_safe_join
-from citeflow.operators.ordered import ordered_groups, running_sum
+from citeflow.operators.ordered import with_balance
 from citeflow.operators.ranking import quantile_totals, top
 from citeflow.operators.versions import winners
 from citeflow.policy import DEFAULT_POLICY, Policy
@@ -184,10 +184,7 @@ def owner_fee_ledger(
             right_hot=data.shared_plates,
         )
     )
-    moment = ["person_id", "issued_at"]
-    due = entries.groupBy(*moment).agg(F.sum("fee").alias("due"))
-    balances = ordered_groups(due, "person_id", ["issued_at"]).scan(balance=running_sum("due")).rows
-    ledger = skew_safe_join(entries, balances, moment).select(
+    ledger = with_balance(entries, "person_id", "issued_at", "fee").select(
         "person_id", "id", _PLATE, "issued_at", "fee", "balance"
     )
-    return publish(ledger.sortWithinPartitions(*moment), f"{output_dir}/fee_ledger")
+    return publish(ledger.sortWithinPartitions("person_id", "issued_at"), f"{output_dir}/fee_ledger")

@@ -16,8 +16,8 @@ from citeflow.sources.workspace import materialize, new_folder
 def load_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the people files into one typed table, and report its schema and row count.
 
-    Short lines are padded, surplus fields are dropped and a bad birth date becomes null, so no
-    line stops the load or goes missing.
+    Columns get their plain names, whatever quotes or padding a header has. Short lines are padded,
+    surplus fields are dropped and a bad birth date becomes null, so no line stops the load.
     """
     people = people_csv.read_people(spark, data_dir).select(*PERSON_FIELDS)
     report(f"Loaded {people.count()} people: {people.schema.simpleString()}")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.registers import has_plausible_model_year
 from citeflow.functions.text import folded
-from citeflow.operators.joins import HotKeys, skew_safe_join, with_true_size
+from citeflow.operators.hot_keys import HotKeys
+from citeflow.operators.joins import skew_safe_join, with_true_size
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.sources.workspace import materialize
 

@@ -90,15 +90,13 @@ def stuck_radar_runs(spark: SparkSession, data_dir: str, *, min_tickets: int = 5
     """Find the stretches in which an officer's radar stored one reading again and again."""
     if min_tickets < 2:
         raise ValueError("A run has at least two tickets")
-    tickets = Dataset(spark, data_dir).tickets.dropna(subset=["id", "officer_id", READING])
-    stops = (
-        with_clock(with_readable_time(tickets))
-        .select("officer_id", "issued_at", "id", F.col(READING).alias("reading"))
-        .distinct()
-    )
+    data = Dataset(spark, data_dir)
+    timed = with_clock(with_readable_time(data.tickets.dropna(subset=["id", "officer_id", READING])))
+    order = ["issued_at", "id", "reading"]
+    stops = timed.withColumnRenamed(READING, "reading").select("officer_id", *order)
     is_repeat = F.col("reading").eqNullSafe(F.col("before.reading"))
     numbered = (
-        ordered_groups(stops, "officer_id", ["issued_at", "id", "reading"])
+        ordered_groups(stops, "officer_id", order, hot=data.busy_officers, condense=DataFrame.distinct)
         .scan(before=previous(F.struct("reading", "issued_at")))
         .scan(run=running_sum((~is_repeat).cast("int")))
     )

@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered subfolder and counts once Spark has put its ``_SUCCESS`` marker
 there. Nothing is overwritten or deleted: readers never see half a write, and writing a version
-that already counts does nothing, which makes a replayed micro-batch harmless.
+that already counts does nothing, which makes a replayed micro-batch harmless. A table takes one
+writer at a time.
 """
 
 import uuid

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from citeflow.operators.joins import ROWS_PER_SHARD_SETTING
+from citeflow.operators.hot_keys import ROWS_PER_SHARD_SETTING
 from citeflow.session import build_session
 from tests import building, odd_rows
 

@@ -14,7 +14,8 @@ from citeflow.operators import bloom, ordered, ranking
 from citeflow.operators.components import connected_components
 from citeflow.operators.effects import crossed_effects
 from citeflow.operators.fuzzy import within_one_edit
-from citeflow.operators.joins import HotKeys, skew_safe_join
+from citeflow.operators.hot_keys import HotKeys
+from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.scoring import area_under_roc
 from citeflow.operators.timelines import fill_gaps
 from tests.comparing import assert_same_rows, rows_of
@@ -72,14 +73,14 @@ def test_identical_rows_of_a_hot_key_reach_several_tasks(spark):
 
 
 @pytest.fixture(scope="module")
-def series(spark):
+def series(strained_spark):
     draw = random.Random(1)
     keys = ["hot"] * 3 + [None, *map(str, range(40))]
     rows = [
         (draw.choice(keys[:4] if n % 2 else keys), n // 50, n, draw.choice([None, 1, 2, 3]))
         for n in range(1500)
     ]
-    return spark.createDataFrame(rows, "key string, coarse int, fine int, value int")
+    return strained_spark.createDataFrame(rows, "key string, coarse int, fine int, value int")
 
 
 def test_sliced_windows_equal_plain_ones(series):
@@ -97,12 +98,19 @@ def test_sliced_windows_equal_plain_ones(series):
         .where(~F.col("value").eqNullSafe(F.col("before")))
         .withColumns({"after": F.lead("value").over(window), "so_far": F.sum(amount).over(window)})
     )
+    assert len(sliced.parts) == 2
     assert_same_rows(rows_of(sliced.rows), rows_of(plain))
 
 
+def test_tied_rows_of_hot_and_ordinary_keys_share_a_balance(series):
+    rows = series.dropna()
+    plain = rows.withColumn("balance", F.sum("value").over(Window.partitionBy("key").orderBy("coarse")))
+    assert_same_rows(rows_of(ordered.with_balance(rows, "key", "coarse", "value")), rows_of(plain))
+
+
 def test_a_group_that_crowds_into_one_moment_is_still_cut(spark):
     rows = spark.range(20_000).select(F.lit("hot").alias("key"), F.lit(0).alias("moment"), "id")
-    slices = ordered.ordered_groups(rows, "key", ["moment", "id"]).sliced.groupBy("_slice").count()
+    slices = ordered.ordered_groups(rows, "key", ["moment", "id"]).parts[1].groupBy("_slice").count()
     assert max(count for _, count in rows_of(slices)) < 3_000
 
 
