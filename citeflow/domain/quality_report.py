@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from citeflow.domain.tickets import REJECT_COLUMNS, ticket_rules
 from citeflow.operators import rules
 from citeflow.policy import Policy
-from citeflow.sources.workspace import materialize
 
 
 def rejects(checked: DataFrame) -> DataFrame:
@@ -14,9 +13,13 @@ def rejects(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("is_valid")).select(*REJECT_COLUMNS)
 
 
-def quality_reports(checked: DataFrame, policy: Policy, sample_size: int = 5) -> dict[str, DataFrame]:
-    """The summary and the failures per message, from one shared pass, and a few rejects."""
-    counts = materialize(rules.tally(checked, ticket_rules(policy)))
+def ticket_tally(tickets: DataFrame, policy: Policy) -> DataFrame:
+    """One row with all the counts that the summary and the breakdown need."""
+    return rules.tally(tickets, ticket_rules(policy))
+
+
+def quality_reports(checked: DataFrame, counts: DataFrame, sample_size: int = 5) -> dict[str, DataFrame]:
+    """The summary and the failures per message from the tickets' tally, and a few rejects."""
     return {
         "quality_summary": rules.summary(counts),
         "error_breakdown": rules.breakdown(counts),

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators.hot_keys import HotKeys
+from citeflow.session import broadcast_threshold, estimated_bytes
 from citeflow.sources.workspace import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def with_true_size(rows: DataFrame) -> DataFrame:

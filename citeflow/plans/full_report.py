@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain import questions, registers
-from citeflow.domain.quality_report import quality_reports
+from citeflow.domain.quality_report import quality_reports, ticket_tally
 from citeflow.domain.questions import NAME
 from citeflow.domain.tickets import checked
 from citeflow.policy import DEFAULT_POLICY, Policy
@@ -15,7 +15,7 @@ from citeflow.schemas import TICKET_FIELDS
 from citeflow.session import side_by_side
 from citeflow.sources import automobile_xml, people_csv, ticket_json
 from citeflow.sources.stored import publish
-from citeflow.sources.workspace import materialize
+from citeflow.sources.workspace import materialize_all
 
 
 def ticket_reports_from_files(
@@ -48,28 +48,26 @@ def build_reports(
     tickets: DataFrame, people: DataFrame, automobiles: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
     """All reports of the analysis by name. Each input is computed once, however many use it."""
-    inputs = {
-        "tickets": checked(tickets, policy).drop("issued_at"),
-        "people": people.select("id", *NAME, "profession"),
-        "automobiles": automobiles.select("license_plate", "person_id"),
-    }
-    tickets, people, automobiles = side_by_side(lambda name, rows: materialize(rows, name), inputs).values()
-
-    officers = registers.officers(people, policy)
-    valid = tickets.where("is_valid")
-    per_month = materialize(questions.count_per_month(valid))
-    answers = _answers(
-        questions.busiest_officers(questions.count_per_officer(valid, officers), 1),
-        questions.busiest_months(per_month, 3),
-        questions.biggest_payers(questions.fees_per_owner(valid, automobiles, people), 10),
+    tickets, people, automobiles = materialize_all(
+        tickets=checked(tickets, policy).drop("issued_at"),
+        people=people.select("id", *NAME, "profession"),
+        automobiles=automobiles.select("license_plate", "person_id"),
+    )
+    officers, valid = registers.officers(people, policy), tickets.where("is_valid")
+    counts, key_audit, per_month, busiest_officer, payers = materialize_all(
+        counts=ticket_tally(tickets, policy),
+        key_audit=questions.audit_keys(tickets, officers, automobiles),
+        per_month=questions.count_per_month(valid),
+        busiest_officer=questions.busiest_officers(questions.count_per_officer(valid, officers), 1),
+        payers=questions.biggest_payers(questions.fees_per_owner(valid, automobiles, people), 10),
     )
     return {
-        **quality_reports(tickets, policy),
-        "key_audit": questions.audit_keys(tickets, officers, automobiles),
+        **quality_reports(tickets, counts),
+        "key_audit": key_audit,
         "yearly_trend": questions.per_year(per_month),
         "seasonal_trend": questions.per_season(per_month),
         "monthly_timeline": questions.timeline(per_month),
-        "answers": answers,
+        "answers": _answers(busiest_officer, questions.busiest_months(per_month, 3), payers),
     }
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from citeflow.domain import registers
 from citeflow.domain.dataset import Dataset
-from citeflow.domain.quality_report import quality_reports, rejects
-from citeflow.domain.tickets import ticket_rules
+from citeflow.domain.quality_report import quality_reports, rejects, ticket_tally
 from citeflow.functions.times import year_and_month
 from citeflow.operators import rules
 from citeflow.operators.joins import skew_safe_join
@@ -17,7 +16,7 @@ from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.reporting import report_tables
 from citeflow.schemas import TICKET_FIELDS
 from citeflow.sources.stored import publish
-from citeflow.sources.workspace import new_folder
+from citeflow.sources.workspace import materialize, new_folder
 
 
 def validate_tickets(
@@ -28,7 +27,7 @@ def validate_tickets(
     Also reports the quality score, the failures per message and five sample rejects.
     """
     checked = Dataset(spark, data_dir, policy).checked_tickets
-    report_tables(quality_reports(checked, policy))
+    report_tables(quality_reports(checked, materialize(ticket_tally(checked, policy))))
     return checked.select(*TICKET_FIELDS, "validation_errors", "is_valid")
 
 
@@ -46,22 +45,18 @@ def invalid_tickets(
     return rejects(Dataset(spark, data_dir, policy).checked_tickets)
 
 
-def _ticket_tally(data: Dataset) -> DataFrame:
-    return rules.tally(data.tickets, ticket_rules(data.policy))
-
-
 def quality_summary(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count total, valid and invalid tickets and give the valid share as a percentage."""
-    return rules.summary(_ticket_tally(Dataset(spark, data_dir, policy)))
+    return rules.summary(ticket_tally(Dataset(spark, data_dir).tickets, policy))
 
 
 def error_breakdown(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count the tickets that break each rule, most frequent message first."""
-    return rules.breakdown(_ticket_tally(Dataset(spark, data_dir, policy)))
+    return rules.breakdown(ticket_tally(Dataset(spark, data_dir).tickets, policy))
 
 
 def quarantine_invalid_tickets(

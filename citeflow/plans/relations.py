@@ -12,7 +12,7 @@ from citeflow.operators.fuzzy import within_one_edit
 from citeflow.operators.joins import skew_safe_join, with_true_size
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import TICKET_FIELDS
-from citeflow.sources.workspace import materialize
+from citeflow.sources.workspace import materialize, materialize_all
 
 _PLATE = "license_plate"
 _ISSUER = ("officer_id", "officer_last_name", "officer_profession")
@@ -184,11 +184,11 @@ def match_mistyped_plates(spark: SparkSession, data_dir: str, *, min_length: int
     """
     data = Dataset(spark, data_dir)
     # Written out first, or Spark would push the length filter down to every ticket and vehicle.
-    orphans = materialize(integrity.orphans(data.tickets, _PLATE, data.automobiles, _PLATE))
-    forms = materialize(
-        registers.registered_plates(data.automobiles)
+    orphans, forms = materialize_all(
+        orphans=integrity.orphans(data.tickets, _PLATE, data.automobiles, _PLATE),
+        forms=registers.registered_plates(data.automobiles)
         .groupBy(plate_form(_PLATE).alias("target"))
-        .agg(F.count("*").alias("plates"), F.min(_PLATE).alias("lowest_plate"))
+        .agg(F.count("*").alias("plates"), F.min(_PLATE).alias("lowest_plate")),
     )
     unregistered = (
         orphans.toDF(_PLATE, "tickets")

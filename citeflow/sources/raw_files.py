@@ -9,8 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeflow.session import estimated_bytes
 from citeflow.sources import tables
 
+# A smaller archive is parsed sooner than it is shuffled, and a larger one has row groups enough.
+_MIN_BYTES_TO_SPREAD = 2**20
+_MAX_BYTES_PER_CORE_TO_SPREAD = 2**26
+
 
 @dataclass(frozen=True)
 class RawFiles:
@@ -34,7 +39,8 @@ class RawFiles:
     def read_with_leftovers(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The files of this kind, including those with a further suffix such as ``.tmp``."""
         if self.is_archived(spark, data_dir):
-            return tables.read_table(spark, data_dir, self.archive)
+            archive = tables.read_table(spark, data_dir, self.archive)
+            return _spread(archive, archive)
         return with_file_name(spark.read.text(f"{data_dir}/{self.pattern}*", wholetext=True))
 
     def stream(
@@ -42,8 +48,9 @@ class RawFiles:
     ) -> DataFrame:
         """The files whose names match, as they arrive."""
         if self.is_archived(spark, data_dir):
-            archived = tables.stream_table(spark, data_dir, self.archive, files_per_batch)
-            return archived.where(self.name_matches())
+            arriving = tables.stream_table(spark, data_dir, self.archive, files_per_batch)
+            archive = tables.read_table(spark, data_dir, self.archive)
+            return _spread(arriving.where(self.name_matches()), archive)
         reader = tables.stream_reader(spark, files_per_batch)
         return with_file_name(reader.text(f"{data_dir}/{self.pattern}", wholetext=True))
 
@@ -54,6 +61,18 @@ PEOPLE_FILES = RawFiles("people_files", "*_people_*.csv")
 AUTOMOBILE_FILES = RawFiles("automobile_files", "*_automobiles_*.xml")
 
 
+def _spread(files: DataFrame, archive: DataFrame) -> DataFrame:
+    """Deal the files over all cores if their archive is too compact to keep those busy.
+
+    Text compresses well and parses slowly, so one row group can hold minutes of work.
+    """
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    is_middling = _MIN_BYTES_TO_SPREAD < estimated_bytes(archive) < cores * _MAX_BYTES_PER_CORE_TO_SPREAD
+    if is_middling and len(archive.inputFiles()) < cores:
+        return files.repartition(cores, "file_name")
+    return files
+
+
 def with_file_name(text: DataFrame) -> DataFrame:
     """Give the rows of Spark's text reader the columns ``file_name`` and ``content``."""
     return text.select("_metadata.file_name", F.col("value").alias("content"))

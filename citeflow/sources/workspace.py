@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from citeflow.session import side_by_side
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +41,11 @@ def materialize(rows: DataFrame, name: str = "scratch") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """Materialize several independent results at the same time."""
+    return list(side_by_side(lambda name, rows: materialize(rows, name), tables).values())
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and compute the given aggregates over them in the same pass."""
     observation = Observation()

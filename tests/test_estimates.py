@@ -77,7 +77,7 @@ def test_frequent_plates_are_found_among_more_plates_than_the_sketch_holds(spark
 
 
 def test_screening_never_rejects_a_registered_plate(spark, data_dir):
-    registered = {plate for (plate,) in duck(data_dir).sql("SELECT license_plate FROM automobiles").fetchall()}
+    registered = {plate for (plate,) in query_shared(data_dir, "SELECT license_plate FROM automobiles")}
     screened = rows_of(sketches.approx_plate_screening(spark, data_dir))
     assert {plate: count for plate, count, _ in screened} == plate_counts(data_dir)
     assert all(passes for plate, _, passes in screened if plate in registered)

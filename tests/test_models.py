@@ -132,9 +132,8 @@ def test_planted_radar_faults_are_found_and_nothing_else(spark, tmp_path):
                     if mph and faulty == officer and first <= day <= last:
                         mph = spoil(mph)
                 time = f"{first_day + timedelta(day)} 10:00:00"
-                tickets.append(
-                    ticket(officer_id=officer, speed_limit=limit, recorded_mph_over_limit=mph, ticket_time=time)
-                )
+                stop = {"officer_id": officer, "speed_limit": limit, "ticket_time": time}
+                tickets.append(ticket(**stop, recorded_mph_over_limit=mph))
     periods = detect_faulty_radar_periods(spark, write_tables(tmp_path, tickets=tickets))
     found = sorted(rows_of(periods.select("officer_id", "fault", "first_day", "last_day")))
     assert [row[:2] for row in found] == [fault[:2] for fault in faults]

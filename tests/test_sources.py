@@ -2,10 +2,12 @@
 
 import json
 import logging
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from citeflow import Dataset
@@ -81,7 +83,8 @@ def test_a_field_of_the_wrong_type_costs_only_itself(spark, deliver):
 
 def test_documents_keep_their_arrays(spark, odd_dir):
     documents = rows_of(ingest.load_ticket_documents(spark, odd_dir))
-    flattened = [tuple((row or dict.fromkeys(TICKET.names)).values()) for _, rows in documents for row in rows or ()]
+    elements = [element for _, array in documents for element in array or ()]
+    flattened = [tuple((element or dict.fromkeys(TICKET.names)).values()) for element in elements]
     assert len(documents) == 9
     assert_same_rows(flattened, rows_of(ingest.load_tickets_json(spark, odd_dir)))
 
@@ -134,6 +137,20 @@ def test_large_files_in_a_folder_are_split_without_loss(spark, tmp_path):
         assert sorted(int(value) for (value,) in rows_of(rows)) == list(range(count))
 
 
+def test_a_compact_archive_is_parsed_by_several_tasks(spark, tmp_path):
+    draw = random.Random(8)
+    ids = [draw.randbytes(20_000).hex() for _ in range(64)]
+    contents = {
+        f"speeding_tickets_{n}.json": json.dumps({"speeding_tickets": [{"id": ticket_id}]})
+        for n, ticket_id in enumerate(ids)
+    }
+    data_dir = write_tables(tmp_path, ticket_files=raw_files(contents))
+    loaded = rows_of(ingest.load_tickets_json(spark, data_dir).select("id", F.spark_partition_id()))
+    assert sorted(ticket_id for ticket_id, _ in loaded) == sorted(ids)
+    assert len({task for _, task in loaded}) > 1 or spark.sparkContext.defaultParallelism == 1
+    assert stream_load_ticket_files(spark, data_dir).count() == len(ids)
+
+
 @pytest.mark.parametrize(
     "job",
     [
