@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from citeflow.functions import times
 from citeflow.functions.fees import fee
 from citeflow.operators.rules import Rule, annotate, passes, required
+from citeflow.operators.versions import winners
 from citeflow.policy import Policy
 
 READING = "recorded_mph_over_limit"
@@ -77,6 +78,11 @@ def with_clock(tickets: DataFrame) -> DataFrame:
     return tickets.where(times.has_clock(TIME))
 
 
+def newest(delivered: DataFrame) -> DataFrame:
+    """The last delivered version of each ticket that has an id."""
+    return winners(delivered.dropna(subset="id"), "id", "delivered_at")
+
+
 def has_plausible_reading(policy: Policy) -> Column:
     """Whether the radar reading is there and within the policy's bounds. Never null."""
     return F.isnotnull(READING) & F.col(READING).between(policy.min_reading, policy.max_reading)

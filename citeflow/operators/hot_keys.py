@@ -58,3 +58,11 @@ class HotKeys:
         """The number of shards of the key in these columns, which is 1 unless it is hot."""
         by_hash = F.create_map(*map(F.lit, chain.from_iterable(self.shards.items())))
         return F.when(self.includes(*keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any.
+
+        The ordinary rows are gathered by key, so no grouping or window on it shuffles them again.
+        """
+        ordinary = rows.where(~self.includes(key)).repartition(key)
+        return ordinary, rows.where(self.includes(key)) if self.shards else None

@@ -149,10 +149,10 @@ def ordered_groups(
         condense: An aggregation within the groups to apply first. Whole groups need just one
             shuffle for it and the windows together.
     """
-    hot = hot or HotKeys(rows, key)
-    parts = [condense(rows.where(~hot.includes(key)).repartition(key))]
-    if hot.shards:
-        parts.append(_sliced(condense(rows.where(hot.includes(key))), key, order))
+    ordinary, crowded = (hot or HotKeys(rows, key)).split(rows, key)
+    parts = [condense(ordinary)]
+    if crowded is not None:
+        parts.append(_sliced(condense(crowded), key, order))
     return OrderedGroups(parts, key, order)
 
 
@@ -189,12 +189,10 @@ def with_balance(rows: DataFrame, key: str, moment: str, amount: str) -> DataFra
 
     The three columns are never null. The rows are read several times, so pass a stored table.
     """
-    hot = HotKeys(rows, key)
-    so_far = F.sum(amount).over(Window.partitionBy(key).orderBy(moment))
-    ordinary = rows.where(~hot.includes(key)).withColumn("balance", so_far)
-    if not hot.shards:
+    ordinary, crowded = HotKeys(rows, key).split(rows, key)
+    ordinary = ordinary.withColumn("balance", F.sum(amount).over(Window.partitionBy(key).orderBy(moment)))
+    if crowded is None:
         return ordinary
-    crowded = rows.where(hot.includes(key))
     steps = crowded.groupBy(key, moment).agg(F.sum(amount).alias("_step"))
     groups = OrderedGroups([_sliced(steps, key, [moment])], key, [moment])
     balances = groups.scan(balance=running_sum("_step")).rows.drop("_step")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from citeflow.domain import registers
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.tickets import totals, with_clock, with_readable_time
+from citeflow.operators.hot_keys import HotKeys
 from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.ordered import ordered_groups, previous
 from citeflow.policy import DEFAULT_POLICY, Policy
@@ -69,15 +70,18 @@ def duplicate_row_inflation(
 
 def repeated_ticket_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ticket ids delivered more than once, as a plain ``resend`` or a ``conflict``."""
-    versions = (
-        Dataset(spark, data_dir)
-        .tickets.dropna(subset="id")
-        .groupBy(*TICKET_FIELDS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("delivered_at").alias("first"),
-            F.max("delivered_at").alias("last"),
-        )
+    tickets = Dataset(spark, data_dir).tickets.dropna(subset="id")
+    # Only a hot id gains from being combined ahead of a shuffle; the others would pay for two.
+    ordinary, crowded = HotKeys(tickets, "id").split(tickets, "id")
+    repeated = _repeated(ordinary)
+    return repeated if crowded is None else repeated.unionByName(_repeated(crowded))
+
+
+def _repeated(tickets: DataFrame) -> DataFrame:
+    versions = tickets.groupBy(*TICKET_FIELDS).agg(
+        F.count("*").alias("copies"),
+        F.min("delivered_at").alias("first"),
+        F.max("delivered_at").alias("last"),
     )
     return (
         versions.groupBy("id")

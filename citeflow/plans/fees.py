@@ -11,7 +11,6 @@ from citeflow.functions.times import completed_years, year_and_month
 from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.ordered import with_balance
 from citeflow.operators.ranking import quantile_totals, top
-from citeflow.operators.versions import winners
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.sources.stored import publish
 from citeflow.sources.workspace import materialize, new_folder
@@ -80,8 +79,7 @@ def top_payers_cleaned(
     reading. Repeated register rows add nothing.
     """
     data = Dataset(spark, data_dir, policy)
-    newest = winners(data.tickets.dropna(subset="id"), "id", "delivered_at")
-    trusted = tickets.dated(newest.where(tickets.has_plausible_reading(policy)), policy)
+    trusted = tickets.dated(tickets.newest(data.tickets).where(tickets.has_plausible_reading(policy)), policy)
     per_owner = (
         _charges(data, trusted, data.ownerships)
         .groupBy("person_id")

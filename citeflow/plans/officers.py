@@ -127,16 +127,18 @@ def officers_ticketed_as_owners(
     """Rank the officers by the tickets that their own vehicles received."""
     data = Dataset(spark, data_dir, policy)
     plate, issuer = "license_plate", F.col("officer_id")
+    officers = with_true_size(data.officer_ids).toDF("person_id")
+    owned = with_true_size(
+        skew_safe_join(data.ownerships, officers, "person_id", "left_semi", left_hot=data.fleet_owners)
+    )
+    tickets = data.valid_tickets.select(plate, "officer_id", "fee")
     # A cell with an issuer holds that officer's tickets on the plate, one without holds them all.
     cells = (
-        data.valid_tickets.groupingSets([[plate], [plate, "officer_id"]], plate, "officer_id")
+        skew_safe_join(tickets, owned.select(plate).distinct(), plate, "left_semi", left_hot=data.busy_plates)
+        .groupingSets([[plate], [plate, "officer_id"]], plate, "officer_id")
         .agg(F.count("*").alias("tickets"), F.sum("fee").alias("fees"))
         .select(F.struct(plate, issuer).alias("cell"), "tickets", "fees")
     )
-    officers = with_true_size(data.officer_ids).toDF("person_id")
-    owned = with_true_size(
-        skew_safe_join(data.ownerships, officers, "person_id", "left_semi", left_hot=data.fleet_owners)
-    )
     wanted = owned.withColumn("officer_id", F.explode(F.array(F.lit(None), "person_id"))).select(
         F.struct(plate, issuer).alias("cell"), "person_id", issuer.isNotNull().alias("is_own")
     )

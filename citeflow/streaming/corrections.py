@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeflow.domain import tickets
 from citeflow.domain.dataset import Dataset
 from citeflow.functions.times import year_and_month
-from citeflow.operators.versions import add_totals, merge_changes, winners
+from citeflow.operators.versions import add_totals, merge_changes
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import DELIVERED_TICKET
 from citeflow.sources.stored import StoredTable
@@ -27,7 +27,7 @@ _MONTHLY_TOTALS = (
 def _current_tickets(loaded: DataFrame, output_dir: str) -> StoredTable:
     """The stored newest version of each ticket, which starts out from the loaded tickets."""
     table = StoredTable(loaded.sparkSession, f"{output_dir}/tickets", DELIVERED_TICKET, ["id"])
-    table.seed(winners(loaded.dropna(subset="id"), "id", "delivered_at"))
+    table.seed(tickets.newest(loaded))
     return table
 
 

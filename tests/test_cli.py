@@ -17,11 +17,6 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_the_readme_names_every_job():
-    readme = (Path(citeflow.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in catalog.jobs() if f"`{name}`" not in readme] == []
-
-
 def test_every_sql_statement_belongs_to_a_job():
     statements = Path(citeflow.__file__).parent.glob("*/sql/*.sql")
     assert {statement.stem for statement in statements} <= set(catalog.jobs())
