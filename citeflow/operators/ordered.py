@@ -143,7 +143,7 @@ def ordered_groups(
 
     Args:
         rows: The rows.
-        key: The column to group by.
+        key: The column to group by. The rows with a null key form one group that is never cut.
         order: The columns to order by. With the key they must identify a condensed row.
         hot: The hot keys of a table that ``rows`` derives from, which spares computing it twice.
         condense: An aggregation within the groups to apply first. Whole groups need just one

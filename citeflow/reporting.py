@@ -19,7 +19,7 @@ def report(message: str) -> None:
     """Tell whoever runs the job."""
     if _logger.hasHandlers():
         _logger.info(message)
-    else:
+    elif _logger.isEnabledFor(logging.INFO):
         print(message, file=sys.stderr)
 
 

@@ -79,7 +79,8 @@ class StoredTable:
         snapshot = [self._read(part) for part in parts if part.kind == _SNAPSHOT]
         changes = [part for part in parts if part.kind == _CHANGES]
         if not changes:
-            return snapshot[0] if snapshot else self.spark.createDataFrame([], self.schema)
+            # The limit lets the optimizer drop whatever is joined to a table that has no rows yet.
+            return snapshot[0] if snapshot else self._read().limit(0)
         changed = self._newest_rows(changes) if self.key else self._read(*changes)
         if not snapshot:
             return changed
