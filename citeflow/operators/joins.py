@@ -5,6 +5,7 @@ not when one input is an aggregate on the join key, which is the usual case in t
 keys are salted here instead.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,8 @@ def _salt(dealt: DataFrame, copied: DataFrame, shards: Column, salt: str) -> tup
     """Put each row of one side in one of its key's shards, and each of the other in all of them."""
     # The partition number separates identical rows. Unlike a random salt, it puts a row in the
     # same shard again when a lost task is recomputed.
-    lot = F.hash(*dealt.columns).cast("long") + F.spark_partition_id()
+    hashable = [name for name, data_type in dealt.dtypes if not re.search("map<|variant", data_type)]
+    lot = F.hash(*hashable).cast("long") + F.spark_partition_id()
     return (
         dealt.withColumn(salt, F.pmod(lot, shards).cast("int")),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), shards - 1))),
