@@ -13,8 +13,9 @@ DAY = 24 * HOUR
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
+_OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 _DATE_LENGTH = len("yyyy-MM-dd")
+_OFFSET_LENGTH = len("+HH:mm")
 
 
 def _readable_sql(text: str) -> str:
@@ -26,12 +27,16 @@ def _readable_sql(text: str) -> str:
 
 def _instant_sql(readable: str) -> str:
     # The first condition is settled while planning, so a session in UTC pays only for the cast.
-    return rf"""try_cast(CASE
+    cast = rf"""try_cast(CASE
         WHEN current_timezone() IN ('UTC', 'Etc/UTC', 'GMT') THEN {readable}
         WHEN {readable} RLIKE r'{_OFFSET}\z' THEN {readable}
         WHEN length({readable}) > {_DATE_LENGTH} THEN {readable} || 'Z'
         ELSE {readable} || 'T00:00:00Z'
     END AS TIMESTAMP_LTZ)"""
+    # Spark knows no offset beyond 18 hours. There it is taken off the local time.
+    local = f"try_cast(left({readable}, length({readable}) - {_OFFSET_LENGTH}) || 'Z' AS TIMESTAMP_LTZ)"
+    offset = f"try_cast(right({readable}, {_OFFSET_LENGTH}) AS INTERVAL HOUR TO MINUTE)"
+    return f"coalesce({cast}, timestamp_micros(unix_micros({local}) - 60000000 * cast({offset} AS BIGINT)))"
 
 
 def is_readable(text: str) -> Column:
@@ -113,12 +118,3 @@ def month_name(month: Column) -> Column:
 def year_month_label(year: Column, month: Column) -> Column:
     """The year followed by the unpadded month: January 2021 is ``20211``. Do not sort by it."""
     return F.concat(year.cast("string"), month.cast("string"))
-
-
-def completed_years(born: Column, day: Column) -> Column:
-    """The age on a day. In common years a birthday on 29 February falls on 1 March."""
-
-    def as_number(date: Column) -> Column:
-        return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
-
-    return F.floor((as_number(day) - as_number(born)) / 10_000)

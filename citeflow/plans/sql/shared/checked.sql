@@ -15,7 +15,7 @@ FROM (
     SELECT *,
         CASE WHEN regexp_full_match(ticket_time, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)?')
                  THEN TRY_CAST(ticket_time AS TIMESTAMP)
-             WHEN regexp_full_match(ticket_time, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+             WHEN regexp_full_match(ticket_time, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
                  THEN make_timestamp(epoch_us(TRY_CAST(ticket_time AS TIMESTAMPTZ)))
         END AS issued_at
     FROM input_tickets

@@ -40,6 +40,11 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that one task reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def side_by_side(
     action: Callable[[str, DataFrame], Any], tables: Mapping[str, DataFrame]
 ) -> dict[str, Any]:

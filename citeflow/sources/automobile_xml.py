@@ -4,39 +4,57 @@ Elements are cut out and parsed one by one, so damage costs only the element tha
 a file that was cut off still gives its complete elements.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.schemas import AUTOMOBILE, as_text
-from citeflow.sources.raw_files import AUTOMOBILE_FILES, with_file_name
+from citeflow.sources.raw_files import AUTOMOBILE_FILES
+
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
+
+# A comment or CDATA section, within which tags are only text.
+VERBATIM = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)"
 
 _OPENING = "<automobile"
-_COMMENT_OR_ELEMENT = (
-    rf"(?s)<!--.*?-->|({_OPENING}(?:\s[^<>]*?)?(?:/>|>(?:(?!{_OPENING}[\s/>]).)*?</automobile\s*>))"
-)
-_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
+_CLOSING = r"</automobile\s*>"
+_CONTENT = rf"(?:[^<]++|{VERBATIM}|(?!{_OPENING}[\s/>]|{_CLOSING})<)*+"
+_VERBATIM_OR_ELEMENT = rf"(?s){VERBATIM}|({_OPENING}(?:\s[^<>]*?)?(?:/>|>{_CONTENT}{_CLOSING}))"
+
+
+def elements(content: Column) -> Column:
+    """The text of each complete ``<automobile>`` element, in order."""
+    return F.array_remove(F.regexp_extract_all(content, F.lit(_VERBATIM_OR_ELEMENT), 1), "")
+
 
+def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_name`` and ``content`` of the vehicle files, where a large file spans several tasks.
 
-def _read_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """XML text in pieces that hold whole elements, so that large files span several tasks."""
+    Such a file is cut before each element. One with a comment or CDATA section stays whole, since
+    a piece could not tell whether it starts inside of that.
+    """
     if AUTOMOBILE_FILES.is_archived(spark, data_dir):
         return AUTOMOBILE_FILES.read(spark, data_dir)
-    pieces = spark.read.text(f"{data_dir}/{AUTOMOBILE_FILES.pattern}", lineSep=_OPENING)
-    return with_file_name(pieces).withColumn("content", F.concat(F.lit(_OPENING), "content"))
+    large = AUTOMOBILE_FILES.read_large(spark, data_dir, _OPENING)
+    marked = large.where(F.col("content").rlike(r"<!--|<!\[CDATA\[")).select("path").distinct()
+    indivisible = [row.path for row in marked.collect()]
+    pieces = large.where(~F.col("path").isin(indivisible)).select(
+        "file_name", F.concat(F.lit(_OPENING), "content").alias("content")
+    )
+    return AUTOMOBILE_FILES.read_small(spark, data_dir, also=indivisible).union(pieces)
 
 
-def read_raw_automobiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_raw_automobiles(files: DataFrame) -> DataFrame:
     """One row per complete element: ``file_name`` and its children as text, null where absent."""
-    elements = F.regexp_extract_all("content", F.lit(_COMMENT_OR_ELEMENT), 1)
-    automobile = F.from_xml("element", as_text(AUTOMOBILE), _OPTIONS)
-    return (
-        _read_fragments(spark, data_dir)
-        .select("file_name", F.explode(elements).alias("element"))
-        .where(F.col("element") != "")
-        .select("file_name", F.inline(F.array(automobile)))
-    )
+    automobile = F.from_xml("element", as_text(AUTOMOBILE), XML_OPTIONS)
+    found = files.select("file_name", F.explode(elements(F.col("content"))).alias("element"))
+    return found.select("file_name", F.inline(F.array(automobile)))
+
+
+def parse_automobiles(files: DataFrame) -> DataFrame:
+    """The vehicles of these files or pieces, each with its ``file_name``."""
+    return parse_raw_automobiles(files).withColumn("year", F.col("year").try_cast("long"))
 
 
 def read_automobiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles of all vehicle files in a data folder, each with its ``file_name``."""
-    return read_raw_automobiles(spark, data_dir).withColumn("year", F.col("year").try_cast("long"))
+    return parse_automobiles(read_pieces(spark, data_dir))

@@ -1,17 +1,15 @@
 """People files: pipe-delimited lines under a header. Fields count by position, not by name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import clean_column_name
 from citeflow.functions.times import strict_date
-from citeflow.schemas import PERSON, PERSON_FIELDS, as_text
+from citeflow.schemas import PERSON_FIELDS
 from citeflow.sources.raw_files import PEOPLE_FILES
 
 DELIMITER = "|"
 
-# Permissive parsing pads short lines with nulls and drops surplus fields.
-_DIALECT = {"sep": DELIMITER, "escape": '"', "mode": "PERMISSIVE"}
 _DELIMITER_AND_FIELD = r'\|((?:[^|"]++|"[^"]*+"?)*+)'
 
 
@@ -20,6 +18,13 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(DELIMITER), line), F.lit(_DELIMITER_AND_FIELD), 1)
 
 
+def field_value(field: Column) -> Column:
+    """A field without its enclosing quotes, or null if that leaves nothing."""
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    value = F.when(is_quoted, F.substring(field, 2, F.length(field) - 2)).otherwise(field)
+    return F.when(~field.isin("", '""'), value)
+
+
 def header_names(content: Column) -> Column:
     """The cleaned column names in the first line of a file."""
     return F.transform(split_fields(F.substring_index(content, "\n", 1)), clean_column_name)
@@ -31,25 +36,40 @@ def data_lines(content: Column) -> Column:
     return F.filter(lines, lambda line, number: (number > 0) & line.rlike(r"\S"))
 
 
-def read_raw_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per data line: ``file_name`` and the fields as text, null where empty.
+def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_name`` and ``content`` of the people files, where a large file spans several tasks.
 
-    Files in a folder go through Spark's CSV reader, which splits large ones over several tasks.
+    Such a file comes as one piece per data line, under an empty header.
     """
-    if not PEOPLE_FILES.is_archived(spark, data_dir):
-        reader = spark.read.schema(as_text(PERSON)).options(header=True, **_DIALECT)
-        return reader.csv(f"{data_dir}/{PEOPLE_FILES.pattern}").select("_metadata.file_name", "*")
-    lines = PEOPLE_FILES.read(spark, data_dir).select(
-        "file_name", F.explode(data_lines(F.col("content"))).alias("line")
+    if PEOPLE_FILES.is_archived(spark, data_dir):
+        return PEOPLE_FILES.read(spark, data_dir)
+    lines = PEOPLE_FILES.read_large(spark, data_dir, "\n").withColumn(
+        "order", F.monotonically_increasing_id()
+    )
+    line_number = F.row_number().over(Window.partitionBy("file_name").orderBy("order"))
+    opening = lines.where("is_first_block").withColumn("order", line_number).where(F.col("order") > 1)
+    pieces = opening.union(lines.where(~F.col("is_first_block"))).select(
+        "file_name", F.concat(F.lit("\n"), "content", F.lit("\n")).alias("content")
     )
-    person = F.from_csv("line", as_text(PERSON).toDDL(), _DIALECT)
-    return lines.select("file_name", F.inline(F.array(person)))
+    return PEOPLE_FILES.read_small(spark, data_dir).union(pieces)
+
+
+def parse_raw_people(files: DataFrame) -> DataFrame:
+    """One row per data line: ``file_name`` and the fields as text, null where empty or missing."""
+    lines = files.select("file_name", F.explode(data_lines(F.col("content"))).alias("line"))
+    # Exploding a single struct keeps Spark from splitting the line again for each use of a field.
+    split = lines.select(
+        "file_name", F.inline(F.array(F.struct(split_fields(F.col("line")).alias("fields"))))
+    )
+    values = (field_value(F.get("fields", place)).alias(name) for place, name in enumerate(PERSON_FIELDS))
+    return split.select("file_name", *values)
+
+
+def parse_people(files: DataFrame) -> DataFrame:
+    """The people of these files or pieces, each with its ``file_name``."""
+    return parse_raw_people(files).withColumn("date_of_birth", strict_date(F.col("date_of_birth")))
 
 
 def read_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people of all people files in a data folder, each with its ``file_name``."""
-    return (
-        read_raw_people(spark, data_dir)
-        .withColumn("date_of_birth", strict_date(F.col("date_of_birth")))
-        .select("file_name", *PERSON_FIELDS)
-    )
+    return parse_people(read_pieces(spark, data_dir))

@@ -4,18 +4,22 @@ The files may lie in the data folder itself or be archived in a table with one r
 spares the cluster from listing and opening millions of small files. The archive wins if both exist.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.session import estimated_bytes
-from citeflow.sources import tables
+from citeflow.session import bytes_per_task, estimated_bytes
+from citeflow.sources import filesystem, tables
 
 # A smaller archive is parsed sooner than it is shuffled, and a larger one has row groups enough.
 _MIN_BYTES_TO_SPREAD = 2**20
 _MAX_BYTES_PER_CORE_TO_SPREAD = 2**26
 
+# A file that is read whole takes several times its size in memory.
+_MAX_BYTES_OF_SMALL_FILE = 2**25
+
 
 @dataclass(frozen=True)
 class RawFiles:
@@ -41,7 +45,24 @@ class RawFiles:
         if self.is_archived(spark, data_dir):
             archive = tables.read_table(spark, data_dir, self.archive)
             return _spread(archive, archive)
-        return with_file_name(spark.read.text(f"{data_dir}/{self.pattern}*", wholetext=True))
+        pattern = f"{data_dir}/{self.pattern}*"
+        texts = spark.read.text(pattern, wholetext=True)
+        # Spark's readers give no row for a file without bytes, but they do list it.
+        filled = spark.read.format("binaryFile").load(pattern).select(_decoded("_metadata.file_name"))
+        listed = filesystem.input_files(texts).select(_decoded(F.substring_index("path", "/", -1)))
+        empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
+        return _with_file_name(texts).union(empty)
+
+    def read_small(self, spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
+        """The small files of a folder, whole, and ``also`` the large ones with these paths."""
+        texts = spark.read.text(f"{data_dir}/{self.pattern}", wholetext=True)
+        return _with_file_name(texts.where(~_is_large(spark) | F.col("_metadata.file_path").isin(list(also))))
+
+    def read_large(self, spark: SparkSession, data_dir: str, separator: str) -> DataFrame:
+        """The other files of a folder, cut at a separator, with their ``path`` and ``is_first_block``."""
+        pieces = spark.read.text(f"{data_dir}/{self.pattern}", lineSep=separator).where(_is_large(spark))
+        is_first_block = (F.col("_metadata.file_block_start") == 0).alias("is_first_block")
+        return _with_file_name(pieces, F.col("_metadata.file_path").alias("path"), is_first_block)
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -52,7 +73,7 @@ class RawFiles:
             archive = tables.read_table(spark, data_dir, self.archive)
             return _spread(arriving.where(self.name_matches()), archive)
         reader = tables.stream_reader(spark, files_per_batch)
-        return with_file_name(reader.text(f"{data_dir}/{self.pattern}", wholetext=True))
+        return _with_file_name(reader.text(f"{data_dir}/{self.pattern}", wholetext=True))
 
 
 # The name patterns of the three kinds of input file.
@@ -73,9 +94,18 @@ def _spread(files: DataFrame, archive: DataFrame) -> DataFrame:
     return files
 
 
-def with_file_name(text: DataFrame) -> DataFrame:
+def _is_large(spark: SparkSession) -> Column:
+    return F.col("_metadata.file_size") > min(_MAX_BYTES_OF_SMALL_FILE, bytes_per_task(spark))
+
+
+def _decoded(encoded_name: Column | str) -> Column:
+    """The ``file_name`` that the last part of a URI stands for. There, a plus sign is not a space."""
+    return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _with_file_name(text: DataFrame, *more: Column) -> DataFrame:
     """Give the rows of Spark's text reader the columns ``file_name`` and ``content``."""
-    return text.select("_metadata.file_name", F.col("value").alias("content"))
+    return text.select(_decoded("_metadata.file_name"), F.col("value").alias("content"), *more)
 
 
 def delivery_time(file_name: Column) -> Column:

@@ -1,5 +1,7 @@
 """Ticket files: one JSON object each, usually over many lines, around an array of tickets."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,18 +10,26 @@ from citeflow.sources.raw_files import TICKET_FILES
 
 ARRAY_FIELD = TICKET_DOCUMENT.names[0]
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Only real JSON is read, but all of it: the parser's limits on sizes and nesting are lifted.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
+# A key that no file can hold.
+_END_KEY = f"end_{uuid.uuid4().hex}"
 
 
 def is_one_object(content: Column) -> Column:
     """Whether the text is one complete JSON object with nothing after it.
 
-    Spark's parser stops at the end of the first value. Put in brackets, the text has to be read
-    to its end, which exposes files that were cut off or appended to.
+    Spark's parser stops at the end of the first value. So the text is put in a list before a marker,
+    which the parser reaches only if the file was neither cut off nor appended to.
     """
-    bracketed = F.concat(F.lit("["), content, F.lit("]"))
-    values = F.from_json(bracketed, "array<struct<unused:string>>", _STRICT_JSON)
-    return content.rlike(r"^\s*\{") & F.array_size(values).eqNullSafe(1)
+    listed = F.concat(F.lit("["), content, F.lit(f',{{"{_END_KEY}":1}}]'))
+    markers = F.from_json(listed, f"array<struct<{_END_KEY}:int>>", _STRICT_JSON)[_END_KEY]
+    return content.rlike(r"^\s*\{") & markers.eqNullSafe(F.lit([None, 1]))
 
 
 def ticket_array(content: Column) -> Column:
