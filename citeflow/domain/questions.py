@@ -88,6 +88,18 @@ def fees_per_owner(valid: DataFrame, automobiles: DataFrame, people: DataFrame)
     return _scaled_by_name(per_id, people, "person_id")
 
 
+def plate_payers(automobiles: DataFrame, people: DataFrame) -> DataFrame:
+    """Who is charged for each plate: the owner's id and name, and in how many ``copies``."""
+    vehicles = automobiles.groupBy("license_plate", "person_id").agg(F.count("*").alias("vehicles"))
+    names = people.groupBy(F.col("id").alias("person_id"), *NAME).agg(F.count("*").alias("people"))
+    owned = skew_safe_join(
+        vehicles, names, "person_id", left_hot=HotKeys(
+            automobiles, "person_id"
+        ), right_hot=HotKeys(people, "id")
+    )
+    return owned.select("license_plate", *OWNER, (F.col("vehicles") * F.col("people")).alias("copies"))
+
+
 def biggest_payers(per_owner: DataFrame, k: int) -> DataFrame:
     """The third question: the ``k`` owners with the highest fees, ranked."""
     return top(per_owner, "total_fees_paid", OWNER, k)

@@ -25,33 +25,26 @@ def winners(rows: DataFrame, key: str | Sequence[str], precedence: str) -> DataF
     return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*fields)
 
 
-def touched(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The current rows whose key also occurs in the incoming rows."""
-    return current.join(incoming.select(*key).distinct(), list(key), "left_semi")
-
-
-def merge_changes(current: DataFrame, incoming: DataFrame, key: str, precedence: str) -> DataFrame:
+def merge_changes(stored: DataFrame, incoming: DataFrame, key: str, precedence: str) -> DataFrame:
     """What merging would change: the structs ``before`` (null if new) and ``after``, per key.
 
-    ``current`` has one row per key. Incoming rows that lose to it, or repeat it, change nothing.
+    ``stored`` has the current row of each incoming key that has one. Incoming rows that lose to it,
+    or repeat it, change nothing.
     """
-    row = _ranked_row(current, precedence)
-    stored = touched(current, incoming, [key]).select(key, row.alias("before"), row.alias("after"))
-    offered = incoming.select(key, row.alias("after"))
+    row = _ranked_row(stored, precedence)
     return (
-        stored.unionByName(offered, allowMissingColumns=True)
+        stored.select(key, row.alias("before"), row.alias("after"))
+        .unionByName(incoming.select(key, row.alias("after")), allowMissingColumns=True)
         .groupBy(key)
         .agg(F.max("before").alias("before"), F.max("after").alias("after"))
         .where(~F.col("after").eqNullSafe(F.col("before")))
     )
 
 
-def add_totals(current: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of the keys that have increments. Null is a key value like any other."""
-    packed = F.struct(*key).alias("_key")
-    earlier = touched(current.select("*", packed), increments.select(packed), ["_key"]).drop("_key")
-    sums = [F.sum(name).alias(name) for name in current.drop(*key).columns]
-    return earlier.unionByName(increments).groupBy(*key).agg(*sums)
+def add_totals(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new totals of the keys that have increments, given the stored totals of those keys."""
+    sums = [F.sum(name).alias(name) for name in stored.drop(*key).columns]
+    return stored.unionByName(increments).groupBy(*key).agg(*sums)
 
 
 def history(rows: DataFrame, key: str, time: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Merging new deliveries into the stored registers, and keeping the history of tickets."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
+from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.versions import history, merge_changes, winners
 from citeflow.schemas import PERSON_FIELDS
 from citeflow.sources import automobile_xml, people_csv
@@ -33,7 +34,8 @@ def merge_people_files(
     )
     return _merge(
         Dataset(spark, data_dir).people,
-        people_csv.read_people(spark, data_dir),
+        people_csv.read_pieces(spark, data_dir),
+        people_csv.parse_people,
         "id",
         {"change": change},
         output_dir or new_folder(spark, "merge_people_files"),
@@ -59,7 +61,8 @@ def merge_automobile_files(
     }
     return _merge(
         Dataset(spark, data_dir).automobiles,
-        automobile_xml.read_automobiles(spark, data_dir),
+        automobile_xml.read_pieces(spark, data_dir),
+        automobile_xml.parse_automobiles,
         "vin",
         flags,
         output_dir or new_folder(spark, "merge_automobile_files"),
@@ -67,29 +70,57 @@ def merge_automobile_files(
 
 
 def _merge(
-    register: DataFrame, delivered: DataFrame, key: str, flags: Mapping[str, Column], output_dir: str
+    register: DataFrame,
+    files: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    key: str,
+    flags: Mapping[str, Column],
+    output_dir: str,
 ) -> DataFrame:
-    """Start the stored register if there is none, and write only the rows that the files change.
+    """Start the stored register if there is none, and write only the rows that new files change.
 
-    The row from the latest file wins. The register remembers which file that was, so files may be
-    merged again or out of order. ``flags`` describe a row from the structs ``before`` and ``after``.
+    The row from the latest file wins. The register remembers which file that was, so files may come
+    in any order, and keeps the ``original`` row that a file replaced. ``flags`` compare that, as the
+    struct ``before``, with the winner ``after``. The table ``merged_files`` lists the files that need
+    not be parsed again. It is written last, and the steps before it may safely be repeated.
     """
-    fields = [_SOURCE, *register.columns]
+    spark, fields = register.sparkSession, [_SOURCE, *register.columns]
     initial = register.withColumn(_SOURCE, F.lit(None).cast("string")).select(fields)
-    delivered = materialize(delivered.select(fields))
-    publish(initial.unionByName(delivered).where(F.isnull(key)), f"{output_dir}/quarantine")
+    merged_files = StoredTable(spark, f"{output_dir}/merged_files", f"{_SOURCE} string")
+    delivered = materialize(parse(_not_in(merged_files, files)).select(fields))
+
+    quarantine = StoredTable(spark, f"{output_dir}/quarantine", initial.schema)
+    quarantine.seed(initial.where(F.isnull(key)))
+    quarantine.apply(_not_in(quarantine, delivered.where(F.isnull(key))), quarantine.next_version())
 
     def described(changes: DataFrame) -> DataFrame:
         return changes.select("after.*", *(flag.alias(name) for name, flag in flags.items()))
 
-    row = F.struct(*fields)
+    row = F.struct(*register.columns)
+    no_original = F.when(F.lit(False), row).alias("original")
     start = winners(initial.dropna(subset=key), key, _SOURCE)
-    untouched = described(start.select(row.alias("before"), row.alias("after")))
-    table = StoredTable(register.sparkSession, f"{output_dir}/register", untouched.schema, [key])
+    untouched = described(start.select(row.alias("before"), F.struct(*fields, no_original).alias("after")))
+    table = StoredTable(spark, f"{output_dir}/register", untouched.schema, [key])
     table.seed(untouched)
-    changes = merge_changes(table.read().select(fields), delivered.dropna(subset=key), key, _SOURCE)
-    table.apply(described(changes), table.next_version())
-    return table.read().drop(_SOURCE)
+
+    keyed = delivered.dropna(subset=key).select(*fields, no_original)
+    changes = merge_changes(table.matching(keyed).select(keyed.columns), keyed, key, _SOURCE)
+    replaced = F.col("before")
+    was_untouched = replaced.isNotNull() & replaced[_SOURCE].isNull()
+    original = F.when(was_untouched, replaced.dropFields(_SOURCE, "original")).otherwise(replaced["original"])
+    traced = changes.select(
+        original.alias("before"), F.col("after").withField("original", original).alias("after")
+    )
+    table.apply(described(traced), table.next_version())
+    merged_files.apply(delivered.select(_SOURCE).distinct(), merged_files.next_version())
+    return table.read().drop(_SOURCE, "original")
+
+
+def _not_in(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The rows of the files that the table has no row of."""
+    if table.next_version() == 0:
+        return rows
+    return skew_safe_join(rows, table.read().select(_SOURCE).distinct(), _SOURCE, "left_anti")
 
 
 def ticket_version_history(

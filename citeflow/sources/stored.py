@@ -4,24 +4,32 @@ Every write goes to a new numbered subfolder and counts once Spark has put its `
 there. Nothing is overwritten or deleted: readers never see half a write, and writing a version
 that already counts does nothing, which makes a replayed micro-batch harmless. A table takes one
 writer at a time.
+
+Read a table with ``open_table``. Other tools read the folder that ``publish`` reports or that
+``StoredTable.compact`` returns, which holds each current row once.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeflow.reporting import report
+from citeflow.session import estimated_bytes
 from citeflow.sources import filesystem
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# A part holds one write's changes, all changes since the snapshot, or the whole table.
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 _MARKER = "_SUCCESS"
-_VERSION = "_version"
+_DESCRIPTION = "_table.json"
+
+# The snapshot is written again only once the changes have reached this share of its size.
+_CHANGED_SHARE = 0.25
 
 
 class _Part(NamedTuple):
@@ -38,8 +46,9 @@ class StoredTable:
         spark: The session to read with.
         path: The table's folder.
         schema: The table's columns.
-        key: The columns by which a change replaces an earlier row. Without them changes only add.
-        compact_after: How many changes a keyed table takes before it writes a new snapshot.
+        key: The columns by which a change replaces an earlier row; null is a value like any other.
+            Without them changes only add, unless they were written with a key.
+        compact_after: How many parts the table may have before they are combined.
     """
 
     spark: SparkSession
@@ -56,9 +65,9 @@ class StoredTable:
         """The version after the newest complete one."""
         return max((part.version + 1 for part in self._live_parts()), default=0)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, self.next_version(), _SNAPSHOT, partition_by)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Make these rows the whole table, and return the folder that holds them."""
+        return self._write(rows, self.next_version(), _SNAPSHOT, partition_by)
 
     def seed(self, rows: DataFrame) -> None:
         """Make these rows version 0, unless the table has been started already."""
@@ -70,58 +79,106 @@ class StoredTable:
         if self.has(version):
             return
         self._write(changes, version, _CHANGES)
-        if self.key and len(self._live_parts()) > self.compact_after:
-            self._write(self.read(), version, _SNAPSHOT)
+        parts = self._live_parts()
+        if len(parts) > self.compact_after:
+            first, *later = parts
+            first_bytes, later_bytes = estimated_bytes(self._read(first)), estimated_bytes(self._read(*later))
+            if first.kind == _SNAPSHOT and later_bytes < _CHANGED_SHARE * first_bytes:
+                self._write(self._combined(later), version, _MERGED)
+            else:
+                self.compact()
+
+    def compact(self) -> str:
+        """A folder of plain Parquet files with the current rows, written now unless there is one."""
+        parts = self._live_parts()
+        if len(parts) == 1:
+            return parts[0].path
+        return self._write(self.read(), parts[-1].version if parts else 0, _SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         parts = self._live_parts()
-        snapshot = [self._read(part) for part in parts if part.kind == _SNAPSHOT]
-        changes = [part for part in parts if part.kind == _CHANGES]
-        if not changes:
+        if len(parts) < 2 or parts[0].kind != _SNAPSHOT:
+            return self._combined(parts)
+        snapshot, *changes = parts
+        kept = self._read(snapshot)
+        if key := self._key(changes):
+            keys = self._read(*changes).select(F.struct(*key).alias("_key"))
+            kept = kept.join(keys, F.struct(*key) == F.col("_key"), "left_anti")
+        return kept.unionByName(self._combined(changes))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in the given rows.
+
+        The parts are cut down to those keys before they are combined. So the stored rows are not
+        shuffled at all if Spark can broadcast the keys, and otherwise once.
+        """
+        return self._combined(self._live_parts(), rows.select(F.struct(*self.key).alias("_key")).distinct())
+
+    def _combined(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of these parts, of each key only the newest, and only of the wanted keys."""
+        if not parts:
             # The limit lets the optimizer drop whatever is joined to a table that has no rows yet.
-            return snapshot[0] if snapshot else self._read().limit(0)
-        changed = self._newest_rows(changes) if self.key else self._read(*changes)
-        if not snapshot:
-            return changed
-        kept = snapshot[0]
-        if self.key:
-            keys = self._read(*changes).select(F.struct(*self.key).alias("_key"))
-            kept = kept.join(keys, F.struct(*self.key) == F.col("_key"), "left_anti")
-        return kept.unionByName(changed)
-
-    def _newest_rows(self, changes: Sequence[_Part]) -> DataFrame:
-        if len(changes) == 1:
-            return self._read(*changes)
-        versions = [self._read(part).withColumn(_VERSION, F.lit(part.version)) for part in changes]
-        rows = reduce(DataFrame.unionByName, versions)
-        row = F.struct(*rows.drop(_VERSION).columns)
-        return rows.groupBy(*self.key).agg(F.max_by(row, _VERSION).alias("_row")).select("_row.*")
+            return self._read().limit(0)
+        rows = self._read(*parts)
+        columns = rows.columns
+        key = self._key(parts) if len(parts) > 1 else ()
+        if key:
+            rows = rows.withColumn("_part", F.substring_index("_metadata.file_path", "/", -2))
+        if wanted is not None:
+            rows = rows.join(wanted, F.struct(*self.key) == F.col("_key"), "left_semi")
+        if key:
+            rows = rows.groupBy(*key).agg(
+                F.max_by(F.struct(*columns), "_part").alias("_row")
+            ).select("_row.*")
+        return rows
+
+    def _key(self, parts: Sequence[_Part]) -> Sequence[str]:
+        return self.key or _description(self.spark, parts[-1])["key"]
 
     def _read(self, *parts: _Part) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
-    def _write(
-        self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        description = {"schema": rows.schema.jsonValue(), "key": list(self.key)}
+        filesystem.write_text(self.spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+        return folder
 
     def _live_parts(self) -> list[_Part]:
-        """One complete part per version, from the newest snapshot on."""
-        by_version = {}
+        """The complete parts that no later one stands for, oldest first."""
+        live = []
         for marker in sorted(filesystem.glob(self.spark, f"{self.path}/*-*-*/{_MARKER}")):
             folder = marker.removesuffix(f"/{_MARKER}")
             version, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            by_version[int(version)] = _Part(int(version), kind, folder)
-        parts = sorted(by_version.values())
-        start = max((part.version for part in parts if part.kind == _SNAPSHOT), default=0)
-        return [part for part in parts if part.version >= start]
+            if kind == _SNAPSHOT:
+                live = []
+            elif kind == _MERGED:
+                live = [part for part in live if part.kind == _SNAPSHOT]
+            elif live and live[-1].version == int(version):
+                continue
+            live.append(_Part(int(version), kind, folder))
+        return live
+
+
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table at a path, with the schema and key that it was last written with."""
+    parts = StoredTable(spark, path, StructType())._live_parts()
+    if not parts:
+        raise FileNotFoundError(f"No table has been written at {path}")
+    description = _description(spark, parts[-1])
+    return StoredTable(spark, path, StructType.fromJson(description["schema"]), description["key"])
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at a path with these rows and return them as read back."""
+    """Replace the table at a path with these rows, report their folder and return them as read back."""
     table = StoredTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows, partition_by)
-    return table.read().select(rows.columns)
+    report(f"Published {table.replace(rows, partition_by)}")
+    stored = table.read()
+    return stored.select(rows.columns) if partition_by else stored
+
+
+def _description(spark: SparkSession, part: _Part) -> dict:
+    return json.loads(filesystem.read_text(spark, f"{part.path}/{_DESCRIPTION}"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from citeflow.domain import tickets
 from citeflow.functions.times import utc_day
 from citeflow.operators.ranking import first_per_group
-from citeflow.operators.versions import touched
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.sources.stored import StoredTable
 from citeflow.sources.tables import stream_table
@@ -100,7 +99,7 @@ def stream_third_ticket_alerts(
 
     def update(sightings: DataFrame, version: int) -> None:
         arrived = materialize(_earliest(sightings, strikes))
-        remembered = touched(firsts.read(), arrived, _PLATE_YEAR).select(*_PLATE_YEAR, F.inline("firsts"))
+        remembered = firsts.matching(arrived).select(*_PLATE_YEAR, F.inline("firsts"))
         merged = materialize(
             _earliest(arrived.unionByName(remembered), strikes)
             .groupBy(*_PLATE_YEAR)

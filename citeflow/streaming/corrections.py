@@ -32,7 +32,8 @@ def _current_tickets(loaded: DataFrame, output_dir: str) -> StoredTable:
 
 
 def _changes(current: StoredTable, delivered: DataFrame) -> DataFrame:
-    return merge_changes(current.read(), delivered.dropna(subset="id"), "id", "delivered_at")
+    keyed = delivered.dropna(subset="id")
+    return merge_changes(current.matching(keyed), keyed, "id", "delivered_at")
 
 
 def _for_each_delivery(
@@ -101,9 +102,9 @@ def refresh_monthly_totals(
         signed = changes.select("after.*", F.lit(1).alias("after")).unionByName(
             changes.select("before.*", F.lit(-1).alias("after"))
         )
-        increments = _monthly(signed.withColumn("before", F.lit(0)), policy)
+        increments = materialize(_monthly(signed.withColumn("before", F.lit(0)), policy))
         # The totals go first: once the tickets have this version, a replay would see no changes.
-        totals.apply(add_totals(totals.read(), increments, _MONTH), version)
+        totals.apply(add_totals(totals.matching(increments), increments, _MONTH), version)
         current.apply(changes.select("after.*"), version)
 
     _for_each_delivery(data, output_dir, files_per_batch, refresh)

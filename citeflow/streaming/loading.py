@@ -13,6 +13,8 @@ from citeflow.sources.ticket_json import parse_tickets
 from citeflow.sources.workspace import new_folder
 from citeflow.streaming.runner import for_each_batch, keep_current
 
+_BRANCHES = 256
+
 
 def stream_load_ticket_files(
     spark: SparkSession,
@@ -66,14 +68,9 @@ def stream_dedupe_tickets(
     """
     output_dir = output_dir or new_folder(spark, "stream_dedupe_tickets")
     arriving = stream_table(spark, data_dir, "tickets", files_per_batch)
-    # A streaming dropDuplicates would shuffle every copy of a ticket to one task, while an
-    # aggregation combines them first. The time stamp is fixed per micro-batch, also in a replay,
-    # so a ticket is new exactly when it has been seen under one stamp only.
-    new = (
-        arriving.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TICKET_FIELDS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    # Copies are dropped within a few branches first, so that those of one ticket never meet in one task.
+    branch = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), F.lit(_BRANCHES))
+    new = arriving.select(
+        *TICKET_FIELDS, branch.alias("branch")
+    ).dropDuplicates().drop("branch").dropDuplicates()
     return keep_current(new, output_dir, "tickets", key=[])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from citeflow.domain import questions, tickets
 from citeflow.domain.dataset import Dataset
 from citeflow.functions.times import DAY, HOUR, period_number, year_and_month
+from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.versions import add_totals
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import DELIVERED_TICKET
@@ -19,6 +20,7 @@ _OWNER_TOTALS = (
     "person_id string, first_name string, last_name string,"
     " total_fees_paid bigint, number_of_tickets bigint"
 )
+_PLATE_PAYERS = "license_plate string, person_id string, first_name string, last_name string, copies bigint"
 
 
 def stream_monthly_totals(
@@ -78,17 +80,28 @@ def stream_top_payers(
 ) -> DataFrame:
     """Keep the table ``owner_totals`` current with the nested deliveries, and rank its top ``k``.
 
-    Each micro-batch is totalled per owner like a batch job, and only those owners are rewritten.
+    The registers are joined once, into the table ``plate_payers``. Each micro-batch is totalled per
+    plate and looks up its payers there, and only their totals are rewritten.
     """
     output_dir = output_dir or new_folder(spark, "stream_top_payers")
     data = Dataset(spark, data_dir, policy)
     table = StoredTable(spark, f"{output_dir}/owner_totals", _OWNER_TOTALS, questions.OWNER)
+    payers = StoredTable(spark, f"{output_dir}/plate_payers", _PLATE_PAYERS)
+    if not payers.has(0):
+        payers.seed(questions.plate_payers(data.automobiles, data.people))
 
     def add(valid: DataFrame, version: int) -> None:
         if table.has(version):
             return
-        increments = materialize(questions.fees_per_owner(valid, data.automobiles, data.people))
-        table.apply(add_totals(table.read(), increments, table.key), version)
+        per_plate = materialize(tickets.totals(valid, "license_plate"))
+        charges = skew_safe_join(payers.read(), per_plate, "license_plate", left_hot=data.shared_plates)
+        increments = materialize(
+            charges.groupBy(*questions.OWNER).agg(
+                F.sum(F.col("fees") * F.col("copies")).alias("total_fees_paid"),
+                F.sum(F.col("tickets") * F.col("copies")).alias("number_of_tickets"),
+            )
+        )
+        table.apply(add_totals(table.matching(increments), increments, table.key), version)
 
     arriving = flatten(stream_table(spark, data_dir, "ticket_batches", files_per_batch))
     charged = tickets.valid(arriving, policy).select("license_plate", "fee")

@@ -1,14 +1,17 @@
 """Stored tables and the shared folder."""
 
+import logging
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.plans import fees, merges, quality
 from citeflow.sources import workspace
-from citeflow.sources.stored import StoredTable, publish
+from citeflow.sources.stored import StoredTable, open_table, publish
 from tests.building import add_rows, automobile, person, raw_files, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -108,6 +111,83 @@ def test_a_sale_and_a_new_plate_are_told_apart(spark, tmp_path):
     )
 
 
+def test_three_deliveries_equal_one_merge_of_all_files(spark, tmp_path):
+    deliveries = [
+        {"1_people_1.csv": "header\n1|Changed\n3|New\n|No id"},
+        {"2_people_2.csv": "header\n1|Changed\n3|New\n2|Changed"},
+        {"3_people_3.csv": "header\n2|First 2|Last 2|F|||Baker|Example Ltd|1980-05-06\n|No id either"},
+    ]
+    register, output_dir = [person("1"), person("2"), person("4")], str(tmp_path / "out")
+    for number, files in enumerate(deliveries):
+        # Each folder holds only the new files and, with other content, one that was merged before.
+        seen = {"1_people_1.csv": "header\n9|Not parsed again\n|Nor this"} if number else {}
+        data_dir = write_tables(tmp_path / str(number), people=register, people_files=raw_files(files | seen))
+        merged = merges.merge_people_files(spark, data_dir, output_dir=output_dir)
+    all_files = raw_files({name: text for files in deliveries for name, text in files.items()})
+    fresh = merges.merge_people_files(
+        spark, write_tables(tmp_path / "all", people=register, people_files=all_files)
+    )
+    assert_same_rows(rows_of(merged), rows_of(fresh))
+    assert dict(rows_of(merged.select("id", "change"))) == {
+        "1": "updated", "2": "unchanged", "3": "inserted", "4": "unchanged"
+    }
+    rejects = open_table(spark, f"{output_dir}/quarantine").read()
+    assert sorted(row.first_name for row in rejects.collect()) == ["No id", "No id either"]
+
+
+def test_a_table_opens_from_its_path_alone_with_its_key(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(frame(spark, ("a", 1), ("b", 1)))
+    table.apply(frame(spark, ("a", 2)), 1)
+    opened = open_table(spark, str(tmp_path))
+    for rows in (
+        opened.read(), StoredTable(spark, str(tmp_path), SCHEMA).read(), spark.read.parquet(opened.compact())
+    ):
+        assert_same_rows(rows_of(rows), [("a", 2), ("b", 1)])
+
+
+def test_plain_spark_reads_each_row_once_at_the_reported_path(spark, odd_dir, tmp_path, caplog):
+    for _ in range(2):
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "citeflow"):
+            quality.publish_valid_tickets(spark, odd_dir, output_dir=str(tmp_path))
+    path = re.search(r"Published (\S+/valid_tickets/\S+)", caplog.text)[1]
+    assert spark.read.parquet(path).count() == quality.valid_tickets(spark, odd_dir).count()
+
+
+@pytest.mark.parametrize("key", [(), ("key",)])
+def test_small_changes_are_combined_without_writing_the_snapshot_again(spark, tmp_path, key):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, key, compact_after=2)
+    table.seed(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
+    for version in range(1, 5):
+        table.apply(frame(spark, ("7", version)).coalesce(1), version)
+    assert len(table._live_parts()) == 2 and len(list(tmp_path.glob("*-snapshot-*"))) == 1
+    assert sorted(
+        row.value for row in table.read().where("key = '7'").collect()
+    ) == ([4] if key else [0, 1, 2, 3, 4])
+
+
+@pytest.mark.parametrize(("session_name", "shuffles"), [("spark", 0), ("strained_spark", 1)])
+def test_a_lookup_shuffles_the_stored_rows_at_most_once(request, tmp_path, session_name, shuffles):
+    session = request.getfixturevalue(session_name)
+    table = StoredTable(session, str(tmp_path), SCHEMA, ["key"])
+    table.seed(frame(session, ("a", 0), ("b", 0), (None, 0)))
+    table.apply(frame(session, ("a", 1), ("c", 1)), 1)
+    found = table.matching(workspace.materialize(frame(session, ("a", 9), (None, 9), ("d", 9))))
+    join = next(node for node in left_spine(found) if node.nodeName().endswith("Join"))
+    assert sum(node.nodeName() == "Exchange" for node in left_spine(join)) == shuffles
+    assert_same_rows(rows_of(found), [("a", 1), (None, 0)])
+
+
+def left_spine(start):
+    """The nodes of a physical plan from a frame or node down to its first scan."""
+    node = start._jdf.queryExecution().executedPlan().initialPlan() if isinstance(start, DataFrame) else start
+    yield node
+    while node.children().nonEmpty():
+        node = node.children().head()
+        yield node
+
+
 def session_on(master: str, setting: str | None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda *_: setting))
