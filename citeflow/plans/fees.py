@@ -1,13 +1,14 @@
 """What the tickets cost and who is charged. "Paid" means assessed: there is no payment data."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.domain import questions, registers, tickets
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.questions import NAME
+from citeflow.functions.arrays import count_leading
 from citeflow.functions.fees import zone_name
-from citeflow.functions.times import completed_years, year_and_month
+from citeflow.functions.times import year_and_month
 from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.ordered import with_balance
 from citeflow.operators.ranking import quantile_totals, top
@@ -16,6 +17,10 @@ from citeflow.sources.stored import publish
 from citeflow.sources.workspace import materialize, new_folder
 
 _PLATE = "license_plate"
+_TOTALS = ("tickets", "fees")
+
+# The age at which each band begins. Before birth, or without a birth date, the age is unknown.
+_AGE_BANDS = {0: "under 18", 18: "18-24", 25: "25-64", 65: "65+"}
 
 
 def assess_fees(
@@ -41,9 +46,9 @@ def top_payers(
     return questions.biggest_payers(fees_per_person(spark, data_dir, policy=policy), k)
 
 
-def _charges(data: Dataset, priced: DataFrame, owners: DataFrame, *split_by: str) -> DataFrame:
+def _charges(data: Dataset, priced: DataFrame, owners: DataFrame) -> DataFrame:
     """Each plate's ``tickets`` and ``fees``, once for each of its rows in ``owners``."""
-    per_plate = tickets.totals(priced, _PLATE, *split_by)
+    per_plate = tickets.totals(priced, _PLATE)
     return skew_safe_join(owners, per_plate, _PLATE, left_hot=data.shared_plates)
 
 
@@ -135,23 +140,56 @@ def fee_concentration(
 def fees_by_owner_age(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Total tickets and fees by the owner's age on the day of the ticket, which exposes minors."""
+    """Total tickets and fees by the owner's age on the day of the ticket, which exposes minors.
+
+    Each plate's totals are accumulated over its days once. An owner's share of a band is then the
+    difference between the totals on two birthdays, however many days or owners the plate has.
+    """
     data = Dataset(spark, data_dir, policy)
     births = data.people.groupBy(F.col("id").alias("person_id")).agg(F.min("date_of_birth").alias("born"))
     owners = skew_safe_join(data.ownerships, births, "person_id", "left", left_hot=data.fleet_owners)
-    # A plate has at most one row per day of the policy's years.
-    charges = _charges(data, data.dated_tickets, owners, "issued_on")
-    age = F.col("age")
-    band = (
-        F.when(age.isNull() | (age < 0), "unknown")
-        .when(age < 18, "under 18")
-        .when(age < 25, "18-24")
-        .when(age < 65, "25-64")
-        .otherwise("65+")
+    # A plate has at most one entry per day of the policy's years, and of the days around them.
+    most_days = 366 * (policy.as_of.year - policy.first_year + 1) + 2
+    so_far = (
+        F.sum(name).over(Window.partitionBy(_PLATE).orderBy("issued_on")).alias(name) for name in _TOTALS
+    )
+    timelines = (
+        tickets.totals(data.dated_tickets, _PLATE, "issued_on")
+        .select(_PLATE, F.struct("issued_on", *so_far).alias("entry"))
+        .groupBy(_PLATE)
+        .agg(F.sort_array(F.collect_list("entry")).alias("timeline"))
+    )
+
+    def totals_before(age: Column) -> Column:
+        # Counting days from the first of the month puts 29 February on 1 March in common years.
+        birthday = F.date_add(F.make_date(F.year("born") + age, F.month("born"), F.lit(1)), F.day("born") - 1)
+
+        def is_earlier(entry: Column) -> Column:
+            return F.coalesce(entry["issued_on"] < birthday, entry.isNotNull())
+
+        return F.get("timeline", count_leading(F.col("timeline"), is_earlier, most_days) - 1)
+
+    marks = F.array_append(
+        F.transform(F.lit(list(_AGE_BANDS)), totals_before), F.col("timeline")[F.size("timeline") - 1]
     )
+    bands = [
+        F.struct(
+            F.lit(band).alias("age_band"),
+            *(
+                (
+                    F.zeroifnull(F.col("marks")[place][name]) - F.zeroifnull(F.get("marks", place - 1)[name])
+                ).alias(name)
+                for name in _TOTALS
+            ),
+        )
+        for place, band in enumerate(["unknown", *_AGE_BANDS.values()])
+    ]
     return (
-        charges.withColumn("age", completed_years(F.col("born"), F.col("issued_on")))
-        .groupBy(band.alias("age_band"))
+        skew_safe_join(owners, timelines, _PLATE, left_hot=data.shared_plates)
+        .select("person_id", marks.alias("marks"))
+        .select("person_id", F.inline(F.array(*bands)))
+        .where(F.col("tickets") > 0)
+        .groupBy("age_band")
         .agg(
             F.count_distinct("person_id").alias("owners"),
             F.sum("tickets").alias("tickets"),

@@ -26,12 +26,18 @@ def repeat_offenders(
 
     A ticket id counts once per owner, on its earliest day.
     """
-    per_day = _tickets_per_owner_and_day(Dataset(spark, data_dir, policy))
-    # An owner has at most one row per day of the policy's years.
-    span = Window.partitionBy("person_id").orderBy(F.unix_date("day")).rangeBetween(1 - span_days, 0)
-    return (
-        per_day.withColumn("in_span", F.sum("tickets").over(span))
-        .groupBy("person_id")
+    data = Dataset(spark, data_dir, policy)
+    tickets = data.dated_tickets.select("id", _PLATE, F.col("issued_on").alias("day"))
+    holdings = _holdings(data)
+    # A timeline has at most one row per day of the policy's years.
+    by_day = Window.partitionBy("timeline").orderBy(F.unix_date("day"))
+    so_far, too_old = (
+        F.sum("tickets").over(by_day.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -span_days)
+    )
+    offences = (
+        _tickets_per_timeline_and_day(data, tickets, holdings.select("timeline", _PLATE).distinct())
+        .withColumn("in_span", so_far - F.zeroifnull(too_old))
+        .groupBy("timeline")
         .agg(
             F.sum("tickets").alias("total_tickets"),
             F.max("in_span").alias("worst_span_tickets"),
@@ -39,15 +45,31 @@ def repeat_offenders(
         )
         .where(F.col("worst_span_tickets") >= min_tickets)
     )
+    owners = holdings.where("is_first").select("person_id", "timeline")
+    return skew_safe_join(owners, offences, "timeline").drop("timeline")
 
 
-def _tickets_per_owner_and_day(data: Dataset) -> DataFrame:
-    """How many ticket ids each owner first received on each day.
+def _holdings(data: Dataset) -> DataFrame:
+    """Each owner's ticketed plates and ``timeline``; one row of an owner ``is_first``.
 
-    Nearly every id has one plate. Those are counted per plate and day before they meet the owners,
-    so a hot plate is not copied for each of them. Only ids with several plates go row by row.
+    Owners with the same plates have the same tickets, so they share a timeline. It is named by the
+    sums of two hashes over the plates, which unlike a list of them has a fixed size.
+    """
+    ticketed = data.tickets.select(_PLATE).distinct()
+    held = skew_safe_join(data.ownerships, ticketed, _PLATE, "left_semi", left_hot=data.shared_plates)
+    sums = (F.bit_xor(F.xxhash64(F.lit(seed), _PLATE)).alias(f"sum_{seed}") for seed in range(2))
+    per_owner = held.groupBy("person_id").agg(F.struct(*sums).alias("timeline"), F.min(_PLATE).alias("first"))
+    named = skew_safe_join(held, per_owner, "person_id", left_hot=data.fleet_owners)
+    is_first = (F.col(_PLATE) == F.col("first")).alias("is_first")
+    return materialize(named.select("person_id", _PLATE, "timeline", is_first))
+
+
+def _tickets_per_timeline_and_day(data: Dataset, tickets: DataFrame, plates: DataFrame) -> DataFrame:
+    """How many ticket ids each timeline, given by its ``plates``, first received on each day.
+
+    Nearly every id has one plate. Those are counted per plate and day before they meet the
+    timelines, so a hot plate is not copied for each of them. Only the other ids go row by row.
     """
-    tickets = data.dated_tickets.select("id", _PLATE, F.col("issued_on").alias("day"))
     ids = materialize(
         tickets.groupBy("id").agg(
             F.min(_PLATE).alias(_PLATE),
@@ -56,7 +78,7 @@ def _tickets_per_owner_and_day(data: Dataset) -> DataFrame:
         )
     )
     per_plate = ids.where("has_one_plate").groupBy(_PLATE, "day").agg(F.count("*").alias("tickets"))
-    counted = skew_safe_join(data.ownerships, per_plate, _PLATE, left_hot=data.shared_plates)
+    counted = skew_safe_join(plates, per_plate, _PLATE, left_hot=data.shared_plates)
 
     spread_ids = with_true_size(ids.where(~F.col("has_one_plate")).select("id"))
     spread = materialize(
@@ -65,14 +87,14 @@ def _tickets_per_owner_and_day(data: Dataset) -> DataFrame:
         .agg(F.min("day").alias("day"))
     )
     one_by_one = (
-        skew_safe_join(spread, data.ownerships, _PLATE, right_hot=data.shared_plates)
-        .groupBy("person_id", "id")
+        skew_safe_join(spread, plates, _PLATE, right_hot=data.shared_plates)
+        .groupBy("timeline", "id")
         .agg(F.min("day").alias("day"), F.lit(1).alias("tickets"))
     )
     return (
         counted.drop(_PLATE)
         .unionByName(one_by_one.drop("id"))
-        .groupBy("person_id", "day")
+        .groupBy("timeline", "day")
         .agg(F.sum("tickets").alias("tickets"))
     )
 
