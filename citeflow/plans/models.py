@@ -177,12 +177,14 @@ def segment_drivers(
     segments: int = 5,
     min_tickets: int = 3,
     seed: int = 42,
+    max_passes: int = 1000,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Group the plates by how often, how fast and where they speed, with k-means.
 
     The four measures are standardised, and the ticket count is taken on a log scale so that a few
-    heavily ticketed plates do not get segments to themselves.
+    heavily ticketed plates do not get segments to themselves. The job fails rather than return
+    segments that were still moving after ``max_passes``.
     """
     profiles = (
         Dataset(spark, data_dir, policy)
@@ -211,5 +213,7 @@ def segment_drivers(
         # No measure tells the plates apart, and Spark's k-means fails on a single distinct point.
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=2e-3, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=max_passes, tol=2e-3, predictionCol="segment").fit(points)
+    if model.summary.numIter >= max_passes:
+        raise RuntimeError(f"The segments had not settled after {max_passes} passes")
     return model.transform(points).drop("features")

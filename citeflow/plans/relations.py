@@ -9,7 +9,7 @@ from citeflow.domain.tickets import totals
 from citeflow.functions.text import plate_form
 from citeflow.operators import integrity
 from citeflow.operators.fuzzy import within_one_edit
-from citeflow.operators.joins import skew_safe_join, with_true_size
+from citeflow.operators.joins import fits_broadcast, skew_safe_join, with_true_size
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import TICKET_FIELDS
 from citeflow.sources.workspace import materialize, materialize_all
@@ -92,6 +92,12 @@ def _stops(data: Dataset, *keys: str) -> DataFrame:
 
 def _with_issuer(data: Dataset, stops: DataFrame) -> DataFrame:
     issuers = data.people.select("id", "last_name", "profession").toDF(*_ISSUER)
+    if not fits_broadcast(issuers):
+        # Few residents issue tickets. If those can be broadcast, the tickets are spared a shuffle.
+        signers = data.tickets.select("officer_id").distinct()
+        issuers = materialize(
+            skew_safe_join(issuers, signers, "officer_id", "left_semi", left_hot=data.shared_ids)
+        )
     return skew_safe_join(
         stops, issuers, "officer_id", left_hot=data.busy_officers, right_hot=data.shared_ids
     )

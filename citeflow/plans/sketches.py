@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.tickets import READING
 from citeflow.functions.times import year_and_month
 from citeflow.operators import bloom
+from citeflow.operators.ordered import group_sum, ordered_groups, running_sum
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.session import shuffle_partitions
 from citeflow.sources.stored import publish
@@ -20,6 +21,11 @@ _PLATE = "license_plate"
 _LOG_BUCKETS = 14
 
 
+def _branch(spark: SparkSession) -> Column:
+    """Merging per branch first keeps the sketches of all input partitions from meeting in one task."""
+    return F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(spark)))
+
+
 def approx_distinct_plates(
     spark: SparkSession,
     data_dir: str,
@@ -37,8 +43,10 @@ def approx_distinct_plates(
     sketch = F.hll_sketch_agg(F.xxhash64(_PLATE), _LOG_BUCKETS)
     monthly = (
         Dataset(spark, data_dir, policy)
-        .dated_tickets.groupBy(*year_and_month("issued_on"))
+        .dated_tickets.groupBy(*year_and_month("issued_on"), _branch(spark))
         .agg(F.count("*").alias("ticket_count"), sketch.alias("sketch"))
+        .groupBy("year", "month")
+        .agg(F.sum("ticket_count").alias("ticket_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     return (
         publish(monthly, f"{output_dir}/plate_sketches")
@@ -50,21 +58,23 @@ def approx_distinct_plates(
     )
 
 
-def approx_reading_quantiles(
-    spark: SparkSession, data_dir: str, *, accuracy: int = 2000
-) -> DataFrame:
-    """Estimate each officer's median, 90th and 99th percentile reading, to 1/``accuracy`` in rank."""
-    fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx(READING, list(fractions.values()), accuracy)
-    return (
-        Dataset(spark, data_dir)
-        .tickets.dropna(subset=["officer_id", READING])
-        .groupBy("officer_id")
-        .agg(
-            F.count("*").alias("readings"),
-            *(quantiles[position].alias(name) for position, name in enumerate(fractions)),
-        )
+def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each officer's median, 90th and 99th percentile reading.
+
+    Radars know few distinct readings, so their counts are a summary as small as a sketch, and exact.
+    """
+    readings = Dataset(spark, data_dir).tickets.select("officer_id", READING).dropna()
+    counts = readings.groupBy("officer_id", READING).count()
+    ranked = ordered_groups(counts, "officer_id", [READING]).scan(
+        reached=running_sum("count"), readings=group_sum("count")
+    )
+    quantiles = (
+        F.min(
+            F.when(100 * F.col("reached") >= percent * F.col("readings"), F.col(READING))
+        ).alias(f"p{percent}")
+        for percent in (50, 90, 99)
     )
+    return ranked.rows.groupBy("officer_id").agg(F.max("readings").alias("readings"), *quantiles)
 
 
 def approx_frequent_plates(
@@ -79,9 +89,7 @@ def approx_frequent_plates(
     tracked = F.lit(math.ceil(16 / min_share))
     most_reported = F.lit(math.ceil(2 / min_share))
     plates = Dataset(spark, data_dir).tickets.select(_PLATE).dropna()
-    # Merging in two steps keeps the sketches of all input partitions from meeting in one task.
-    branch = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(spark)))
-    branches = plates.groupBy(branch).agg(
+    branches = plates.groupBy(_branch(spark)).agg(
         F.count("*").alias("tickets"),
         F.call_function("approx_top_k_accumulate", F.col(_PLATE), tracked).alias("sketch"),
     )

@@ -73,6 +73,8 @@ def test_held_out_tickets_change_no_prediction(spark, odd_dir, tmp_path, job, ke
 
 
 def test_segments_are_compact_and_settled(spark, medium_dir):
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.segment_drivers(spark, medium_dir, max_passes=2)
     plates = rows_of(models.segment_drivers(spark, medium_dir))
     wanted = query_shared(
         medium_dir,
