@@ -28,8 +28,8 @@ class Dataset:
 
     @cached_property
     def tickets(self) -> DataFrame:
-        """All tickets as delivered."""
-        return self._table("tickets", ticket_json.read_tickets)
+        """All tickets as delivered, but for the times that the policy's formats recover."""
+        return tickets.with_recovered_times(self._table("tickets", ticket_json.read_tickets), self.policy)
 
     @cached_property
     def people(self) -> DataFrame:

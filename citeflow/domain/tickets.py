@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions import times
 from citeflow.functions.fees import fee
+from citeflow.functions.time_formats import with_iso_time
 from citeflow.operators.rules import Rule, annotate, passes, required
 from citeflow.operators.versions import winners
 from citeflow.policy import Policy
@@ -38,6 +39,16 @@ def ticket_rules(policy: Policy) -> list[Rule]:
     ]
 
 
+def with_recovered_times(tickets: DataFrame, policy: Policy) -> DataFrame:
+    """The tickets with those times in strict ISO that only the policy's formats can read."""
+    if not policy.time_formats:
+        return tickets
+    recovered = F.when(times.is_readable(TIME), F.col(TIME)).otherwise(F.coalesce("iso_time", TIME))
+    return with_iso_time(
+        tickets, TIME, policy.time_formats
+    ).withColumn(TIME, recovered).select(tickets.columns)
+
+
 def with_issue_time(tickets: DataFrame) -> DataFrame:
     """Add the instant ``issued_at`` and the date as written, ``issued_on``; null if unreadable."""
     issued_on = F.when(times.is_readable(TIME), times.written_day(TIME))
@@ -60,16 +71,19 @@ def with_fee(tickets: DataFrame, policy: Policy) -> DataFrame:
 
 def checked(tickets: DataFrame, policy: Policy) -> DataFrame:
     """All tickets, with issue time, fee, ``validation_errors`` and ``is_valid``."""
+    tickets = with_recovered_times(tickets, policy)
     return annotate(with_fee(with_issue_time(tickets), policy), ticket_rules(policy))
 
 
 def valid(tickets: DataFrame, policy: Policy) -> DataFrame:
     """The tickets that break no rule, with issue time and fee."""
+    tickets = with_recovered_times(tickets, policy)
     return with_fee(with_issue_time(tickets.where(passes(ticket_rules(policy)))), policy)
 
 
 def dated(tickets: DataFrame, policy: Policy) -> DataFrame:
     """The valid tickets whose time can be read. Their days lie within the policy's years."""
+    tickets = with_recovered_times(tickets, policy)
     return with_fee(with_readable_time(tickets.where(passes(ticket_rules(policy)))), policy)
 
 

@@ -1,5 +1,7 @@
 """How far a report can be trusted while tickets and their corrections are still arriving."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from citeflow.domain.dataset import Dataset
 from citeflow.functions.times import utc_day, year_and_month
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import TICKET_FIELDS
+from citeflow.sources.workspace import materialize
 
 _CORRECTABLE = [name for name in TICKET_FIELDS if name != "id"]
+_WATCHED_FIELDS = (tickets.READING, "speed_limit", "school_zone_ind", "work_zone_ind")
 
 
 def delivery_lag_by_month(
@@ -69,3 +73,48 @@ def correction_impact(
             F.sum("after.charge").alias("fees_after"),
         )
     )
+
+
+def detect_delivery_drift(
+    spark: SparkSession, data_dir: str, *, fields: Sequence[str] = _WATCHED_FIELDS, threshold: float = 0.1
+) -> DataFrame:
+    """Flag the fields whose values are distributed differently in a month's deliveries than so far.
+
+    Each value of a field, null included, is a class. ``distance`` is the share of the month's tickets
+    that would have to change class to match the loaded tickets: 0 for the same distribution, 1 for a
+    disjoint one. ``unseen_tickets`` have a value that no loaded ticket has. Nothing is validated.
+    """
+    data = Dataset(spark, data_dir)
+    classes = F.array(
+        *(F.struct(F.lit(name).alias("field"), F.col(name).cast("string").alias("value")) for name in fields)
+    )
+    history = data.tickets.select(
+        F.explode(classes).alias("class")
+    ).groupBy("class").agg(F.count("*").alias("known"))
+    history_size = data.tickets.count()
+    delivered = materialize(
+        data.ticket_batches.select("delivered_at", F.explode("speeding_tickets").alias("ticket"))
+        .where(F.isnotnull("delivered_at") & F.isnotnull("ticket") & F.lit(history_size > 0))
+        .select(*year_and_month(utc_day(F.col("delivered_at"))), "ticket.*")
+        .select("year", "month", F.explode(classes).alias("class"))
+        .groupBy("year", "month", "class")
+        .count()
+    )
+    group = ["year", "month", F.col("class.field").alias("field")]
+    # The calendar bounds the sizes, and a class has at most one row per month.
+    sizes = delivered.groupBy(*group).agg(F.sum("count").alias("tickets"))
+    compared = delivered.join(history, "class", "left").select(*group, "count", "known")
+
+    # Whole numbers keep a distance that equals the threshold from being rounded across it.
+    count, tickets_in_month = (F.col(name).cast("decimal(19)") for name in ("count", "tickets"))
+    surplus = F.greatest(count * history_size - tickets_in_month * F.zeroifnull("known"), F.lit(0))
+    distance = F.sum(surplus).cast("double") / F.max(tickets_in_month * history_size).cast("double")
+    return (
+        compared.join(F.broadcast(sizes), ["year", "month", "field"])
+        .groupBy("year", "month", "field", "tickets")
+        .agg(
+            F.sum(F.when(F.isnull("known"), F.col("count")).otherwise(0)).alias("unseen_tickets"),
+            distance.alias("distance"),
+        )
+        .withColumn("drifted", F.col("distance") > threshold)
+    )

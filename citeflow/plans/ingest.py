@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
 from citeflow.operators.profiling import infer_types
-from citeflow.reporting import report
+from citeflow.reporting import report, report_tables
 from citeflow.schemas import AUTOMOBILE_FIELDS, PERSON_FIELDS, TICKET_FIELDS
-from citeflow.sources import automobile_xml, people_csv, ticket_json
-from citeflow.sources.raw_files import PEOPLE_FILES, TICKET_FILES
+from citeflow.session import side_by_side
+from citeflow.sources import automobile_xml, by_header, people_csv, ticket_json
+from citeflow.sources.raw_files import AUTOMOBILE_FILES, PEOPLE_FILES, TICKET_FILES
 from citeflow.sources.stored import publish
 from citeflow.sources.workspace import materialize, new_folder
 
@@ -39,6 +40,44 @@ def load_automobiles_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return automobile_xml.read_automobiles(spark, data_dir).select(*AUTOMOBILE_FIELDS)
 
 
+def load_registers_by_header(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Load the people and vehicle files by their own field names, and infer each column's type.
+
+    Unlike the declared loaders this keeps new and renamed columns. It replaces the tables ``people``
+    and ``automobiles``, reports their schemas, their sizes and five people, and returns one row for
+    each value that is not empty.
+    """
+    output_dir = output_dir or new_folder(spark, "load_registers_by_header")
+    sources = {
+        "people": by_header.csv_records(PEOPLE_FILES.read(spark, data_dir)),
+        "automobiles": by_header.xml_records(AUTOMOBILE_FILES.read(spark, data_dir)),
+    }
+
+    def load(source: str, parsed: DataFrame) -> DataFrame:
+        records = materialize(parsed)
+        types = by_header.column_types(records)
+        table = publish(by_header.typed_table(records, types), f"{output_dir}/{source}")
+        report(f"Loaded {table.count()} {source}: {table.schema.simpleString()}")
+        if source == "people":
+            report_tables({"people": table.orderBy(*table.columns[:2]).limit(5)})
+        type_of = F.map_from_arrays(
+            *(F.lit(list(side)).cast("array<string>") for side in (types, types.values()))
+        )
+        kind, value = type_of[F.col("key")], F.col("value")
+        return records.select("file_name", "record", F.explode("fields")).dropna(subset="value").select(
+            F.lit(source).alias("source"),
+            "file_name",
+            "record",
+            F.col("key").alias("column_name"),
+            kind.alias("column_type"),
+            F.when(kind == "bigint", value.try_cast("bigint").cast("string")).otherwise(value).alias("value"),
+        )
+
+    return DataFrame.union(*side_by_side(load, sources).values())
+
+
 def flatten_ticket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the nested deliveries into one row per ticket, each with its ``batch_id``."""
     return ticket_json.flatten(Dataset(spark, data_dir).ticket_batches, "batch_id")
@@ -121,6 +160,6 @@ def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     def inferred(source: str, raw: DataFrame) -> DataFrame:
         return infer_types(raw.drop("file_name")).select(F.lit(source).alias("source"), "*")
 
-    return inferred("people", people_csv.read_raw_people(spark, data_dir)).unionByName(
-        inferred("automobiles", automobile_xml.read_raw_automobiles(spark, data_dir))
-    )
+    people = people_csv.parse_raw_people(people_csv.read_pieces(spark, data_dir))
+    automobiles = automobile_xml.parse_raw_automobiles(automobile_xml.read_pieces(spark, data_dir))
+    return inferred("people", people).unionByName(inferred("automobiles", automobiles))

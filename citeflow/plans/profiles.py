@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
 from citeflow.operators.profiling import column_profile
-from citeflow.schemas import TICKET_FIELDS
+
+_PREVIEWED = ("tickets", "checked_tickets", "people", "automobiles")
 
 
 def _for_each_table(data: Dataset, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -31,7 +32,14 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_table(Dataset(spark, data_dir), column_profile)
 
 
-def preview_tickets(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
-    """Show the ``k`` most recently delivered tickets, the same ones on every run."""
-    order = [F.desc("delivered_at"), *map(F.asc_nulls_last, TICKET_FIELDS)]
-    return Dataset(spark, data_dir).tickets.orderBy(*order).limit(k)
+def preview_tickets(spark: SparkSession, data_dir: str, *, k: int = 5, table: str = "tickets") -> DataFrame:
+    """Show the ``k`` most recently delivered tickets, the same ones on every run.
+
+    With a ``table`` it shows those of ``checked_tickets``, which have their verdicts, or the first
+    rows of ``people`` or ``automobiles`` in the order of their columns.
+    """
+    if table not in _PREVIEWED:
+        raise ValueError(f"The table must be one of {', '.join(_PREVIEWED)}")
+    rows = getattr(Dataset(spark, data_dir), table)
+    newest_first = [F.desc("delivered_at")] if "delivered_at" in rows.columns else []
+    return rows.orderBy(*newest_first, *map(F.asc_nulls_last, rows.columns)).limit(k)

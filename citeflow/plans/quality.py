@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.domain import registers
+from citeflow.domain import registers, tickets
 from citeflow.domain.dataset import Dataset
 from citeflow.domain.quality_report import quality_reports, rejects, ticket_tally
+from citeflow.functions.time_formats import LOOSE_ISO, US, TimeFormat, with_iso_time
 from citeflow.functions.times import year_and_month
 from citeflow.operators import rules
 from citeflow.operators.joins import skew_safe_join
@@ -171,3 +172,38 @@ def _known_keys(data: Dataset) -> DataFrame:
     return officers.withColumn("lookup", F.lit("officer")).unionByName(
         plates.withColumn("lookup", F.lit("plate"))
     )
+
+
+def recover_ticket_times(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    formats: Sequence[TimeFormat] = (LOOSE_ISO, US),
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Read each ticket's time under the first of the given formats that fits, and validate it again.
+
+    Loosely or locally written times thus get their month and face the year rules. The job reports
+    how many tickets each format read, and shows five. To have all jobs read times this way, put the
+    formats into the policy.
+    """
+    read = with_iso_time(
+        Dataset(spark, data_dir).tickets, "ticket_time", formats
+    ).withColumn("written", F.col("ticket_time"))
+    # An unread time stays a time that is there, but one that no rule can read.
+    as_read = read.withColumn("ticket_time", F.coalesce("iso_time", F.when(F.isnotnull("written"), "")))
+    recovered = materialize(
+        tickets.checked(as_read, policy).select(
+            "id", F.col("written").alias(
+                "ticket_time"
+            ), "time_format", "issued_at", *year_and_month("issued_on"), "is_valid"
+        )
+    )
+    per_format = recovered.groupBy(
+        F.coalesce("time_format", F.lit("unreadable")).alias("time_format")
+    ).count()
+    examples = recovered.orderBy(*map(F.asc_nulls_last, recovered.columns)).limit(5)
+    report_tables(
+        {"time_formats": per_format.orderBy("time_format"), "validated_tickets": examples.drop("issued_at")}
+    )
+    return recovered

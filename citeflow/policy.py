@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from citeflow.functions.time_formats import TimeFormat
+
 
 @dataclass(frozen=True)
 class FeeSchedule:
@@ -26,6 +28,8 @@ class Policy:
         max_reading: The highest plausible radar reading.
         officer_profession: The exact spelling of the profession that makes someone an officer.
         fees: The fee schedule.
+        time_formats: Formats to try, in order, on times that are not strict ISO. A time that one of
+            them reads is rewritten in ISO, so it gets its month and faces the year rules.
     """
 
     first_year: int = 2020
@@ -34,6 +38,7 @@ class Policy:
     max_reading: int = 100
     officer_profession: str = "Police Officer"
     fees: FeeSchedule = FeeSchedule()
+    time_formats: tuple[TimeFormat, ...] = ()
 
     def __post_init__(self) -> None:
         if self.as_of.year < self.first_year:

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from citeflow import Dataset
 from citeflow.plans import fees, full_report, ingest
 from citeflow.schemas import TICKET, TICKET_DOCUMENT
-from citeflow.sources.stored import StoredTable
+from citeflow.sources.stored import StoredTable, open_table
 from citeflow.streaming.loading import stream_load_ticket_files
 from tests import odd_rows
 from tests.building import raw_files, write_tables
@@ -64,7 +64,7 @@ def test_people_lines_are_padded_cut_and_otherwise_left_alone(spark, deliver, ca
     with caplog.at_level(logging.INFO, "citeflow"):
         people = ingest.load_people_csv(spark, data_dir)
     assert rows_of(people) == [
-        ("1", " Ada ", "a | b", None, None, "007", "C:\\dir\\", 'say "hi"', date(1980, 5, 6)),
+        ("1", " Ada ", "a | b", None, None, "007", "C:\\dir\\", 'say ""hi""', date(1980, 5, 6)),
         ("#2", "short", *[None] * 7),
         ("3", *"abcdefg", None),
     ]
@@ -137,6 +137,111 @@ def test_large_files_in_a_folder_are_split_without_loss(spark, tmp_path):
         assert sorted(int(value) for (value,) in rows_of(rows)) == list(range(count))
 
 
+@pytest.fixture(params=["whole", "split"])
+def reader(request, spark):
+    """A session that reads small files whole, or one that takes them for large and splits them."""
+    session = spark.newSession()
+    if request.param == "split":
+        session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+        session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session
+
+
+def test_the_loader_and_the_audit_split_lines_alike(reader, deliver):
+    lines = [
+        "",
+        '1|a|b|F| "x|y" |555|Cook|Co|1980-01-02',
+        '2|a|b|F|Flat "A|B" Rd|555|Police Officer|Co|',
+        '3|a|b|F|"one\rline"|555|Cook|Co|""',
+    ]
+    data_dir = deliver("people_files", {"1 a+b_people_1.csv": "\n".join(lines), "2_people_2.csv": ""})
+    people = ingest.load_people_csv(reader, data_dir).select("id", "address", "profession")
+    expected = [
+        ("1", ' "x|y" ', "Cook"), ("2", 'Flat "A|B" Rd', "Police Officer"), ("3", "one\rline", "Cook")
+    ]
+    assert_same_rows(rows_of(people), expected)
+    assert_same_rows(
+        rows_of(ingest.audit_people_files(reader, data_dir)),
+        [("1 a+b_people_1.csv", "", False, 3, 0, 0), ("2_people_2.csv", "", False, 0, 0, 0)],
+    )
+
+
+def test_a_very_wide_line_loses_only_its_surplus(spark, deliver):
+    data_dir = deliver("people_files", {"1_people_1.csv": "header\n1|Ada" + "|" * 21_000})
+    assert rows_of(ingest.load_people_csv(spark, data_dir)) == [("1", "Ada", *[None] * 7)]
+
+
+def test_comments_and_cdata_hide_tags(reader, deliver):
+    document = (
+        "<automobiles><!-- <automobile><vin>sold</vin></automobile> -->"
+        "<automobile><vin>1</vin><color><![CDATA[<automobile > </automobile>]]></color></automobile>"
+        "<automobile><!-- <automobile> --><vin>2</vin></automobile>"
+        "<!-- cut off <automobile><vin>3</vin></automobile>"
+    )
+    plain = "<automobiles>" + "<automobile><vin>4</vin></automobile>" * 3
+    data_dir = deliver("automobile_files", {"1 a_automobiles_1.xml": document, "2_automobiles_2.xml": plain})
+    assert_same_rows(
+        rows_of(ingest.load_automobiles_xml(reader, data_dir).select("vin", "color")),
+        [("1", "<automobile > </automobile>"), ("2", None), *[("4", None)] * 3],
+    )
+
+
+def test_only_malformed_ticket_files_are_corrupt(spark, deliver, tmp_path_factory):
+    good = '{"speeding_tickets": [{"id": "T1", "speed_limit": %s}, {"id": "T2"}], "other": %s}'
+    contents = {
+        "long number": good % ("9" * 1100, "9" * 1100),
+        "deep": good % (30, "[" * 1100 + "]" * 1100),
+        "stray bracket": good % (30, 1) + "]",
+        "two documents": good % (30, 1) + "]" + good % (30, 1),
+        "two values": good % (30, 1) + ", {}",
+        "no bytes": "",
+    }
+    named = {f"{kind} speeding_tickets_1.json": content for kind, content in contents.items()}
+    data_dir, output_dir = deliver("ticket_files", named), str(tmp_path_factory.mktemp("audit"))
+    expected = [(name, *(("loaded", 2) if n < 2 else ("corrupt", 0))) for n, name in enumerate(named)]
+    assert_same_rows(rows_of(ingest.audit_ticket_files(spark, data_dir, output_dir=output_dir)), expected)
+    assert dict(
+        rows_of(open_table(spark, f"{output_dir}/corrupt_files").read())
+    ) == dict(list(named.items())[2:])
+    assert sorted(
+        row.id for row in ingest.load_tickets_json(spark, data_dir).collect()
+    ) == ["T1", "T1", "T2", "T2"]
+
+
+def test_reading_by_header_keeps_new_columns_and_infers_their_types(spark, tmp_path):
+    people = {
+        "1_people_1.csv": '"ID"| Born ||id|a.b\n007|1980-01-02|nameless|second\n\n""|""|x|y|" z "|surplus',
+        "2_people_2.csv": "born|id\n2001-02-03|-12",
+    }
+    vehicles = (
+        "<automobiles><automobile><VIN>01</VIN><!-- <no>1</no> --><vin>2</vin><trim/></automobile>"
+        "<automobile><vin>A &amp; B</vin><doors>04</doors></automobile><automobile><vin>cut"
+    )
+    data_dir = write_tables(
+        tmp_path / "in", people_files=raw_files(people), automobile_files=raw_files(
+            {"1_automobiles_1.xml": vehicles}
+        )
+    )
+    cells = ingest.load_registers_by_header(spark, data_dir, output_dir=str(tmp_path / "out"))
+    assert_same_rows(
+        rows_of(cells.withColumn("file_name", F.left("file_name", F.lit(1)))),
+        [
+            ("people", "1", 1, "id", "bigint", "7"),
+            ("people", "1", 1, "born", "date", "1980-01-02"),
+            ("people", "1", 2, "a.b", "string", " z "),
+            ("people", "2", 1, "born", "date", "2001-02-03"),
+            ("people", "2", 1, "id", "bigint", "-12"),
+            ("automobiles", "1", 1, "vin", "string", "01"),
+            ("automobiles", "1", 2, "vin", "string", "A & B"),
+            ("automobiles", "1", 2, "doors", "bigint", "4"),
+        ],
+    )
+    table = open_table(spark, str(tmp_path / "out" / "automobiles")).read()
+    assert dict(table.dtypes[2:]) == {
+        "vin": "string", "trim": "string", "doors": "bigint"
+    } and table.count() == 2
+
+
 def test_a_compact_archive_is_parsed_by_several_tasks(spark, tmp_path):
     draw = random.Random(8)
     ids = [draw.randbytes(20_000).hex() for _ in range(64)]
@@ -158,6 +263,8 @@ def test_a_compact_archive_is_parsed_by_several_tasks(spark, tmp_path):
         ingest.load_tickets_json,
         ingest.load_automobiles_xml,
         ingest.audit_ticket_files,
+        ingest.audit_people_files,
+        ingest.load_registers_by_header,
         ingest.infer_file_column_types,
         full_report.ticket_reports_from_files,
         stream_load_ticket_files,
@@ -197,5 +304,7 @@ def test_the_full_run_logs_and_stores_every_report(spark, odd_dir, tmp_path, cap
         *("quality_summary", "error_breakdown", "sample_rejects", "key_audit"),
         *("yearly_trend", "seasonal_trend", "monthly_timeline"),
     }
-    assert {message.splitlines()[0] for message in caplog.messages} == side_reports
+    published = [message for message in caplog.messages if message.startswith("Published ")]
+    assert {message.splitlines()[0] for message in caplog.messages} == {*side_reports, *published}
+    assert {message.split("/")[-2] for message in published} == {*side_reports, "answers"}
     assert {table.name for table in tmp_path.iterdir()} == {*side_reports, "answers"}
