@@ -84,7 +84,9 @@ def _exchange(name: str, answer: str, *question: str) -> Layout:
 
 # The layouts in which chat and instruction datasets are commonly published. The first that fits wins.
 LAYOUTS = (
-    Layout("message_parts", (_SYSTEM, Turns(("content[].text", "content"), role_at="role", each="messages[]"))),
+    Layout(
+        "message_parts", (_SYSTEM, Turns(("content[].text", "content"), role_at="role", each="messages[]"))
+    ),
     Layout("messages", (_SYSTEM, Turns(("content",), role_at="role", each="messages[]"))),
     Layout(
         "speakers",

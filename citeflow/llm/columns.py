@@ -47,16 +47,6 @@ def long_array(values: Iterable[int]) -> Column:
     return F.expr(f"cast(array({', '.join(f'{value}L' for value in values)}) as array<bigint>)")
 
 
-def count_leading(values: Column, holds: Callable[[Column], Column], most: int) -> Column:
-    """How many of at most ``most`` sorted values pass a test that holds only for the first ones."""
-    steps = F.lit([1 << power for power in reversed(range(max(most, 1).bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(holds(F.get(values, count + step - 1)), count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """The rows with the fields of a struct as columns, in place of any columns of those names."""
     name = "_record"

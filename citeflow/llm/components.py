@@ -31,12 +31,22 @@ def roots(edges: DataFrame) -> DataFrame:
         nodes, others, lowest = stars(old[:, 0], old[:, 1], parts)
         changed = not np.array_equal(old, np.column_stack([nodes, others]))
         is_own = nodes % parts == key[0].as_py()
-        return pa.table({"node": nodes, "other": others, "root": lowest, "is_own": is_own, "changed": np.full(len(nodes), changed)})
+        return pa.table(
+            {
+                "node": nodes,
+                "other": others,
+                "root": lowest,
+                "is_own": is_own,
+                "changed": np.full(len(nodes), changed),
+            }
+        )
 
     while True:
         owners = F.array_distinct(F.array(F.pmod("node", F.lit(parts)), F.pmod("other", F.lit(parts))))
         by_part = edges.select("node", "other", F.explode(owners).alias("part")).groupBy("part")
-        rewired = by_part.applyInArrow(rewire, "node long, other long, root long, is_own boolean, changed boolean")
+        rewired = by_part.applyInArrow(
+            rewire, "node long, other long, root long, is_own boolean, changed boolean"
+        )
         edges, measured = materialize_and_measure(rewired, changed=F.count_if("changed"))
         if not measured["changed"]:
             return edges.where("is_own").select("node", "root")

@@ -29,7 +29,9 @@ def sketch(text: Column | str, fraction: float = FRACTION, shingle_words: int =
 
     def kept_hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, shingle_words)), 1))
+        hashes = F.transform(
+            starts, lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, shingle_words)), 1)
+        )
         return F.filter(hashes, lambda value: (value <= highest) & (F.size(words) > 0))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(as_column(text), F.lit(""))), F.lit(WORD), 0)

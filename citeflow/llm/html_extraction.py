@@ -18,7 +18,9 @@ from citeflow.llm.columns import per_text
 
 # HTML elements by how they are parsed and laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset("article aside body center details div fieldset footer form header main nav section td".split())
+_CONTAINERS = frozenset(
+    "article aside body center details div fieldset footer form header main nav section td".split()
+)
 _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li menu ol p pre "
     "summary table tbody tfoot th thead tr ul".split()
@@ -39,15 +41,17 @@ _ENDS = {
 }
 
 # Elements, ARIA roles, and words in a class or id that declare something not to be the article.
-_NEVER_SHOWN = frozenset("canvas head iframe noscript object script select style svg template textarea title".split())
+_NEVER_SHOWN = frozenset(
+    "canvas head iframe noscript object script select style svg template textarea title".split()
+)
 _FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 _DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
@@ -89,7 +93,9 @@ def extract_main_text(pages: DataFrame, html: str = "html", min_share: float = 0
     and pages of any length and depth are read whole. Of elements that tie, the innermost and then
     the first wins. Repeated rows each appear, and an empty table gives an empty one.
     """
-    return pages.withColumn("text", per_text(lambda page: main_text(page.decode(errors="replace"), min_share), html, "string"))
+    return pages.withColumn(
+        "text", per_text(lambda page: main_text(page.decode(errors="replace"), min_share), html, "string")
+    )
 
 
 def main_text(html: str, min_share: float = 0.25) -> str:
@@ -121,9 +127,9 @@ class _TreeBuilder(HTMLParser):
         if tag in _ENDS:
             self._end_nearest(*_ENDS[tag])
         attributes = dict(attrs)
-        if attributes.get("role") in _LANDMARKS and tag not in _LANDMARKS:
-            attributes.pop("class", None)
-        is_furniture = _is_furniture(tag, attributes, in_article=any(self._open_tags[name] for name in _LANDMARKS))
+        is_furniture = _is_furniture(
+            tag, attributes, in_article=any(self._open_tags[name] for name in _LANDMARKS)
+        )
         index = self._add(_Node(tag, self._open[-1], is_furniture=is_furniture))
         if tag == "main" or tag == "h1" and self._open_tags["form"]:
             self._spare_wrappers(tag)
@@ -139,6 +145,12 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._add(_Node("", self._open[-1], text=data))
 
+    def close(self) -> None:
+        """End the page. A tag or comment that it was cut off in is not text."""
+        if re.match("<[a-zA-Z!/?]", self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class raises an error on most of them."""
         return self.parse_bogus_comment(i, report)
@@ -213,7 +225,9 @@ def _measure(nodes: list[_Node]) -> None:
         if index:
             parent = nodes[node.parent]
             parent.density_sum += node.density
-            if node.best is not None and (parent.best is None or nodes[node.best].density_sum >= nodes[parent.best].density_sum):
+            if node.best is not None and (
+                parent.best is None or nodes[node.best].density_sum >= nodes[parent.best].density_sum
+            ):
                 parent.best = node.best
 
 
@@ -268,8 +282,8 @@ def _render(nodes: list[_Node], chosen: set[int]) -> str:
         if node.tag in _BLOCKS or node.tag == "br":
             blocks.append([])
             pending.append(None)
-        is_link_list = node.tag in _LINK_LISTS and node.links > 1 and node.link_chars > _MAX_LINK_SHARE * node.chars
-        if node.is_furniture or is_chosen and is_link_list:
+        is_mostly_links = node.links > 1 and node.link_chars > _MAX_LINK_SHARE * node.chars
+        if node.is_furniture or is_chosen and is_mostly_links and node.tag in _LINK_LISTS:
             continue
         if is_chosen:
             blocks[-1].append(node.text)

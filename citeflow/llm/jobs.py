@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.llm import html_extraction, mixing, packing, pii, quality_classifier, quality_rules, sharding, simhash
+from citeflow.llm import (
+    html_extraction,
+    mixing,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+)
 from citeflow.llm.columns import word_count
 from citeflow.reporting import report
 
@@ -32,9 +41,13 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     """Score every document for quality, with a fifth of the ids held out to test the model on."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(False))
     documents = read(spark, data_dir, "documents")
-    model = quality_classifier.fit(documents, read(spark, data_dir, "labels").where(~held_out), label="quality")
+    model = quality_classifier.fit(
+        documents, read(spark, data_dir, "labels").where(~held_out), label="quality"
+    )
     predicted = (F.col("score") >= threshold).cast("int")
-    return quality_classifier.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return quality_classifier.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +96,9 @@ def source_mix(spark: SparkSession, data_dir: str, mix: mixing.Mix = MIX) -> Dat
     """Decide how often each document is taken, so that the sources' words meet their weights."""
     sizes = read(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixing.plan_mix(sizes, mix, size="size").select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    return mixing.plan_mix(sizes, mix, size="size").select(
+        "doc_id", "size", "source_size", "target", taken, "source", "copies"
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

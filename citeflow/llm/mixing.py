@@ -116,7 +116,9 @@ def mix_documents(
     sizes = documents.select(key, F.col(source).alias("source"), word_count(text).alias("size"))
     plan = plan_mix(sizes, mix, size="size", identifier="key")
     totals = plan.groupBy("key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    copies = join_decisions(documents, key, totals).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    copies = join_decisions(documents, key, totals).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "copies"))
+    )
     return unwrap(copies.repartition("key", "copy"))
 
 
@@ -134,7 +136,9 @@ def _targets(sized: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
     level = 0.0
     while True:
         is_full = ceiling <= level * F.col("weight")
-        supplied, open_weight = sources.agg(F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        supplied, open_weight = sources.agg(
+            F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))
+        ).first()
         raised = (budget - (supplied or 0)) / open_weight if open_weight else level
         if raised <= level * (1 + 1e-12):
             break

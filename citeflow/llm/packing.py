@@ -66,9 +66,13 @@ class Vocabulary:
 
     def encoder(self) -> Callable[[str], np.ndarray]:
         """A function from a text to its token ids, with the end-of-document id after them."""
-        encoding = tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )
         end = np.array([max(self.ranks.values()) + 1], np.uint32)
-        return lambda text: np.concatenate([encoding.encode_to_numpy(text, disallowed_special=()), end]).view(np.int32)
+        return lambda text: np.concatenate(
+            [encoding.encode_to_numpy(text, disallowed_special=()), end]
+        ).view(np.int32)
 
 
 def pack_documents(
@@ -131,7 +135,10 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[i
         if room > lengths[item]:
             insort(rooms, (room - lengths[item], number))
     loads = (sum(lengths[item] for item in items) for items in bins)
-    return [(next(capacity for capacity in by_cost if capacity >= load), items) for load, items in zip(loads, bins)]
+    return [
+        (next(capacity for capacity in by_cost if capacity >= load), items)
+        for load, items in zip(loads, bins)
+    ]
 
 
 @dataclass(frozen=True)
@@ -141,13 +148,18 @@ class _Piece:
     tokens: np.ndarray
 
 
-def _pools(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, packing: Packing) -> Iterator[list[_Piece]]:
+def _pools(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, packing: Packing
+) -> Iterator[list[_Piece]]:
     encode, longest = vocabulary.encoder(), max(packing.costs)
     pool, held = [], 0
     for batch in batches:
         for document, text in zip(batch["id"].to_pylist(), batch["text"]):
             tokens = encode(text.as_py() or "")
-            pool += (_Piece(document, offset, tokens[offset : offset + longest]) for offset in range(0, len(tokens), longest))
+            pool += (
+                _Piece(document, offset, tokens[offset : offset + longest])
+                for offset in range(0, len(tokens), longest)
+            )
             # A piece takes about as much memory besides its tokens as 64 of them do.
             held += len(tokens) + 64
             if held >= packing.pool_tokens:
@@ -156,7 +168,9 @@ def _pools(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, packing: P
     yield pool
 
 
-def _as_batch(sequences: list[tuple[int, list[int]]], pool: list[_Piece], first_id: int, schema: pa.Schema) -> pa.RecordBatch:
+def _as_batch(
+    sequences: list[tuple[int, list[int]]], pool: list[_Piece], first_id: int, schema: pa.Schema
+) -> pa.RecordBatch:
     contents = [[pool[item] for item in items] for _, items in sequences]
     lengths = [[len(piece.tokens) for piece in pieces] for pieces in contents]
     totals = list(map(sum, lengths))

@@ -60,7 +60,9 @@ def _digits(text: Column) -> Column:
 
 def _fill(text: Column, slot: str, fillings: Column) -> Column:
     """The text with the matches of a pattern replaced by the fillings, in order."""
-    pieces = F.zip_with(F.split(text, slot), fillings, lambda gap, filling: F.concat_ws("", gap, filling.cast("string")))
+    pieces = F.zip_with(
+        F.split(text, slot), fillings, lambda gap, filling: F.concat_ws("", gap, filling.cast("string"))
+    )
     return F.array_join(pieces, "")
 
 
@@ -74,15 +76,22 @@ def _framed(kind: str, pattern: str, head: str, tail: str, alphabets: Callable[[
         def within(ranges: Column, character: Column, place: Column) -> Column:
             code = F.ascii(character)
             own = F.get(F.filter(ranges, lambda span: code.between(span[0], span[1])), 0)
-            return let(F.coalesce(own, F.array(code, code)), lambda span: action(character, place, span[0], span[1] - span[0] + 1))
+            return let(
+                F.coalesce(own, F.array(code, code)),
+                lambda span: action(character, place, span[0], span[1] - span[0] + 1),
+            )
 
         return let(
             alphabets(part(value, 2)),
-            lambda ranges: F.transform(_characters(part(value, 2)), lambda character, place: within(ranges, character, place)),
+            lambda ranges: F.transform(
+                _characters(part(value, 2)), lambda character, place: within(ranges, character, place)
+            ),
         )
 
     def read(value: Column) -> Column:
-        return per_character(value, lambda character, _, first, radix: _symbol(F.ascii(character) - first, radix))
+        return per_character(
+            value, lambda character, _, first, radix: _symbol(F.ascii(character) - first, radix)
+        )
 
     def write(value: Column, symbols: Column) -> Column:
         def replace(character: Column, place: Column, first: Column, radix: Column) -> Column:
@@ -105,7 +114,9 @@ def _secret_alphabets(secret: Column) -> Column:
 
 def _read_phone(value: Column) -> Column:
     """The last ten digits, so that a number has one pseudonym however it is spelled."""
-    return let(_digits(value), lambda digits: F.transform(_last(digits, 10), lambda digit: _symbol(digit, 10)))
+    return let(
+        _digits(value), lambda digits: F.transform(_last(digits, 10), lambda digit: _symbol(digit, 10))
+    )
 
 
 def _write_phone(value: Column, symbols: Column) -> Column:
@@ -122,23 +133,37 @@ def _last(digits: Column, most: int) -> Column:
 
 
 def _luhn_sum(digits: Column) -> Column:
-    weighted = F.transform(F.reverse(digits), lambda digit, place: F.when(place % 2 == 0, digit).otherwise(2 * digit - F.when(digit > 4, 9).otherwise(0)))
+    weighted = F.transform(
+        F.reverse(digits),
+        lambda digit, place: F.when(place % 2 == 0, digit).otherwise(
+            2 * digit - F.when(digit > 4, 9).otherwise(0)
+        ),
+    )
     return F.aggregate(weighted, F.lit(0).cast("long"), lambda total, term: total + term)
 
 
 def _read_card(value: Column) -> Column:
-    return let(_digits(value), lambda digits: F.transform(F.slice(digits, 1, F.size(digits) - 1), lambda digit: _symbol(digit, 10)))
+    return let(
+        _digits(value),
+        lambda digits: F.transform(F.slice(digits, 1, F.size(digits) - 1), lambda digit: _symbol(digit, 10)),
+    )
 
 
 def _write_card(value: Column, symbols: Column) -> Column:
     """The last digit keeps the Luhn remainder, so a pseudonym is valid exactly if the number was."""
-    check = F.pmod(_luhn_sum(_digits(value)) - _luhn_sum(F.array_append(symbols, F.lit(0).cast("long"))), F.lit(10))
+    check = F.pmod(
+        _luhn_sum(_digits(value)) - _luhn_sum(F.array_append(symbols, F.lit(0).cast("long"))), F.lit(10)
+    )
     return _fill(value, r"\d", F.array_append(symbols, check))
 
 
 def _read_ssn(value: Column) -> Column:
     area, group, serial = (F.split_part(value, F.lit("-"), F.lit(place)).cast("int") for place in (1, 2, 3))
-    return F.array(_symbol(area - F.when(area > 666, 2).otherwise(1), 898), _symbol(group - 1, 99), _symbol(serial - 1, 9999))
+    return F.array(
+        _symbol(area - F.when(area > 666, 2).otherwise(1), 898),
+        _symbol(group - 1, 99),
+        _symbol(serial - 1, 9999),
+    )
 
 
 def _write_ssn(_: Column, symbols: Column) -> Column:
@@ -152,11 +177,23 @@ def _lowest_octet(octet: Column) -> Column:
 
 def _read_ipv4(value: Column) -> Column:
     """Each octet stays among those with as many digits, so that the length is kept."""
-    return F.transform(F.split(value, r"\."), lambda octet: _symbol(octet.cast("int") - _lowest_octet(octet), F.lit([10, 90, 156])[F.length(octet) - 1]))
+    return F.transform(
+        F.split(value, r"\."),
+        lambda octet: _symbol(
+            octet.cast("int") - _lowest_octet(octet), F.lit([10, 90, 156])[F.length(octet) - 1]
+        ),
+    )
 
 
 def _write_ipv4(value: Column, symbols: Column) -> Column:
-    return F.array_join(F.zip_with(F.split(value, r"\."), symbols, lambda octet, symbol: (symbol + _lowest_octet(octet)).cast("string")), ".")
+    return F.array_join(
+        F.zip_with(
+            F.split(value, r"\."),
+            symbols,
+            lambda octet, symbol: (symbol + _lowest_octet(octet)).cast("string"),
+        ),
+        ".",
+    )
 
 
 def _dates(pattern: str, *order: str) -> _Format:
@@ -168,7 +205,10 @@ def _dates(pattern: str, *order: str) -> _Format:
         day = F.concat_ws("-", numbers["year"], numbers["month"], numbers["day"]).try_cast("date")
 
         def symbols(offset: Column) -> Column:
-            return F.when(offset.between(0, high * low - 1), F.array(_symbol(F.floor(offset / low), high), _symbol(offset % low, low)))
+            return F.when(
+                offset.between(0, high * low - 1),
+                F.array(_symbol(F.floor(offset / low), high), _symbol(offset % low, low)),
+            )
 
         return let(F.datediff(day, F.lit(_FIRST_DAY)), symbols)
 
@@ -234,7 +274,12 @@ def pseudonymize(documents: DataFrame, key: str, text: str = "text", *, reverse:
     formats = worded + numeric
     numbers = "|".join(each.pattern for each in numeric)
     # A time may follow a date directly, after a T.
-    pattern = "|".join([*(each.pattern for each in worded), rf"(?=[\d(+]){_NOT_AFTER}(?:{numbers})(?:{_NOT_BEFORE}|(?=T\d\d:))"])
+    pattern = "|".join(
+        [
+            *(each.pattern for each in worded),
+            rf"(?=[\d(+]){_NOT_AFTER}(?:{numbers})(?:{_NOT_BEFORE}|(?=T\d\d:))",
+        ]
+    )
 
     def rewrite(findings: Column) -> Column:
         replaced = _fill(F.col(text), pattern, F.transform(findings, lambda finding: finding["pseudonym"]))
@@ -244,7 +289,9 @@ def pseudonymize(documents: DataFrame, key: str, text: str = "text", *, reverse:
         )
 
     # Every format holds one of these characters, and looking for them is far cheaper than matching.
-    candidates = F.regexp_extract_all(F.when(F.col(text).rlike("[0-9@=:]"), F.col(text)).otherwise(""), F.lit(pattern), 0)
+    candidates = F.regexp_extract_all(
+        F.when(F.col(text).rlike("[0-9@=:]"), F.col(text)).otherwise(""), F.lit(pattern), 0
+    )
     findings = F.transform(candidates, lambda value: _finding(value, formats, key, reverse))
     return with_fields(documents, let(findings, rewrite))
 
@@ -264,11 +311,19 @@ def _finding(value: Column, formats: list[_Format], key: str, reverse: bool) ->
             permuted = _feistel(symbols, F.concat_ws(" ", F.lit(key), kind), reverse)
             pseudonym = let(permuted, lambda values: by_format(lambda each: each.write(value, values)))
             is_valid = F.isnotnull(symbols)
-            return F.struct(F.when(is_valid, kind).alias("kind"), F.when(is_valid, pseudonym).otherwise(value).alias("pseudonym"))
+            return F.struct(
+                F.when(is_valid, kind).alias("kind"),
+                F.when(is_valid, pseudonym).otherwise(value).alias("pseudonym"),
+            )
 
         return let(by_format(lambda each: each.read(value)), finish)
 
-    return let(first_of([(value.rlike(f"^(?:{each.pattern})$"), F.lit(number)) for number, each in enumerate(formats)]), convert)
+    return let(
+        first_of(
+            [(value.rlike(f"^(?:{each.pattern})$"), F.lit(number)) for number, each in enumerate(formats)]
+        ),
+        convert,
+    )
 
 
 def _feistel(symbols: Column, key: Column, reverse: bool) -> Column:
@@ -281,10 +336,15 @@ def _feistel(symbols: Column, key: Column, reverse: bool) -> Column:
         message = F.concat_ws("|", key, number.cast("string"), radices.cast("string"), others.cast("string"))
 
         def shift(digest: Column, old: Column, place: Column) -> Column:
-            offset = F.conv(F.sha2(F.concat(digest, place.cast("string")), 256).substr(1, 15), 16, 10).cast("long")
+            offset = F.conv(
+                F.sha2(F.concat(digest, place.cast("string")), 256).substr(1, 15), 16, 10
+            ).cast("long")
             moved = F.pmod(old - offset if reverse else old + offset, symbols[place]["radix"])
             return F.when(place % 2 == number % 2, moved).otherwise(old)
 
-        return let(F.sha2(message, 256), lambda digest: F.transform(values, lambda old, place: shift(digest, old, place)))
+        return let(
+            F.sha2(message, 256),
+            lambda digest: F.transform(values, lambda old, place: shift(digest, old, place)),
+        )
 
     return F.aggregate(F.lit(rounds), F.transform(symbols, lambda symbol: symbol["value"]), one_round)

@@ -100,7 +100,11 @@ def fit(
     examples = (
         documents.select(F.col(identifier).alias("id"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "id")
-        .select("lot", "label", per_text(lambda content: _indicators(content).tobytes(), "text", "binary").alias("indicators"))
+        .select(
+            "lot",
+            "label",
+            per_text(lambda content: _indicators(content).tobytes(), "text", "binary").alias("indicators"),
+        )
     )
 
     def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

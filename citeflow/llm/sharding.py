@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.llm.columns import as_column, count_leading, unwrap, whole_row
+from citeflow.functions.arrays import count_leading
+from citeflow.llm.columns import as_column, unwrap, whole_row
 from citeflow.llm.rows import numbered
 from citeflow.operators.joins import skew_safe_join
 from citeflow.sources.workspace import materialize
@@ -51,7 +52,9 @@ def assign_shards(
     placed = skew_safe_join(members, _place_groups(members, shard_count), "group")
     lined_up = numbered(placed.select("row", "shard", "order", "serial"), "shard", "order", "serial")
     starts = lined_up.groupBy("shard").agg(F.min("position").alias("start"))
-    slotted = lined_up.join(F.broadcast(starts), "shard").withColumn("slot", F.col("position") - F.col("start"))
+    slotted = lined_up.join(F.broadcast(starts), "shard").withColumn(
+        "slot", F.col("position") - F.col("start")
+    )
     return unwrap(slotted, "shard", "slot")
 
 

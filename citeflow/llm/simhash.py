@@ -109,17 +109,25 @@ def block_masks(fingerprints: int, method: SimHash) -> list[int]:
 
 def _with_roots(documents: DataFrame, member: Column, text: str, method: SimHash) -> DataFrame:
     """Each row's ``member`` value and ``fingerprint``, and the ``root`` fingerprint of its component."""
-    printed = documents.select(member.alias("member"), fingerprint(text, method.shingle_words).alias("fingerprint"))
+    printed = documents.select(
+        member.alias("member"), fingerprint(text, method.shingle_words).alias("fingerprint")
+    )
     members = materialize(printed, "fingerprints")
     distinct, measured = materialize_and_measure(members.select("fingerprint").distinct(), count=F.count("*"))
-    links = _links(_tiles(distinct, block_masks(measured["count"], method), method.tile_size), method.max_distance)
-    rooted = skew_safe_join(members, roots(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    links = _links(
+        _tiles(distinct, block_masks(measured["count"], method), method.tile_size), method.max_distance
+    )
+    rooted = skew_safe_join(
+        members, roots(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+    )
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _tiles(fingerprints: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
     """The ``members`` of each ``tile`` of each ``bucket``, and the bucket's number of ``tiles``."""
-    keys = F.transform(long_array(masks), lambda mask: F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)))
+    keys = F.transform(
+        long_array(masks), lambda mask: F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask))
+    )
     keyed = fingerprints.select("fingerprint", F.explode(keys).alias("bucket"))
     sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     crowded = materialize(sizes.where(F.col("tiles") > 1), "crowded")
@@ -172,5 +180,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
         stretch = words[start : start + _SHINGLES_AT_ONCE + shingle_words - 1]
         windows = zip(*(stretch[offset:] for offset in range(min(shingle_words, len(words)))))
         digests = b"".join([xxhash.xxh64_digest(shingle, _SEED) for shingle in map(b" ".join, windows)])
-        votes += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
+        votes += np.unpackbits(
+            np.frombuffer(digests, np.uint8)
+        ).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
     return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), "big", signed=True)

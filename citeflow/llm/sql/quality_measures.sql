@@ -1,7 +1,7 @@
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, row_number() OVER () AS row_no,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(coalesce(text, ''), chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), placed AS (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
