@@ -3,7 +3,7 @@
 Each node belongs to a part, and each part sees the edges of its nodes. It replaces them by stars of
 two levels: a node points to the lowest connected node of its own part, and that one to the lowest
 of all (Kim, Lee and Park, "UniCon", 2022). A pass is one shuffle, and even the centre of a huge
-component has only one neighbour per foreign part, so no task receives a whole component.
+component gets only one edge per pair of parts, so no task receives such a component whole.
 """
 
 import numpy as np
@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.session import shuffle_partitions
 from citeflow.sources.workspace import materialize_and_measure
 
 _EDGES_PER_PART = 500_000
@@ -23,8 +22,9 @@ def roots(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``node`` and ``other``, where ``other`` is the lower of the two.
     """
     edges, measured = materialize_and_measure(edges, edges=F.count("*"))
-    # An odd number of parts depends on all bits of a node, and near fingerprints share most bits.
-    parts = max(shuffle_partitions(edges.sparkSession), measured["edges"] // _EDGES_PER_PART) | 1
+    # The part with a component's centre gets up to parts**2 edges more than the others. The cube root
+    # keeps that within a part's own share. An odd number of parts depends on all bits of a node.
+    parts = max(round(measured["edges"] ** (1 / 3)), measured["edges"] // _EDGES_PER_PART) | 1
 
     def rewire(key: tuple[pa.Scalar, ...], seen: pa.Table) -> pa.Table:
         old = np.unique(np.column_stack([seen["node"], seen["other"]]), axis=0)
