@@ -28,9 +28,9 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def row_key(identifier: str, *content: str) -> Column:
-    """A struct named ``key`` that only rows with equal id and content share. It is never null."""
-    hashes = F.xxhash64(identifier).alias("id"), F.xxhash64(*content).alias("content")
-    return F.struct(*hashes).alias("key")
+    """A ``key`` of 128 hashed bits that only rows with equal id and content share. It is never null."""
+    # Spark would cast a struct to join it with one read from a table, and shuffle the rows again.
+    return F.concat_ws("-", F.hex(F.xxhash64(identifier)), F.hex(F.xxhash64(*content))).alias("key")
 
 
 def join_decisions(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:

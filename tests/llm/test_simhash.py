@@ -96,6 +96,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     )
 
 
+def test_texts_are_shuffled_once(strained_spark, small_dir):
+    kept = drop_near_duplicates(jobs.read(strained_spark, small_dir, "documents"))
+    above_the_texts = kept._jdf.queryExecution().executedPlan().toString().partition("FileScan")[0]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_a_tied_bit_is_zero_and_an_empty_table_gives_no_rows(spark):
     first, second = (xxhash.xxh64_intdigest(shingle, 42) for shingle in (b"a b c d", b"b c d e"))
     assert spark.range(1).select(
