@@ -23,6 +23,35 @@ _TRIAL_PII_KEY = "citeflow trial key"
 _FOLDS = 5
 _ROW_OVERHEAD_BYTES = 16
 
+# The measures of ``quality_verdicts``, stated independently in DuckDB's SQL.
+QUALITY_MEASURES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS text, row_number() OVER () AS row_no,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(coalesce(text, ''), chr(10)),
+            lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+), placed AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT row_no, place, word || ' ' || lead(word, 1) OVER later || ' ' || lead(word, 2) OVER later AS phrase
+    FROM placed WINDOW later AS (PARTITION BY row_no ORDER BY place)
+), repeated AS (
+    SELECT row_no, place FROM windows WHERE phrase IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1
+), covered AS (
+    SELECT row_no, count(DISTINCT place + step) AS n
+    FROM repeated, (VALUES (0), (1), (2)) AS steps(step) GROUP BY row_no
+)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words,
+    len(words) < 50 OR 100 * coalesce(n, 0) > 50 * len(words) AS base_failed
+FROM split LEFT JOIN covered USING (row_no)
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A Parquet table of the data folder: ``documents``, ``labels``, ``pages`` or ``conversations``."""

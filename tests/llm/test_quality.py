@@ -1,7 +1,6 @@
 """The quality rules and the quality classifier."""
 
 import random
-from importlib.resources import files
 
 import duckdb
 import numpy as np
@@ -14,8 +13,6 @@ from citeflow.llm.quality_rules import Rules, clean_lines
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
-MEASURES_SQL = (files("citeflow.llm") / "sql" / "quality_measures.sql").read_text()
-
 
 def judged(spark, *texts, rules=Rules()):
     return clean_lines(documents(spark, list(enumerate(texts))), rules).orderBy("doc_id").collect()
@@ -24,7 +21,7 @@ def judged(spark, *texts, rules=Rules()):
 def assert_measures_match_sql(result, table):
     connection = duckdb.connect()
     connection.register("documents", table.toArrow())
-    expected = connection.sql(MEASURES_SQL)
+    expected = connection.sql(jobs.QUALITY_MEASURES_SQL)
     assert_same_rows(rows_of(result.select(expected.columns)), expected.fetchall())
 
 
