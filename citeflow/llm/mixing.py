@@ -25,6 +25,8 @@ from citeflow.sources.workspace import materialize, materialize_and_measure
 # Chances are traded as whole numbers, in this many parts per unit of size, so that none is lost.
 _PARTS = 1 << 20
 
+_MOST_BUNDLES = 4096
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -116,10 +118,14 @@ def mix_documents(
     sizes = documents.select(key, F.col(source).alias("source"), word_count(text).alias("size"))
     plan = plan_mix(sizes, mix, size="size", identifier="key")
     totals = plan.groupBy("key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    copies = join_decisions(documents, key, totals).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))
+    # Each copy is a bundle of its own, unless a much repeated row has too many for one task to make.
+    bundles = F.least("copies", F.lit(_MOST_BUNDLES))
+    bundled = join_decisions(documents, key, totals).withColumn(
+        "bundle", F.explode(F.sequence(F.lit(0), bundles - 1))
     )
-    return unwrap(copies.repartition("key", "copy"))
+    in_bundle = F.floor((F.col("copies") + F.col("bundle")) / bundles)
+    scattered = bundled.repartition("key", "bundle")
+    return unwrap(scattered.select("row", F.explode(F.sequence(F.lit(1), in_bundle))))
 
 
 def _targets(sized: DataFrame, mix: Mix) -> tuple[DataFrame, int]:

@@ -84,5 +84,10 @@ def test_odd_rows_are_copied_whole(spark):
     )
 
 
+def test_a_much_repeated_row_gets_all_its_copies(spark):
+    table = documents(spark, [(1, "one word each")] * 6001)
+    assert mix_documents(table, Mix(share=2)).count() == 12_002
+
+
 def test_an_empty_table(spark):
     assert mix_documents(documents(spark, []), Mix()).count() == 0
