@@ -9,7 +9,7 @@ from citeflow.functions.text import folded
 from citeflow.operators.hot_keys import HotKeys
 from citeflow.operators.joins import skew_safe_join, with_true_size
 from citeflow.policy import DEFAULT_POLICY, Policy
-from citeflow.sources.workspace import materialize
+from citeflow.sources.workspace import materialize, materialize_all
 
 _PLATE = "license_plate"
 
@@ -28,14 +28,15 @@ def repeat_offenders(
     """
     data = Dataset(spark, data_dir, policy)
     tickets = data.dated_tickets.select("id", _PLATE, F.col("issued_on").alias("day"))
-    holdings = _holdings(data)
+    holdings, ids = materialize_all(holdings=_holdings(data), ids=_per_id(tickets))
+    plates = holdings.select("timeline", _PLATE).distinct()
     # A timeline has at most one row per day of the policy's years.
     by_day = Window.partitionBy("timeline").orderBy(F.unix_date("day"))
     so_far, too_old = (
         F.sum("tickets").over(by_day.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -span_days)
     )
     offences = (
-        _tickets_per_timeline_and_day(data, tickets, holdings.select("timeline", _PLATE).distinct())
+        _tickets_per_timeline_and_day(data, tickets, ids, plates)
         .withColumn("in_span", so_far - F.zeroifnull(too_old))
         .groupBy("timeline")
         .agg(
@@ -52,8 +53,8 @@ def repeat_offenders(
 def _holdings(data: Dataset) -> DataFrame:
     """Each owner's ticketed plates and ``timeline``; one row of an owner ``is_first``.
 
-    Owners with the same plates have the same tickets, so they share a timeline. It is named by the
-    sums of two hashes over the plates, which unlike a list of them has a fixed size.
+    Owners with the same plates have the same tickets, so they share a timeline. It is named by two
+    checksums over the plates, which unlike a list of them have a fixed size.
     """
     ticketed = data.tickets.select(_PLATE).distinct()
     held = skew_safe_join(data.ownerships, ticketed, _PLATE, "left_semi", left_hot=data.shared_plates)
@@ -61,22 +62,26 @@ def _holdings(data: Dataset) -> DataFrame:
     per_owner = held.groupBy("person_id").agg(F.struct(*sums).alias("timeline"), F.min(_PLATE).alias("first"))
     named = skew_safe_join(held, per_owner, "person_id", left_hot=data.fleet_owners)
     is_first = (F.col(_PLATE) == F.col("first")).alias("is_first")
-    return materialize(named.select("person_id", _PLATE, "timeline", is_first))
+    return named.select("person_id", _PLATE, "timeline", is_first)
 
 
-def _tickets_per_timeline_and_day(data: Dataset, tickets: DataFrame, plates: DataFrame) -> DataFrame:
+def _per_id(tickets: DataFrame) -> DataFrame:
+    """Each ticket id's earliest day, and its plate if it has only one."""
+    return tickets.groupBy("id").agg(
+        F.min(_PLATE).alias(_PLATE),
+        (F.min(_PLATE) == F.max(_PLATE)).alias("has_one_plate"),
+        F.min("day").alias("day"),
+    )
+
+
+def _tickets_per_timeline_and_day(
+    data: Dataset, tickets: DataFrame, ids: DataFrame, plates: DataFrame
+) -> DataFrame:
     """How many ticket ids each timeline, given by its ``plates``, first received on each day.
 
     Nearly every id has one plate. Those are counted per plate and day before they meet the
     timelines, so a hot plate is not copied for each of them. Only the other ids go row by row.
     """
-    ids = materialize(
-        tickets.groupBy("id").agg(
-            F.min(_PLATE).alias(_PLATE),
-            (F.min(_PLATE) == F.max(_PLATE)).alias("has_one_plate"),
-            F.min("day").alias("day"),
-        )
-    )
     per_plate = ids.where("has_one_plate").groupBy(_PLATE, "day").agg(F.count("*").alias("tickets"))
     counted = skew_safe_join(plates, per_plate, _PLATE, left_hot=data.shared_plates)
 
