@@ -7,12 +7,15 @@ import pytest
 import tiktoken
 
 from citeflow.llm import jobs
-from citeflow.llm.packing import SPLIT_PATTERN, Packing, Vocabulary, attention_costs, best_fit, pack_documents
+from citeflow.llm.packing import Packing, Vocabulary, attention_costs, best_fit, pack_documents
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 # A made-up vocabulary with one token per byte, so that 256 ends a document.
 BYTES = Vocabulary({bytes([value]): value for value in range(256)})
 
+# The split pattern of the GPT-2 vocabulary, as it was published.
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def pieces_of(sequences):
     """How often each piece occurs, as its document, offset and tokens."""
@@ -74,7 +77,7 @@ def test_every_token_of_odd_rows_is_packed_once(spark):
 
 def plain_encoder():
     ranks = Vocabulary.load().ranks
-    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("plain", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: [*encoding.encode_ordinary(text or ""), len(ranks)]
 
 
