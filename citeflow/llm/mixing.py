@@ -4,6 +4,10 @@ A source that is to be taken 1.4 times gives each document one copy and a chance
 Independent coins would miss the target by many documents. Here two documents at a time trade their
 chances at random, keeping each one's expectation and their joint expected size, until one is
 settled. The other goes on, through a tree of bounded groups, and one per source is left at the root.
+
+Short documents, one at a time, would seldom settle a long one, and rounding that at the root would
+miss the target by much. So a document that outlasts those of its size trades with all shorter ones
+of its group at once.
 """
 
 import math
@@ -11,6 +15,7 @@ import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +30,9 @@ from citeflow.sources.workspace import materialize, materialize_and_measure
 # Chances are traded as whole numbers, in this many parts per unit of size, so that none is lost.
 _PARTS = 1 << 20
 
+# A row with over so many times the size of the next one trades with all that are left.
+_OUTSIZE = 2
+
 _MOST_BUNDLES = 4096
 
 
@@ -44,7 +52,7 @@ class Mix:
     weights: Mapping[str | None, float] | Sequence[float] = (1.0,)
     share: float = 1.0
     max_copies: int = 3
-    fan_in: int = 128
+    fan_in: int = 512
     seed: int = 0
 
 
@@ -53,11 +61,12 @@ def plan_mix(
 ) -> DataFrame:
     """Every row with its number of ``copies``, and its source's ``source_size`` and ``target``.
 
-    The copies of a source miss its target by at most half the size of one of its rows. Null is a
-    source like any other. A null or negative size counts as 0, and a source without any size is
-    not taken. Rows with null or repeated ids are each decided by themselves, and the same seed
-    gives the same mix. The added columns replace any of the same name, and an empty table gives an
-    empty one. All columns are carried through a shuffle; for whole texts use ``mix_documents``.
+    The copies of a source miss its target by at most half the size of one of its rows, as a rule one
+    of the smallest. Null is a source like any other. A null or negative size counts as 0, and a
+    source without any size is not taken. Rows with null or repeated ids are each decided by
+    themselves, and the same seed gives the same mix. The added columns replace any of the same name,
+    and an empty table gives an empty one. All columns are carried through a shuffle; for whole texts
+    use ``mix_documents``.
     """
     if mix.fan_in < 2:
         raise ValueError("The tree needs a fan-in of at least 2")
@@ -85,13 +94,14 @@ def plan_mix(
         F.round((rate - F.floor(rate)) * F.col("size") * _PARTS).cast("long").alias("mass"),
         lot.alias("lot"),
         F.pmod(lot, "leaves").alias("node"),
+        "leaves",
     )
 
     levels, nodes = [], most_leaves
     is_open = (F.col("mass") > 0) & (F.col("mass") < F.col("capacity"))
     while True:
         level = len(levels)
-        traded = undecided.groupBy("source", "node").applyInArrow(_trading(level), undecided.schema)
+        traded = undecided.groupBy("source", "node").applyInArrow(_trading(level, mix), undecided.schema)
         levels.append(materialize(traded, "traded"))
         if nodes <= 1:
             break
@@ -165,33 +175,61 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
     return ranked.withColumn("weight", F.lit(values)[(F.col("position") % len(values)).cast("int")])
 
 
-def _trading(level: int):
+def _trading(level: int, mix: Mix):
     """The work of one node at this level of the tree: it leaves at most one of its rows unsettled."""
 
     def trade(node: pa.Table) -> pa.Table:
-        # Large rows meet first, so that small ones can wear down what is left of them.
+        # Large rows meet first, so that small ones can make up for what is left of them.
         node = node.sort_by([("capacity", "descending"), ("lot", "ascending")])
         draws = random.Random(f"{level} {node['lot'][0]}")
-        masses = _pivot(node["mass"].to_pylist(), node["capacity"].to_pylist(), draws)
+        is_root = node["leaves"][0].as_py() <= mix.fan_in**level
+        masses = _pivot(node["mass"].to_pylist(), node["capacity"].to_pylist(), draws, is_root)
         place = node.schema.get_field_index("mass")
         return node.set_column(place, node.field(place), pa.array(masses, pa.int64()))
 
     return trade
 
 
-def _pivot(masses: list[int], capacities: list[int], draws: random.Random) -> list[int]:
-    """Move mass within pairs until all but one are empty or full. Each keeps its expected mass."""
-    holder = None
-    for other, capacity in enumerate(capacities):
-        if not 0 < masses[other] < capacity:
-            continue
-        if holder is not None:
-            gain = min(capacities[holder] - masses[holder], masses[other])
-            loss = min(masses[holder], capacity - masses[other])
+def _pivot(
+    masses: list[int], capacities: list[int], draws: random.Random, is_root: bool = False
+) -> list[int]:
+    """Move mass within pairs until all but one are empty or full. Each keeps its expected mass.
+
+    Only at the root, where no other partner is to come, does a row that its partners cannot settle
+    both ways go the way in which they come nearer to it.
+    """
+
+    def is_open(row: int) -> bool:
+        return 0 < masses[row] < capacities[row]
+
+    def trade(row: int, partners: list[int], is_last_chance: bool) -> None:
+        # Both ways the partners share the move in the same proportion, which keeps their expectations.
+        stakes = {
+            each: max(masses[each] * (capacities[each] - masses[each]) // capacities[each], 1)
+            for each in partners
+        }
+        total, room = sum(stakes.values()), capacities[row] - masses[row]
+        gain = min(room, *(masses[each] * total // stake for each, stake in stakes.items()))
+        loss = min(
+            masses[row],
+            *((capacities[each] - masses[each]) * total // stake for each, stake in stakes.items()),
+        )
+        if is_last_chance and room - gain != masses[row] - loss:
+            moved = gain if room - gain < masses[row] - loss else -loss
+        else:
             moved = gain if draws.randrange(gain + loss) < loss else -loss
-            masses[holder] += moved
-            masses[other] -= moved
-            if 0 < masses[holder] < capacities[holder]:
-                continue
-        holder = other if 0 < masses[other] < capacity else None
+        masses[row] += moved
+        cuts = (moved * part // total for part in accumulate(stakes.values(), initial=0))
+        for each, (start, end) in zip(stakes, pairwise(cuts)):
+            masses[each] -= end - start
+
+    holder = pooled = None
+    for other in filter(is_open, range(len(masses))):
+        if holder not in (None, pooled) and capacities[holder] > _OUTSIZE * capacities[other]:
+            trade(holder, list(filter(is_open, range(other, len(masses)))), is_root)
+            pooled = holder
+        if holder is not None and is_open(holder) and is_open(other):
+            trade(holder, [other], False)
+        if holder is None or not is_open(holder):
+            holder = other if is_open(other) else None
     return masses

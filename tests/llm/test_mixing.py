@@ -36,6 +36,25 @@ def test_trading_keeps_the_total_and_every_expectation():
         assert sum(column) / len(column) == pytest.approx(mass, abs=0.025 * capacity)
 
 
+def test_short_rows_together_settle_a_long_one_and_keep_their_expectations():
+    capacities = [size << 20 for size in [400, *[20] * 60]]
+    masses = [capacity * (4 + place % 3) // 10 for place, capacity in enumerate(capacities)]
+    outcomes = [mixing._pivot(list(masses), capacities, random.Random(seed)) for seed in range(3000)]
+    assert {outcome[0] for outcome in outcomes} == {0, capacities[0]}
+    assert {sum(outcome) for outcome in outcomes} == {sum(masses)}
+    for column, mass, capacity in zip(zip(*outcomes), masses, capacities):
+        assert 0 <= min(column) and max(column) <= capacity
+        assert sum(column) / len(column) == pytest.approx(mass, abs=0.04 * capacity)
+
+
+@pytest.mark.parametrize("share", [0.05, 0.5, 1.95])
+def test_a_very_long_document_does_not_pull_its_source_off_target(spark, share):
+    rows = [(100 * source + n, str(source), 20 if n else 900) for source in range(12) for n in range(100)]
+    plan = plan_mix(spark.createDataFrame(rows, SIZED), Mix(share=share), size="words")
+    misses = plan.groupBy("source").agg(F.sum(F.col("copies") * F.col("words")) - F.max("target"))
+    assert max(abs(miss) for _, miss in misses.collect()) <= 10.01
+
+
 def test_the_excess_of_small_sources_is_shared_again_until_none_is_left(spark):
     rows = [(1, "a", 700), (2, "B", 230), (3, "c", 10), (4, None, 60), (5, "b", 0)]
     plan = plan_mix(spark.createDataFrame(rows, SIZED), Mix(weights=(1, 2, 3)), size="words")
