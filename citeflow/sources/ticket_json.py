@@ -20,16 +20,16 @@ _STRICT_JSON = {
 # A key that no file can hold.
 _END_KEY = f"end_{uuid.uuid4().hex}"
 
+# No option lifts the parser's limit on the length of a key. This pattern takes the strings of a text
+# in turn, and captures the inside of each unless it is a well-formed key of 1,000 characters or more.
+_STRING_BUT_LONG_KEY = (
+    r'"(?:(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){1000,}+(?="\s*:)|((?:[^"\\]++|\\.)*+))"'
+)
 
-def is_one_object(content: Column) -> Column:
-    """Whether the text is one complete JSON object with nothing after it.
 
-    Spark's parser stops at the end of the first value. So the text is put in a list before a marker,
-    which the parser reaches only if the file was neither cut off nor appended to.
-    """
-    listed = F.concat(F.lit("["), content, F.lit(f',{{"{_END_KEY}":1}}]'))
-    markers = F.from_json(listed, f"array<struct<{_END_KEY}:int>>", _STRICT_JSON)[_END_KEY]
-    return content.rlike(r"^\s*\{") & markers.eqNullSafe(F.lit([None, 1]))
+def is_one_object(content: Column) -> Column:
+    """Whether the text is one complete JSON object with nothing after it."""
+    return _is_read_whole(content) | _is_read_whole(_without_long_keys(content))
 
 
 def ticket_array(content: Column) -> Column:
@@ -39,11 +39,10 @@ def ticket_array(content: Column) -> Column:
     that is no object makes Spark give up the whole array, so such a file is read again element
     by element.
     """
-    at_once = F.from_json(content, TICKET_DOCUMENT, _STRICT_JSON)[ARRAY_FIELD]
-    elements = F.from_json(content, f"{ARRAY_FIELD} array<string>", _STRICT_JSON)[ARRAY_FIELD]
-    ticket = TICKET_DOCUMENT[ARRAY_FIELD].dataType.elementType
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, ticket, _STRICT_JSON))
-    return F.when(is_one_object(content), F.coalesce(at_once, one_by_one))
+    shortened = _without_long_keys(content)
+    return F.when(_is_read_whole(content), _tickets(content)).when(
+        _is_read_whole(shortened), _tickets(shortened)
+    )
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -65,3 +64,28 @@ def parse_tickets(files: DataFrame) -> DataFrame:
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets of all ticket files in a data folder, each with its ``file_name``."""
     return parse_tickets(TICKET_FILES.read(spark, data_dir))
+
+
+def _is_read_whole(content: Column) -> Column:
+    """Whether the parser reads the text as one object, to its end.
+
+    Spark's parser stops at the end of the first value. So the text is put in a list before a marker,
+    which the parser reaches only if the file was neither cut off nor appended to.
+    """
+    listed = F.concat(F.lit("["), content, F.lit(f',{{"{_END_KEY}":1}}]'))
+    markers = F.from_json(listed, f"array<struct<{_END_KEY}:int>>", _STRICT_JSON)[_END_KEY]
+    return content.rlike(r"^\s*\{") & markers.eqNullSafe(F.lit([None, 1]))
+
+
+def _without_long_keys(content: Column) -> Column:
+    """The text with its very long keys emptied. No known key is that long, so the tickets are the same."""
+    return F.regexp_replace(content, _STRING_BUT_LONG_KEY, '"$1"')
+
+
+def _tickets(content: Column) -> Column:
+    at_once = F.from_json(content, TICKET_DOCUMENT, _STRICT_JSON)[ARRAY_FIELD]
+    elements = F.from_json(content, f"{ARRAY_FIELD} array<string>", _STRICT_JSON)[ARRAY_FIELD]
+    ticket = TICKET_DOCUMENT[ARRAY_FIELD].dataType.elementType
+    return F.coalesce(
+        at_once, F.transform(elements, lambda element: F.from_json(element, ticket, _STRICT_JSON))
+    )

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 from citeflow import Dataset
 from citeflow.plans import fees, full_report, ingest
 from citeflow.schemas import TICKET, TICKET_DOCUMENT
+from citeflow.sources import ticket_json
 from citeflow.sources.stored import StoredTable, open_table
 from citeflow.streaming.loading import stream_load_ticket_files
 from tests import odd_rows
@@ -308,3 +309,19 @@ def test_the_full_run_logs_and_stores_every_report(spark, odd_dir, tmp_path, cap
     assert {message.splitlines()[0] for message in caplog.messages} == {*side_reports, *published}
     assert {message.split("/")[-2] for message in published} == {*side_reports, "answers"}
     assert {table.name for table in tmp_path.iterdir()} == {*side_reports, "answers"}
+
+
+def test_a_very_long_unknown_key_costs_no_ticket(spark):
+    # Made-up documents: a long key at the top, one in a ticket, one with a bad escape, and a cut-off file.
+    long_text = 'k\\"' * 30_000
+    contents = [
+        f'{{"{long_text}": 1, "speeding_tickets": [{{"id": "a", "license_plate": "{long_text}"}}]}}',
+        f'{{"speeding_tickets": [{{"{long_text}" : 1, "id": "b"}}, 7]}}',
+        f'{{"{long_text}\\q": 1, "speeding_tickets": [{{"id": "c"}}]}}',
+        f'{{"{long_text}": 1, "speeding_tickets": [{{"id": "d"}}]',
+    ]
+    files = spark.createDataFrame(enumerate(contents), "file_name string, content string")
+    tickets = ticket_json.parse_tickets(files).select("file_name", "id", F.length("license_plate"))
+    assert_same_rows(tickets.collect(), [("0", "a", 60_000), ("1", "b", None), ("1", None, None)])
+    verdicts = files.orderBy("file_name").select(ticket_json.is_one_object(F.col("content")))
+    assert [row[0] for row in verdicts.collect()] == [True, True, False, False]
