@@ -28,7 +28,8 @@ from pyspark.sql.types import StructType
 
 # How byte-level BPE vocabularies of the GPT-2 kind cut a text into the stretches that they encode.
 # The group changes no match. It lets the alternatives without a lookahead be tried all at once.
-SPLIT_PATTERN = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+# White space goes in stretches of bounded length, as an endless one overflows the matcher's stack.
+SPLIT_PATTERN = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,65536}(?!\S)|\s+"""
 
 _SEQUENCES_PER_BATCH = 256
 

@@ -94,3 +94,10 @@ def test_awkward_white_space_and_control_strings_are_tokenized_as_plain_text(spa
     rows = [(n, "".join(draw.choices(marks, k=draw.randint(0, 40)))) for n in range(2000)]
     sequences = pack_documents(documents(spark, rows), Vocabulary.load()).collect()
     assert pieces_of(sequences) == cut([(n, encode(text)) for n, text in rows], 8192)
+
+
+@pytest.mark.parametrize("run", [" ", "\n", "ab"])
+def test_an_endless_run_is_tokenized_whole(run):
+    vocabulary, text = Vocabulary.load(), f"start{run * 1_200_000}end"
+    spellings = {rank: token for token, rank in vocabulary.ranks.items()}
+    assert b"".join(spellings[token] for token in vocabulary.encoder()(text)[:-1].tolist()) == text.encode()
