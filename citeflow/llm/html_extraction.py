@@ -8,7 +8,8 @@ Every page is handled by itself, so nothing is shuffled.
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -26,7 +27,6 @@ _BLOCKS = _CONTAINERS | frozenset(
     "summary table tbody tfoot th thead tr ul".split()
 )
 _METADATA = frozenset("base link meta noscript script style template title".split())
-_LANDMARKS = frozenset({"article", "main"})
 _LINK_LISTS = frozenset({"div", "ol", "section", "table", "ul"})
 
 # The open elements that a start tag ends, and the ones beyond which it does not look for them.
@@ -53,21 +53,25 @@ _FURNITURE_WORDS = frozenset(
     "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-_DESCRIBING_WORDS = frozenset("category has no tag with".split())
+_DESCRIBING_WORDS = frozenset("category closed has no open tag with".split())
 
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _MAX_LINK_SHARE = 0.8
 
 
 @dataclass
 class _Node:
-    """An element, or a run of text, which has no tag. Nodes are listed in page order."""
+    """An element, or a run of text, which has no tag. Nodes are listed in page order.
+
+    ``furniture`` is the reason, if there is one, why the element is not part of the article.
+    """
 
     tag: str
     parent: int
     text: str = ""
-    is_furniture: bool = False
+    furniture: str | None = None
     children: list[int] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -101,7 +105,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", min_share: float = 0
 def main_text(html: str, min_share: float = 0.25) -> str:
     """The main text of one page."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    # Python refuses to read very long numbers. Eight digits already lie beyond Unicode.
+    builder.feed(_LONG_REFERENCE.sub(lambda number: f"&#{number[1].lstrip('0')[:8] or 0}", html))
     builder.close()
     nodes = builder.nodes
     _measure(nodes)
@@ -115,7 +120,10 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [_Node("body", parent=0)]
         self._open = [0]
-        self._open_tags = Counter()
+        # The open elements again, by tag and by why they are furniture, so that no step walks them all.
+        self._open_tags = defaultdict(list)
+        self._open_furniture = defaultdict(list)
+        self._has_headline = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.nodes[self._open[-1]].tag == "head" and tag not in _METADATA:
@@ -126,16 +134,16 @@ class _TreeBuilder(HTMLParser):
             self._end_nearest({"p"}, _CONTAINERS)
         if tag in _ENDS:
             self._end_nearest(*_ENDS[tag])
-        attributes = dict(attrs)
-        is_furniture = _is_furniture(
-            tag, attributes, in_article=any(self._open_tags[name] for name in _LANDMARKS)
-        )
-        index = self._add(_Node(tag, self._open[-1], is_furniture=is_furniture))
-        if tag == "main" or tag == "h1" and self._open_tags["form"]:
+        in_article = bool(self._open_tags["article"] or self._open_tags["main"])
+        furniture = _why_furniture(tag, dict(attrs), in_article)
+        index = self._add(_Node(tag, self._open[-1], furniture=furniture))
+        if tag in ("main", "h1"):
             self._spare_wrappers(tag)
         if tag not in _VOID:
             self._open.append(index)
-            self._open_tags[tag] += 1
+            self._open_tags[tag].append(index)
+            if furniture:
+                self._open_furniture[furniture].append(index)
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_tags[tag]:
@@ -161,43 +169,55 @@ class _TreeBuilder(HTMLParser):
         return len(self.nodes) - 1
 
     def _pop(self) -> str:
-        tag = self.nodes[self._open.pop()].tag
-        self._open_tags[tag] -= 1
-        return tag
-
-    def _end_nearest(self, tags: set[str], barriers: frozenset[str] | set[str]) -> None:
-        if any(self._open_tags[tag] for tag in tags):
-            for index in reversed(self._open):
-                if (tag := self.nodes[index].tag) in tags:
-                    return self.handle_endtag(tag)
-                if tag in barriers:
-                    return
+        node = self.nodes[self._open.pop()]
+        self._open_tags[node.tag].pop()
+        if node.furniture:
+            self._open_furniture[node.furniture].pop()
+        return node.tag
 
-    def _spare_wrappers(self, tag: str) -> None:
-        """Nothing that encloses ``main`` is furniture, and neither is a form around the headline."""
-        for node in map(self.nodes.__getitem__, self._open):
-            if node.tag == "form" or tag == "main" and node.tag not in _NEVER_SHOWN:
-                node.is_furniture = False
+    def _innermost(self, tags: Set[str]) -> int:
+        """The innermost open element with one of these tags, or else the body."""
+        return max([opened[-1] for tag in tags if (opened := self._open_tags[tag])], default=0)
 
+    def _end_nearest(self, tags: Set[str], barriers: Set[str]) -> None:
+        index = self._innermost(tags)
+        if index and (index == self._open[-1] or index > self._innermost(barriers)):
+            self.handle_endtag(self.nodes[index].tag)
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    """Whether the markup declares the element not to be part of the article. An article's header is."""
-    if tag in _NEVER_SHOWN or tag in _FURNITURE and not (in_article and tag == "header"):
-        return True
+    def _spare_wrappers(self, tag: str) -> None:
+        """Clear the open elements that turn out to wrap the article.
+
+        Nothing that encloses ``main`` is furniture, and neither is a form around a headline. Around
+        the first headline in an ``article``, a name such as ``content-sidebar`` describes the layout.
+        """
+        reasons = ["form", "markup", "name"] if tag == "main" else ["form"]
+        if tag == "h1" and self._open_tags["article"] and not self._has_headline:
+            self._has_headline = True
+            reasons.append("name")
+        for reason in reasons:
+            for index in self._open_furniture.pop(reason, ()):
+                self.nodes[index].furniture = None
+
+
+def _why_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> str | None:
+    """What declares the element not to be part of the article, if anything. An article's header is."""
+    if tag in _NEVER_SHOWN:
+        return "unseen"
+    if tag in _FURNITURE and not (in_article and tag == "header"):
+        return "form" if tag == "form" else "markup"
     if not attributes:
-        return False
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-        return True
-    if attributes.get("role") in _FURNITURE_ROLES:
-        return True
+        return None
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+    if is_hidden or attributes.get("role") in _FURNITURE_ROLES:
+        return "markup"
     if tag == "main" or tag not in _BLOCKS and tag not in ("ins", "span"):
-        return False
+        return None
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)}
         hints = words & _FURNITURE_WORDS - ({"header"} if in_article else set())
         if hints and not words & _DESCRIBING_WORDS:
-            return True
-    return False
+            return "name"
+    return None
 
 
 def _measure(nodes: list[_Node]) -> None:
@@ -207,7 +227,7 @@ def _measure(nodes: list[_Node]) -> None:
         node.chars += len(node.text.strip())
         if node.tag == "a":
             node.link_chars, node.links = node.chars, node.links + 1
-        if index and not node.is_furniture:
+        if index and not node.furniture:
             parent = nodes[node.parent]
             parent.chars += node.chars
             parent.link_chars += node.link_chars
@@ -216,7 +236,7 @@ def _measure(nodes: list[_Node]) -> None:
     page_link_share = max(nodes[0].link_chars, 1) / max(nodes[0].chars, 1)
     for index in reversed(range(len(nodes))):
         node = nodes[index]
-        if node.is_furniture or not node.chars:
+        if node.furniture or not node.chars:
             continue
         node.density = _composite_density(node, page_link_share)
         # A paragraph is never the article by itself, so only containers compete.
@@ -283,7 +303,7 @@ def _render(nodes: list[_Node], chosen: set[int]) -> str:
             blocks.append([])
             pending.append(None)
         is_mostly_links = node.links > 1 and node.link_chars > _MAX_LINK_SHARE * node.chars
-        if node.is_furniture or is_chosen and is_mostly_links and node.tag in _LINK_LISTS:
+        if node.furniture or is_chosen and is_mostly_links and node.tag in _LINK_LISTS:
             continue
         if is_chosen:
             blocks[-1].append(node.text)

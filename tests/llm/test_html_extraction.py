@@ -55,6 +55,31 @@ def test_broken_deep_and_long_pages():
     assert main_text(f"<article>{BODY * 2000}").split("\n") == PARAGRAPHS * 2000
 
 
+def test_deep_pages_with_many_elements_take_linear_time():
+    depth = 30_000
+    assert main_text("<li><ul>" + "<span>" * depth + "<li>x</li>" * depth) == "\n".join("x" * depth)
+    assert main_text("<article>" + "<div>" * depth + "<main>x</main>" * depth) == "\n".join("x" * depth)
+
+
+def test_character_references_of_any_length():
+    page = f'<p title="&#{"9" * 5000};">a &#{"9" * 5000}; &#{"0" * 5000}233; &#{"0" * 5000};'
+    assert main_text(page) == "a \ufffd é \ufffd"
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="content-sidebar-wrap"><article>',
+        '<div><article class="post comments-open">',
+        '<div id="nav-layout"><article class="share-enabled">',
+    ],
+)
+def test_a_layout_name_around_the_headline_does_not_cost_the_article(opening):
+    comments = f'<div class="comments"><article><h1>A reader</h1>{BODY * 3}</article></div>'
+    page = f"{opening}<h1>News</h1>{BODY}</article>{comments}</div>{FURNITURE}"
+    assert main_text(page).split("\n") == ["News", *PARAGRAPHS]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None), (2, ""), (None, "plain"), (4, FURNITURE), (5, "<p>twice"), (5, "<p>twice")]
     pages = with_clashing_columns(
