@@ -1,6 +1,7 @@
 """Column helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +28,21 @@ def per_text(function: Callable[[bytes], Any], text: Column | str, returns: str)
     return F.arrow_udf(apply, return_type).asNondeterministic()(as_column(text).cast("binary"))
 
 
+def per_row(function: Callable[..., Any], returns: str, *columns: Column | str, remembered: int = 0) -> Column:
+    """Apply a pure function to the values of some columns, in Arrow batches.
+
+    Within a batch, the results for the ``remembered`` latest arguments are used again.
+    """
+    return_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(return_type)
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        results = map(lru_cache(remembered)(function), *(array.to_pylist() for array in arrays))
+        return pa.array(list(results), arrow_type)
+
+    return F.arrow_udf(apply, return_type).asNondeterministic()(*columns)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words, which white space separates; 0 for a null text."""
     return per_text(lambda content: len(content.split()), text, "long")

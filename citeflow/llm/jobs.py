@@ -1,12 +1,21 @@
-"""The operators applied to the tables of a data folder, with the settings used in production."""
+"""The operators applied to whole tables, with the settings used in production.
+
+Most jobs read their tables from a data folder. The digests take any table of the right columns; they
+sum each result up in a few numbers and hashes, by which two runs are cheap to compare.
+"""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.llm import (
+    conversation_repair,
+    decontamination,
     html_extraction,
     mixing,
     packing,
+    periodic_runs,
     pii,
     quality_classifier,
     quality_rules,
@@ -14,6 +23,7 @@ from citeflow.llm import (
     simhash,
 )
 from citeflow.llm.columns import word_count
+from citeflow.llm.conversations import PART_TURNS, Digest
 from citeflow.reporting import report
 
 MIX = mixing.Mix(weights=(1, 2, 3), share=1.0, max_copies=3)
@@ -52,9 +62,41 @@ SELECT doc_id, len(words) AS n_words,
 FROM split LEFT JOIN covered USING (row_no)
 """
 
+# The result of ``benchmark_overlaps``, from all windows instead of fingerprints.
+BENCHMARK_OVERLAPS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), split AS MATERIALIZED (
+    SELECT is_item, id, row_number() OVER () AS row_no,
+        regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM split WHERE is_item AND len(words) > 0
+), windows AS MATERIALIZED (
+    SELECT is_item, id, row_no, width, start, array_to_string(words[start:start + width - 1], ' ') AS phrase
+    FROM (
+        SELECT *, unnest(range(1, len(words) - width + 2)) AS start
+        FROM split JOIN widths ON NOT is_item OR width = least(len(words), 10)
+    )
+), hits AS (
+    SELECT own.row_no, item.id::VARCHAR AS item_id, unnest(range(own.start, own.start + own.width)) AS place
+    FROM windows own JOIN windows item ON own.phrase = item.phrase AND item.is_item AND NOT own.is_item
+), found AS (
+    SELECT row_no, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM hits GROUP BY row_no
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM split LEFT JOIN found USING (row_no) WHERE NOT is_item
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A Parquet table of the data folder: ``documents``, ``labels``, ``pages`` or ``conversations``."""
+    """A Parquet table of the data folder, such as ``documents``, ``pages`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -145,3 +187,64 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Tokenize all documents and pack them into sequences of 512 to 8,192 tokens."""
     return packing.pack_documents(read(spark, data_dir, "documents"), packing.Vocabulary.load(tokenizer_path))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of every document stand in passages of the benchmark, and of which items.
+
+    ``items_sha256`` is the hash of the items' ids, sorted as text and joined by commas.
+    """
+    found = decontamination.find_contamination(
+        read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    )
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Count the periodic runs of every document, describe the longest, and hash the runs and what is left.
+
+    Of equally long runs the first counts, and then that with the shortest period. Without a run its four
+    columns are null. ``exponent_milli`` is its number of periods, in thousandths.
+    """
+    ranked = F.transform("runs", lambda run: F.struct((-run["length"]).alias("rank"), run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    return found.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped_words",
+    )
+
+
+def repair_digests(
+    turns: DataFrame, expected: DataFrame | None = None, *, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Count the faults of every conversation, and give the cost, audit and hash of its cheapest repair.
+
+    The hash is that of each repaired ``role:text``, joined by line feeds. If the ``expected`` values of
+    ``conv_id`` are given, those are reported, and one without any row as an empty conversation.
+    """
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    digests = conversation_repair.repair_conversations(turns, part_turns=part_turns).summary(
+        **{name: F.col(name) for name in (*numbers, "audit")}, repaired_sha256=Digest(lines, "\n")
+    )
+    if expected is None:
+        return digests
+    ids = expected.select(F.col("conv_id").alias("expected")).distinct()
+    reported = ids.join(digests, F.col("expected").eqNullSafe(F.col("conv_id")), "left")
+    empty = dict.fromkeys(numbers, 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return reported.drop("conv_id").withColumnRenamed("expected", "conv_id").fillna(empty)

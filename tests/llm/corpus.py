@@ -1,7 +1,9 @@
 """Small corpora for tests. All texts and sources here are made up."""
 
+import hashlib
 import random
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +56,17 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extra = {name: F.lit("extra") for name in CLASHING}
     return rows.withColumns(extra | {"tags": F.create_map(F.lit("kind"), F.lit("extra"))})
+
+
+def turns(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+
+
+def data_folder(folder: Path, **tables: DataFrame) -> str:
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
