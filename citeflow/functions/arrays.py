@@ -1,4 +1,4 @@
-"""Searching sorted arrays."""
+"""Searching arrays in constant or logarithmic time."""
 
 from collections.abc import Callable
 
@@ -14,3 +14,34 @@ def count_leading(values: Column, holds: Callable[[Column], Column], most: int)
         return F.when(holds(F.get(values, count + step - 1)), count + step).otherwise(count)
 
     return F.aggregate(steps, F.lit(0), advance)
+
+
+def range_maxima(values: Column, most: int) -> Column:
+    """The sparse table of at most ``most`` values: row k has the maximum of 2 ** k values from each place on."""
+
+    def doubled(table: Column, width: Column) -> Column:
+        last = F.element_at(table, -1)
+        shifted = F.slice(last, width + 1, most)
+        return F.array_append(table, F.zip_with(last, shifted, lambda one, other: F.greatest(one, other)))
+
+    widths = F.lit([1 << power for power in range(max(most.bit_length() - 1, 1))])
+    return F.aggregate(widths, F.array(values), doubled)
+
+
+def max_within(maxima: Column, start: Column, count: Column) -> Column:
+    """The maximum of ``count`` values from the place ``start`` on, counted from 0, given their ``range_maxima``."""
+    power = F.length(F.bin(count)) - 1
+    return F.greatest(maxima[power][start], maxima[power][start + count - _two_to_the(power)])
+
+
+def first_reaching(maxima: Column, start: Column, bound: Column) -> Column:
+    """The first place from ``start`` on whose value is at least the bound, or one beyond the end."""
+
+    def skip(place: Column, power: Column) -> Column:
+        return F.when(F.get(maxima[power], place) < bound, place + _two_to_the(power)).otherwise(place)
+
+    return F.aggregate(F.sequence(F.size(maxima) - 1, F.lit(0)), start, skip)
+
+
+def _two_to_the(power: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), power)

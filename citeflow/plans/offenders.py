@@ -1,5 +1,8 @@
 """Who is ticketed again and again, and in what kind of vehicle."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,10 +11,14 @@ from citeflow.domain.registers import has_plausible_model_year
 from citeflow.functions.text import folded
 from citeflow.operators.hot_keys import HotKeys
 from citeflow.operators.joins import skew_safe_join, with_true_size
+from citeflow.operators.spans import Spans
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.sources.workspace import materialize, materialize_all
 
-_PLATE = "license_plate"
+_PLATE, _OWNER = "license_plate", "person_id"
+
+# Copying a plate's days for each of its owners is cheap unless it has more than this many of both.
+_CROWD = 32
 
 
 def repeat_offenders(
@@ -27,42 +34,18 @@ def repeat_offenders(
     A ticket id counts once per owner, on its earliest day.
     """
     data = Dataset(spark, data_dir, policy)
-    tickets = data.dated_tickets.select("id", _PLATE, F.col("issued_on").alias("day"))
-    holdings, ids = materialize_all(holdings=_holdings(data), ids=_per_id(tickets))
-    plates = holdings.select("timeline", _PLATE).distinct()
-    # A timeline has at most one row per day of the policy's years.
-    by_day = Window.partitionBy("timeline").orderBy(F.unix_date("day"))
-    so_far, too_old = (
-        F.sum("tickets").over(by_day.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -span_days)
-    )
-    offences = (
-        _tickets_per_timeline_and_day(data, tickets, ids, plates)
-        .withColumn("in_span", so_far - F.zeroifnull(too_old))
-        .groupBy("timeline")
-        .agg(
-            F.sum("tickets").alias("total_tickets"),
-            F.max("in_span").alias("worst_span_tickets"),
-            F.min(F.when(F.col("in_span") >= min_tickets, F.col("day"))).alias("first_reached"),
-        )
-        .where(F.col("worst_span_tickets") >= min_tickets)
-    )
-    owners = holdings.where("is_first").select("person_id", "timeline")
-    return skew_safe_join(owners, offences, "timeline").drop("timeline")
-
-
-def _holdings(data: Dataset) -> DataFrame:
-    """Each owner's ticketed plates and ``timeline``; one row of an owner ``is_first``.
-
-    Owners with the same plates have the same tickets, so they share a timeline. It is named by two
-    checksums over the plates, which unlike a list of them have a fixed size.
-    """
-    ticketed = data.tickets.select(_PLATE).distinct()
-    held = skew_safe_join(data.ownerships, ticketed, _PLATE, "left_semi", left_hot=data.shared_plates)
-    sums = (F.bit_xor(F.xxhash64(F.lit(seed), _PLATE)).alias(f"sum_{seed}") for seed in range(2))
-    per_owner = held.groupBy("person_id").agg(F.struct(*sums).alias("timeline"), F.min(_PLATE).alias("first"))
-    named = skew_safe_join(held, per_owner, "person_id", left_hot=data.fleet_owners)
-    is_first = (F.col(_PLATE) == F.col("first")).alias("is_first")
-    return named.select("person_id", _PLATE, "timeline", is_first)
+    # The day as written may lie just outside the policy's years, which go by UTC.
+    calendar = date(policy.first_year - 1, 12, 31), date(policy.as_of.year + 1, 1, 1)
+    spans = Spans(span_days, min_tickets, *calendar)
+    dated = data.dated_tickets.select("id", _PLATE, F.col("issued_on").alias("day"))
+    ids, owned, crowded = materialize_all(ids=_per_id(dated), owned=data.ownerships, crowded=_crowded_plates(data))
+    counted = ids.where("has_one_plate").groupBy(_PLATE, "day").count()
+    tickets = _PlateTickets(counted, materialize(_spread_tickets(data, dated, ids)), data.shared_plates)
+    if crowded.isEmpty():
+        offences = spans.busiest(tickets.per_day(owned, _OWNER), _OWNER)
+    else:
+        offences = _offences_with_pools(data, spans, tickets, owned, crowded)
+    return offences.withColumnsRenamed({"total": "total_tickets", "worst": "worst_span_tickets"})
 
 
 def _per_id(tickets: DataFrame) -> DataFrame:
@@ -74,33 +57,74 @@ def _per_id(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _tickets_per_timeline_and_day(
-    data: Dataset, tickets: DataFrame, ids: DataFrame, plates: DataFrame
-) -> DataFrame:
-    """How many ticket ids each timeline, given by its ``plates``, first received on each day.
+def _crowded_plates(data: Dataset) -> DataFrame:
+    """The plates with many vehicles and many tickets. Which these are changes the plan, not the result."""
+    registered, ticketed = (
+        rows.groupBy(_PLATE).count().where(F.col("count") > _CROWD).select(_PLATE)
+        for rows in (data.automobiles, data.tickets)
+    )
+    return registered.join(ticketed, _PLATE, "left_semi")
 
-    Nearly every id has one plate. Those are counted per plate and day before they meet the
-    timelines, so a hot plate is not copied for each of them. Only the other ids go row by row.
-    """
-    per_plate = ids.where("has_one_plate").groupBy(_PLATE, "day").agg(F.count("*").alias("tickets"))
-    counted = skew_safe_join(plates, per_plate, _PLATE, left_hot=data.shared_plates)
 
+def _spread_tickets(data: Dataset, tickets: DataFrame, ids: DataFrame) -> DataFrame:
     spread_ids = with_true_size(ids.where(~F.col("has_one_plate")).select("id"))
-    spread = materialize(
-        skew_safe_join(tickets, spread_ids, "id", "left_semi", left_hot=HotKeys(data.tickets, "id"))
-        .groupBy("id", _PLATE)
-        .agg(F.min("day").alias("day"))
+    spread = skew_safe_join(tickets, spread_ids, "id", "left_semi", left_hot=HotKeys(data.tickets, "id"))
+    return spread.groupBy("id", _PLATE).agg(F.min("day").alias("day"))
+
+
+@dataclass(frozen=True)
+class _PlateTickets:
+    """The ticket ids of each plate, ready to be counted for whoever holds some plates.
+
+    Attributes:
+        counted: The ids with one plate, which are nearly all, as a ``count`` per plate and day.
+        spread: The other ids, with their earliest day on each of their plates.
+        shared_plates: The plates that are hot among the holdings.
+    """
+
+    counted: DataFrame
+    spread: DataFrame
+    shared_plates: HotKeys
+
+    def spread_ids(self, held: DataFrame, holder: str) -> DataFrame:
+        """The earliest ``day`` on which each holder received each ``id`` that has several plates."""
+        received = skew_safe_join(self.spread, held, _PLATE, right_hot=self.shared_plates)
+        return received.groupBy(holder, "id").agg(F.min("day").alias("day"))
+
+    def per_day(self, held: DataFrame, holder: str) -> DataFrame:
+        """Counts that add up to the number of ids that each holder first received on each day."""
+        counted = skew_safe_join(held, self.counted, _PLATE, left_hot=self.shared_plates)
+        one_by_one = self.spread_ids(held, holder).select(holder, "day", F.lit(1))
+        return counted.select(holder, "day", "count").union(one_by_one)
+
+
+def _offences_with_pools(
+    data: Dataset, spans: Spans, tickets: _PlateTickets, owned: DataFrame, crowded: DataFrame
+) -> DataFrame:
+    """Judge all owners, where those with the same crowded plates share one pool of those plates' tickets.
+
+    A pool is named by two checksums over its plates, which unlike a list of them have a fixed size.
+    """
+    pooled, private = (
+        skew_safe_join(owned, crowded, _PLATE, how, left_hot=data.shared_plates) for how in ("left_semi", "left_anti")
     )
-    one_by_one = (
-        skew_safe_join(spread, plates, _PLATE, right_hot=data.shared_plates)
-        .groupBy("timeline", "id")
-        .agg(F.min("day").alias("day"), F.lit(1).alias("tickets"))
+    sums = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), _PLATE))) for seed in range(2))
+    members = materialize(pooled.groupBy(_OWNER).agg(F.concat_ws("-", *sums).alias("pool")))
+
+    def with_members(rows: DataFrame, how: str = "inner") -> DataFrame:
+        return skew_safe_join(rows, members, _OWNER, how, left_hot=data.fleet_owners)
+
+    pools, beside_pools, without_pools = materialize_all(
+        pools=with_members(pooled).select("pool", _PLATE).distinct(),
+        beside_pools=with_members(private, "left_semi"),
+        without_pools=with_members(private, "left_anti"),
     )
-    return (
-        counted.drop(_PLATE)
-        .unionByName(one_by_one.drop("id"))
-        .groupBy("timeline", "day")
-        .agg(F.sum("tickets").alias("tickets"))
+    # An id that reaches an owner both ways has been counted twice, so the later time is taken back.
+    in_pool = tickets.spread_ids(pools, "pool").withColumnRenamed("day", "pool_day")
+    twice = skew_safe_join(with_members(tickets.spread_ids(beside_pools, _OWNER)), in_pool, ["pool", "id"])
+    own = tickets.per_day(beside_pools, _OWNER).union(twice.select(_OWNER, F.greatest("day", "pool_day"), F.lit(-1)))
+    return spans.busiest(tickets.per_day(without_pools, _OWNER), _OWNER).union(
+        spans.busiest_with_pools(own, _OWNER, members, tickets.per_day(pools, "pool"))
     )
 
 
