@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SHORT_INTEGER = r"^-?[0-9]{1,18}\z"
+
 
 def is_integer(text: Column) -> Column:
     """Whether the text is an optional minus sign and up to 18 digits, so surely a bigint."""
-    return text.rlike(r"^-?[0-9]{1,18}\z")
+    return text.rlike(SHORT_INTEGER)
 
 
 def folded(text: Column | str) -> Column:

@@ -17,6 +17,8 @@ _OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 _DATE_LENGTH = len("yyyy-MM-dd")
 _OFFSET_LENGTH = len("+HH:mm")
 
+STRICT_DATE = rf"^(?!0000){_DATE}\z"
+
 
 def _readable_sql(text: str) -> str:
     # The cast alone would also accept text such as 2023 or 10:15.
@@ -25,7 +27,7 @@ def _readable_sql(text: str) -> str:
     )"""
 
 
-def _instant_sql(readable: str) -> str:
+def _named_instant_sql(readable: str) -> str:
     # The first condition is settled while planning, so a session in UTC pays only for the cast.
     cast = rf"""try_cast(CASE
         WHEN current_timezone() IN ('UTC', 'Etc/UTC', 'GMT') THEN {readable}
@@ -51,7 +53,7 @@ def written_day(readable: str) -> Column:
 
 def named_instant(readable: str) -> Column:
     """The instant of a readable time. A bare date is midnight, and no offset means UTC."""
-    return F.expr(_instant_sql(readable))
+    return F.expr(_named_instant_sql(readable))
 
 
 def has_clock(readable: str) -> Column:
@@ -61,7 +63,12 @@ def has_clock(readable: str) -> Column:
 
 def instant(text: str) -> Column:
     """The instant that the text names, or null if it is not readable."""
-    return F.when(is_readable(text), named_instant(text))
+    return F.expr(instant_sql(text))
+
+
+def instant_sql(text: str) -> str:
+    """``instant`` as SQL, for use within a larger expression."""
+    return f"CASE WHEN {_readable_sql(text)} THEN {_named_instant_sql(text)} END"
 
 
 def is_before_year(text: str, year: int) -> Column:
@@ -71,13 +78,13 @@ def is_before_year(text: str, year: int) -> Column:
     not parsed at all.
     """
     bound = f"TIMESTAMP_LTZ '{year:04d}-01-01T00:00:00Z'"
-    return _if_readable(text, f"{text} < '{year:04d}-01-02'", f"{_instant_sql(text)} < {bound}")
+    return _if_readable(text, f"{text} < '{year:04d}-01-02'", f"{_named_instant_sql(text)} < {bound}")
 
 
 def is_after_year(text: str, year: int) -> Column:
     """Whether the text names an instant after a UTC year; null or false if it does not."""
     bound = f"TIMESTAMP_LTZ '{year + 1:04d}-01-01T00:00:00Z'"
-    return _if_readable(text, f"{text} >= '{year:04d}-12-31'", f"{_instant_sql(text)} >= {bound}")
+    return _if_readable(text, f"{text} >= '{year:04d}-12-31'", f"{_named_instant_sql(text)} >= {bound}")
 
 
 def _if_readable(text: str, is_candidate: str, verdict: str) -> Column:
@@ -87,7 +94,7 @@ def _if_readable(text: str, is_candidate: str, verdict: str) -> Column:
 
 def strict_date(text: Column) -> Column:
     """The date if the text is a real ``yyyy-MM-dd`` date and nothing else, otherwise null."""
-    return F.when(text.rlike(rf"^(?!0000){_DATE}\z"), text.try_cast("date"))
+    return F.when(text.rlike(STRICT_DATE), text.try_cast("date"))
 
 
 def period_number(moment: Column, seconds: int) -> Column:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.text import is_integer
 from citeflow.functions.times import strict_date
+from citeflow.functions.value_types import Ladder, narrowest_type
+
+# More names than these are data that was mistaken for a header, and no table could hold them.
+_MAX_COLUMNS = 10_000
 
 
 def _per_column(rows: DataFrame, describe: Callable[[Column], list[Column]]) -> DataFrame:
@@ -48,3 +52,12 @@ def infer_types(text_rows: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return _per_column(text_rows, describe).withColumn("inferred_type", inferred)
+
+
+def types_by_name(values: DataFrame, ladder: Ladder) -> dict[str, str]:
+    """The narrowest type for each ``name``'s non-null ``value`` texts, in the order of its first ``place``."""
+    columns = values.groupBy("name").agg(narrowest_type("value", ladder), F.min("place").alias("place"))
+    found = columns.orderBy("place", "name").drop("place").take(_MAX_COLUMNS + 1)
+    if len(found) > _MAX_COLUMNS:
+        raise ValueError(f"The files name more than {_MAX_COLUMNS} columns; do they lack their headers?")
+    return dict(found)

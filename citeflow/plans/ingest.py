@@ -1,27 +1,41 @@
 """Loading the raw files, and auditing what a lenient load would hide."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
+from citeflow.domain.tickets import checked
+from citeflow.functions.value_types import ALL_TYPES, PLAIN_TYPES
 from citeflow.operators.profiling import infer_types
+from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.reporting import report, report_tables
-from citeflow.schemas import AUTOMOBILE_FIELDS, PERSON_FIELDS, TICKET_FIELDS
+from citeflow.schemas import AUTOMOBILE_FIELDS, PERSON_FIELDS, TICKET_DOCUMENT, TICKET_FIELDS
 from citeflow.session import side_by_side
-from citeflow.sources import automobile_xml, by_header, people_csv, ticket_json
-from citeflow.sources.raw_files import AUTOMOBILE_FILES, PEOPLE_FILES, TICKET_FILES
+from citeflow.sources import (
+    automobile_xml,
+    by_header,
+    json_paths,
+    nested_xml,
+    people_csv,
+    ticket_json,
+    ticket_salvage,
+)
+from citeflow.sources.raw_files import AUTOMOBILE_FILES, TICKET_FILES, RawFiles
 from citeflow.sources.stored import publish
-from citeflow.sources.workspace import materialize, new_folder
+from citeflow.sources.workspace import materialize, materialize_and_measure, new_folder
+from citeflow.sources.xml_records import XmlRecords
 
 
 def load_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the people files into one typed table, and report its schema and row count.
 
     Columns get their plain names, whatever quotes or padding a header has. Short lines are padded,
-    surplus fields are dropped and a bad birth date becomes null, so no line stops the load.
+    surplus fields are dropped and a bad birth date becomes null, so no line stops the load. The files
+    are parsed and counted in one pass, and the result is read from the shared folder from then on.
     """
     people = people_csv.read_people(spark, data_dir).select(*PERSON_FIELDS)
-    report(f"Loaded {people.count()} people: {people.schema.simpleString()}")
+    people, measured = materialize_and_measure(people, count=F.count("*"))
+    report(f"Loaded {measured['count']} people: {people.schema.simpleString()}")
     return people
 
 
@@ -41,24 +55,26 @@ def load_automobiles_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_registers_by_header(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, all_types: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Load the people and vehicle files by their own field names, and infer each column's type.
 
     Unlike the declared loaders this keeps new and renamed columns. It replaces the tables ``people``
     and ``automobiles``, reports their schemas, their sizes and five people, and returns one row for
-    each value that is not empty.
+    each value that is not empty. The types are bigint, date and string; with ``all_types`` they are
+    those of ``load_nested_xml``.
     """
     output_dir = output_dir or new_folder(spark, "load_registers_by_header")
+    ladder = ALL_TYPES if all_types else PLAIN_TYPES
     sources = {
-        "people": by_header.csv_records(PEOPLE_FILES.read(spark, data_dir)),
-        "automobiles": by_header.xml_records(AUTOMOBILE_FILES.read(spark, data_dir)),
+        "people": by_header.people_records(spark, data_dir),
+        "automobiles": by_header.automobile_records(spark, data_dir),
     }
 
     def load(source: str, parsed: DataFrame) -> DataFrame:
         records = materialize(parsed)
-        types = by_header.column_types(records)
-        table = publish(by_header.typed_table(records, types), f"{output_dir}/{source}")
+        types = by_header.column_types(records, ladder)
+        table = publish(by_header.typed_table(records, types, ladder), f"{output_dir}/{source}")
         report(f"Loaded {table.count()} {source}: {table.schema.simpleString()}")
         if source == "people":
             report_tables({"people": table.orderBy(*table.columns[:2]).limit(5)})
@@ -78,6 +94,70 @@ def load_registers_by_header(
     return DataFrame.union(*side_by_side(load, sources).values())
 
 
+def load_nested_xml(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pattern: str | None = None,
+    record: str = "automobile",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load XML records of any shape into a typed table without a declared schema, and describe it.
+
+    It reads the elements named ``record`` from the files that match the pattern, or else from the vehicle
+    files, and replaces the table ``records``. That keeps attributes, nesting and repeated children, and each
+    value is a bigint, double, boolean, date, timestamp or string: the first that fits all values on its path.
+    The result has one row for each path that has values.
+    """
+    output_dir = output_dir or new_folder(spark, "load_nested_xml")
+    records = XmlRecords(RawFiles(None, pattern) if pattern else AUTOMOBILE_FILES, record)
+    table = publish(nested_xml.typed_table(records.read(spark, data_dir)), f"{output_dir}/records")
+    rows, damaged = table.agg(F.count("*"), F.count(nested_xml.DAMAGED)).first()
+    report(f"Loaded {rows} records, {damaged} of them damaged: {table.schema.simpleString()}")
+    return nested_xml.describe(table)
+
+
+def salvage_ticket_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Recover the complete tickets of cut-off files, validate them and replace the table ``salvaged_tickets``.
+
+    The normal load loses such a file whole, so no ticket is both loaded and salvaged. ``position`` counts
+    all elements of the file's array from 1, though only objects give rows.
+    """
+    output_dir = output_dir or new_folder(spark, "salvage_ticket_files")
+    salvaged = checked(ticket_salvage.salvage_tickets(TICKET_FILES.read(spark, data_dir)), policy)
+    columns = "file_name", "position", *TICKET_FIELDS, "is_valid"
+    return publish(salvaged.select(*columns), f"{output_dir}/salvaged_tickets")
+
+
+def discover_ticket_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every path and JSON type in the whole ticket files, and what the declared schema makes of it.
+
+    The ``status`` is ``undeclared`` where the load ignores the values, ``mistyped`` where they are neither
+    null nor of the declared type, and otherwise ``ok``. ``first_file`` is where to look for an example.
+    """
+    documents = TICKET_FILES.read(spark, data_dir).where(ticket_json.is_one_object(F.col("content")))
+    found = (
+        documents.withColumn("counts", json_paths.path_counts(F.col("content")))
+        .select("file_name", F.inline("counts"))
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.count("*").alias("files"),
+            F.min("file_name").alias("first_file"),
+        )
+    )
+    paths, types = zip(*json_paths.declared_types(TICKET_DOCUMENT))
+    declared = F.map_from_arrays(F.lit(list(paths)), F.lit(list(types)))[F.col("path")]
+    status = (
+        F.when(F.isnull(declared), "undeclared")
+        .when(F.col("json_type").isin(declared, F.lit("null")), "ok")
+        .otherwise("mistyped")
+    )
+    return found.select("path", "json_type", status.alias("status"), "occurrences", "files", "first_file")
+
+
 def flatten_ticket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the nested deliveries into one row per ticket, each with its ``batch_id``."""
     return ticket_json.flatten(Dataset(spark, data_dir).ticket_batches, "batch_id")
@@ -88,10 +168,9 @@ def people_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per position and name, with the number of files that use it, so a renamed column shows.
     """
-    names = people_csv.header_names(F.col("content"))
     return (
-        PEOPLE_FILES.read(spark, data_dir)
-        .select(F.posexplode(names))
+        people_csv.read_headers(spark, data_dir)
+        .select(F.posexplode("names"))
         .groupBy((F.col("pos") + 1).alias("position"), F.col("col").alias("column_name"))
         .agg(F.count("*").alias("files"))
     )
@@ -99,27 +178,15 @@ def people_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_people_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each people file's cleaned header and its lines with too few or too many fields."""
-    content, expected = F.col("content"), len(PERSON_FIELDS)
-    field_counts = F.transform(
-        people_csv.data_lines(content), lambda line: F.array_size(people_csv.split_fields(line))
-    )
-    files = PEOPLE_FILES.read(spark, data_dir).select(
-        "file_name",
-        F.array_join(people_csv.header_names(content), people_csv.DELIMITER).alias("header"),
-        field_counts.alias("field_counts"),
-    )
-
-    def count(lines: Column | str) -> Column:
-        return F.array_size(lines).cast("long")
-
-    return files.select(
-        "file_name",
-        "header",
-        (F.col("header") == people_csv.DELIMITER.join(PERSON_FIELDS)).alias("header_ok"),
-        count("field_counts").alias("data_lines"),
-        count(F.filter("field_counts", lambda fields: fields < expected)).alias("short_lines"),
-        count(F.filter("field_counts", lambda fields: fields > expected)).alias("long_lines"),
-    )
+    tests = {
+        "data_lines": lambda width: width > 0,
+        "short_lines": lambda width: width < len(PERSON_FIELDS),
+        "long_lines": lambda width: width > len(PERSON_FIELDS),
+    }
+    header = F.array_join("names", people_csv.DELIMITER)
+    header_ok = header == people_csv.DELIMITER.join(PERSON_FIELDS)
+    counted = people_csv.count_lines(spark, data_dir, **tests)
+    return counted.select("file_name", header.alias("header"), header_ok.alias("header_ok"), *tests)
 
 
 def audit_ticket_files(

@@ -1,4 +1,4 @@
-SELECT file_name,
+SELECT * EXCLUDE (e),
     e ->> '$.id' AS id,
     e ->> '$.license_plate' AS license_plate,
     e ->> '$.officer_id' AS officer_id,
@@ -11,4 +11,4 @@ SELECT file_name,
     e ->> '$.ticket_time' AS ticket_time,
     CASE WHEN json_type(e, '$.work_zone_ind') = 'BOOLEAN'
          THEN (e ->> '$.work_zone_ind') = 'true' END AS work_zone_ind
-FROM (SELECT file_name, unnest(elements) AS e FROM ticket_documents WHERE is_input)
+FROM ticket_elements

@@ -1,52 +1,25 @@
-"""Vehicle files: XML with one ``<automobile>`` element per vehicle.
+"""Vehicle files: XML with one ``<automobile>`` element per vehicle."""
 
-Elements are cut out and parsed one by one, so damage costs only the element that it touches and
-a file that was cut off still gives its complete elements.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.schemas import AUTOMOBILE, as_text
 from citeflow.sources.raw_files import AUTOMOBILE_FILES
+from citeflow.sources.xml_records import XmlRecords
 
+VEHICLES = XmlRecords(AUTOMOBILE_FILES, "automobile")
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 
-# A comment or CDATA section, within which tags are only text.
-VERBATIM = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)"
-
-_OPENING = "<automobile"
-_CLOSING = r"</automobile\s*>"
-_CONTENT = rf"(?:[^<]++|{VERBATIM}|(?!{_OPENING}[\s/>]|{_CLOSING})<)*+"
-_VERBATIM_OR_ELEMENT = rf"(?s){VERBATIM}|({_OPENING}(?:\s[^<>]*?)?(?:/>|>{_CONTENT}{_CLOSING}))"
-
-
-def elements(content: Column) -> Column:
-    """The text of each complete ``<automobile>`` element, in order."""
-    return F.array_remove(F.regexp_extract_all(content, F.lit(_VERBATIM_OR_ELEMENT), 1), "")
-
 
 def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``file_name`` and ``content`` of the vehicle files, where a large file spans several tasks.
-
-    Such a file is cut before each element. One with a comment or CDATA section stays whole, since
-    a piece could not tell whether it starts inside of that.
-    """
-    if AUTOMOBILE_FILES.is_archived(spark, data_dir):
-        return AUTOMOBILE_FILES.read(spark, data_dir)
-    large = AUTOMOBILE_FILES.read_large(spark, data_dir, _OPENING)
-    marked = large.where(F.col("content").rlike(r"<!--|<!\[CDATA\[")).select("path").distinct()
-    indivisible = [row.path for row in marked.collect()]
-    pieces = large.where(~F.col("path").isin(indivisible)).select(
-        "file_name", F.concat(F.lit(_OPENING), "content").alias("content")
-    )
-    return AUTOMOBILE_FILES.read_small(spark, data_dir, also=indivisible).union(pieces)
+    """``file_name`` and ``content`` of the vehicle files, where a large file spans several tasks."""
+    return VEHICLES.read_pieces(spark, data_dir)
 
 
 def parse_raw_automobiles(files: DataFrame) -> DataFrame:
     """One row per complete element: ``file_name`` and its children as text, null where absent."""
     automobile = F.from_xml("element", as_text(AUTOMOBILE), XML_OPTIONS)
-    found = files.select("file_name", F.explode(elements(F.col("content"))).alias("element"))
+    found = files.select("file_name", F.explode(VEHICLES.within(F.col("content"))).alias("element"))
     return found.select("file_name", F.inline(F.array(automobile)))
 
 

@@ -4,13 +4,14 @@ A record is a row of ``file_name``, its ``record`` number within the file, and i
 from lower-case names to text. Nameless fields are dropped, and of a repeated name the first counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.functions.text import is_integer
-from citeflow.functions.times import strict_date
-from citeflow.sources import automobile_xml, people_csv
-from citeflow.sources.automobile_xml import VERBATIM, XML_OPTIONS
+from citeflow.functions.value_types import Ladder, typed_sql
+from citeflow.operators.profiling import types_by_name
+from citeflow.sources import people_csv
+from citeflow.sources.automobile_xml import VEHICLES, XML_OPTIONS
+from citeflow.sources.xml_records import VERBATIM
 
 _CHILD = (
     rf"(?s)\A<[^<>]*>|{VERBATIM}"
@@ -18,68 +19,46 @@ _CHILD = (
 )
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """The data lines of whole people files, each field named by its own file's header."""
-    content = F.col("content")
-    headed = files.select(
-        "file_name", F.struct(people_csv.header_names(content).alias("names")).alias("header"), content
-    )
-    lines = headed.select("file_name", "header.names", F.posexplode(people_csv.data_lines(content)))
-    return _records(
-        lines, F.col("names"), F.transform(people_csv.split_fields(F.col("col")), people_csv.field_value)
-    )
+def people_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines of the people files, each field named by its own file's header."""
+    values = F.transform(people_csv.split_fields(F.col("line")), people_csv.field_value)
+    return _records(people_csv.read_lines(spark, data_dir), F.col("names"), values)
 
 
-def xml_records(files: DataFrame) -> DataFrame:
-    """The complete elements of whole vehicle files, each child under its element name."""
+def automobile_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete elements of the vehicle files, each child under its element name."""
 
     def decoded(text: Column) -> Column:
         wrapped = F.concat(F.lit("<row><value>"), text, F.lit("</value></row>"))
-        return F.when(
-            text.rlike("[&<]"), F.from_xml(wrapped, "value string", XML_OPTIONS)["value"]
-        ).otherwise(text)
+        parsed = F.from_xml(wrapped, "value string", XML_OPTIONS)["value"]
+        return F.when(text.rlike("[&<]"), parsed).otherwise(text)
 
-    found = files.select("file_name", F.posexplode(automobile_xml.elements(F.col("content"))))
-    names, texts = (F.regexp_extract_all("col", F.lit(_CHILD), group) for group in (1, 2))
-    return _records(found, names, F.transform(texts, decoded))
+    names, texts = (F.regexp_extract_all("element", F.lit(_CHILD), group) for group in (1, 2))
+    return _records(VEHICLES.read(spark, data_dir), names, F.transform(texts, decoded))
 
 
-def column_types(records: DataFrame) -> dict[str, str]:
+def column_types(records: DataFrame, ladder: Ladder) -> dict[str, str]:
     """The narrowest type that holds all non-empty values of each name, in order of appearance."""
-    value = F.col("value")
-    kind = (
-        F.when(F.every(is_integer(value)), "bigint")
-        .when(F.every(F.when(F.isnotnull(value), F.isnotnull(strict_date(value)))), "date")
-        .otherwise("string")
-    )
-    columns = records.select(F.posexplode("fields")).groupBy("key").agg(
-        kind.alias("type"), F.min("pos").alias("pos")
-    )
-    return dict(columns.orderBy("pos", "key").select("key", "type").collect())
-
-
-def typed_table(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    return types_by_name(records.select(F.posexplode("fields").alias("place", "name", "value")), ladder)
+
+
+def typed_table(records: DataFrame, types: dict[str, str], ladder: Ladder) -> DataFrame:
     """A row per record and a column per name, after ``_file_name`` and ``_record``."""
     prefix = "_"
     while {f"{prefix}file_name", f"{prefix}record"} & set(types):
         prefix += "_"
-    origin = (F.col(name).alias(prefix + name) for name in ("file_name", "record"))
-    return records.select(
-        *origin, *(F.col("fields")[name].cast(kind).alias(name) for name, kind in types.items())
-    )
+    texts = {f"text_{place}": F.col("fields")[name] for place, name in enumerate(types)}
+    values = (typed_sql(text, type_name, ladder) for text, type_name in zip(texts, types.values()))
+    table = records.withColumns(texts).selectExpr("file_name", "record", *values)
+    return table.toDF(f"{prefix}file_name", f"{prefix}record", *types)
 
 
 def _records(numbered: DataFrame, names: Column, values: Column) -> DataFrame:
-    listed = numbered.select(
-        "file_name",
-        "pos",
-        F.transform(names, lambda name: F.lower(name)).alias("names"),
-        values.alias("values"),
-    )
+    listed = numbered.withColumns({"names": F.transform(names, lambda name: F.lower(name)), "values": values})
 
     def entry(name: Column, place: Column) -> Column:
         counts = (name != "") & (F.array_position("names", name) == place + 1)
         return F.when(counts, F.struct(name, F.nullif(F.get("values", place), F.lit(""))))
 
     fields = F.map_from_entries(F.array_compact(F.transform("names", entry)))
-    return listed.select("file_name", (F.col("pos") + 1).cast("long").alias("record"), fields.alias("fields"))
+    return listed.select("file_name", "record", fields.alias("fields"))

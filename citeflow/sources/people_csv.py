@@ -1,12 +1,17 @@
 """People files: pipe-delimited lines under a header. Fields count by position, not by name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import clean_column_name
 from citeflow.functions.times import strict_date
+from citeflow.operators.joins import skew_safe_join
 from citeflow.schemas import PERSON_FIELDS
+from citeflow.sources.numbering import as_records, numbered
 from citeflow.sources.raw_files import PEOPLE_FILES
+from citeflow.sources.workspace import materialize
 
 DELIMITER = "|"
 
@@ -33,7 +38,72 @@ def header_names(content: Column) -> Column:
 def data_lines(content: Column) -> Column:
     """The non-blank lines after the header. Lines end in LF or CRLF."""
     lines = F.split(content, r"\r?\n")
-    return F.filter(lines, lambda line, number: (number > 0) & line.rlike(r"\S"))
+    return F.filter(lines, lambda line, number: (number > 0) & _is_filled(line))
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def read_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each people file's ``file_name`` and the cleaned ``names`` in its header."""
+    beginnings = PEOPLE_FILES.read_small(spark, data_dir, with_empty=True)
+    if (lines := PEOPLE_FILES.read_large(spark, data_dir, "\n")) is not None:
+        first_splits = lines.where(F.col("split") == 0).groupBy("file_name")
+        beginnings = beginnings.union(first_splits.agg(F.min_by("content", "serial")))
+    return beginnings.select("file_name", header_names(F.col("content")).alias("names"))
+
+
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each data ``line`` with its ``file_name``, its header's ``names`` and its ``record`` number from 1.
+
+    The header and the numbering carry across the tasks that read a large file.
+    """
+    content, number = F.col("content"), F.col("number")
+    names = header_names(content).alias("names")
+    headed = PEOPLE_FILES.read_small(spark, data_dir).select("file_name", names, content)
+    small = headed.select("file_name", "names", F.posexplode(data_lines(content))).selectExpr(
+        "file_name", "names", "pos + 1L AS record", "col AS line"
+    )
+    if (pieces := PEOPLE_FILES.read_large(spark, data_dir, "\n")) is None:
+        return small
+    lines = numbered(pieces)
+    headers = materialize(lines.where(number == 0).select("file_name", names))
+    data = lines.where((number > 0) & _is_filled(content)).select(
+        "file_name", number, F.regexp_replace(content, r"\r\z", "").alias("line")
+    )
+    return small.unionByName(skew_safe_join(as_records(data), headers, "file_name"))
+
+
+def count_lines(spark: SparkSession, data_dir: str, **tests: Callable[[Column], Column]) -> DataFrame:
+    """Each people file's ``file_name``, header ``names``, and per test the data lines whose width passes it.
+
+    A line's width is its number of fields. A large file is counted in one pass: every task counts all its
+    lines, and the header is taken off again once it is known which line came first.
+    """
+    content = F.col("content")
+
+    def width(line: Column) -> Column:
+        return F.array_size(split_fields(line))
+
+    whole = PEOPLE_FILES.read_small(spark, data_dir, with_empty=True)
+    small = whole.withColumn("widths", F.transform(data_lines(content), width)).select(
+        "file_name",
+        header_names(content).alias("names"),
+        *(F.array_size(F.filter("widths", test)).cast("long").alias(name) for name, test in tests.items()),
+    )
+    if (lines := PEOPLE_FILES.read_large(spark, data_dir, "\n")) is None:
+        return small
+
+    def counted(test: Callable[[Column], Column], line_width: Column) -> Column:
+        return (F.isnotnull(line_width) & test(line_width)).cast("long")
+
+    measured = lines.withColumn("width", F.when(_is_filled(content), width(content))).select(
+        "file_name", "width", F.when(F.col("split") == 0, F.struct("serial", "content", "width")).alias("early")
+    )
+    header = F.min("early")
+    counts = (F.sum(counted(test, F.col("width"))) - counted(test, header["width"]) for test in tests.values())
+    return small.union(measured.groupBy("file_name").agg(header_names(header["content"]), *counts))
 
 
 def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,28 +111,22 @@ def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such a file comes as one piece per data line, under an empty header.
     """
-    if PEOPLE_FILES.is_archived(spark, data_dir):
-        return PEOPLE_FILES.read(spark, data_dir)
-    lines = PEOPLE_FILES.read_large(spark, data_dir, "\n").withColumn(
-        "order", F.monotonically_increasing_id()
-    )
-    line_number = F.row_number().over(Window.partitionBy("file_name").orderBy("order"))
-    opening = lines.where("is_first_block").withColumn("order", line_number).where(F.col("order") > 1)
-    pieces = opening.union(lines.where(~F.col("is_first_block"))).select(
-        "file_name", F.concat(F.lit("\n"), "content", F.lit("\n")).alias("content")
-    )
-    return PEOPLE_FILES.read_small(spark, data_dir).union(pieces)
+    small = PEOPLE_FILES.read_small(spark, data_dir)
+    if (lines := PEOPLE_FILES.read_large(spark, data_dir, "\n")) is None:
+        return small
+    line_number = F.row_number().over(Window.partitionBy("file_name").orderBy("serial"))
+    opening = lines.where(F.col("split") == 0).withColumn("serial", line_number).where(F.col("serial") > 1)
+    data = opening.union(lines.where(F.col("split") > 0))
+    return small.union(data.select("file_name", F.concat(F.lit("\n"), "content", F.lit("\n"))))
 
 
 def parse_raw_people(files: DataFrame) -> DataFrame:
     """One row per data line: ``file_name`` and the fields as text, null where empty or missing."""
     lines = files.select("file_name", F.explode(data_lines(F.col("content"))).alias("line"))
-    # Exploding a single struct keeps Spark from splitting the line again for each use of a field.
-    split = lines.select(
-        "file_name", F.inline(F.array(F.struct(split_fields(F.col("line")).alias("fields"))))
-    )
-    values = (field_value(F.get("fields", place)).alias(name) for place, name in enumerate(PERSON_FIELDS))
-    return split.select("file_name", *values)
+    # Exploding a single value keeps Spark from splitting the line again for each use of a field.
+    values = F.transform(split_fields(F.col("line")), field_value)
+    split = lines.select("file_name", F.explode(F.array(values)).alias("fields"))
+    return split.selectExpr("file_name", *(f"get(fields, {n}) AS {name}" for n, name in enumerate(PERSON_FIELDS)))
 
 
 def parse_people(files: DataFrame) -> DataFrame:

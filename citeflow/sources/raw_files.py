@@ -4,7 +4,6 @@ The files may lie in the data folder itself or be archived in a table with one r
 spares the cluster from listing and opening millions of small files. The archive wins if both exist.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,21 +22,21 @@ _MAX_BYTES_OF_SMALL_FILE = 2**25
 
 @dataclass(frozen=True)
 class RawFiles:
-    """One kind of input file: the table that archives it and the pattern its names match."""
+    """One kind of input file: the table, if any, that archives it and the pattern its names match."""
 
-    archive: str
+    archive: str | None
     pattern: str
 
     def is_archived(self, spark: SparkSession, data_dir: str) -> bool:
         """Whether the data folder holds these files in a table."""
-        return tables.has_table(spark, data_dir, self.archive)
+        return self.archive is not None and tables.has_table(spark, data_dir, self.archive)
 
     def name_matches(self) -> Column:
         """Whether ``file_name`` marks the file as input."""
         return F.col("file_name").like(self.pattern.replace("_", r"\_").replace("*", "%"))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The files whose names match."""
+        """The files whose names match, each whole whatever its size."""
         return self.read_with_leftovers(spark, data_dir).where(self.name_matches())
 
     def read_with_leftovers(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,22 +46,32 @@ class RawFiles:
             return _spread(archive, archive)
         pattern = f"{data_dir}/{self.pattern}*"
         texts = spark.read.text(pattern, wholetext=True)
-        # Spark's readers give no row for a file without bytes, but they do list it.
-        filled = spark.read.format("binaryFile").load(pattern).select(_decoded("_metadata.file_name"))
-        listed = filesystem.input_files(texts).select(_decoded(F.substring_index("path", "/", -1)))
-        empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
-        return _with_file_name(texts).union(empty)
-
-    def read_small(self, spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
-        """The small files of a folder, whole, and ``also`` the large ones with these paths."""
-        texts = spark.read.text(f"{data_dir}/{self.pattern}", wholetext=True)
-        return _with_file_name(texts.where(~_is_large(spark) | F.col("_metadata.file_path").isin(list(also))))
-
-    def read_large(self, spark: SparkSession, data_dir: str, separator: str) -> DataFrame:
-        """The other files of a folder, cut at a separator, with their ``path`` and ``is_first_block``."""
+        return _with_file_name(texts).union(_empty_files(texts, pattern))
+
+    def read_small(self, spark: SparkSession, data_dir: str, *, with_empty: bool = False) -> DataFrame:
+        """The files that are read whole: all of an archive, or the small ones of a folder.
+
+        A folder's files without any bytes cost another listing, so they come only on request.
+        """
+        if self.is_archived(spark, data_dir):
+            return self.read(spark, data_dir)
+        pattern = f"{data_dir}/{self.pattern}"
+        texts = spark.read.text(pattern, wholetext=True)
+        small = _with_file_name(texts.where(~_is_large(spark)))
+        return small.union(_empty_files(texts, pattern)) if with_empty else small
+
+    def read_large(self, spark: SparkSession, data_dir: str, separator: str) -> DataFrame | None:
+        """The other files, if there are any, cut at a separator and spread over tasks.
+
+        A file's pieces are in order by the offset of their ``split``, and within that by a gapless ``serial``.
+        """
+        if self.is_archived(spark, data_dir):
+            return None
         pieces = spark.read.text(f"{data_dir}/{self.pattern}", lineSep=separator).where(_is_large(spark))
-        is_first_block = (F.col("_metadata.file_block_start") == 0).alias("is_first_block")
-        return _with_file_name(pieces, F.col("_metadata.file_path").alias("path"), is_first_block)
+        if pieces.isEmpty():
+            return None
+        split, serial = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        return _with_file_name(pieces, split.alias("split"), serial.alias("serial"))
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -94,6 +103,13 @@ def _spread(files: DataFrame, archive: DataFrame) -> DataFrame:
     return files
 
 
+def _empty_files(texts: DataFrame, pattern: str) -> DataFrame:
+    """The files without bytes. Spark's readers give no row for them, but they do list them."""
+    filled = texts.sparkSession.read.format("binaryFile").load(pattern).select(_decoded("_metadata.file_name"))
+    listed = filesystem.input_files(texts).select(_decoded(F.substring_index("path", "/", -1)))
+    return listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
+
+
 def _is_large(spark: SparkSession) -> Column:
     return F.col("_metadata.file_size") > min(_MAX_BYTES_OF_SMALL_FILE, bytes_per_task(spark))
 

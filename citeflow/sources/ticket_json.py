@@ -4,8 +4,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from citeflow.schemas import TICKET_DOCUMENT
+from citeflow.schemas import TICKET, TICKET_DOCUMENT
 from citeflow.sources.raw_files import TICKET_FILES
 
 ARRAY_FIELD = TICKET_DOCUMENT.names[0]
@@ -32,16 +33,16 @@ def is_one_object(content: Column) -> Column:
     return _is_read_whole(content) | _is_read_whole(_without_long_keys(content))
 
 
-def ticket_array(content: Column) -> Column:
-    """The tickets of a document, or null if it is damaged or has no array.
+def ticket_array(content: Column, ticket: StructType = TICKET) -> Column:
+    """The tickets of a document, with the fields of ``ticket``, or null if it is damaged or has no array.
 
     A field of the wrong type becomes null and leaves the rest of its ticket alone. One element
     that is no object makes Spark give up the whole array, so such a file is read again element
     by element.
     """
     shortened = _without_long_keys(content)
-    return F.when(_is_read_whole(content), _tickets(content)).when(
-        _is_read_whole(shortened), _tickets(shortened)
+    return F.when(_is_read_whole(content), _tickets(content, ticket)).when(
+        _is_read_whole(shortened), _tickets(shortened, ticket)
     )
 
 
@@ -82,10 +83,9 @@ def _without_long_keys(content: Column) -> Column:
     return F.regexp_replace(content, _STRING_BUT_LONG_KEY, '"$1"')
 
 
-def _tickets(content: Column) -> Column:
-    at_once = F.from_json(content, TICKET_DOCUMENT, _STRICT_JSON)[ARRAY_FIELD]
+def _tickets(content: Column, ticket: StructType) -> Column:
+    at_once = F.from_json(content, StructType().add(ARRAY_FIELD, ArrayType(ticket)), _STRICT_JSON)[ARRAY_FIELD]
     elements = F.from_json(content, f"{ARRAY_FIELD} array<string>", _STRICT_JSON)[ARRAY_FIELD]
-    ticket = TICKET_DOCUMENT[ARRAY_FIELD].dataType.elementType
     return F.coalesce(
         at_once, F.transform(elements, lambda element: F.from_json(element, ticket, _STRICT_JSON))
     )

@@ -31,6 +31,11 @@ def ticket(**changes) -> dict:
     }
 
 
+def issued(*times: str, plate: str = "AAA-111", **changes) -> list[dict]:
+    """One ticket at each of the times, with ids of their own."""
+    return [ticket(id=f"{plate} {time}", license_plate=plate, ticket_time=time, **changes) for time in times]
+
+
 def person(id: str | None, **changes) -> dict:
     return {
         "id": id,
@@ -65,6 +70,13 @@ def raw_files(contents: Mapping[str, str]) -> list[dict]:
     return [{"file_name": name, "content": content} for name, content in contents.items()]
 
 
+def write_folder(folder: Path, contents: Mapping[str, str]) -> str:
+    """Write a data folder of raw files."""
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def add_rows(folder: str | Path, name: str, rows: Iterable[dict]) -> None:
     """Add one more file to a table, as an arriving delivery would."""
     table = Path(folder) / f"{name}.parquet"

@@ -17,16 +17,10 @@ from citeflow.sources import ticket_json
 from citeflow.sources.stored import StoredTable, open_table
 from citeflow.streaming.loading import stream_load_ticket_files
 from tests import odd_rows
-from tests.building import raw_files, write_tables
+from tests.building import raw_files, write_folder, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 
-def write_folder(folder, contents) -> str:
-    for name, content in contents.items():
-        (folder / name).write_bytes(content.encode())
-    return str(folder)
-
-
 @pytest.fixture(params=["folder", "archive"])
 def deliver(request, tmp_path):
     """Put raw files into a data folder, in each of the two layouts."""
