@@ -8,6 +8,7 @@ import pytest
 from citeflow.operators.hot_keys import ROWS_PER_SHARD_SETTING
 from citeflow.session import build_session
 from tests import building, odd_rows
+from tests.comparing import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,17 @@ def strained_spark(spark):
     return session
 
 
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """The rows that a job gives on the tables, with the given options."""
+
+    def run(job, options=None, **tables):
+        data_dir = building.write_tables(tmp_path_factory.mktemp("tables"), **tables)
+        return rows_of(job(spark, data_dir, **(options or {})))
+
+    return run
+
+
 def _sample(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")

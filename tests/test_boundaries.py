@@ -22,29 +22,12 @@ from citeflow.plans import (
     warehouse,
 )
 from citeflow.sources.stored import open_table
-from tests.building import automobile, batch, person, raw_files, ticket, utc, write_tables
+from tests.building import automobile, batch, issued, person, raw_files, ticket, utc, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 OFFICER = person("O1", profession="Police Officer")
 
 
-@pytest.fixture
-def answer(spark, tmp_path_factory):
-    """The rows that a job gives on the tables, with the given options."""
-
-    def run(job, options=None, **tables):
-        return rows_of(
-            job(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables), **(options or {}))
-        )
-
-    return run
-
-
-def issued(*times, plate="AAA-111", **changes):
-    """One ticket at each of the times, with ids of their own."""
-    return [ticket(id=f"{plate} {time}", license_plate=plate, ticket_time=time, **changes) for time in times]
-
-
 def test_a_span_holds_day_365_but_not_day_366(answer):
     rows = answer(
         offenders.repeat_offenders,
