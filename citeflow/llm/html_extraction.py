@@ -8,72 +8,26 @@ Every page is handled by itself, so nothing is shuffled.
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Set
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from citeflow.llm.columns import per_text
-
-# HTML elements by how they are parsed and laid out.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset(
-    "article aside body center details div fieldset footer form header main nav section td".split()
-)
-_BLOCKS = _CONTAINERS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li menu ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
-)
-_METADATA = frozenset("base link meta noscript script style template title".split())
-_LINK_LISTS = frozenset({"div", "ol", "section", "table", "ul"})
-
-# The open elements that a start tag ends, and the ones beyond which it does not look for them.
-_ENDS = {
-    "li": ({"li"}, {"menu", "ol", "ul"}),
-    "dd": ({"dd", "dt"}, {"dl"}),
-    "dt": ({"dd", "dt"}, {"dl"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
-    "a": ({"a"}, {"td"}),
-}
-
-# Elements, ARIA roles, and words in a class or id that declare something not to be the article.
-_NEVER_SHOWN = frozenset(
-    "canvas head iframe noscript object script select style svg template textarea title".split()
-)
-_FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
-_DESCRIBING_WORDS = frozenset("category closed has no open tag with".split())
+from citeflow.llm.html_tree import BLOCKS, CONTAINERS, DOUBTFUL, FURNITURE, HEADINGS, UNSEEN, Node, parse
 
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
-_MAX_LINK_SHARE = 0.8
 
+# On a page with hardly any links, the measure would give a word the density of a paragraph.
+_MIN_PAGE_LINK_SHARE = 0.1
 
-@dataclass
-class _Node:
-    """An element, or a run of text, which has no tag. Nodes are listed in page order.
 
-    ``furniture`` is the reason, if there is one, why the element is not part of the article.
-    """
+@dataclass
+class _Measures:
+    """What a node holds. ``best`` is the container with the highest density sum at or below it."""
 
-    tag: str
-    parent: int
-    text: str = ""
-    furniture: str | None = None
-    children: list[int] = field(default_factory=list)
-    chars: int = 0
+    chars: int
     link_chars: int = 0
     tags: int = 0
     links: int = 0
@@ -85,10 +39,13 @@ class _Node:
 def extract_main_text(pages: DataFrame, html: str = "html", min_share: float = 0.25) -> DataFrame:
     """Every page with its main ``text``, which replaces any column of that name.
 
-    Markup that declares itself a menu, page header, footer, sidebar, notice, advert, form or comment
-    is set aside first, and density decides among the rest. If the densest element lies within an
-    ``article``, that is taken whole. Otherwise other elements join it if their ancestors reach the
-    threshold and their density sum is at least ``min_share`` of the highest. Lists of links go.
+    1. Markup that declares itself a menu, page header, footer, sidebar, notice, advert or comment weighs
+       like links and is never taken. A form, or a name with such a word among others, is only in doubt:
+       it stays if the highest density sum lies within it, and a name also if it lies within the main text.
+    2. The element with the highest density sum is taken. Others join it if they and their ancestors reach
+       the threshold and their density sum is at least ``min_share`` of the highest.
+    3. What was taken is rounded off: to its whole ``article``, by its sibling sections and paragraphs, and
+       up to its headline. Outside an ``article``, unannounced lists of links at its edges go.
 
     Character references are decoded, and white space within a block becomes one space. Blocks, which
     a ``br`` also ends, are trimmed and joined in page order by one line feed.
@@ -104,192 +61,166 @@ def extract_main_text(pages: DataFrame, html: str = "html", min_share: float = 0
 
 def main_text(html: str, min_share: float = 0.25) -> str:
     """The main text of one page."""
-    builder = _TreeBuilder()
-    # Python refuses to read very long numbers. Eight digits already lie beyond Unicode.
-    builder.feed(_LONG_REFERENCE.sub(lambda number: f"&#{number[1].lstrip('0')[:8] or 0}", html))
-    builder.close()
-    nodes = builder.nodes
-    _measure(nodes)
-    return _render(nodes, _select(nodes, min_share))
-
-
-class _TreeBuilder(HTMLParser):
-    """Lists the nodes of a page under one body, ending open elements where browsers would."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.nodes = [_Node("body", parent=0)]
-        self._open = [0]
-        # The open elements again, by tag and by why they are furniture, so that no step walks them all.
-        self._open_tags = defaultdict(list)
-        self._open_furniture = defaultdict(list)
-        self._has_headline = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.nodes[self._open[-1]].tag == "head" and tag not in _METADATA:
-            self.handle_endtag("head")
-        if tag in ("html", "body"):
-            return
-        if tag in _BLOCKS:
-            self._end_nearest({"p"}, _CONTAINERS)
-        if tag in _ENDS:
-            self._end_nearest(*_ENDS[tag])
-        in_article = bool(self._open_tags["article"] or self._open_tags["main"])
-        furniture = _why_furniture(tag, dict(attrs), in_article)
-        index = self._add(_Node(tag, self._open[-1], furniture=furniture))
-        if tag in ("main", "h1"):
-            self._spare_wrappers(tag)
-        if tag not in _VOID:
-            self._open.append(index)
-            self._open_tags[tag].append(index)
-            if furniture:
-                self._open_furniture[furniture].append(index)
-
-    def handle_endtag(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            if self._pop() == tag:
-                break
-
-    def handle_data(self, data: str) -> None:
-        self._add(_Node("", self._open[-1], text=data))
-
-    def close(self) -> None:
-        """End the page. A tag or comment that it was cut off in is not text."""
-        if re.match("<[a-zA-Z!/?]", self.rawdata):
-            self.rawdata = ""
-        super().close()
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises an error on most of them."""
-        return self.parse_bogus_comment(i, report)
-
-    def _add(self, node: _Node) -> int:
-        self.nodes[node.parent].children.append(len(self.nodes))
-        self.nodes.append(node)
-        return len(self.nodes) - 1
-
-    def _pop(self) -> str:
-        node = self.nodes[self._open.pop()]
-        self._open_tags[node.tag].pop()
-        if node.furniture:
-            self._open_furniture[node.furniture].pop()
-        return node.tag
-
-    def _innermost(self, tags: Set[str]) -> int:
-        """The innermost open element with one of these tags, or else the body."""
-        return max([opened[-1] for tag in tags if (opened := self._open_tags[tag])], default=0)
-
-    def _end_nearest(self, tags: Set[str], barriers: Set[str]) -> None:
-        index = self._innermost(tags)
-        if index and (index == self._open[-1] or index > self._innermost(barriers)):
-            self.handle_endtag(self.nodes[index].tag)
-
-    def _spare_wrappers(self, tag: str) -> None:
-        """Clear the open elements that turn out to wrap the article.
-
-        Nothing that encloses ``main`` is furniture, and neither is a form around a headline. Around
-        the first headline in an ``article``, a name such as ``content-sidebar`` describes the layout.
-        """
-        reasons = ["form", "markup", "name"] if tag == "main" else ["form"]
-        if tag == "h1" and self._open_tags["article"] and not self._has_headline:
-            self._has_headline = True
-            reasons.append("name")
-        for reason in reasons:
-            for index in self._open_furniture.pop(reason, ()):
-                self.nodes[index].furniture = None
-
-
-def _why_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> str | None:
-    """What declares the element not to be part of the article, if anything. An article's header is."""
-    if tag in _NEVER_SHOWN:
-        return "unseen"
-    if tag in _FURNITURE and not (in_article and tag == "header"):
-        return "form" if tag == "form" else "markup"
-    if not attributes:
-        return None
-    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-    if is_hidden or attributes.get("role") in _FURNITURE_ROLES:
-        return "markup"
-    if tag == "main" or tag not in _BLOCKS and tag not in ("ins", "span"):
-        return None
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)}
-        hints = words & _FURNITURE_WORDS - ({"header"} if in_article else set())
-        if hints and not words & _DESCRIBING_WORDS:
-            return "name"
-    return None
-
-
-def _measure(nodes: list[_Node]) -> None:
+    nodes = parse(html)
+    measures = _measure(nodes)
+    if wrappers := _doubted_wrappers(nodes, measures):
+        for index in wrappers:
+            nodes[index].mark = None
+        measures = _measure(nodes)
+    if measures[0].best is None:
+        return ""
+    threshold = min(measures[index].density for index in _path_to_body(nodes, measures[0].best))
+    dense = _dense_elements(nodes, measures, threshold, min_share)
+    chosen = _rounded_off(nodes, measures, dense, threshold * min_share)
+    menus = {menu for index in chosen for menu in _edge_menus(nodes, measures, index, threshold)}
+    return _render(nodes, chosen | _headline(nodes, measures, chosen), menus)
+
+
+def _measure(nodes: list[Node]) -> list[_Measures]:
     """Count characters and tags from the leaves up, then work out densities and their sums."""
-    for index in reversed(range(len(nodes))):
-        node = nodes[index]
-        node.chars += len(node.text.strip())
+    measures = [_Measures(len(node.text.strip())) for node in nodes]
+    for index in reversed(range(1, len(nodes))):
+        node, own = nodes[index], measures[index]
         if node.tag == "a":
-            node.link_chars, node.links = node.chars, node.links + 1
-        if index and not node.furniture:
-            parent = nodes[node.parent]
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.tags += node.tags + bool(node.tag)
-            parent.links += node.links
-    page_link_share = max(nodes[0].link_chars, 1) / max(nodes[0].chars, 1)
+            own.link_chars, own.links = own.chars, own.links + 1
+        if node.mark != UNSEEN:
+            parent = measures[node.parent]
+            parent.chars += own.chars
+            parent.link_chars += own.chars if node.mark else own.link_chars
+            parent.tags += own.tags + bool(node.tag)
+            parent.links += own.tags + 1 if node.mark else own.links
+    page_link_share = max(measures[0].link_chars / max(measures[0].chars, 1), _MIN_PAGE_LINK_SHARE)
     for index in reversed(range(len(nodes))):
-        node = nodes[index]
-        if node.furniture or not node.chars:
+        node, own = nodes[index], measures[index]
+        if own.chars == own.link_chars:
             continue
-        node.density = _composite_density(node, page_link_share)
+        own.density = _composite_density(own, page_link_share)
         # A paragraph is never the article by itself, so only containers compete.
-        if node.tag in _CONTAINERS and (node.best is None or node.density_sum > nodes[node.best].density_sum):
-            node.best = index
-        if index:
-            parent = nodes[node.parent]
-            parent.density_sum += node.density
-            if node.best is not None and (
-                parent.best is None or nodes[node.best].density_sum >= nodes[parent.best].density_sum
-            ):
-                parent.best = node.best
-
-
-def _composite_density(node: _Node, page_link_share: float) -> float:
-    """Characters per tag, times a logarithm that is large without links and zero with only links."""
-    chars, tags = node.chars, max(node.tags, 1)
-    link_weight = chars / max(chars - node.link_chars, 1) * node.link_chars + page_link_share * chars
-    odds = chars / max(node.link_chars, 1) * tags / max(node.links, 1)
+        if node.tag in CONTAINERS and (own.best is None or own.density_sum > measures[own.best].density_sum):
+            own.best = index
+        if index and not node.mark:
+            parent = measures[node.parent]
+            parent.density_sum += own.density
+            rivals = [best for best in (own.best, parent.best) if best is not None]
+            parent.best = max(rivals, key=lambda best: measures[best].density_sum, default=None)
+    return measures
+
+
+def _composite_density(own: _Measures, page_link_share: float) -> float:
+    """Characters per tag, times a logarithm that is large without links and falls to zero with them."""
+    chars, tags = own.chars, max(own.tags, 1)
+    link_weight = chars / (chars - own.link_chars) * own.link_chars + page_link_share * chars
+    odds = chars / max(own.link_chars, 1) * tags / max(own.links, 1)
     return chars / tags * math.log(max(odds, 1), math.log(link_weight + math.e))
 
 
-def _select(nodes: list[_Node], min_share: float) -> set[int]:
-    """The elements whose text is the main text."""
-    best = nodes[0].best
-    if best is None:
-        return set()
-    path = [best]
-    while path[-1]:
-        path.append(nodes[path[-1]].parent)
-    for index in path:
-        if nodes[index].tag == "article":
-            return {index}
-    threshold = min(nodes[index].density for index in path)
-    least_sum = min_share * nodes[best].density_sum
-    chosen, pending = {best}, [next((index for index in path if nodes[index].tag == "main"), 0)]
+def _path_to_body(nodes: list[Node], index: int) -> Iterator[int]:
+    yield index
+    while index:
+        yield (index := nodes[index].parent)
+
+
+def _descendants(nodes: list[Node], index: int, passable: tuple = (None,)) -> Iterator[int]:
+    """A node and, in page order, those below it that only passable marks lead to."""
+    pending = [index]
+    while pending:
+        yield (index := pending.pop())
+        pending += (child for child in reversed(nodes[index].children) if nodes[child].mark in passable)
+
+
+def _doubted_wrappers(nodes: list[Node], measures: list[_Measures]) -> list[int]:
+    """The elements in doubt around the highest density sum, unless the markup speaks for its best rival."""
+    if not any(node.mark == DOUBTFUL for node in nodes):
+        return []
+
+    def standing(index: int | None) -> tuple[bool, bool]:
+        tags = {nodes[outer].tag for outer in _path_to_body(nodes, index or 0)}
+        return "main" in tags, "article" in tags
+
+    candidates = (index for index in _descendants(nodes, 0, (None, DOUBTFUL)) if measures[index].best == index)
+    highest = max(candidates, key=lambda index: measures[index].density_sum, default=0)
+    if standing(measures[0].best) > standing(highest):
+        return []
+    return [index for index in _path_to_body(nodes, highest) if nodes[index].mark]
+
+
+def _dense_elements(nodes: list[Node], measures: list[_Measures], threshold: float, min_share: float) -> set[int]:
+    """The best container of each element that reaches the threshold, as all its ancestors do."""
+    least_sum = min_share * measures[measures[0].best].density_sum
+    dense, pending = set(), [0]
     while pending:
-        node = nodes[pending.pop()]
-        if node.best is not None and node.density >= threshold and nodes[node.best].density_sum >= least_sum:
-            chosen.add(node.best)
-            pending += node.children
-    return chosen | _headline_before(nodes, min(chosen))
-
-
-def _headline_before(nodes: list[_Node], start: int) -> set[int]:
-    """The ``h1`` that stands just before the main text, outside the element that holds it."""
-    for index in reversed(range(start)):
-        if nodes[index].tag == "h1" and nodes[index].link_chars < nodes[index].chars:
-            return {index}
+        own = measures[index := pending.pop()]
+        if own.best is not None and own.density >= threshold and measures[own.best].density_sum >= least_sum:
+            dense.add(own.best)
+            pending += (child for child in nodes[index].children if not nodes[child].mark)
+    return dense
+
+
+def _rounded_off(nodes: list[Node], measures: list[_Measures], dense: set[int], least_density: float) -> set[int]:
+    """The dense elements, or their articles, with their surroundings.
+
+    If the densest lies in ``main``, all must. Failing that, if it lies in an article, all must lie in one.
+    """
+    articles, mains = [0] * len(nodes), [0] * len(nodes)
+    for index, node in enumerate(nodes):
+        articles[index] = index if node.tag == "article" else articles[node.parent]
+        mains[index] = mains[node.parent] or index * (node.tag == "main")
+    best = measures[0].best
+    scope = mains if mains[best] else articles
+    chosen = {articles[index] or index for index in dense if scope[index] or not scope[best]}
+    firsts = {(nodes[index].parent, nodes[index].tag): index for index in sorted(chosen, reverse=True)}
+    around = (_surroundings(nodes, measures, index, least_density) for index in firsts.values() if nodes[index].parent)
+    return chosen.union(*around)
+
+
+def _surroundings(nodes: list[Node], measures: list[_Measures], index: int, least_density: float) -> Iterator[int]:
+    """The siblings that carry on an element's text, and its parent if that holds a heading for it."""
+    tag, parent = nodes[index].tag, nodes[index].parent
+    for sibling in nodes[parent].children:
+        node, own = nodes[sibling], measures[sibling]
+        is_further_part = node.tag == tag and tag in ("article", "section") and node.mark in (None, DOUBTFUL)
+        is_paragraph = node.tag not in CONTAINERS and tag not in ("article", "main") and not node.mark
+        if is_paragraph and node.tag in HEADINGS and sibling < index and own.chars > own.link_chars:
+            yield parent
+        elif (is_further_part or is_paragraph) and max(own.density, own.density_sum) > least_density:
+            yield sibling
+
+
+def _edge_menus(nodes: list[Node], measures: list[_Measures], index: int, threshold: float) -> list[int]:
+    """The first and last children that are thin lists of links, unless a heading or a colon announces them."""
+    if nodes[index].tag == "article" or nodes[index].tag not in CONTAINERS:
+        return []
+    children = [child for child in nodes[index].children if measures[child].chars and not _is_dropped(nodes[child])]
+
+    def announces(child: int) -> bool:
+        text = "".join(nodes[inner].text for inner in _descendants(nodes, child))
+        return nodes[child].tag in HEADINGS or text.rstrip().endswith(":")
+
+    def is_menu(place: int) -> bool:
+        node, own = nodes[children[place]], measures[children[place]]
+        is_links = node.tag in ("div", "ol", "table", "ul") and own.links > 1 and 2 * own.link_chars > own.chars
+        return is_links and own.density < threshold and not (place and announces(children[place - 1]))
+
+    places = range(len(children))
+    return [children[place] for end in (places, reversed(places)) for place in takewhile(is_menu, end)]
+
+
+def _headline(nodes: list[Node], measures: list[_Measures], chosen: set[int]) -> set[int]:
+    """The last ``h1`` before the main text, unless that has one of its own."""
+    start = min(chosen)
+    headlines = (index for index in range(start) if nodes[index].tag == "h1")
+    earlier = [index for index in headlines if measures[index].chars > measures[index].link_chars]
+    if earlier and not any(nodes[index].tag == "h1" for index in _descendants(nodes, start)):
+        return {earlier[-1]}
     return set()
 
 
-def _render(nodes: list[_Node], chosen: set[int]) -> str:
+def _is_dropped(node: Node) -> bool:
+    """Whether the node goes even within the main text. A doubtful name does so only directly in the body."""
+    return node.mark in (UNSEEN, FURNITURE) or node.mark == DOUBTFUL and (node.tag == "form" or not node.parent)
+
+
+def _render(nodes: list[Node], chosen: set[int], menus: set[int]) -> str:
     blocks: list[list[str]] = [[]]
     pending: list[tuple[int, bool] | None] = [(0, False)]
     while pending:
@@ -299,11 +230,10 @@ def _render(nodes: list[_Node], chosen: set[int]) -> str:
         index, is_chosen = step
         node = nodes[index]
         is_chosen = is_chosen or index in chosen
-        if node.tag in _BLOCKS or node.tag == "br":
+        if node.tag in BLOCKS or node.tag == "br":
             blocks.append([])
             pending.append(None)
-        is_mostly_links = node.links > 1 and node.link_chars > _MAX_LINK_SHARE * node.chars
-        if node.furniture or is_chosen and is_mostly_links and node.tag in _LINK_LISTS:
+        if node.mark and _is_dropped(node) or index in menus:
             continue
         if is_chosen:
             blocks[-1].append(node.text)

@@ -1,14 +1,17 @@
 """Main text extraction. All pages here are made up."""
 
 import html
+import math
+import random
 import re
+from typing import NamedTuple
 
 import pytest
 
-from citeflow.llm import jobs
+from citeflow.llm import html_extraction, html_tree, jobs
 from citeflow.llm.html_extraction import extract_main_text, main_text
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import data_folder, prose, with_clashing_columns
 
 PARAGRAPHS = [prose(seed, 32) for seed in range(4)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
@@ -80,6 +83,126 @@ def test_a_layout_name_around_the_headline_does_not_cost_the_article(opening):
     assert main_text(page).split("\n") == ["News", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        'div class="content-sidebar-wrap"',
+        'div class="page-header-fixed" role="main"',
+        'div class="sidebar" role="main"',
+        'article class="post share-enabled"',
+        'form action="/"',
+    ],
+)
+def test_density_overrules_a_doubt_about_a_wrapper(wrapper):
+    story = f"<{wrapper}><h2>News</h2>{BODY}<div class='sidebar'>{BODY}</div></{wrapper.split()[0]}>"
+    assert main_text(f"{FURNITURE}{story}<div>Small print</div>").split("\n") == ["News", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_sources_code_and_sections_stay_whatever_words_their_names_hold(tag):
+    inside = (
+        '<section id="related-work"><h2 id="navigation">Related</h2><p>Others.</p></section>'
+        '<pre><span class="hljs-comment"># a</span> <span class="comment"># b</span></pre>'
+        '<div class="share-buttons">Share</div><form><p>Join us.</p></form>'
+        f"<h2>Sources</h2><ul>{LINKS}</ul>"
+    )
+    expected = [*PARAGRAPHS, "Related", "Others.", "# a # b", "Sources", *(f"Section {n}" for n in range(12))]
+    assert main_text(f"{FURNITURE}<{tag}>{BODY}{inside}</{tag}>").split("\n") == expected
+
+
+def test_the_headline_before_an_article_and_a_second_article_belong_to_it():
+    teaser = '<article><h3><a href="/">Another story</a></h3></article>'
+    page = f"<main><h1>News</h1><article>{BODY * 2}</article><article><p>{PARAGRAPHS[0]}</article>{teaser}</main>"
+    assert main_text(page).split("\n") == ["News", *PARAGRAPHS * 2, PARAGRAPHS[0]]
+
+
+@pytest.mark.parametrize("tag", ["div", "main"])
+def test_a_heading_makes_its_parent_the_story(tag):
+    story = f"<{tag}><h2>A</h2><p>Lead.</p><div>{BODY}</div><div><p>Closing words.</p></div></{tag}>"
+    assert main_text(f"{story}<div>Small print</div>").split("\n") == ["A", "Lead.", *PARAGRAPHS, "Closing words."]
+
+
+@pytest.mark.parametrize("name", ["disqus_thread", "latest-comments-feed"])
+@pytest.mark.parametrize("outer", ["div", "main"])
+def test_long_comments_do_not_beat_a_short_article(name, outer):
+    page = f'<{outer}><article><p>Short.</p></article><div id="{name}">{BODY * 9}</div></{outer}>'
+    assert main_text(page) == "Short."
+
+
+class Element(NamedTuple):
+    """A page as a plain tree, whose measures follow their definitions. A run of text has no tag."""
+
+    tag: str
+    content: list | str
+
+    def walk(self):
+        return [self, *(inner for child in self.children() for inner in child.walk())]
+
+    def children(self):
+        return self.content if self.tag else []
+
+    def html(self):
+        return f"<{self.tag}>{''.join(map(Element.html, self.content))}</{self.tag}>" if self.tag else self.content
+
+    def chars(self):
+        return sum(len(inner.content) for inner in self.walk() if not inner.tag)
+
+    def link_chars(self):
+        return self.chars() if self.tag == "a" else sum(map(Element.link_chars, self.children()))
+
+    def density(self, page):
+        chars, linked, tags = self.chars(), self.link_chars(), [inner.tag for inner in self.walk()[1:] if inner.tag]
+        if chars == linked:
+            return 0
+        share, n_tags = max(page.link_chars() / page.chars(), 0.1), len(tags) or 1
+        base = math.log(chars / (chars - linked) * linked + share * chars + math.e)
+        return chars / n_tags * math.log(chars / (linked or 1) * n_tags / (tags.count("a") or 1), base)
+
+    def density_sum(self, page):
+        return sum(child.density(page) for child in self.children())
+
+    def best(self, page):
+        rivals = [best for child in self.children() if (best := child.best(page))]
+        rivals += [self] if self.tag in ("body", "div") and self.chars() > self.link_chars() else []
+        return max(rivals, key=lambda rival: rival.density_sum(page), default=None)
+
+    def dense(self, page, threshold, least_sum):
+        if self.density(page) < threshold or not (best := self.best(page)) or best.density_sum(page) < least_sum:
+            return []
+        return [best, *(inner for child in self.children() for inner in child.dense(page, threshold, least_sum))]
+
+
+def random_element(draw, tag, depth):
+    if tag in ("p", "a"):
+        return Element(tag, [Element("", "x" * draw.randint(2, 300))])
+    tags = draw.choices(["p", "a", *["div"] * 2 * bool(depth)], k=draw.randint(1, 4)) + ["p"] * (tag == "body")
+    return Element(tag, [random_element(draw, inner, depth - 1) for inner in tags])
+
+
+def test_densities_and_selection_agree_with_their_definitions_on_random_trees():
+    for seed in range(150):
+        page = random_element(random.Random(seed), "body", 3)
+        nodes, elements, best = html_tree.parse(page.html()), page.walk(), page.best(page)
+        measures = html_extraction._measure(nodes)
+        assert [own.density for own in measures] == pytest.approx([each.density(page) for each in elements])
+        assert [own.density_sum for own in measures] == pytest.approx([each.density_sum(page) for each in elements])
+        assert elements[measures[0].best] is best
+
+        threshold = min(each.density(page) for each in elements if any(inner is best for inner in each.walk()))
+        dense = html_extraction._dense_elements(nodes, measures, threshold, 0.25)
+        expected = page.dense(page, threshold, 0.25 * best.density_sum(page))
+        assert {id(elements[index]) for index in dense} == set(map(id, expected))
+
+
+def test_the_job_on_odd_pages(spark, tmp_path):
+    rows = [(1, None, None), (None, "u", "<p>é😀</p>"), (None, "u", "<p>é😀</p>"), (4, "v", FURNITURE)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert_same_rows(
+        jobs.page_texts(spark, data_folder(tmp_path, pages=pages)).collect(),
+        [(1, None, "", 0), (None, "u", "é😀", 2), (None, "u", "é😀", 2), (4, "v", "", 0)],
+    )
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None), (2, ""), (None, "plain"), (4, FURNITURE), (5, "<p>twice"), (5, "<p>twice")]
     pages = with_clashing_columns(
@@ -101,3 +224,13 @@ def test_the_sample_gives_its_article_elements(spark, medium_dir):
 
     expected = {row.page_id: article(row.html) for row in jobs.read(spark, medium_dir, "pages").collect()}
     assert {row.page_id: row.text for row in jobs.page_texts(spark, medium_dir).collect()} == expected
+
+
+def test_density_finds_the_sample_articles_without_their_tags(spark, medium_dir):
+    pages = [row.html for row in jobs.read(spark, medium_dir, "pages").collect()]
+
+    def share_unchanged(pattern):
+        return sum(main_text(re.sub(pattern, "div>", page)) == main_text(page) for page in pages) / len(pages)
+
+    assert share_unchanged("article>") == 1
+    assert share_unchanged('(article|nav|footer|div class="ad")>') > 0.9
