@@ -9,7 +9,7 @@ All of it is Spark's own functions; no row passes through Python and nothing is
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,16 +21,28 @@ _ROUNDS = 10
 
 # The first and last character of each alphabet within which a letter or digit is replaced.
 _ALPHABETS = ("09", "az", "AZ", "ßö", "øÿ", "ÀÖ", "ØÞ", "αω", "ая", "АЯ", "ぁゖ", "ァヺ", "一鿿", "가힣")
-_HEX_ALPHABETS = ("09", "af", "AF")
+# In a secret, hexadecimal digits stay hexadecimal.
+_SECRET_ALPHABETS = ("af", "gz", "AF", "GZ", *_ALPHABETS)
 
-# Dates are permuted among the 270 * 271 days from this one on, which reach into the year 2100.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (270, 271)
+_FIRST_YEAR, _LAST_YEAR = 1900, 2099
+_LEAP_DAY = 229
 
-_NOT_AFTER = r"(?<![\p{L}\d])(?<!\d[-./])"
-_NOT_BEFORE = r"(?![\p{L}\d]|[-./]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
+_SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? {0,3}[=:] {0,3}["']?+"""
+
+
+@dataclass(frozen=True)
+class Scope:
+    """What counts as personal data where the text alone leaves a doubt.
+
+    Attributes:
+        min_secret_chars: A shorter value after a label such as ``password:`` is taken for prose.
+        unchecked_cards: Also replace long numbers that are no valid cards, such as accounts or mistyped
+            cards. That costs book numbers and time stamps in milliseconds too.
+    """
+
+    min_secret_chars: int = 8
+    unchecked_cards: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,32 +78,25 @@ def _fill(text: Column, slot: str, fillings: Column) -> Column:
     return F.array_join(pieces, "")
 
 
-def _framed(kind: str, pattern: str, head: str, tail: str, alphabets: Callable[[Column], Column]) -> _Format:
+def _framed(kind: str, pattern: str, head: str, tail: str, alphabets: tuple[str, ...]) -> _Format:
     """A format whose letters and digits are replaced one by one, but for a head and a tail."""
 
     def part(value: Column, group: int) -> Column:
-        return F.regexp_extract(value, f"^({head})(.*?)({tail})$", group)
+        return F.regexp_extract(value, rf"(?s)^({head})(.*?)({tail})\z", group)
 
     def per_character(value: Column, action: Callable[[Column, Column, Column, Column], Column]) -> Column:
-        def within(ranges: Column, character: Column, place: Column) -> Column:
+        def within(character: Column, place: Column) -> Column:
             code = F.ascii(character)
-            own = F.get(F.filter(ranges, lambda span: code.between(span[0], span[1])), 0)
+            own = F.get(F.filter(_ranges(alphabets), lambda span: code.between(span[0], span[1])), 0)
             return let(
                 F.coalesce(own, F.array(code, code)),
                 lambda span: action(character, place, span[0], span[1] - span[0] + 1),
             )
 
-        return let(
-            alphabets(part(value, 2)),
-            lambda ranges: F.transform(
-                _characters(part(value, 2)), lambda character, place: within(ranges, character, place)
-            ),
-        )
+        return F.transform(_characters(part(value, 2)), within)
 
     def read(value: Column) -> Column:
-        return per_character(
-            value, lambda character, _, first, radix: _symbol(F.ascii(character) - first, radix)
-        )
+        return per_character(value, lambda character, _, first, radix: _symbol(F.ascii(character) - first, radix))
 
     def write(value: Column, symbols: Column) -> Column:
         def replace(character: Column, place: Column, first: Column, radix: Column) -> Column:
@@ -108,10 +113,6 @@ def _ranges(alphabets: tuple[str, ...]) -> Column:
     return F.expr(f"array({spans})")
 
 
-def _secret_alphabets(secret: Column) -> Column:
-    return F.when(secret.rlike("^[0-9a-fA-F]+$"), _ranges(_HEX_ALPHABETS)).otherwise(_ranges(_ALPHABETS))
-
-
 def _read_phone(value: Column) -> Column:
     """The last ten digits, so that a number has one pseudonym however it is spelled."""
     return let(
@@ -142,19 +143,20 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0).cast("long"), lambda total, term: total + term)
 
 
-def _read_card(value: Column) -> Column:
-    return let(
-        _digits(value),
-        lambda digits: F.transform(F.slice(digits, 1, F.size(digits) - 1), lambda digit: _symbol(digit, 10)),
-    )
+def _cards(pattern: str, unchecked: bool) -> _Format:
+    """Card numbers. The first digit, which names the industry, stays, and so does the Luhn remainder."""
 
+    def symbols_of(digits: Column) -> Column:
+        is_valid = digits[0].between(2, 6) & (_luhn_sum(digits) % 10 == 0)
+        inner = F.slice(digits, 2, F.size(digits) - 2)
+        return F.when(is_valid | F.lit(unchecked), F.transform(inner, lambda digit: _symbol(digit, 10)))
 
-def _write_card(value: Column, symbols: Column) -> Column:
-    """The last digit keeps the Luhn remainder, so a pseudonym is valid exactly if the number was."""
-    check = F.pmod(
-        _luhn_sum(_digits(value)) - _luhn_sum(F.array_append(symbols, F.lit(0).cast("long"))), F.lit(10)
-    )
-    return _fill(value, r"\d", F.array_append(symbols, check))
+    def write(value: Column, symbols: Column) -> Column:
+        body = F.array_prepend(symbols, _digits(value)[0])
+        check = F.pmod(_luhn_sum(_digits(value)) - _luhn_sum(F.array_append(body, F.lit(0).cast("long"))), F.lit(10))
+        return _fill(value, r"\d", F.array_append(body, check))
+
+    return _Format("card", pattern, lambda value: let(_digits(value), symbols_of), write)
 
 
 def _read_ssn(value: Column) -> Column:
@@ -196,73 +198,122 @@ def _write_ipv4(value: Column, symbols: Column) -> Column:
     )
 
 
-def _dates(pattern: str, *order: str) -> _Format:
-    """A format of dates whose numbers stand in the given order."""
-    high, low = _DAY_RADICES
+def _day_groups() -> Column:
+    """The days of the year as 100 * month + day, in groups that every spelling treats alike.
 
-    def read(value: Column) -> Column:
-        numbers = {name: F.split(value, r"\D")[place] for place, name in enumerate(order)}
-        day = F.concat_ws("-", numbers["year"], numbers["month"], numbers["day"]).try_cast("date")
+    Within a group, months and days have the same number of digits, and either all days could be mistaken
+    for a month or none. So a pseudonym is as long as its date, and is read in the same order.
+    """
+    groups: dict[tuple, list[str]] = {}
+    for day in (date(2000, 1, 1) + timedelta(offset) for offset in range(366)):
+        code = 100 * day.month + day.day
+        groups.setdefault((day.month > 9, day.day > 9, day.day > 12, code == _LEAP_DAY), []).append(str(code))
+    return F.expr("array(" + ", ".join(f"array({', '.join(codes)})" for codes in groups.values()) + ")")
 
-        def symbols(offset: Column) -> Column:
-            return F.when(
-                offset.between(0, high * low - 1),
-                F.array(_symbol(F.floor(offset / low), high), _symbol(offset % low, low)),
-            )
 
-        return let(F.datediff(day, F.lit(_FIRST_DAY)), symbols)
+def _with_date(value: Column, action: Callable[[Column], Column]) -> Column:
+    """Apply an action to a date's ``order``, ``year``, ``day`` of the year, its ``group`` and all ``years`` with it.
 
-    def write(value: Column, symbols: Column) -> Column:
-        def numbers(iso: Column) -> Column:
-            return F.array(*(iso[("year", "month", "day").index(name)] for name in order))
+    The order is the place of the year, the month and the day. With slashes the month is first, if it can be.
+    """
+
+    def fields(numbers: Column) -> Column:
+        is_month_first = value.contains("/") & (numbers[0] <= 12)
+        order = F.when(value.contains("-"), "ymd").when(is_month_first, "mdy").otherwise("dmy")
+        year, month, day = (F.element_at(numbers, F.instr(order, letter)) for letter in "ymd")
+        return F.struct(order.alias("order"), year.alias("year"), (100 * month + day).alias("day"))
+
+    def with_choices(read: Column) -> Column:
+        group = F.get(F.filter(_day_groups(), lambda days: F.array_contains(days, read["day"])), 0)
+        years = F.when(read["day"] == _LEAP_DAY, F.expr(f"sequence({_FIRST_YEAR + 4}, {_LAST_YEAR}, 4)")).otherwise(
+            F.expr(f"sequence({_FIRST_YEAR}, {_LAST_YEAR})")
+        )
+        return read.withField("group", group).withField("years", years)
+
+    return let(let(let(F.split(value, r"\D").cast("array<int>"), fields), with_choices), action)
+
+
+def _year_radix(read: Column) -> Column:
+    """A year is two symbols, since the 29th of February has no other: there are 7 * 7 leap years and 10 * 20 years."""
+    return F.when(read["day"] == _LEAP_DAY, 7).otherwise(20)
+
+
+def _read_date(value: Column) -> Column:
+    def symbols(read: Column) -> Column:
+        year = F.array_position(read["years"], read["year"]) - 1
+        day = F.array_position(read["group"], read["day"]) - 1
+        low = _year_radix(read)
+        year_symbols = _symbol(F.floor(year / low), F.size(read["years"]) / low), _symbol(year % low, low)
+        return F.when((year >= 0) & (day >= 0), F.array(*year_symbols, _symbol(day, F.size(read["group"]))))
+
+    return _with_date(value, symbols)
 
-        day = F.date_add(F.lit(_FIRST_DAY), (symbols[0] * low + symbols[1]).cast("int"))
-        return _fill(value, r"\d+", let(F.split(day.cast("string"), "-"), numbers))
 
-    return _Format("date", pattern, read, write)
+def _write_date(value: Column, symbols: Column) -> Column:
+    def numbers(read: Column) -> Column:
+        year = read["years"][(symbols[0] * _year_radix(read) + symbols[1]).cast("int")]
+        day = read["group"][symbols[2].cast("int")]
 
+        def spelled(old: Column, letter: Column) -> Column:
+            new = F.when(letter == "y", year).when(letter == "m", F.floor(day / 100)).otherwise(day % 100)
+            return F.lpad(new.cast("string"), F.length(old), "0")
 
-def _formats() -> tuple[list[_Format], list[_Format]]:
+        return F.zip_with(F.split(value, r"\D"), F.split(read["order"], ""), spelled)
+
+    return _fill(value, r"\d+", _with_date(value, numbers))
+
+
+def _standing_alone(*spellings: tuple[str, str]) -> str:
+    """Any of the patterns, unless one of the marks given with it joins it to a further digit on either side."""
+    return "|".join(rf"(?<!\d[{marks}])(?:{pattern})(?![{marks}]\d)" for pattern, marks in spellings)
+
+
+def _formats(scope: Scope) -> tuple[list[_Format], list[_Format]]:
     """The formats that may begin with a letter, and those that are numbers, by precedence."""
     email = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}"
-    secret = _SECRET_LABEL + r"[\w+/-]{16,}+"
-    card = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
-    phone = (
-        r"(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
-        r"|\(\d{3}\) \d{3} \d{4}|\+\d{1,3}(?:[ .-]?\d){7,12}"
+    least = max(scope.min_secret_chars, 1)
+    quoted = (rf"(?<={quote})[^{quote}\n]{{{least},}}+{quote}" for quote in "\"'")
+    secret = rf"""{_SECRET_LABEL}(?:{'|'.join(quoted)}|[^\s"']{{{least - 1},}}[\p{{L}}\d]|[^\s"']{{{least},}}+)"""
+    card = _standing_alone(
+        (r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4} \d{6} \d{4,5}", "."), (r"\d{4}(?:-\d{4}){3}|\d{4}-\d{6}-\d{4,5}", "-.")
     )
+    north_american = r"(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    phone = _standing_alone((north_american + r"|\+\d{1,3}(?:[ .-]?\d){7,12}", "-."))
+    ssn = _standing_alone((r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", "-."))
+    ipv4 = _standing_alone((rf"{_OCTET}(?:\.{_OCTET}){{3}}", "."))
+    day = _standing_alone((r"\d{4}-\d\d-\d\d", "-"), (r"\d\d?/\d\d?/\d{4}", "/"), (r"\d\d?\.\d\d?\.\d{4}", "."))
     worded = [
-        _framed("secret", secret, _SECRET_LABEL, "", _secret_alphabets),
-        _framed("email", email, "", r"\.\p{L}+", lambda _: _ranges(_ALPHABETS)),
+        _framed("secret", secret, _SECRET_LABEL, "", _SECRET_ALPHABETS),
+        _framed("email", email, "", r"\.\p{L}+", _ALPHABETS),
     ]
     numeric = [
-        _Format("card", card, _read_card, _write_card),
+        _cards(card, scope.unchecked_cards),
         _Format("phone", phone, _read_phone, _write_phone),
-        _Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _read_ssn, _write_ssn),
-        _Format("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_ipv4, _write_ipv4),
-        _dates(r"\d{4}-\d\d-\d\d", "year", "month", "day"),
-        _dates(r"\d\d/\d\d/\d{4}", "month", "day", "year"),
-        _dates(r"\d\d\.\d\d\.\d{4}", "day", "month", "year"),
+        _Format("ssn", ssn, _read_ssn, _write_ssn),
+        _Format("ipv4", ipv4, _read_ipv4, _write_ipv4),
+        _Format("date", day, _read_date, _write_date),
     ]
     return worded, numeric
 
 
-def pseudonymize(documents: DataFrame, key: str, text: str = "text", *, reverse: bool = False) -> DataFrame:
+def pseudonymize(
+    documents: DataFrame, key: str, text: str = "text", *, scope: Scope = Scope(), reverse: bool = False
+) -> DataFrame:
     """Every document with its personal data replaced in the text, and with a list of ``findings``.
 
     Each finding has a ``kind`` and the ``pseudonym`` that now stands in the text. The kinds are
 
-    - ``card``: 13 to 19 digits. The pseudonym passes the Luhn check if the number did. One that
-      fails it is replaced too, as it may be an account or a mistyped card, and still fails;
+    - ``card``: 13 to 19 digits that begin with 2 to 6 and pass the Luhn check, as the pseudonym does;
     - ``phone``: North American layouts, and international ones with ``+``;
     - ``ssn``: US social security numbers in the ranges that are issued;
     - ``ipv4``: four octets from 0 to 255;
-    - ``date``: real days from 1900 to April 2100, as yyyy-MM-dd, MM/dd/yyyy or dd.MM.yyyy;
+    - ``date``: real days from 1900 to 2099, as yyyy-MM-dd, d.M.yyyy, M/d/yyyy or else d/M/yyyy. The
+      pseudonym still shows whether the month is above 9, the day above 9 or 12, or the date a leap day;
     - ``email``: all of the address but its top-level domain;
-    - ``secret``: 16 or more characters assigned to a token, key, secret or password.
+    - ``secret``: the whole value of a token, key, secret or password, up to white space or its closing quote.
 
-    Punctuation, letter case and length are kept, and all other text is unchanged. Whoever has the
-    ``key`` can undo the change with ``reverse``. It is part of the query plan, so guard event logs.
+    Punctuation, letter case and length are kept, and all other text is unchanged. Whoever has the ``key``
+    can undo the change with ``reverse`` and the same scope. It is part of the query plan, so guard event logs.
 
     A null text stays null and an empty one empty, both without findings. Texts of any length are
     read whole. Repeated rows each appear, ``findings`` replaces any column of that name, and an
@@ -270,16 +321,12 @@ def pseudonymize(documents: DataFrame, key: str, text: str = "text", *, reverse:
     """
     if not key:
         raise ValueError("The key must not be empty")
-    worded, numeric = _formats()
+    worded, numeric = _formats(scope)
     formats = worded + numeric
     numbers = "|".join(each.pattern for each in numeric)
-    # A time may follow a date directly, after a T.
-    pattern = "|".join(
-        [
-            *(each.pattern for each in worded),
-            rf"(?=[\d(+]){_NOT_AFTER}(?:{numbers})(?:{_NOT_BEFORE}|(?=T\d\d:))",
-        ]
-    )
+    # A number is no part of a word, though a time may follow a date directly, after a T.
+    whole_number = rf"(?=[\d(+])(?<![\p{{L}}\d])(?:{numbers})(?:(?![\p{{L}}\d])|(?=T\d\d:))"
+    pattern = "|".join([*(each.pattern for each in worded), whole_number])
 
     def rewrite(findings: Column) -> Column:
         replaced = _fill(F.col(text), pattern, F.transform(findings, lambda finding: finding["pseudonym"]))
@@ -318,12 +365,8 @@ def _finding(value: Column, formats: list[_Format], key: str, reverse: bool) ->
 
         return let(by_format(lambda each: each.read(value)), finish)
 
-    return let(
-        first_of(
-            [(value.rlike(f"^(?:{each.pattern})$"), F.lit(number)) for number, each in enumerate(formats)]
-        ),
-        convert,
-    )
+    matches = [(value.rlike(rf"^(?:{each.pattern})\z"), F.lit(number)) for number, each in enumerate(formats)]
+    return let(first_of(matches), convert)
 
 
 def _feistel(symbols: Column, key: Column, reverse: bool) -> Column:
@@ -336,9 +379,7 @@ def _feistel(symbols: Column, key: Column, reverse: bool) -> Column:
         message = F.concat_ws("|", key, number.cast("string"), radices.cast("string"), others.cast("string"))
 
         def shift(digest: Column, old: Column, place: Column) -> Column:
-            offset = F.conv(
-                F.sha2(F.concat(digest, place.cast("string")), 256).substr(1, 15), 16, 10
-            ).cast("long")
+            offset = F.conv(F.sha2(F.concat(digest, place.cast("string")), 256).substr(1, 15), 16, 10).cast("long")
             moved = F.pmod(old - offset if reverse else old + offset, symbols[place]["radix"])
             return F.when(place % 2 == number % 2, moved).otherwise(old)
 

@@ -1,24 +1,26 @@
 """Format-preserving pseudonyms. All numbers, addresses and credentials here are made up."""
 
+import random
 import re
 from datetime import date, datetime
 
 import pytest
 
 from citeflow.llm import jobs
-from citeflow.llm.pii import pseudonymize
+from citeflow.llm.pii import Scope, pseudonymize
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import data_folder, documents, odd_rows, sha256, with_clashing_columns
 
 KEY = "made-up key"
 
 VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
-    "4111111111111112": "card",
+    "3056 930902 5904": "card",
     "3782-822463-10005": "card",
     "+1 (212) 555-0142": "phone",
     "212.555.0142": "phone",
+    "212 555 0142": "phone",
     "+44 20 7946 0958": "phone",
     "+4930123456": "phone",
     "078-05-1120": "ssn",
@@ -26,14 +28,20 @@ VALUES = {
     "1984-02-29": "date",
     "02/29/1984": "date",
     "29.02.1984": "date",
+    "1984-12-25": "date",
+    "25/12/1984": "date",
+    "3/4/1984": "date",
     "Jane.Doe7@mail.example.com": "email",
     "zoë.иван@example.org": "email",
     'token = "0123456789abcdef0123456789abcdef01234567': "secret",
     "API_KEY: sk-Made_Up-0123456789": "secret",
+    "password: hunter2hunter2": "secret",
+    "passwd='made up of words'": "secret",
 }
 HARMLESS = (
     "Version 1.2.3.4.5 of 2023-02-30 costs 1,299.00; see 999.1.1.1, 000-12-3456 or 666-12-3456 "
-    "at 10:30 @home, token = short, pi is 3.14159265358979323 and 13/13/2020 is no day."
+    "at 10:30 @home, token = short, pi is 3.14159265358979323 and 13/13/2020 is no day. "
+    "ISBN 9780306406157 came at 1700000000000 under 4111111111111112, not on 1900-02-29."
 )
 
 
@@ -44,9 +52,7 @@ def replaced(spark, texts, key=KEY, **options):
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     rows = replaced(spark, [f"Ask ({value}), please." for value in VALUES])
-    assert [
-        [finding.kind for finding in row.findings] for row in rows
-    ] == [[kind] for kind in VALUES.values()]
+    assert [[finding.kind for finding in row.findings] for row in rows] == [[kind] for kind in VALUES.values()]
     assert all(row.text == f"Ask ({row.findings[0].pseudonym}), please." for row in rows)
     return {value: row.findings[0].pseudonym for value, row in zip(VALUES, rows)}
 
@@ -82,6 +88,80 @@ def test_a_value_has_one_pseudonym_however_it_is_spelled(pseudonyms):
     day = date.fromisoformat(pseudonyms["1984-02-29"])
     assert datetime.strptime(pseudonyms["02/29/1984"], "%m/%d/%Y").date() == day
     assert datetime.strptime(pseudonyms["29.02.1984"], "%d.%m.%Y").date() == day
+    assert pseudonyms["25/12/1984"].split("/") == pseudonyms["1984-12-25"].split("-")[::-1]
+
+
+def test_no_part_of_a_value_stays_beside_a_slash_or_after_a_dot(spark):
+    parts_by_text = {
+        "4111111111111111/12/25": ["4111111111111111"],
+        "212-555-0142/212-555-0143": ["555-0142", "555-0143"],
+        "10.1.2.3/24 10.1.2.4-10.1.2.9": ["10.1.2.3", "10.1.2.4", "10.1.2.9"],
+        "2020-01-01/2020-02-01": ["2020-01-01", "2020-02-01"],
+        "token=madeUpHeader.madeUpPayload.madeUpSignature": ["Header", "Payload", "Signature"],
+        "password=1234567g secret=a!b@c#d$e%tail": ["1234567", "tail"],
+    }
+    hidden = [row.text for row in replaced(spark, parts_by_text)]
+    assert [part for text, parts in zip(hidden, parts_by_text.values()) for part in parts if part in text] == []
+    assert [row.text for row in replaced(spark, hidden, reverse=True)] == list(parts_by_text)
+
+
+def test_a_wider_scope_takes_short_secrets_and_unchecked_numbers(spark):
+    scope, text = Scope(min_secret_chars=4, unchecked_cards=True), "4111111111111112 token = short"
+    (hidden,) = replaced(spark, [text], scope=scope)
+    number, secret = (finding.pseudonym for finding in hidden.findings)
+    assert number not in text and secret not in text and not passes_luhn(number)
+    assert replaced(spark, [hidden.text], scope=scope, reverse=True)[0].text == text
+
+
+def test_all_days_are_permuted_among_themselves(spark):
+    days = [str(date.fromordinal(n)) for n in range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())]
+    hidden = replaced(spark, [" ".join(days[start::8]) for start in range(8)])
+    assert sorted(day for row in hidden for day in row.text.split()) == days
+
+
+def plain_feistel(values, radices, key):
+    values = list(values)
+    for number in range(10):
+        digest = sha256(f"{key}|{number}|{radices}|{values[1 - number % 2 :: 2]}")
+        for place in range(number % 2, len(values), 2):
+            values[place] = (values[place] + int(sha256(f"{digest}{place}")[:15], 16)) % radices[place]
+    return values
+
+
+def plain_pseudonym(word, key):
+    """The pseudonym of a word that is a card number, a telephone number, an IPv4 address or none of those."""
+
+    def permuted(number, kind):
+        return "".join(map(str, plain_feistel(map(int, number), [10] * len(number), f"{key} {kind}")))
+
+    octets = word.split(".")
+    if word.isdigit() and 13 <= len(word) <= 19 and word[0] in "23456" and passes_luhn(word):
+        body = word[0] + permuted(word[1:-1], "card")
+        return next(filter(passes_luhn, (body + check for check in "0123456789")))
+    if re.sub(r"\d", "9", word) == "999-999-9999":
+        return "{}{}{}-{}{}{}-{}{}{}{}".format(*permuted(digits(word), "phone"))
+    if len(octets) == 4 and all(octet.isdigit() and int(octet) < 256 for octet in octets):
+        choices = [[str(n) for n in range(256) if len(str(n)) == len(octet)] for octet in octets]
+        places = plain_feistel(map(list.index, choices, octets), list(map(len, choices)), f"{key} ipv4")
+        return ".".join(own[place] for own, place in zip(choices, places))
+    return word
+
+
+def test_the_job_agrees_with_a_plain_finder_and_network(spark, tmp_path):
+    draw = random.Random(8)
+
+    def word():
+        shape = draw.choice(["#" * draw.randint(12, 20)] * 6 + ["###-###-####", "1#.#.2##.1##", "word"])
+        return re.sub("#", lambda _: draw.choice("0123456789"), shape)
+
+    rows = [*odd_rows(), *((n, " ".join(word() for _ in range(30)), "a") for n in range(20, 60))]
+    expected, key = [], jobs.pii_key(spark)
+    for doc_id, text, _ in rows:
+        old = (text or "").split(" ")
+        new = [plain_pseudonym(each, key) for each in old]
+        expected.append((doc_id, text and " ".join(new), sum(map(str.__ne__, old, new))))
+    result = jobs.pseudonymized_documents(spark, data_folder(tmp_path, documents=documents(spark, rows)))
+    assert_same_rows(result.drop("findings").collect(), expected)
 
 
 def test_the_key_decides_and_undoes(spark, pseudonyms):
