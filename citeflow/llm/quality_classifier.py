@@ -84,27 +84,15 @@ def fit(
 ) -> QualityModel:
     """Learn from the documents whose id has a label of 0 or 1.
 
-    Null ids, other labels and ids with conflicting labels teach nothing. Repeated rows count once,
-    and a null text is empty. Without any example, every text scores 0.5.
+    Null ids, other labels and ids with conflicting labels teach nothing. An id gives one example however
+    many rows have it: the text that sorts first, where null counts as empty and comes last. A very long
+    text is read whole, or left out if it would exceed ``max_indicators``. Other columns are ignored,
+    whatever their names. Without any example, as from an empty table, every text scores 0.5.
     """
-    chosen = (
-        labels.select(F.col(identifier).alias("id"), F.col(label).cast("int").alias("label"))
-        .where(F.isnotnull("id") & F.col("label").isin(0, 1))
-        .groupBy("id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where(F.col("label") == F.col("highest"))
-        .select("id", "label", F.xxhash64(F.lit(training.seed), "id").alias("lot"))
-        .orderBy("lot")
-        .limit(training.max_examples)
-    )
-    examples = (
-        documents.select(F.col(identifier).alias("id"), F.col(text).alias("text"))
-        .join(F.broadcast(chosen), "id")
-        .select(
-            "lot",
-            "label",
-            per_text(lambda content: _indicators(content).tobytes(), "text", "binary").alias("indicators"),
-        )
+    examples = _examples(
+        documents.select(F.col(identifier).alias("id"), F.col(text).alias("text")),
+        labels.select(F.col(identifier).alias("id"), F.col(label).cast("int").alias("label")),
+        training,
     )
 
     def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +101,7 @@ def fit(
         yield pa.RecordBatch.from_pylist([vars(model) | arrays])
 
     schema = "ratios binary, weights binary, bias double, slope double, intercept double"
-    sample = examples.repartition(1).sortWithinPartitions("lot", "indicators")
+    sample = examples.repartition(1).sortWithinPartitions("lot")
     for row in sample.mapInArrow(fit_in_task, schema).collect():
         arrays = {name: np.frombuffer(row[name], np.float32) for name in ("ratios", "weights")}
         return QualityModel(**(row.asDict() | arrays))
@@ -128,6 +116,23 @@ def score(documents: DataFrame, model: QualityModel, text: str = "text") -> Data
     return documents.withColumn("score", per_text(model.probability, text, "double"))
 
 
+def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """At most ``max_examples`` rows of a ``lot``, a ``label`` and ``indicators``."""
+    chosen = (
+        labels.where(F.isnotnull("id") & F.col("label").isin(0, 1))
+        .groupBy("id")
+        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+        .where(F.col("label") == F.col("highest"))
+        .select("id", "label", F.xxhash64(F.lit(training.seed), "id").alias("lot"))
+        .orderBy("lot")
+        .limit(training.max_examples)
+    )
+    # Every task shrinks the rows of an id to one before they are shuffled.
+    texts = documents.join(F.broadcast(chosen), "id").groupBy("lot", "label").agg(F.min("text").alias("text"))
+    indicators = per_text(lambda content: _indicators(content).tobytes(), "text", "binary")
+    return texts.select("lot", "label", indicators.alias("indicators"))
+
+
 def _indicators(text: bytes) -> np.ndarray:
     """The hash buckets of the text's n-grams: of one or two words, and of up to three word shapes.
 
@@ -164,16 +169,14 @@ def _scaled(indicators: np.ndarray, ratios: np.ndarray) -> np.ndarray:
 
 
 def _within_bounds(batches: Iterable[pa.RecordBatch], training: Training) -> list[tuple[np.ndarray, int]]:
-    """The distinct examples, with labels -1 and 1, as far as the bounds allow."""
-    examples, room, previous = [], training.max_indicators, None
+    """The examples, with labels -1 and 1, as far as there is room for their indicators."""
+    examples, room = [], training.max_indicators
     for batch in batches:
-        for lot, label, content in zip(*batch.columns):
-            current = lot.as_py(), content.as_py()
-            indicators = np.frombuffer(current[1], np.int32)
-            if current != previous and len(indicators) <= room and len(examples) < training.max_examples:
+        for label, content in zip(batch["label"], batch["indicators"]):
+            indicators = np.frombuffer(content.as_py(), np.int32)
+            if len(indicators) <= room:
                 examples.append((indicators, 2 * label.as_py() - 1))
                 room -= len(indicators)
-            previous = current
     return examples
 
 

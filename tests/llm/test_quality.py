@@ -1,6 +1,9 @@
 """The quality rules and the quality classifier."""
 
 import random
+import re
+import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -11,7 +14,7 @@ from citeflow.llm import jobs, quality_classifier
 from citeflow.llm.quality_classifier import Training, fit, score
 from citeflow.llm.quality_rules import Rules, clean_lines
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import data_folder, documents, odd_rows, prose, with_clashing_columns, words_of
 
 
 def judged(spark, *texts, rules=Rules()):
@@ -71,6 +74,38 @@ def test_the_limits_of_a_verdict(spark):
     assert verdicts == [(False, True), (True, False), (False, True), (False, False), *[(True, False)] * 2]
 
 
+def plain_verdict(text):
+    """Whether a text fails the base rules and whether it is kept, for the kinds of line that the test below has."""
+    words = words_of(text)
+    windows = list(zip(words, words[1:], words[2:]))
+    counts = Counter(windows)
+    repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    lost = 0
+    for line in (text or "").split("\n"):
+        n_words = len(words_of(line))
+        is_navigation = line.count("|") >= max(2, 0.15 * n_words) or line.lower() == "read more..."
+        is_boilerplate = n_words <= 25 and "all rights reserved" in line.lower()
+        is_unpunctuated = not re.search(r"[.!?](\s|$)", line) or len(re.findall("[#*$%&|<>!?]", line)) > n_words
+        lost += n_words * (is_navigation or is_boilerplate or is_unpunctuated)
+    base_failed = len(words) < 50 or 2 * len(repeated) > len(words)
+    return base_failed, not base_failed and lost <= 0.3 * len(words)
+
+
+def test_the_verdicts_agree_with_plain_rules(spark, tmp_path):
+    draw = random.Random(2)
+
+    def line():
+        text = prose(draw.randrange(10**6), draw.randint(1, 32))
+        spoilers = [text.replace(".", ""), text.replace(" ", " | "), text.replace(" ", "!! "), "Read more..."]
+        return draw.choice([text] * 9 + [*spoilers, f"{text} All rights reserved.", ""])
+
+    rows = odd_rows() + [(n, "\n".join(line() for _ in range(n % 12)), "a") for n in range(20, 320)]
+    expected = [(doc_id, *plain_verdict(text)) for doc_id, text, _ in rows]
+    assert min(Counter(row[1:] for row in expected).values()) > 30
+    verdicts = jobs.quality_verdicts(spark, data_folder(tmp_path, documents=documents(spark, rows)))
+    assert_same_rows(verdicts.select("doc_id", "base_failed", "kept").collect(), expected)
+
+
 def spoiled(text, seed):
     """Deliberately corrupted prose, made up for the test."""
     words, kind = text.split(), seed % 3
@@ -122,6 +157,67 @@ def test_odd_rows_and_labels_give_defined_scores(spark):
     assert by_id[2] == by_id[3] == by_id[4] and by_id[1] == by_id[9]
 
 
+def test_repeats_of_a_labelled_row_neither_reach_the_fit_nor_change_it(spark):
+    table = documents(spark, [(1, prose(1)), (2, spoiled(prose(2), 0)), (3, prose(3))])
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "doc_id long, label int")
+    repeated = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(table.doc_id == 1, 50_000).otherwise(2))))
+    by_id = (rows.withColumnRenamed("doc_id", "id") for rows in (repeated, labels))
+    assert quality_classifier._examples(*by_id, Training(max_examples=2)).count() == 2
+    assert np.array_equal(fit(repeated, labels).weights, fit(table, labels).weights)
+
+
+def plain_margins(examples, texts):
+    """The same model from dense n-gram tables without hashing, solved by projected gradient steps."""
+
+    def grams(text):
+        words = [word.lower() for word in map(str.encode, words_of(text))]
+        classes = re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub(r"[a-z]|[^\x00-\x7f]", "a", text or "")))
+        shapes = [re.sub(r"(.)\1+", r"\1", word) for word in words_of(classes)]
+        shapes = [(shape, words[place - 1 : place] == [words[place]]) for place, shape in enumerate(shapes)]
+        sizes = [(words, 1), (words, 2), (shapes, 1), (shapes, 2), (shapes, 3)]
+        return {tuple(run[start : start + size]) for run, size in sizes for start in range(len(run) - size + 1)}
+
+    vocabulary = list(set().union(*(grams(text) for text, _ in examples)))
+    signs = np.array([2 * label - 1 for _, label in examples])
+
+    def indicators(some_texts):
+        return np.array([[gram in own for gram in vocabulary] for own in map(grams, some_texts)], float)
+
+    seen = indicators(text for text, _ in examples)
+    good, bad = (1 + seen[signs == sign].sum(axis=0) for sign in (1, -1))
+
+    def features(rows):
+        scaled = rows * np.log(good / good.sum() / (bad / bad.sum()))
+        lengths = np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-12)
+        return np.column_stack([scaled / lengths, np.ones(len(rows))])
+
+    signed, multipliers = features(seen) * signs[:, None], np.zeros(len(examples))
+    kernel = signed @ signed.T
+    for _ in range(20_000):
+        multipliers = np.clip(multipliers + (1 - kernel @ multipliers) / np.trace(kernel), 0, Training().cost)
+    return features(indicators(texts)) @ signed.T @ multipliers
+
+
+def test_the_job_agrees_with_a_dense_model_on_odd_rows(spark, tmp_path):
+    rows = odd_rows() + [(n, prose(n, 40) if n % 2 else spoiled(prose(n, 40), n), "a") for n in range(20, 100)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(20, 100)], "doc_id long, quality int")
+    data_dir = data_folder(tmp_path, documents=documents(spark, rows), labels=labels)
+    scores = jobs.quality_scores(spark, data_dir).collect()
+
+    def is_held_out(doc_id):
+        return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+    assert_same_rows([row[:2] for row in scores], [(row[0], is_held_out(row[0])) for row in rows])
+    assert all(row.predicted == (row.score >= 0.3) for row in scores)
+
+    texts = {doc_id: text for doc_id, text, _ in rows}
+    drawn = [row for row in labels.orderBy(F.xxhash64(F.lit(0), "doc_id")).collect() if not is_held_out(row.doc_id)]
+    examples = [(texts[doc_id], label) for number, (doc_id, label) in enumerate(drawn, 1) if number % 5]
+    unique = [row for row in scores if row.doc_id not in (None, 7)]
+    log_odds = [np.log(row.score / (1 - row.score)) for row in unique]
+    assert np.corrcoef(log_odds, plain_margins(examples, [texts[row.doc_id] for row in unique]))[0, 1] > 0.999
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     empty = documents(spark, [])
     model = fit(empty, spark.createDataFrame([], "doc_id long, label int"))
