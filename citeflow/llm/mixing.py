@@ -5,13 +5,12 @@ Independent coins would miss the target by many documents. Here two documents at
 chances at random, keeping each one's expectation and their joint expected size, until one is
 settled. The other goes on, through a tree of bounded groups, and one per source is left at the root.
 
-Short documents, one at a time, would seldom settle a long one, and rounding that at the root would
-miss the target by much. So a document that outlasts those of its size trades with all shorter ones
-of its group at once.
+Every draw derives from the rows' content, so neither the files nor the cluster change the mix.
 """
 
 import math
 import random
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,14 +24,12 @@ from citeflow.llm.columns import as_column, unwrap, whole_row, word_count
 from citeflow.llm.rows import join_decisions, numbered, row_key
 from citeflow.operators.hot_keys import HotKeys
 from citeflow.operators.joins import skew_safe_join
+from citeflow.operators.ordered import ordered_groups, running_sum
 from citeflow.sources.workspace import materialize, materialize_and_measure
 
 # Chances are traded as whole numbers, in this many parts per unit of size, so that none is lost.
 _PARTS = 1 << 20
 
-# A row with over so many times the size of the next one trades with all that are left.
-_OUTSIZE = 2
-
 _MOST_BUNDLES = 4096
 
 
@@ -47,6 +44,11 @@ class Mix:
         max_copies: No document is taken more often. What a source cannot supply within that limit
             is shared among the others by weight.
         fan_in: The expected number of documents in a node of the tree.
+        outsize_ratio: Short documents, one at a time, seldom settle a long one, and drawing for that at
+            the root can miss the target by its whole size. So one with over so many times the size of
+            the next trades with all shorter ones at once, and the root rounds towards the target. That
+            changes the chances of the documents at the root. With None, all trades are between pairs,
+            the root draws, and every document keeps exactly its chance.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (1.0,)
@@ -54,6 +56,7 @@ class Mix:
     max_copies: int = 3
     fan_in: int = 512
     seed: int = 0
+    outsize_ratio: float | None = 2
 
 
 def plan_mix(
@@ -61,73 +64,38 @@ def plan_mix(
 ) -> DataFrame:
     """Every row with its number of ``copies``, and its source's ``source_size`` and ``target``.
 
-    The copies of a source miss its target by at most half the size of one of its rows, as a rule one
-    of the smallest. Null is a source like any other. A null or negative size counts as 0, and a
-    source without any size is not taken. Rows with null or repeated ids are each decided by
-    themselves, and the same seed gives the same mix. The added columns replace any of the same name,
-    and an empty table gives an empty one. All columns are carried through a shuffle; for whole texts
-    use ``mix_documents``.
+    By default the copies of a source miss its target by at most half the size of one of its rows, as a
+    rule one of the smallest. Null is a source like any other. A null or negative size counts as 0, and
+    a source without any size is not taken. Rows that tie on id, source and size, null ids included, are
+    decided as one class, whose copies are dealt among them evenly. The same rows and seed give the same
+    mix. The added columns replace any of the same name, and an empty table gives an empty one. All
+    columns are carried through a shuffle; for whole texts use ``mix_documents``.
     """
-    if mix.fan_in < 2:
-        raise ValueError("The tree needs a fan-in of at least 2")
-    sized = materialize(
-        rows.select(
-            whole_row(),
-            F.struct(F.col(source).alias("name")).alias("source"),
-            F.greatest(as_column(size).cast("long"), F.lit(0)).alias("size"),
-            F.xxhash64(identifier).alias("id"),
-            F.monotonically_increasing_id().alias("serial"),
-        ),
-        "sized",
-    )
-    targets, most_leaves = _targets(sized, mix)
-    hot_ids = HotKeys(sized, "id")
-    lot = F.xxhash64(F.lit(mix.seed), "id", "size", F.when(hot_ids.includes("id"), F.col("serial")))
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    undecided = skew_safe_join(sized, targets, "source").select(
-        "row",
-        "source",
-        "source_size",
-        "target",
-        F.floor(rate).alias("copies"),
-        (F.col("size") * _PARTS).alias("capacity"),
-        F.round((rate - F.floor(rate)) * F.col("size") * _PARTS).cast("long").alias("mass"),
-        lot.alias("lot"),
-        F.pmod(lot, "leaves").alias("node"),
-        "leaves",
-    )
-
-    levels, nodes = [], most_leaves
-    is_open = (F.col("mass") > 0) & (F.col("mass") < F.col("capacity"))
-    while True:
-        level = len(levels)
-        traded = undecided.groupBy("source", "node").applyInArrow(_trading(level, mix), undecided.schema)
-        levels.append(materialize(traded, "traded"))
-        if nodes <= 1:
-            break
-        undecided = levels[-1].where(is_open).withColumn("node", F.floor(F.col("node") / mix.fan_in))
-        levels[-1] = levels[-1].where(~is_open)
-        nodes = math.ceil(nodes / mix.fan_in)
-
-    # A row without size has no mass to trade, and tosses a coin of its own.
-    coin = F.pmod("lot", F.lit(_PARTS)) < (rate - F.floor(rate)) * _PARTS
-    one_more = F.when(F.col("capacity") > 0, 2 * F.col("mass") > F.col("capacity")).otherwise(coin)
-    decided = reduce(DataFrame.union, levels).withColumn("copies", F.col("copies") + one_more.cast("long"))
-    return unwrap(decided, "source_size", "target", "copies")
+    hashable = [F.col("row")[name] for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    # The serial only orders identical rows, which are interchangeable.
+    order = {"lot": F.xxhash64(F.lit(mix.seed), *hashable), "serial": F.monotonically_increasing_id()}
+    classified = rows.select(whole_row(), _class_of(F.col(identifier), F.col(source), as_column(size)))
+    members = materialize(classified.withColumns(order), "sized")
+    hot = HotKeys(members, "class")
+    ranked = ordered_groups(members, "class", list(order), hot=hot).scan(rank=running_sum(F.lit(1))).rows
+    decided = skew_safe_join(ranked, _decide(members, mix), "class", left_hot=hot)
+    dealt = decided.withColumn("copies", F.expr("(copies + rank - 1) div count"))
+    return unwrap(dealt, "source_size", "target", "copies")
 
 
 def mix_documents(
     documents: DataFrame, mix: Mix, *, text: str = "text", source: str = "source", identifier: str = "doc_id"
 ) -> DataFrame:
-    """The mix itself, by words: each document as often as ``plan_mix`` says, copies scattered.
+    """The mix itself, by words: each document as often as it is taken under the rules of ``plan_mix``.
 
-    The columns stay as they are. A null text has no words. Rows that agree in id, source and text
-    are decided one by one, and one of them stands for all in the result.
+    The columns stay as they are, whatever their names, and the copies are scattered. A null text has
+    no words, and a very long one is counted whole. Of rows that agree in id, source and text, one stands
+    for all in the result. An empty table gives an empty one.
     """
     key = row_key(identifier, source, text)
     sizes = documents.select(key, F.col(source).alias("source"), word_count(text).alias("size"))
-    plan = plan_mix(sizes, mix, size="size", identifier="key")
-    totals = plan.groupBy("key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
+    members = materialize(sizes.select(_class_of(F.col("key"), F.col("source"), F.col("size"))), "sized")
+    totals = _decide(members, mix).where(F.col("copies") > 0).select(F.col("class.id").alias("key"), "copies")
     # Each copy is a bundle of its own, unless a much repeated row has too many for one task to make.
     bundles = F.least("copies", F.lit(_MOST_BUNDLES))
     bundled = join_decisions(documents, key, totals).withColumn(
@@ -138,6 +106,54 @@ def mix_documents(
     return unwrap(scattered.select("row", F.explode(F.sequence(F.lit(1), in_bundle))))
 
 
+def _class_of(identifier: Column, source: Column, size: Column) -> Column:
+    """What the rows that are decided together have in common. Within a struct, a null joins like any value."""
+    name = F.struct(source.alias("name"))
+    words = F.greatest(size.cast("long"), F.lit(0))
+    return F.struct(identifier.alias("id"), name.alias("source"), words.alias("size")).alias("class")
+
+
+def _decide(members: DataFrame, mix: Mix) -> DataFrame:
+    """Each ``class`` with its ``count`` of rows, their ``copies`` in all, ``source_size`` and ``target``.
+
+    The chances of a class's rows add up to whole copies and one fraction, and only that enters the tree.
+    """
+    if mix.fan_in < 2:
+        raise ValueError("The tree needs a fan-in of at least 2")
+    sized = members.select("class", "class.source", "class.size")
+    targets, most_leaves = _targets(sized, mix)
+    classes = skew_safe_join(sized.groupBy(sized.columns).count(), targets, "source", left_hot=HotKeys(sized, "source"))
+    lot = F.xxhash64(F.lit(mix.seed), F.xxhash64("class.id"), "size")
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("count")
+    chance = expected - F.floor(expected)
+    undecided = classes.withColumns(
+        {
+            "capacity": F.col("size") * _PARTS,
+            "mass": F.round(chance * F.col("size") * _PARTS).cast("long"),
+            "lot": lot,
+            "node": F.pmod(lot, "leaves"),
+        }
+    )
+
+    levels, nodes = [], most_leaves
+    is_open = (F.col("mass") > 0) & (F.col("mass") < F.col("capacity"))
+    while True:
+        traded = undecided.groupBy("source", "node").applyInArrow(_trading(len(levels), mix), undecided.schema)
+        levels.append(materialize(traded, "traded"))
+        if nodes <= 1:
+            break
+        undecided = levels[-1].where(is_open).withColumn("node", F.floor(F.col("node") / mix.fan_in))
+        levels[-1] = levels[-1].where(~is_open)
+        nodes = math.ceil(nodes / mix.fan_in)
+
+    # A class without size has no mass to trade, and tosses a coin of its own.
+    coin = F.pmod(F.xxhash64("lot"), F.lit(_PARTS)) / _PARTS
+    bar = coin if mix.outsize_ratio is None else F.lit(0.5)
+    one_more = F.when(F.col("capacity") > 0, F.col("mass") > bar * F.col("capacity")).otherwise(chance > coin)
+    copies = (F.floor(expected) + one_more.cast("long")).alias("copies")
+    return reduce(DataFrame.union, levels).select("class", "count", copies, "source_size", "target")
+
+
 def _targets(sized: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
     """Each source's size, target and number of leaves; and the highest number of leaves."""
     totals = sized.groupBy("source").agg(
@@ -183,7 +199,7 @@ def _trading(level: int, mix: Mix):
         node = node.sort_by([("capacity", "descending"), ("lot", "ascending")])
         draws = random.Random(f"{level} {node['lot'][0]}")
         is_root = node["leaves"][0].as_py() <= mix.fan_in**level
-        masses = _pivot(node["mass"].to_pylist(), node["capacity"].to_pylist(), draws, is_root)
+        masses = _pivot(node["mass"].to_pylist(), node["capacity"].to_pylist(), draws, is_root, mix.outsize_ratio)
         place = node.schema.get_field_index("mass")
         return node.set_column(place, node.field(place), pa.array(masses, pa.int64()))
 
@@ -191,12 +207,16 @@ def _trading(level: int, mix: Mix):
 
 
 def _pivot(
-    masses: list[int], capacities: list[int], draws: random.Random, is_root: bool = False
+    masses: list[int],
+    capacities: list[int],
+    draws: random.Random,
+    is_root: bool = False,
+    outsize_ratio: float | None = Mix.outsize_ratio,
 ) -> list[int]:
     """Move mass within pairs until all but one are empty or full. Each keeps its expected mass.
 
-    Only at the root, where no other partner is to come, does a row that its partners cannot settle
-    both ways go the way in which they come nearer to it.
+    Only at the root, where no other partner is to come, does an outsized row that its partners cannot
+    settle both ways go the way in which they come nearer to it.
     """
 
     def is_open(row: int) -> bool:
@@ -225,7 +245,8 @@ def _pivot(
 
     holder = pooled = None
     for other in filter(is_open, range(len(masses))):
-        if holder not in (None, pooled) and capacities[holder] > _OUTSIZE * capacities[other]:
+        may_pool = outsize_ratio is not None and holder not in (None, pooled)
+        if may_pool and capacities[holder] > outsize_ratio * capacities[other]:
             trade(holder, list(filter(is_open, range(other, len(masses)))), is_root)
             pooled = holder
         if holder is not None and is_open(holder) and is_open(other):

@@ -1,5 +1,6 @@
 """Mixing by pivotal rounding."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from citeflow.llm import jobs, mixing
 from citeflow.llm.columns import word_count
 from citeflow.llm.mixing import Mix, mix_documents, plan_mix
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words_of
+from tests.comparing import assert_same_rows
+from tests.llm.corpus import data_folder, documents, odd_rows, with_clashing_columns, words_of
 
 SIZED = "doc_id long, source string, words long"
 
@@ -82,11 +84,49 @@ def test_a_deep_tree_with_a_hot_source_and_repeated_rows_meets_its_targets(strai
 def test_the_sample_meets_its_targets_however_it_is_partitioned(spark, strained_spark, medium_dir):
     plan = jobs.source_mix(spark, medium_dir).collect()
     assert_near_targets(plan, "size")
-    strained_spark.conf.set("spark.citeflow.skew.rowsPerShard", "1000")
-    try:
-        assert sorted(jobs.source_mix(strained_spark, medium_dir).collect()) == sorted(plan)
-    finally:
-        strained_spark.conf.set("spark.citeflow.skew.rowsPerShard", "3")
+    assert sorted(jobs.source_mix(strained_spark, medium_dir).collect()) == sorted(plan)
+
+
+def test_many_null_ids_give_the_same_mix_from_any_splits(spark):
+    def plan(splits):
+        rows = spark.range(0, 32_000, 1, splits).selectExpr(
+            "if(id % 16 = 0, id, NULL) AS doc_id", "string(id % 3) AS source", "id % 50 AS words", "id % 7 AS note"
+        )
+        return plan_mix(rows, Mix((1, 2, 3)), size="words").collect()
+
+    few = plan(2)
+    assert Counter(few) == Counter(plan(8))
+    assert_near_targets(few)
+
+
+def test_the_pairwise_rule_keeps_the_chance_of_a_very_long_document(spark):
+    rows = [(100 * source + n, str(source), 300 if n else 20_000) for source in range(300) for n in range(61)]
+    plan = plan_mix(spark.createDataFrame(rows, SIZED), Mix(share=0.4, outsize_ratio=None), size="words")
+    chances = dict(plan.groupBy("words").avg("copies").collect())
+    assert chances == pytest.approx({300: 0.4, 20_000: 0.4}, abs=0.08)
+
+
+def test_the_job_agrees_with_plain_targets_on_odd_rows(spark, tmp_path):
+    rows = odd_rows() + [(100 + n, "word " * (n * 37 % 900), "Zéc"[n % 3]) for n in range(90)]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    weights = {source: 1 + n % 3 for n, source in enumerate([*sorted(set(sizes) - {None}), None])}
+    full = {}
+    while True:
+        level = (sizes.total() - sum(full.values())) / sum(weights[source] for source in sizes.keys() - full)
+        targets = {source: level * weight for source, weight in weights.items()} | full
+        if not (above := {source: 3 * size for source, size in sizes.items() if targets[source] > 3 * size}):
+            break
+        full |= above
+
+    plan = jobs.source_mix(spark, data_folder(tmp_path, documents=documents(spark, rows))).collect()
+    expected = [(doc_id, len(words_of(text)), sizes[source], float(targets[source])) for doc_id, text, source in rows]
+    assert_same_rows([row[:4] for row in plan], expected)
+    for row in plan:
+        rate = targets[row.source] / sizes[row.source]
+        assert row.taken in (math.floor(rate) * row.size, math.ceil(rate) * row.size)
+    assert_near_targets(plan, "size")
 
 
 def test_odd_rows_are_copied_whole(spark):
