@@ -7,8 +7,9 @@ Supporting another dataset takes a new declaration and no code. Nothing is shuff
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -16,14 +17,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.llm.columns import per_text, with_fields
+from citeflow.llm import json_values
+from citeflow.llm.columns import per_row, per_text, with_fields
+from citeflow.llm.conversations import PART_TURNS, Conversations, gather
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _REMEMBERED_FINGERPRINTS = 10_000
 _FORMATTED = """struct<
-    schema_fingerprint: string, layout: string, turns: array<struct<role: string, text: string>>,
+    schema_fingerprint: string, layout: string, problem: string, turns: array<struct<role: string, text: string>>,
     formatted: string, loss_spans: array<struct<start: long, end: long>>>"""
+_READ_BACK = "struct<turns: array<struct<role: string, text: string>>, trained: array<string>>"
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,7 @@ class Layout:
     parts: tuple[Turns, ...]
     roles: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
     def required_paths(self) -> set[str]:
         """The paths that a record's schema must have."""
         return set().union(*(part.required_paths() for part in self.parts))
@@ -82,7 +87,7 @@ def _exchange(name: str, answer: str, *question: str) -> Layout:
     return Layout(name, (_SYSTEM, Turns(question, "user"), Turns((answer,), "assistant")))
 
 
-# The layouts in which chat and instruction datasets are commonly published. The first that fits wins.
+# The layouts in which chat and instruction datasets are commonly published. The first wins a tie.
 LAYOUTS = (
     Layout(
         "message_parts", (_SYSTEM, Turns(("content[].text", "content"), role_at="role", each="messages[]"))
@@ -115,50 +120,68 @@ def format_chats(
     The added columns replace any of the same name:
 
     - ``schema_fingerprint``: 16 hexadecimal digits, the same for records with the same paths;
-    - ``layout``: the one ``pinned`` to that fingerprint, or else the first whose paths are there;
+    - ``layout``: the one ``pinned`` to that fingerprint, or else one whose paths are there. Where a table
+      unites several datasets many may be, and the one with the largest share of its paths filled wins;
+    - ``problem``: why there is no layout, which is ``empty record``, ``malformed JSON`` or ``unknown layout``;
     - ``turns``: the role and text of each turn;
     - ``formatted``: each turn as ``<|im_start|>role``, a line feed, the escaped text,
       ``<|im_end|>`` and a line feed. No text can forge a marker, and ``parse`` undoes it all;
     - ``loss_spans``: from and up to which code point of it the trained roles' texts stand.
 
-    A record that is null, malformed or fits no layout stays, with a null layout and no turns; group
-    by the fingerprint to see which layouts are missing. A null role or text is empty. Records of any
-    length are formatted whole, repeated rows each appear, and an empty table gives an empty one.
+    A record with a problem stays, without turns; group by the fingerprint to see which layouts are missing.
+    A null role or text is empty, and a number stands as it is written. Records of any length and depth are
+    formatted whole, repeated rows each appear, and an empty table gives an empty one.
     """
-    selected: dict[str, Layout | None] = dict(pinned or {})
+    fitting: dict[str, list[Layout]] = {fingerprint: [layout] for fingerprint, layout in (pinned or {}).items()}
 
     def convert(content: bytes) -> tuple:
         try:
-            parsed = json.loads(content)
-            paths = field_paths(parsed)
-        except (ValueError, RecursionError):
-            parsed, paths = None, set()
+            parsed, problem = json_values.load(content.decode("utf-8-sig", errors="replace")), "unknown layout"
+        except ValueError:
+            parsed, problem = None, "malformed JSON" if content.strip() else "empty record"
+        paths, filled = json_values.field_paths(parsed)
         fingerprint = schema_fingerprint(paths)
-        if fingerprint in selected:
-            layout = selected[fingerprint]
-        else:
-            layout = next((each for each in layouts if each.required_paths() <= paths), None)
-            if len(selected) < _REMEMBERED_FINGERPRINTS:
-                selected[fingerprint] = layout
-        turns = list(layout.turns(parsed)) if layout else []
-        return fingerprint, layout and layout.name, turns, *_render(turns, trained_roles)
+        if (candidates := fitting.get(fingerprint)) is None:
+            candidates = [each for each in layouts if each.required_paths <= paths]
+            if len(fitting) < _REMEMBERED_FINGERPRINTS:
+                fitting[fingerprint] = candidates
+        if not candidates:
+            return fingerprint, None, problem, [], "", []
+        layout = max(candidates, key=lambda each: len(each.required_paths & filled) / max(len(each.required_paths), 1))
+        turns = list(layout.turns(parsed))
+        return fingerprint, layout.name, None, turns, *_render(turns, trained_roles)
 
     is_text = records.select(record).dtypes[0][1] == "string"
     as_json = record if is_text else F.to_json(record, {"ignoreNullFields": "false"})
     return with_fields(records, per_text(convert, as_json, _FORMATTED))
 
 
-def field_paths(value: Any, prefix: str = "") -> set[str]:
-    """The path of every field within a JSON value, where ``[]`` stands for the elements of a list."""
-    paths = set()
-    if isinstance(value, dict):
-        for name, inner in value.items():
-            path = f"{prefix}.{name}" if prefix else name
-            paths |= {path} | field_paths(inner, path)
-    elif isinstance(value, list):
-        for element in value:
-            paths |= field_paths(element, f"{prefix}[]")
-    return paths
+def format_turns(
+    turns: DataFrame,
+    as_record: Callable[[Column], Column] = lambda turns: F.struct(turns.alias("turns")),
+    *,
+    part_turns: int = PART_TURNS,
+) -> Conversations:
+    """Format the conversations in rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Each part becomes a record, by default in the layout ``turns``, and gets the columns of ``format_chats``.
+    The parts of a long conversation are formatted by many tasks; their texts joined in order are the whole.
+    Null turn numbers come last. For other odd rows, see ``conversations.gather``.
+    """
+
+    def formatted(parts: DataFrame) -> DataFrame:
+        return format_chats(parts.withColumn("record", as_record(F.col("turns")))).drop("record")
+
+    return gather(turns, part_turns=part_turns, nulls_first=False).transform(formatted)
+
+
+def read_back(chats: DataFrame) -> DataFrame:
+    """The rows with the ``turns``, and the ``trained`` texts under the mask, that their formatted text holds."""
+
+    def read(formatted: str, spans: list[dict]) -> tuple:
+        return parse(formatted), [unescape(formatted[span["start"] : span["end"]]) for span in spans]
+
+    return with_fields(chats, per_row(read, _READ_BACK, "formatted", "loss_spans"))
 
 
 def schema_fingerprint(paths: set[str]) -> str:
@@ -206,5 +229,5 @@ def _values_at(record: Any, path: str) -> list[Any]:
 def _text_at(holder: Any, paths: tuple[str, ...]) -> str:
     """The strings and numbers at the paths, joined. JSON can spell lone surrogates; UTF-8 cannot."""
     values = (value for path in paths for value in _values_at(holder, path))
-    texts = (str(value) for value in values if isinstance(value, (str, int, float)))
+    texts = (str(value) for value in values if isinstance(value, (str, bool)))
     return "\n\n".join(filter(None, texts)).encode(errors="replace").decode()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.llm.columns import WORD, as_column, let
+from citeflow.llm.rows import with_next
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
@@ -48,6 +49,31 @@ def with_sketches(
     return documents.withColumn("sketch", sketch(text, fraction, shingle_words))
 
 
+def fingerprint(text: Column | str, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The text's sketch, or if that is empty, one negative hash of the whole text, which no sketch holds.
+
+    So texts too short to leave a trace in their sketch are alike if they are equal, and otherwise not at all.
+    """
+    whole = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(F.coalesce(as_column(text), F.lit(""))), 1))
+    return let(
+        sketch(text, fraction, shingle_words),
+        lambda hashes: F.when(F.size(hashes) > 0, hashes).otherwise(F.array(whole)),
+    )
+
+
+def with_neighbours(documents: DataFrame, *, identifier: str = "doc_id", text: str = "text") -> DataFrame:
+    """The ``doc_id``, ``text`` and ``fingerprint`` of every document, and those of the next with ``next_``.
+
+    Neighbours are as good as unrelated, so they show what likeness comes about by chance. Documents go by
+    descending integer id and round to the first. Null ids come last, and equal ids go by their text's MD5.
+    A null text is empty, and one of any length is read whole. Repeated rows each appear, other columns are
+    ignored, and an empty table gives an empty one. Pass a stored table.
+    """
+    plain = documents.select(F.col(identifier).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    order = [F.isnull("doc_id"), F.bitwise_not("doc_id"), F.md5("text")]
+    return with_next(plain, order, {name: F.col(name) for name in plain.columns} | {"fingerprint": fingerprint("text")})
+
+
 def merge(left: Column | str, right: Column | str) -> Column:
     """The sketch of the shingles of both."""
     return F.sort_array(F.array_union(left, right))
@@ -64,10 +90,10 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
-    """The estimated Jaccard similarity of the two sets of shingles; 1 for two empty sketches."""
+    """The estimated Jaccard similarity of the two sets of shingles; null for two empty sketches."""
 
     def from_shared(shared: Column) -> Column:
-        return F.coalesce(F.try_divide(shared, F.size(left) + F.size(right) - shared), F.lit(1.0))
+        return F.try_divide(shared, F.size(left) + F.size(right) - shared)
 
     return let(F.size(F.array_intersect(left, right)), from_shared)
 

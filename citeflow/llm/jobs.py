@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.llm import (
+    chat,
     conversation_repair,
     decontamination,
+    fingerprints,
     html_extraction,
     mixing,
     packing,
@@ -23,7 +25,7 @@ from citeflow.llm import (
     simhash,
 )
 from citeflow.llm.columns import word_count
-from citeflow.llm.conversations import PART_TURNS, Digest
+from citeflow.llm.conversations import PART_TURNS, Conversations, Digest
 from citeflow.reporting import report
 
 MIX = mixing.Mix(weights=(1, 2, 3), share=1.0, max_copies=3)
@@ -62,6 +64,25 @@ SELECT doc_id, len(words) AS n_words,
 FROM split LEFT JOIN covered USING (row_no)
 """
 
+# The neighbours that ``fingerprints.with_neighbours`` finds.
+NEIGHBOURS_SQL = """
+SELECT doc_id, text, coalesce(lead(text) OVER downwards, first(text) OVER downwards) AS next_text
+FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+WINDOW downwards AS (ORDER BY doc_id DESC NULLS LAST, md5(text))
+"""
+
+# The result of ``chat_digests``, from the turns themselves instead of their formatted text.
+CHAT_DIGESTS_SQL = """
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS trained
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+    GROUP BY conv_id
+)
+"""
+
 # The result of ``benchmark_overlaps``, from all windows instead of fingerprints.
 BENCHMARK_OVERLAPS_SQL = r"""
 WITH texts AS (
@@ -109,7 +130,10 @@ def pii_key(spark: SparkSession) -> str:
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Score every document for quality, with a fifth of the ids held out to test the model on."""
+    """Score every document for quality, with a fifth of the ids held out to test the model on.
+
+    A null id is not held out, but teaches nothing either, since no label can name it.
+    """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(False))
     documents = read(spark, data_dir, "documents")
     model = quality_classifier.fit(
@@ -139,6 +163,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edit_digests(revisions: DataFrame) -> DataFrame:
+    """Say how alike each text is to its ``edited`` version and, for comparison, to the next document.
+
+    The rows are those of ``fingerprints.with_neighbours`` with that one more column, where null is empty.
+    """
+    measures = {
+        f"{name}_{other}": measure("fingerprint", f"{other}_fingerprint")
+        for name, measure in (("near", fingerprints.resemblance), ("contained_in", fingerprints.containment))
+        for other in ("edited", "next")
+    }
+    compared = revisions.withColumn("edited_fingerprint", fingerprints.fingerprint("edited")).withColumns(measures)
+    return compared.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
+        *(fingerprints.as_text(name).alias(name) for name in ("fingerprint", "edited_fingerprint")),
+        *measures,
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shard_count: int = 40) -> DataFrame:
     """Put the documents into shards of near-equal bytes, with equal texts in the same shard.
 
@@ -184,6 +228,18 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("findings").alias("n_findings"), "findings")
 
 
+def chat_digests(formatted: Conversations) -> DataFrame:
+    """Hash each conversation's turns and its text under the loss mask, as read back from ``chat.format_turns``."""
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return formatted.transform(chat.read_back).summary(
+        n_turns=F.size("turns").cast("long"),
+        turns_sha256=Digest(lines),
+        loss_chars=F.length(F.array_join("trained", "")).cast("long"),
+        loss_sha256=Digest(F.col("trained")),
+        formatted_chars=F.length("formatted").cast("long"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Tokenize all documents and pack them into sequences of 512 to 8,192 tokens."""
     return packing.pack_documents(read(spark, data_dir, "documents"), packing.Vocabulary.load(tokenizer_path))

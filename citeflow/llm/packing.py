@@ -62,6 +62,8 @@ class Vocabulary:
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
         """Read a file of ranks in tiktoken's format, by default from the folder in ``TOKENIZER_DIR``."""
+        if not (path or os.environ.get("TOKENIZER_DIR")):
+            raise ValueError("Pass the path of a vocabulary, or name its folder in TOKENIZER_DIR")
         file = Path(path or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken")
         lines = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})

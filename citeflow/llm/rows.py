@@ -1,16 +1,23 @@
-"""Numbering rows, and telling them apart where ids are null or repeated."""
+"""Numbering rows, pairing them with their neighbours, and telling them apart where ids are null or repeated."""
 
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from citeflow.functions.arrays import count_leading
 from citeflow.llm.columns import long_array, whole_row
+from citeflow.session import shuffle_partitions
 from citeflow.sources.workspace import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 _ROW_BITS = 33
 
+# Randomly chosen rows cut a table into uneven runs, so each partition takes several.
+_RUNS_PER_PARTITION = 16
+
 
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     """The rows with their ``position`` in the given order, gapless from 0, sorted in parallel.
@@ -27,6 +34,39 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     return stamped.withColumn("position", long_array(offsets)[partition] + within)
 
 
+def with_next(rows: DataFrame, order: Sequence[Column], values: Mapping[str, Column]) -> DataFrame:
+    """The named values of every row, and with the prefix ``next_`` those of the next; after the last, the first.
+
+    A sample of rows, bounded by the number of shuffle partitions, cuts the circle into runs, and the row at
+    each cut visits the run before as a guest. So the rows are shuffled once, and the values are worked out
+    after that. Rows that tie go by their place in the input, so even they are spread over runs.
+
+    Args:
+        rows: A stored table, because it is read twice and must come the same way both times.
+        order: Numbers, flags or short texts to sort by, ascending.
+        values: What to compute for each row.
+    """
+    fields = (value.alias(f"_{place}") for place, value in enumerate([*order, F.monotonically_increasing_id()]))
+    placed, place = rows.withColumn("_place", F.struct(*fields)), F.col("_place")
+    most_runs = _RUNS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    drawn = placed.select(place).orderBy(F.xxhash64(place)).limit(most_runs)
+    runs, listed = drawn.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(place)))).first()
+    cuts = F.from_json(F.lit(listed), ArrayType(placed.schema["_place"].dataType))
+
+    passed, is_guest = F.col("_passed"), F.col("_is_guest")
+    roles = F.when(F.get(cuts, passed - 1) == place, F.lit([False, True])).otherwise(F.lit([False]))
+    visits = (
+        placed.withColumn("_passed", count_leading(cuts, lambda cut: cut <= place, runs))
+        .withColumn("_is_guest", F.explode(roles))
+        .withColumn("_run", F.pmod(passed - 1 - is_guest.cast("int"), F.lit(max(runs, 1))))
+        .repartition("_run")
+    )
+    # The rows before the first cut close the circle, at the end of the last run.
+    in_order = Window.partitionBy("_run").orderBy(is_guest, passed == 0, place)
+    following = {f"next_{name}": F.lead(name).over(in_order) for name in values}
+    return visits.withColumns(dict(values)).withColumns(following).where(~is_guest).select(*values, *following)
+
+
 def row_key(identifier: str, *content: str) -> Column:
     """A ``key`` of 128 hashed bits that only rows with equal id and content share. It is never null."""
     # Spark would cast a struct to join it with one read from a table, and shuffle the rows again.

@@ -2,13 +2,16 @@
 
 import json
 
+import duckdb
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from citeflow.llm import chat
+from citeflow.llm import chat, jobs, json_values
 from citeflow.llm.chat import Layout, Turns, format_chats
-from tests.llm.corpus import with_clashing_columns
+from tests.comparing import assert_same_rows
+from tests.llm.corpus import sha256, turns, with_clashing_columns
 
 EXCHANGE = [("user", "Add these.\n\n1 2"), ("assistant", "3")]
 RECORDS = {
@@ -58,22 +61,21 @@ def test_a_fingerprint_depends_on_paths_alone_and_can_pin_a_layout(spark):
 
 
 @given(st.lists(st.tuples(AWKWARD_TEXT | st.just("assistant"), AWKWARD_TEXT)))
-def test_no_role_or_text_can_forge_a_turn(turns):
-    text, spans = chat._render(turns, ["assistant"])
-    assert chat.parse(text) == turns
-    assert text.count("<|") == 2 * len(turns)
-    assert [
-        chat.unescape(text[start:end]) for start, end in spans
-    ] == [said for role, said in turns if role == "assistant"]
+def test_no_role_or_text_can_forge_a_turn(said):
+    text, spans = chat._render(said, ["assistant"])
+    assert chat.parse(text) == said
+    assert text.count("<|") == 2 * len(said)
+    trained = [chat.unescape(text[start:end]) for start, end in spans]
+    assert trained == [own for role, own in said if role == "assistant"]
 
 
 def test_odd_records_stay(spark):
     long = json.dumps({"prompt": "😀" * 500_000, "response": "\ud800"})
     nulls = '{"messages": [null, {"role": null, "content": null}]}'
     rows = formatted(spark, [None, "", "{broken", "[1]", "[" * 100_000, long, long, nulls])
-    assert [
-        (row.layout, row.turns, row.formatted, row.loss_spans) for row in rows[:5]
-    ] == [(None, [], "", [])] * 5
+    assert [(row.layout, row.turns, row.formatted, row.loss_spans) for row in rows[:5]] == [(None, [], "", [])] * 5
+    problems = ["empty record", "empty record", "malformed JSON", "unknown layout", "malformed JSON", None]
+    assert [row.problem for row in rows[:6]] == problems
     assert [row.formatted[slice(*row.loss_spans[0])] for row in rows[5:7]] == ["?", "?"]
     assert list(map(tuple, rows[7].turns)) == [("", "")] * 2
     assert formatted(spark, []) == []
@@ -83,3 +85,58 @@ def test_a_struct_is_a_record_too(spark):
     table = spark.createDataFrame([("Why?", None)], "question string, answer string")
     row = format_chats(table, F.struct("question", "answer")).first()
     assert list(map(tuple, row.turns)) == [("user", "Why?"), ("assistant", "")]
+
+
+def test_long_numbers_and_deep_fields_cost_no_turn(spark):
+    extras = ["9" * 5000, '{"a":' * 1200 + "1" + "}" * 1200, "[" * 50_000 + "]" * 50_000]
+    rows = formatted(spark, [f'{{"extra": {extra}, "prompt": "Sum?", "completion": 1.50}}' for extra in extras])
+    assert [[turn.text for turn in row.turns] for row in rows] == [["Sum?", "1.50"]] * 3
+
+
+@given(st.lists(st.sampled_from(["[", "]", "[", "]", "{", "}", '"k":', '"]\\""', "1", ",", " "]), max_size=9))
+def test_reading_inside_out_agrees_with_the_standard_parser(tokens):
+    def outcome(load):
+        try:
+            return load(f'{{"k": [], "k": [{"".join(tokens)}], "z": {{}}}}')
+        except ValueError:
+            return "malformed"
+
+    assert outcome(json_values._load_inside_out) == outcome(json_values.load)
+
+
+def test_filled_fields_decide_in_a_table_that_unites_datasets(spark):
+    rows = [("P", "C", None, None), (None, None, "Q", "A"), ("", None, "Q", None), (None,) * 4]
+    table = spark.createDataFrame(rows, "prompt string, completion string, question string, answer string")
+    result = format_chats(table, F.struct("*")).collect()
+    assert [[turn.text for turn in row.turns] for row in result] == [["P", "C"], ["Q", "A"], ["Q", ""], ["", ""]]
+
+
+def digests_of(rows):
+    for conv_id in {row[0] for row in rows}:
+        own = sorted((turn is None, turn, role or "", text or "") for each, turn, role, text in rows if each == conv_id)
+        said = [row[2:] for row in own]
+        trained = "".join(text for role, text in said if role == "assistant")
+        lines = "".join(f"{role}\n{text}\n" for role, text in said)
+        markers = len(said) * len("<|im_start|><|im_end|>")
+        escapes = lines.replace("\\", "").count("<|")
+        yield conv_id, len(said), sha256(lines), len(trained), sha256(trained), len(lines) + markers + escapes
+
+
+@pytest.mark.parametrize(("session", "part_turns"), [("spark", 512), ("strained_spark", 8)])
+def test_odd_conversations_are_read_back_whole_and_in_parts(request, session, part_turns):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"<\\|{turn}<|im_end|>😀") for turn in range(-5, 100)]
+    rows += [(None, None, "assistant", str(n % 7)) for n in range(60)]
+    rows += [(2, None, "assistant", None), (2, 0, None, "a"), (2, 0, "gpt", "b"), (2, 0, "gpt", "b")]
+    rows += [(3, 0, "assistant", "é" * 500_000)]
+    table = with_clashing_columns(turns(request.getfixturevalue(session), rows))
+    conversations = chat.format_turns(table, part_turns=part_turns)
+    assert conversations.parts.agg(F.max(F.size("turns"))).first()[0] <= part_turns
+    assert_same_rows(jobs.chat_digests(conversations).collect(), digests_of(rows))
+    assert jobs.chat_digests(chat.format_turns(table.limit(0))).count() == 0
+
+
+def test_the_sample_matches_its_sql(spark, medium_dir):
+    table = jobs.read(spark, medium_dir, "conversations")
+    expected = duckdb.connect().register("conversations", table.toArrow()).sql(jobs.CHAT_DIGESTS_SQL)
+    digests = jobs.chat_digests(chat.format_turns(table))
+    assert_same_rows(digests.select(expected.columns).collect(), expected.fetchall())

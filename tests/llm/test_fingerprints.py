@@ -1,11 +1,16 @@
 """Threshold-scaled sketches."""
 
+import hashlib
+
+import duckdb
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from citeflow.llm import fingerprints
+from citeflow.llm import fingerprints, jobs
 from citeflow.llm.fingerprints import containment, merge, resemblance, sketch
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.comparing import assert_same_rows
+from tests.llm.corpus import documents, odd_rows, prose, sha256, with_clashing_columns, words_of
 
 
 def shingles(text):
@@ -62,5 +67,52 @@ def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
 def test_empty_texts_and_tables(spark):
     left, right = sketch("left"), sketch("right")
     measures = fingerprints.as_text(left), resemblance(left, right), containment(left, right)
-    assert tuple(pair(spark, None, " ").select(*measures).first()) == ("", 1.0, None)
+    assert tuple(pair(spark, None, " ").select(*measures).first()) == ("", None, None)
     assert fingerprints.with_sketches(documents(spark, [])).count() == 0
+
+
+def plain_fingerprint(text):
+    def chained(words):
+        value = 42
+        for word in words:
+            value = xxhash.xxh64_intdigest(word.encode(), value)
+        return value >> 1
+
+    return {value for value in map(chained, shingles(text)) if value < 2**60} or {2**64 - 1 - chained([text])}
+
+
+def test_the_digests_of_odd_and_short_texts_agree_with_plain_sets(spark):
+    short = ["the cat sat on the mat", "stock prices fell sharply today", "hello world", "hello world"]
+    rows = [*odd_rows(), *((20 + n, text, "a") for n, text in enumerate(short))]
+    in_order = sorted(
+        ((doc_id, text or "") for doc_id, text, _ in rows),
+        key=lambda row: (row[0] is None, -(row[0] or 0), hashlib.md5(row[1].encode()).hexdigest()),
+    )
+    expected = []
+    for (doc_id, text), (_, next_text) in zip(in_order, in_order[1:] + in_order[:1]):
+        own, *others = map(plain_fingerprint, (text, text[:400], next_text))
+        spelled = ("".join(f"{value:016x}" for value in sorted(hashes)) for hashes in (own, others[0]))
+        near = [len(own & other) / len(own | other) for other in others]
+        contained = [len(own & other) / len(own) for other in others]
+        expected.append((doc_id, len(text), sha256(text[:400]), *spelled, *near, *contained))
+    assert [row[6] for row in expected[:4]] == [1, 0, 0, 0]
+
+    paired = fingerprints.with_neighbours(with_clashing_columns(documents(spark, rows)))
+    assert_same_rows(jobs.edit_digests(paired.withColumn("edited", F.substring("text", 1, 400))).collect(), expected)
+    assert fingerprints.with_neighbours(documents(spark, [])).count() == 0
+
+
+def test_identical_rows_without_an_id_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = session.range(32_000).select(F.when(F.col("id") % 16 == 0, F.col("id")).alias("doc_id"))
+    paired = fingerprints.with_neighbours(table.withColumn("text", F.col("doc_id").cast("string")))
+    loads = [row[1] for row in paired.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert sum(loads) == 32_000 and max(loads) < 10_000
+    assert paired.where("text = '' and next_text != ''").select("next_text").collect() == [("31984",)]
+
+
+def test_the_neighbours_in_the_sample_match_their_sql(spark, medium_dir):
+    table = jobs.read(spark, medium_dir, "documents")
+    expected = duckdb.connect().register("documents", table.toArrow()).sql(jobs.NEIGHBOURS_SQL)
+    assert_same_rows(fingerprints.with_neighbours(table).select(expected.columns).collect(), expected.fetchall())
