@@ -3,12 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given. Null and empty texts go in the first stage,
 but every stage accepts them, as it does null and repeated ids, other columns and an empty table.
+Every stage reads very long texts whole, and packing spreads them over several sequences. Rows that tie
+are treated alike, except that of near duplicates only one stays, and that mixing takes equal rows in turn.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch --conf spark.citeflow.pii.secret=... \\
         corpus_pipeline.py hdfs:///corpus hdfs:///sequences
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +73,17 @@ def _with_text(rows: DataFrame, text: str) -> DataFrame:
     return unwrap(rows.select(row.alias("row")))
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the sequences to a folder. Unlike a trial run, this refuses to use the public key for pseudonyms."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the sequences")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    if not spark.conf.get(jobs.PII_KEY_SETTING, None):
+        parser.error(f"set {jobs.PII_KEY_SETTING} to the secret key of the pseudonyms")
+    run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
