@@ -30,7 +30,8 @@ from citeflow.sources.workspace import materialize, materialize_and_measure
 # Chances are traded as whole numbers, in this many parts per unit of size, so that none is lost.
 _PARTS = 1 << 20
 
-_MOST_BUNDLES = 4096
+# One task makes at most so many copies of a row.
+_BUNDLE = 256
 
 
 @dataclass(frozen=True)
@@ -88,22 +89,24 @@ def mix_documents(
 ) -> DataFrame:
     """The mix itself, by words: each document as often as it is taken under the rules of ``plan_mix``.
 
-    The columns stay as they are, whatever their names, and the copies are scattered. A null text has
+    The columns stay as they are, whatever their names, and the texts are shuffled once. A null text has
     no words, and a very long one is counted whole. Of rows that agree in id, source and text, one stands
     for all in the result. An empty table gives an empty one.
     """
     key = row_key(identifier, source, text)
     sizes = documents.select(key, F.col(source).alias("source"), word_count(text).alias("size"))
     members = materialize(sizes.select(_class_of(F.col("key"), F.col("source"), F.col("size"))), "sized")
-    totals = _decide(members, mix).where(F.col("copies") > 0).select(F.col("class.id").alias("key"), "copies")
-    # Each copy is a bundle of its own, unless a much repeated row has too many for one task to make.
-    bundles = F.least("copies", F.lit(_MOST_BUNDLES))
-    bundled = join_decisions(documents, key, totals).withColumn(
-        "bundle", F.explode(F.sequence(F.lit(0), bundles - 1))
+    copies = F.col("copies")
+    totals, measured = materialize_and_measure(
+        _decide(members, mix).where(copies > 0).select(F.col("class.id").alias("key"), copies), most=F.max(copies)
     )
-    in_bundle = F.floor((F.col("copies") + F.col("bundle")) / bundles)
-    scattered = bundled.repartition("key", "bundle")
-    return unwrap(scattered.select("row", F.explode(F.sequence(F.lit(1), in_bundle))))
+    taken = join_decisions(documents, key, totals)
+    if (measured["most"] or 0) > _BUNDLE:
+        starts = F.sequence(F.lit(0), copies - 1, F.lit(_BUNDLE))
+        bundles = taken.where(copies > _BUNDLE).withColumn("start", F.explode(starts)).repartition("key", "start")
+        scattered = bundles.withColumn("copies", F.least(copies - F.col("start"), F.lit(_BUNDLE))).drop("start")
+        taken = taken.where(copies <= _BUNDLE).unionByName(scattered)
+    return unwrap(taken.select("row", F.explode(F.sequence(F.lit(1), copies))))
 
 
 def _class_of(identifier: Column, source: Column, size: Column) -> Column:
