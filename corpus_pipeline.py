@@ -58,11 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder."""
+    """Apply all stages to the folder's documents. Each hands its result on through the shared folder."""
     docs = jobs.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def _with_text(rows: DataFrame, text: str) -> DataFrame:
