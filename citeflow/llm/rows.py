@@ -15,8 +15,8 @@ from citeflow.sources.workspace import materialize
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 _ROW_BITS = 33
 
-# Randomly chosen rows cut a table into uneven runs, so each partition takes several.
-_RUNS_PER_PARTITION = 16
+# With so many sampled rows between two cuts, runs differ in length by about an eighth.
+_SAMPLES_PER_RUN = 64
 
 
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -37,34 +37,38 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
 def with_next(rows: DataFrame, order: Sequence[Column], values: Mapping[str, Column]) -> DataFrame:
     """The named values of every row, and with the prefix ``next_`` those of the next; after the last, the first.
 
-    A sample of rows, bounded by the number of shuffle partitions, cuts the circle into runs, and the row at
-    each cut visits the run before as a guest. So the rows are shuffled once, and the values are worked out
-    after that. Rows that tie go by their place in the input, so even they are spread over runs.
+    Sampled rows cut the circle into about one run per shuffle partition, and the row at each cut also visits
+    the run before as a guest. So the rows are shuffled once, and the values are worked out after that.
 
     Args:
-        rows: A stored table, because it is read twice and must come the same way both times.
-        order: Numbers, flags or short texts to sort by, ascending.
+        rows: A stored table, because it is read more than once.
+        order: Numbers, flags or short texts to sort by, ascending. Rows that tie must have the same values.
+            If they are so many that several cuts fall among them, they are dealt over all those runs.
         values: What to compute for each row.
     """
-    fields = (value.alias(f"_{place}") for place, value in enumerate([*order, F.monotonically_increasing_id()]))
-    placed, place = rows.withColumn("_place", F.struct(*fields)), F.col("_place")
-    most_runs = _RUNS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    drawn = placed.select(place).orderBy(F.xxhash64(place)).limit(most_runs)
-    runs, listed = drawn.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(place)))).first()
+    placed = rows.withColumn("_place", F.struct(*(value.alias(f"_{rank}") for rank, value in enumerate(order))))
+    fraction = _SAMPLES_PER_RUN * shuffle_partitions(rows.sparkSession) / max(rows.count(), 1)
+    sample, place = materialize(placed.sample(min(fraction, 1.0), seed=0), "cuts"), F.col("_place")
+    spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, rank: rank % _SAMPLES_PER_RUN == 0)
+    runs, listed = sample.agg(F.greatest(F.size(spaced), F.lit(1)), F.to_json(spaced)).first()
     cuts = F.from_json(F.lit(listed), ArrayType(placed.schema["_place"].dataType))
-
-    passed, is_guest = F.col("_passed"), F.col("_is_guest")
-    roles = F.when(F.get(cuts, passed - 1) == place, F.lit([False, True])).otherwise(F.lit([False]))
-    visits = (
-        placed.withColumn("_passed", count_leading(cuts, lambda cut: cut <= place, runs))
-        .withColumn("_is_guest", F.explode(roles))
-        .withColumn("_run", F.pmod(passed - 1 - is_guest.cast("int"), F.lit(max(runs, 1))))
-        .repartition("_run")
-    )
-    # The rows before the first cut close the circle, at the end of the last run.
-    in_order = Window.partitionBy("_run").orderBy(is_guest, passed == 0, place)
+    counts = {
+        "_before": count_leading(cuts, lambda cut: cut < place, runs),
+        "_reached": count_leading(cuts, lambda cut: cut <= place, runs),
+    }
+
+    before, reached = F.col("_before"), F.col("_reached")
+    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.greatest(reached - before, F.lit(1)))
+    members = placed.withColumns(counts).withColumns({"_next_cut": reached - lot, "_is_guest": F.lit(False)})
+    at_cuts = sample.withColumns(counts).where(before < reached).dropDuplicates(["_before"])
+    guests = at_cuts.withColumns({"_next_cut": F.explode(F.sequence(before, reached - 1)), "_is_guest": F.lit(True)})
+    visits = members.union(guests).withColumn("_run", F.pmod("_next_cut", F.lit(runs)).cast("int"))
+
+    # The rows before the first cut close the circle, after those that follow the last.
+    in_order = Window.partitionBy("_run").orderBy("_is_guest", reached == 0, place)
     following = {f"next_{name}": F.lead(name).over(in_order) for name in values}
-    return visits.withColumns(dict(values)).withColumns(following).where(~is_guest).select(*values, *following)
+    paired = visits.repartitionById(runs, "_run").withColumns(dict(values)).withColumns(following)
+    return paired.where(~F.col("_is_guest")).select(*values, *following)
 
 
 def row_key(identifier: str, *content: str) -> Column:
