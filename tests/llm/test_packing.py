@@ -8,7 +8,7 @@ import tiktoken
 
 from citeflow.llm import jobs
 from citeflow.llm.packing import Packing, Vocabulary, attention_costs, best_fit, pack_documents
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import data_folder, documents, odd_rows, with_clashing_columns
 
 # A made-up vocabulary with one token per byte, so that 256 ends a document.
 BYTES = Vocabulary({bytes([value]): value for value in range(256)})
@@ -88,6 +88,12 @@ def test_the_sample_is_packed_with_little_padding(spark, small_dir):
     assert sum(row.n_tokens for row in sequences) > 0.98 * sum(row.capacity for row in sequences)
 
 
+def test_the_job_on_odd_rows(spark, tmp_path):
+    sequences = jobs.packed_sequences(spark, data_folder(tmp_path, documents=documents(spark, odd_rows())))
+    encode = plain_encoder()
+    assert pieces_of(sequences.collect()) == cut([(doc_id, encode(text or "")) for doc_id, text, _ in odd_rows()], 8192)
+
+
 def test_awkward_white_space_and_control_strings_are_tokenized_as_plain_text(spark):
     draw, encode = random.Random(6), plain_encoder()
     marks = [" ", " ", " ", "\n", "\t", " ", " ", "\x1c", "'s", "'", "é", "word", "12", "!", "<|endoftext|>"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citeflow.llm import components, jobs, simhash
 from citeflow.llm.simhash import SimHash, block_masks, drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpus import data_folder, documents, odd_rows, prose, with_clashing_columns, words_of
 
 UNSIGNED = 2**64 - 1
 
@@ -61,6 +61,12 @@ def test_the_sample_equals_a_comparison_of_all_pairs(spark, small_dir):
     assert_same_rows(jobs.simhash_groups(spark, small_dir).collect(), expected)
 
 
+def test_the_job_on_odd_rows(spark, tmp_path):
+    data_dir = data_folder(tmp_path, documents=documents(spark, odd_rows()))
+    expected = [(own, f"{fingerprint:016x}", first) for own, fingerprint, first in all_pairs_groups(odd_rows())]
+    assert_same_rows(jobs.simhash_groups(spark, data_dir).collect(), expected)
+
+
 @pytest.mark.parametrize("method", [SimHash(), SimHash(tile_size=8, chance_bucket_size=0.001)])
 def test_crowded_buckets_and_odd_rows_lose_no_link(strained_spark, method):
     rows = [*odd_rows(), *near_copies(200), *((n, prose(77, 300), "a") for n in range(500, 600))]
