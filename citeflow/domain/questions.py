@@ -92,11 +92,8 @@ def plate_payers(automobiles: DataFrame, people: DataFrame) -> DataFrame:
     """Who is charged for each plate: the owner's id and name, and in how many ``copies``."""
     vehicles = automobiles.groupBy("license_plate", "person_id").agg(F.count("*").alias("vehicles"))
     names = people.groupBy(F.col("id").alias("person_id"), *NAME).agg(F.count("*").alias("people"))
-    owned = skew_safe_join(
-        vehicles, names, "person_id", left_hot=HotKeys(
-            automobiles, "person_id"
-        ), right_hot=HotKeys(people, "id")
-    )
+    hot_owners, hot_ids = HotKeys(automobiles, "person_id"), HotKeys(people, "id")
+    owned = skew_safe_join(vehicles, names, "person_id", left_hot=hot_owners, right_hot=hot_ids)
     return owned.select("license_plate", *OWNER, (F.col("vehicles") * F.col("people")).alias("copies"))
 
 

@@ -44,9 +44,7 @@ def with_recovered_times(tickets: DataFrame, policy: Policy) -> DataFrame:
     if not policy.time_formats:
         return tickets
     recovered = F.when(times.is_readable(TIME), F.col(TIME)).otherwise(F.coalesce("iso_time", TIME))
-    return with_iso_time(
-        tickets, TIME, policy.time_formats
-    ).withColumn(TIME, recovered).select(tickets.columns)
+    return with_iso_time(tickets, TIME, policy.time_formats).withColumn(TIME, recovered).select(tickets.columns)
 
 
 def with_issue_time(tickets: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ which needs one pass over the data per step. All vectors are DataFrames; only th
 leave the executors.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.hot_keys import HotKeys
-from citeflow.operators.joins import skew_safe_join
+from citeflow.operators.joins import laid_out, skew_safe_join
 from citeflow.sources.workspace import materialize, materialize_and_measure
 
 
@@ -31,7 +32,16 @@ def crossed_effects(
     if penalty <= 0:
         raise ValueError("The penalty must be positive")
     cells = _with_partner_weights(materialize(cells), penalty)
-    return _solve(cells, penalty, tolerance, max_steps)
+    with (
+        laid_out(cells.select("subject", "partner", "share"), "subject") as by_subject,
+        laid_out(cells.select("subject", "partner", "n"), "partner") as by_partner,
+    ):
+
+        def absorbed(vector: DataFrame) -> DataFrame:
+            means = by_subject(vector).groupBy("partner").agg(F.expr("sum(share * value) AS value"))
+            return by_partner(means).groupBy("subject").agg(F.expr("sum(n * value) AS value"))
+
+        return _solve(cells, absorbed, penalty, tolerance, max_steps)
 
 
 def _with_partner_weights(cells: DataFrame, penalty: float) -> DataFrame:
@@ -45,8 +55,16 @@ def _with_partner_weights(cells: DataFrame, penalty: float) -> DataFrame:
     return materialize(joined.select("subject", "partner", "n", share.alias("share"), rest.alias("y")))
 
 
-def _solve(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -> DataFrame:
-    hot = {key: HotKeys(cells, key) for key in ("subject", "partner")}
+def _solve(
+    cells: DataFrame, absorbed: Callable[[DataFrame], DataFrame], penalty: float, tolerance: float, max_steps: int
+) -> DataFrame:
+    """The effects, given how much of any ``value`` per subject is ``absorbed`` by the partners."""
+
+    def with_image(state: DataFrame) -> DataFrame:
+        """Add ``image``: the system's matrix times the column ``scaled``."""
+        taken = absorbed(state.select("subject", F.col("scaled").alias("value")))
+        image = F.col("weight") * F.col("scaled") - F.col("value")
+        return state.join(taken, "subject").withColumn("image", image).drop("value")
 
     def total(values: Column) -> Column:
         return F.sum(values) + penalty
@@ -66,7 +84,7 @@ def _solve(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -
     alpha = gamma = None
     for _ in range(max_steps):
         state, sums = materialize_and_measure(
-            _with_image(state.withColumn("scaled", scaled), cells, hot),
+            with_image(state.withColumn("scaled", scaled)),
             gamma=F.sum(F.col("residual") * F.col("scaled")),
             delta=F.sum(F.col("image") * F.col("scaled")),
             error=F.max(F.abs("residual") / F.col("margin")),
@@ -87,17 +105,3 @@ def _solve(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -
             }
         )
     raise RuntimeError(f"The effects have not converged after {max_steps} steps")
-
-
-def _with_image(state: DataFrame, cells: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
-    """Add ``image``: the system's matrix times the column ``scaled``."""
-
-    def pass_over(vector: DataFrame, source: str, target: str, weight: str) -> DataFrame:
-        weights = cells.select(source, target, weight)
-        joined = skew_safe_join(weights, vector, source, left_hot=hot[source])
-        return joined.groupBy(target).agg(F.sum(F.col(weight) * F.col("value")).alias("value"))
-
-    vector = state.select("subject", F.col("scaled").alias("value"))
-    absorbed = pass_over(pass_over(vector, "subject", "partner", "share"), "partner", "subject", "n")
-    image = F.col("weight") * F.col("scaled") - F.col("value")
-    return state.join(absorbed, "subject").withColumn("image", image).drop("value")

@@ -56,6 +56,8 @@ class HotKeys:
 
     def shard_count(self, *keys: str) -> Column:
         """The number of shards of the key in these columns, which is 1 unless it is hot."""
+        if not self.shards:
+            return F.lit(1)
         by_hash = F.create_map(*map(F.lit, chain.from_iterable(self.shards.items())))
         return F.when(self.includes(*keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
 

@@ -6,13 +6,14 @@ keys are salted here instead.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators.hot_keys import HotKeys
-from citeflow.session import broadcast_threshold, estimated_bytes
+from citeflow.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 from citeflow.sources.workspace import materialize
 
 
@@ -74,13 +75,39 @@ def skew_safe_join(
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
+@contextmanager
+def laid_out(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins a stored table to any side with few rows per key, without shuffling it each time.
+
+    The table is salted, partitioned and sorted once, and kept that way until the block ends. Spark makes a
+    lost partition again from the table.
+    """
+    if fits_broadcast(rows):
+        yield lambda other: rows.join(other, key)
+        return
+    shards, keys = HotKeys(rows, key).shard_count(key), [key, "_shard"]
+    dealt = _dealt(rows, shards, "_shard").repartition(shuffle_partitions(rows.sparkSession), *keys)
+    kept = dealt.sortWithinPartitions(*keys).persist()
+    try:
+        # Spark knows how a cached table is laid out only once it has been computed.
+        kept.count()
+        yield lambda other: kept.join(_copied(other, shards, "_shard"), keys).drop("_shard")
+    finally:
+        kept.unpersist()
+
+
 def _salt(dealt: DataFrame, copied: DataFrame, shards: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     """Put each row of one side in one of its key's shards, and each of the other in all of them."""
+    return _dealt(dealt, shards, salt), _copied(copied, shards, salt)
+
+
+def _dealt(rows: DataFrame, shards: Column, salt: str) -> DataFrame:
     # The partition number separates identical rows. Unlike a random salt, it puts a row in the
     # same shard again when a lost task is recomputed.
-    hashable = [name for name, data_type in dealt.dtypes if not re.search("map<|variant", data_type)]
+    hashable = [name for name, data_type in rows.dtypes if not re.search("map<|variant", data_type)]
     lot = F.hash(*hashable).cast("long") + F.spark_partition_id()
-    return (
-        dealt.withColumn(salt, F.pmod(lot, shards).cast("int")),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), shards - 1))),
-    )
+    return rows.withColumn(salt, F.pmod(lot, shards).cast("int"))
+
+
+def _copied(rows: DataFrame, shards: Column, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), shards - 1)))

@@ -187,21 +187,13 @@ def recover_ticket_times(
     how many tickets each format read, and shows five. To have all jobs read times this way, put the
     formats into the policy.
     """
-    read = with_iso_time(
-        Dataset(spark, data_dir).tickets, "ticket_time", formats
-    ).withColumn("written", F.col("ticket_time"))
+    delivered = Dataset(spark, data_dir).tickets
+    read = with_iso_time(delivered, "ticket_time", formats).withColumn("written", F.col("ticket_time"))
     # An unread time stays a time that is there, but one that no rule can read.
     as_read = read.withColumn("ticket_time", F.coalesce("iso_time", F.when(F.isnotnull("written"), "")))
-    recovered = materialize(
-        tickets.checked(as_read, policy).select(
-            "id", F.col("written").alias(
-                "ticket_time"
-            ), "time_format", "issued_at", *year_and_month("issued_on"), "is_valid"
-        )
-    )
-    per_format = recovered.groupBy(
-        F.coalesce("time_format", F.lit("unreadable")).alias("time_format")
-    ).count()
+    columns = "id", F.col("written").alias("ticket_time"), "time_format", "issued_at", *year_and_month("issued_on")
+    recovered = materialize(tickets.checked(as_read, policy).select(*columns, "is_valid"))
+    per_format = recovered.groupBy(F.coalesce("time_format", F.lit("unreadable")).alias("time_format")).count()
     examples = recovered.orderBy(*map(F.asc_nulls_last, recovered.columns)).limit(5)
     report_tables(
         {"time_formats": per_format.orderBy("time_format"), "validated_tickets": examples.drop("issued_at")}

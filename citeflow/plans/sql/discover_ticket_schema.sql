@@ -2,7 +2,8 @@ WITH RECURSIVE nodes(file_name, path, node) AS (
     SELECT file_name, '', content::JSON
     FROM ticket_files SEMI JOIN (SELECT * FROM ticket_documents WHERE is_input AND is_object) USING (file_name)
     UNION ALL
-    SELECT file_name, parent.path || if(json_type(node) = 'ARRAY', '[]', '.' || child.key), coalesce(child.value, 'null')
+    SELECT file_name, parent.path || if(json_type(node) = 'ARRAY', '[]', '.' || child.key),
+        coalesce(child.value, 'null')
     FROM nodes parent, json_each(node) child WHERE json_type(node) IN ('ARRAY', 'OBJECT')
 ), typed AS (
     SELECT file_name, path[2:] AS path,
@@ -19,7 +20,8 @@ WITH RECURSIVE nodes(file_name, path, node) AS (
         ('speeding_tickets[].ticket_time', 'string'), ('speeding_tickets[].work_zone_ind', 'boolean')
 )
 SELECT path, json_type,
-    CASE WHEN expected IS NULL THEN 'undeclared' WHEN json_type IN ('null', expected) THEN 'ok' ELSE 'mistyped' END AS status,
+    CASE WHEN expected IS NULL THEN 'undeclared'
+         WHEN json_type IN ('null', expected) THEN 'ok' ELSE 'mistyped' END AS status,
     count(*) AS occurrences, count(DISTINCT file_name) AS files, min(file_name) AS first_file
 FROM typed LEFT JOIN declared USING (path)
 GROUP BY ALL

@@ -34,10 +34,8 @@ def build_ticket_warehouse(
     superseded and quarantined ones, and fails if they do not add up.
     """
     output_dir = output_dir or new_folder(spark, "build_ticket_warehouse")
-    offered = dict(zip(_KEYS, materialize_all(**_offered(spark, data_dir))))
-    newest = dict(
-        zip(_KEYS, materialize_all(**{name: _newest(rows, _KEYS[name]) for name, rows in offered.items()}))
-    )
+    offered = _offered(spark, data_dir)
+    newest = dict(zip(_KEYS, materialize_all(**{name: _newest(rows, _KEYS[name]) for name, rows in offered.items()})))
     checked = tickets.checked(newest["tickets"], policy)
     rejects = [
         _rejects(name, rows.where(F.isnull(_KEYS[name])), F.lit(f"Missing {_KEYS[name]}"))
@@ -56,17 +54,20 @@ def build_ticket_warehouse(
 
 
 def _offered(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All rows of each kind, with the struct ``origin`` by which later ones sort higher."""
+    """All rows of each kind, with the struct ``origin`` by which later ones sort higher.
+
+    They are read more than once, so those that must be parsed are stored first.
+    """
+    filed_tickets, filed_people, filed_vehicles = materialize_all(
+        tickets=ticket_json.read_tickets(spark, data_dir),
+        people=people_csv.read_people(spark, data_dir),
+        vehicles=automobile_xml.read_automobiles(spark, data_dir),
+    )
+    batched = ticket_json.flatten(read_table(spark, data_dir, "ticket_batches"), "delivered_at")
     sources = {
-        "tickets": [
-            read_table(spark, data_dir, "tickets"),
-            ticket_json.flatten(read_table(spark, data_dir, "ticket_batches"), "delivered_at"),
-            ticket_json.read_tickets(spark, data_dir),
-        ],
-        "people": [read_table(spark, data_dir, "people"), people_csv.read_people(spark, data_dir)],
-        "vehicles": [
-            read_table(spark, data_dir, "automobiles"), automobile_xml.read_automobiles(spark, data_dir)
-        ],
+        "tickets": [read_table(spark, data_dir, "tickets"), batched, filed_tickets],
+        "people": [read_table(spark, data_dir, "people"), filed_people],
+        "vehicles": [read_table(spark, data_dir, "automobiles"), filed_vehicles],
     }
     offered = {}
     for name, parts in sources.items():

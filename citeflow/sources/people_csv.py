@@ -114,9 +114,9 @@ def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     small = PEOPLE_FILES.read_small(spark, data_dir)
     if (lines := PEOPLE_FILES.read_large(spark, data_dir, "\n")) is None:
         return small
-    line_number = F.row_number().over(Window.partitionBy("file_name").orderBy("serial"))
-    opening = lines.where(F.col("split") == 0).withColumn("serial", line_number).where(F.col("serial") > 1)
-    data = opening.union(lines.where(F.col("split") > 0))
+    # One scan serves all splits, because a second might cut the files elsewhere if executors have come or gone.
+    line_number = F.row_number().over(Window.partitionBy("file_name", "split").orderBy("serial"))
+    data = lines.withColumn("line_number", line_number).where("split > 0 OR line_number > 1")
     return small.union(data.select("file_name", F.concat(F.lit("\n"), "content", F.lit("\n"))))
 
 

@@ -88,8 +88,9 @@ def test_csv_columns_get_the_same_types_on_request(strained_spark, tmp_path):
 
 def test_data_mistaken_for_a_header_is_refused(spark, tmp_path):
     content = "|".join(map(str, range(10_001))) + "\n1"
+    data_dir = write_tables(tmp_path, people_files=raw_files({"1_people_1.csv": content}))
     with pytest.raises(ValueError, match="more than 10000 columns"):
-        ingest.load_registers_by_header(spark, write_tables(tmp_path, people_files=raw_files({"1_people_1.csv": content})))
+        ingest.load_registers_by_header(spark, data_dir)
 
 
 def test_every_path_and_type_is_counted_and_held_against_the_schema(spark, tmp_path):
