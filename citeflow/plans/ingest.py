@@ -1,6 +1,6 @@
 """Loading the raw files, and auditing what a lenient load would hide."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
@@ -126,7 +126,7 @@ def salvage_ticket_files(
     all elements of the file's array from 1, though only objects give rows.
     """
     output_dir = output_dir or new_folder(spark, "salvage_ticket_files")
-    salvaged = checked(ticket_salvage.salvage_tickets(TICKET_FILES.read(spark, data_dir)), policy)
+    salvaged = checked(ticket_salvage.salvage_tickets(spark, data_dir), policy)
     columns = "file_name", "position", *TICKET_FIELDS, "is_valid"
     return publish(salvaged.select(*columns), f"{output_dir}/salvaged_tickets")
 
@@ -137,16 +137,19 @@ def discover_ticket_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``status`` is ``undeclared`` where the load ignores the values, ``mistyped`` where they are neither
     null nor of the declared type, and otherwise ``ok``. ``first_file`` is where to look for an example.
     """
-    documents = TICKET_FILES.read(spark, data_dir).where(ticket_json.is_one_object(F.col("content")))
-    found = (
-        documents.withColumn("counts", json_paths.path_counts(F.col("content")))
-        .select("file_name", F.inline("counts"))
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("files"),
-            F.min("file_name").alias("first_file"),
-        )
+
+    def counted(documents: DataFrame, is_continued: Column) -> DataFrame:
+        counts = json_paths.path_counts(F.col("content"), is_continued)
+        return documents.withColumn("counts", counts).select("file_name", F.inline("counts"))
+
+    small, large = ticket_json.read_documents(spark, data_dir)
+    occurrences = F.sum("occurrences").alias("occurrences")
+    per_file = counted(small.where(ticket_json.is_one_object(F.col("content"))), F.lit(False))
+    if large is not None:
+        per_part = counted(large.where("is_whole"), F.col("part") > 0)
+        per_file = per_file.union(per_part.groupBy("file_name", "path", "json_type").agg(occurrences))
+    found = per_file.groupBy("path", "json_type").agg(
+        occurrences, F.count("*").alias("files"), F.min("file_name").alias("first_file")
     )
     paths, types = zip(*json_paths.declared_types(TICKET_DOCUMENT))
     declared = F.map_from_arrays(F.lit(list(paths)), F.lit(list(types)))[F.col("path")]

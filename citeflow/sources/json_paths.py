@@ -28,14 +28,15 @@ _TYPE_BY_START = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f
 _TYPE_BY_SPARK_NAME = {"struct": "object", "long": "integer", "double": "number"}
 
 
-def path_counts(document: Column) -> Column:
+def path_counts(document: Column, is_continued: Column) -> Column:
     """The ``occurrences`` of each ``path`` and ``json_type`` below the root of a well-formed object.
 
-    A number is an ``integer`` if it is written without fraction or exponent and fits 64 bits.
+    A number is an ``integer`` if it is written without fraction or exponent and fits 64 bits. In a part that
+    is continued from an earlier one, the array that it opens again does not count.
     """
     returns = "array<struct<path: string, json_type: string, occurrences: long>>"
     # The walk is pure. The mark keeps Spark from running it again to see whether its result is empty.
-    return F.udf(_count_paths, returns, useArrow=True).asNondeterministic()(document)
+    return F.udf(_count_paths, returns, useArrow=True).asNondeterministic()(document, is_continued)
 
 
 def declared_types(data_type: DataType, path: str = "") -> Iterator[tuple[str, str]]:
@@ -49,7 +50,7 @@ def declared_types(data_type: DataType, path: str = "") -> Iterator[tuple[str, s
             yield from declared_types(field.dataType, f"{path}.{field.name}" if path else field.name)
 
 
-def _count_paths(document: str) -> list[tuple[str, str, int]]:
+def _count_paths(document: str, is_continued: bool) -> list[tuple[str, str, int]]:
     counts, enclosing, path = Counter(), [], ""
     for token in _TOKEN.finditer(document):
         start = token[0][0]
@@ -65,7 +66,9 @@ def _count_paths(document: str) -> list[tuple[str, str, int]]:
             if start in "[{":
                 enclosing.append(path)
                 path += "[]"
-    return [(path[1:], json_type, count) for (path, json_type), count in counts.items() if path]
+    # The first value met is the root, and the second the array that a continued part opens again.
+    counts.subtract(list(counts)[: 1 + is_continued])
+    return [(path[1:], json_type, count) for (path, json_type), count in counts.items() if count]
 
 
 def _number_type(number: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from citeflow.schemas import TICKET, TICKET_DOCUMENT
+from citeflow.sources import json_parts
 from citeflow.sources.raw_files import TICKET_FILES
 
 ARRAY_FIELD = TICKET_DOCUMENT.names[0]
@@ -64,7 +65,13 @@ def parse_tickets(files: DataFrame) -> DataFrame:
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets of all ticket files in a data folder, each with its ``file_name``."""
-    return parse_tickets(TICKET_FILES.read(spark, data_dir))
+    small, large = read_documents(spark, data_dir)
+    return parse_tickets(small if large is None else small.union(large.where("is_whole").select(small.columns)))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
+    """The small ticket files, and the parts of any large ones as ``json_parts.read_parts`` gives them."""
+    return TICKET_FILES.read_small(spark, data_dir), json_parts.read_parts(spark, data_dir, TICKET_FILES, is_one_object)
 
 
 def _is_read_whole(content: Column) -> Column:

@@ -7,31 +7,43 @@ parser as any whole file. So a salvaged ticket reads exactly as it would have wi
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from citeflow.sources import ticket_json
-
-# Each match runs from the end of the one before to the next bracket that is not within a string.
-_UP_TO_A_BRACKET = r'\G(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]'
-
-# Between two tickets, the document and its array are open.
-_TICKET_DEPTH = 2
+from citeflow.sources.json_parts import CLOSING, ELEMENT_DEPTH, bracket_steps
+from citeflow.sources.workspace import materialize
 
 # A key that no file can hold.
 _OBJECT_KEY = f"object_{uuid.uuid4().hex}"
 
 
-def salvage_tickets(files: DataFrame) -> DataFrame:
+def salvage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name``, ``position`` in the array from 1, and the fields of each complete ticket object.
 
-    Whole files give no rows, and neither do blank ones or those with other damage before the cut.
+    Whole and blank files give no rows, and neither does a small file, or part of a large one, with other damage.
     """
-    content = F.col("content")
-    steps = F.regexp_extract_all(content, F.lit(_UP_TO_A_BRACKET), 0)
-    damaged = _with(files.where(~ticket_json.is_one_object(content)), steps=steps).drop("content")
-    cut = _with(damaged, cut=_last_clean_cut(F.col("steps")))
+    small, large = ticket_json.read_documents(spark, data_dir)
+    unfinished = small.where(~ticket_json.is_one_object(F.col("content"))).withColumn("passed", F.lit(0))
+    if large is not None:
+        unfinished = unfinished.union(_as_cut_off(large.where(~F.col("is_whole"))))
+    return _complete_objects(unfinished)
+
+
+def _as_cut_off(parts: DataFrame) -> DataFrame:
+    """The parts of large files as unfinished documents, each with the number of elements ``passed`` before it."""
+    content, is_last = F.col("content"), F.col("is_last")
+    sizes = parts.select("file_name", "part", F.array_size(ticket_json.ticket_array(content)).alias("size"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(sizes.withColumn("passed", F.zeroifnull(F.sum("size").over(earlier))))
+    reopened = F.when(is_last, content).otherwise(F.left(content, F.length(content) - len(CLOSING)))
+    return parts.join(offsets, ["file_name", "part"]).select("file_name", reopened, "passed")
+
+
+def _complete_objects(unfinished: DataFrame) -> DataFrame:
+    stepped = _with(unfinished, steps=bracket_steps(F.col("content"))).drop("content")
+    cut = _with(stepped, cut=_last_clean_cut(F.col("steps")))
 
     def closed(all_steps: Column) -> Column:
         return F.concat(F.array_join(F.slice(all_steps, 1, F.col("cut.kept")), ""), F.col("cut.ending"))
@@ -41,9 +53,9 @@ def salvage_tickets(files: DataFrame) -> DataFrame:
     marks = ticket_json.ticket_array(F.col("marked"), StructType().add(_OBJECT_KEY, BooleanType()))
     elements = F.arrays_zip(ticket_json.ticket_array(F.col("plain")).alias("ticket"), marks.alias("mark"))
     return (
-        mended.select("file_name", F.posexplode(elements))
+        mended.select("file_name", "passed", F.posexplode(elements))
         .where(F.col("col.mark")[_OBJECT_KEY])
-        .selectExpr("file_name", "pos + 1L AS position", "col.ticket.*")
+        .selectExpr("file_name", "passed + pos + 1L AS position", "col.ticket.*")
     )
 
 
@@ -59,11 +71,9 @@ def _last_clean_cut(steps: Column) -> Column:
         opens = bracket.isin("[", "{")
         depth = state["depth"] + F.when(opens, 1).otherwise(-1)
         # Only the outer brackets are ever closed, so the deeper ones need just be counted.
-        closers = (
-            F.when(opens & (depth <= _TICKET_DEPTH), F.concat(F.translate(bracket, "[{", "]}"), state["closers"]))
-            .otherwise(F.right(state["closers"], depth))
-        )
-        is_clean = ~opens & (depth <= _TICKET_DEPTH)
+        is_outer, pushed = depth <= ELEMENT_DEPTH, F.concat(F.translate(bracket, "[{", "]}"), state["closers"])
+        closers = F.when(opens & is_outer, pushed).otherwise(F.right(state["closers"], depth))
+        is_clean = ~opens & is_outer
         return F.struct(
             (state["seen"] + 1).alias("seen"),
             depth.alias("depth"),

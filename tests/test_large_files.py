@@ -1,5 +1,6 @@
 """Files that span many tasks give what they give when read whole. All of them are made up, some with damage."""
 
+import json
 import random
 from itertools import accumulate
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeflow.operators.scans import entry_states
 from citeflow.plans import ingest
-from citeflow.sources import numbering, people_csv
+from citeflow.sources import json_parts, numbering, people_csv, ticket_json
 from citeflow.sources.automobile_xml import VEHICLES
 from tests.building import raw_files, write_folder, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -49,6 +50,18 @@ def automobile_file(seed, count):
     return "<automobiles>" + "".join(draw.choice(kinds).format(number) for number in range(count))
 
 
+def ticket_file(seed, indent):
+    draw = random.Random(seed)
+
+    def elements(count):
+        odd = [None, 7, "}, {", [{}, {}], {}, {"id": '\\"}, {"é\\'}, {"id": "deep", "device": [{"a": 1}, {"a": 2.5}]}]
+        return [draw.choice([*odd, *[{"id": str(n), "speed_limit": n}] * 9]) for n in range(count)]
+
+    decoy = {"speeding_tickets": elements(30)}
+    document = {"notices": elements(60), "meta": decoy, "speeding_tickets": elements(300), "later": elements(60)}
+    return json.dumps(document, indent=indent, ensure_ascii=False)
+
+
 @pytest.fixture(scope="module")
 def deliveries(tmp_path_factory):
     """The same files in a folder and in their archives."""
@@ -65,8 +78,16 @@ def deliveries(tmp_path_factory):
         "2_automobiles_2.xml": automobile_file(2, 200).removeprefix("<automobiles>") + "<!-- <automobile/>",
         "3_automobiles_3.xml": automobile_file(3, 5),
     }
-    archives = {"people_files": raw_files(people), "automobile_files": raw_files(automobiles)}
-    folder = write_folder(tmp_path_factory.mktemp("folder"), people | automobiles)
+    tickets = {
+        "speeding_tickets_1.json": ticket_file(1, None),
+        "speeding_tickets_2.json": ticket_file(2, 1),
+        "speeding_tickets_3.json": ticket_file(3, None)[:8000],
+        "speeding_tickets_4.json": ticket_file(4, None)[:-1],
+        "speeding_tickets_5.json": '{"speeding_tickets": [{"id": "small"}]}',
+    }
+    files = {"people_files": people, "automobile_files": automobiles, "ticket_files": tickets}
+    archives = {name: raw_files(contents) for name, contents in files.items()}
+    folder = write_folder(tmp_path_factory.mktemp("folder"), people | automobiles | tickets)
     return folder, write_tables(tmp_path_factory.mktemp("archive"), **archives)
 
 
@@ -78,10 +99,14 @@ def deliveries(tmp_path_factory):
         ingest.load_people_csv,
         ingest.load_automobiles_xml,
         ingest.load_registers_by_header,
+        ingest.load_tickets_json,
+        ingest.salvage_ticket_files,
+        ingest.discover_ticket_schema,
     ],
 )
 def test_split_files_give_the_rows_of_their_archive(spark, splitting, deliveries, job, monkeypatch):
     monkeypatch.setattr(numbering, "_STRETCH", 64)
+    monkeypatch.setattr(json_parts, "_ELEMENTS_PER_PART", 7)
     folder, archive = deliveries
     assert_same_rows(rows_of(job(splitting, folder)), rows_of(job(spark, archive)))
 
@@ -112,6 +137,14 @@ def test_no_row_grows_with_a_comment_or_a_section_that_never_ends(splitting, tmp
     assert sum(map(len, elements)) == 501
 
 
+def test_a_ticket_file_comes_in_small_parts_and_damage_in_one_spoils_it(splitting, tmp_path):
+    whole = json.dumps({"speeding_tickets": [{"id": f"{n:05d}"} for n in range(30_000)]})
+    contents = {"speeding_tickets_1.json": whole, "speeding_tickets_2.json": whole.replace('"01234"', "oops")}
+    _, parts = ticket_json.read_documents(splitting, write_folder(tmp_path, contents))
+    per_file = parts.groupBy("file_name", "is_whole").agg(F.count("*"), F.max(F.length("content")) < 20_000)
+    assert sorted(rows_of(per_file)) == [(name, text is whole, 30, True) for name, text in contents.items()]
+
+
 @pytest.mark.parametrize("fan_in", [5, 1024])
 def test_the_parallel_scan_agrees_with_a_plain_run(spark, fan_in):
     draw, steps, expected = random.Random(5), [], []
