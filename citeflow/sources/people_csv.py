@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import clean_column_name
@@ -37,7 +37,8 @@ def header_names(content: Column) -> Column:
 
 def data_lines(content: Column) -> Column:
     """The non-blank lines after the header. Lines end in LF or CRLF."""
-    lines = F.split(content, r"\r?\n")
+    # Splitting at a pattern rather than at one character would compile it again for every row.
+    lines = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
     return F.filter(lines, lambda line, number: (number > 0) & _is_filled(line))
 
 
@@ -114,9 +115,7 @@ def read_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     small = PEOPLE_FILES.read_small(spark, data_dir)
     if (lines := PEOPLE_FILES.read_large(spark, data_dir, "\n")) is None:
         return small
-    # One scan serves all splits, because a second might cut the files elsewhere if executors have come or gone.
-    line_number = F.row_number().over(Window.partitionBy("file_name", "split").orderBy("serial"))
-    data = lines.withColumn("line_number", line_number).where("split > 0 OR line_number > 1")
+    data = numbered(lines).where(F.col("number") > 0)
     return small.union(data.select("file_name", F.concat(F.lit("\n"), "content", F.lit("\n"))))
 
 
