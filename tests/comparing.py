@@ -68,8 +68,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> None:
     """The result has the columns, types and rows that the job's SQL statement gives."""
+    assert_matches_query(result, sql_for(job), data_dir)
+
+
+def assert_matches_query(result: DataFrame, query: str, data_dir: str | Path) -> None:
+    """The result has the columns, types and rows that the query gives."""
     actual = _without_zone(result.toArrow())
-    expected = _without_zone(duck(data_dir).sql(sql_for(job)).to_arrow_table())
+    expected = _without_zone(duck(data_dir).sql(query).to_arrow_table())
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))
