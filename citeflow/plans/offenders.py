@@ -98,18 +98,20 @@ class _PlateTickets:
         return counted.select(holder, "day", "count").union(one_by_one)
 
 
+def _pool_members(pooled: DataFrame) -> DataFrame:
+    """Each owner's ``pool``, named by two checksums over the plates, which unlike a list have a fixed size."""
+    sums = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), _PLATE))) for seed in range(2))
+    return pooled.groupBy(_OWNER).agg(F.concat_ws("-", *sums).alias("pool"))
+
+
 def _offences_with_pools(
     data: Dataset, spans: Spans, tickets: _PlateTickets, owned: DataFrame, crowded: DataFrame
 ) -> DataFrame:
-    """Judge all owners, where those with the same crowded plates share one pool of those plates' tickets.
-
-    A pool is named by two checksums over its plates, which unlike a list of them have a fixed size.
-    """
+    """Judge all owners, where those with the same crowded plates share one pool of those plates' tickets."""
     pooled, private = (
         skew_safe_join(owned, crowded, _PLATE, how, left_hot=data.shared_plates) for how in ("left_semi", "left_anti")
     )
-    sums = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), _PLATE))) for seed in range(2))
-    members = materialize(pooled.groupBy(_OWNER).agg(F.concat_ws("-", *sums).alias("pool")))
+    members = materialize(_pool_members(pooled))
 
     def with_members(rows: DataFrame, how: str = "inner") -> DataFrame:
         return skew_safe_join(rows, members, _OWNER, how, left_hot=data.fleet_owners)

@@ -42,11 +42,13 @@ def test_a_span_holds_day_365_but_not_day_366(answer):
     assert_same_rows(rows, [("a", 3, 3, third_day), ("d", 3, 3, third_day), ("c", 6, 5, date(2021, 6, 1))])
 
 
-def test_owners_of_one_plate_share_its_timeline(spark, tmp_path):
+def test_owners_of_one_plate_share_its_pool(spark, tmp_path):
     days = [str(date(2020, 1, 1) + timedelta(number)) for number in range(400)]
     vehicles = [automobile(f"P{number}", "AAA-111") for number in range(3000)]
     data_dir = write_tables(tmp_path, tickets=issued(*days), automobiles=vehicles)
-    assert offenders._holdings(offenders.Dataset(spark, data_dir)).select("timeline").distinct().count() == 1
+    data = offenders.Dataset(spark, data_dir)
+    pooled = data.ownerships.join(offenders._crowded_plates(data), "license_plate")
+    assert offenders._pool_members(pooled).select("pool").distinct().count() == 1
     rows = rows_of(offenders.repeat_offenders(spark, data_dir))
     assert len(rows) == 3000 and {row[1:] for row in rows} == {(400, 365, date(2020, 1, 3))}
     assert rows_of(fees.fees_by_owner_age(spark, data_dir)) == [("unknown", 3000, 1_200_000, 36_000_000)]
