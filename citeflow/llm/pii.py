@@ -340,7 +340,8 @@ def pseudonymize(
         F.when(F.col(text).rlike("[0-9@=:]"), F.col(text)).otherwise(""), F.lit(pattern), 0
     )
     findings = F.transform(candidates, lambda value: _finding(value, formats, key, reverse))
-    return with_fields(documents, let(findings, rewrite))
+    # Exploding a single value keeps Spark from inlining it into a later Python function, which it fails to plan.
+    return with_fields(documents, F.explode(F.array(let(findings, rewrite))))
 
 
 def _finding(value: Column, formats: list[_Format], key: str, reverse: bool) -> Column:

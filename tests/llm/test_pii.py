@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from citeflow.llm import jobs
+from citeflow.llm.columns import word_count
 from citeflow.llm.pii import Scope, pseudonymize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import data_folder, documents, odd_rows, sha256, with_clashing_columns
@@ -189,6 +190,11 @@ def test_other_text_and_odd_rows_are_left_alone(spark):
     assert pseudonymize(documents(spark, []), KEY).count() == 0
 
 
+def test_the_result_can_go_straight_into_a_python_function(spark):
+    hidden = pseudonymize(documents(spark, [(1, "Call 212-555-0142 today.")]), KEY)
+    assert hidden.select(word_count("text")).collect() == [(3,)]
+
+
 def test_the_sample_makes_a_round_trip_without_python_workers(spark, medium_dir):
     hidden = jobs.pseudonymized_documents(spark, medium_dir)
     assert not re.search("Python|Arrow|Exchange", hidden._jdf.queryExecution().executedPlan().toString())
