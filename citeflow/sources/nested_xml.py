@@ -30,6 +30,9 @@ _OPTIONS = {
 }
 _PROBE = "citeflow-probe"
 
+# A comment or instruction would cut a value in two. This pattern matches those, and captures CDATA sections.
+_ASIDE_OR_CDATA = r"(?s)<!--.*?-->|<\?.*?\?>|(<!\[CDATA\[.*?\]\]>)"
+
 # How a value of these types is spelled so that exactly the equal ones are spelled alike.
 _COMPARABLE = {"double": "string({} + 0d)", "timestamp": "string(unix_micros({}))"}
 
@@ -41,6 +44,7 @@ def typed_table(records: DataFrame, ladder: Ladder = ALL_TYPES) -> DataFrame:
     the first type of the ladder that all its values fit. Names that differ only in case are one name.
     A record that is not well-formed has its text in ``#damaged``.
     """
+    records = records.withColumn("element", F.regexp_replace("element", _ASIDE_OR_CDATA, "$1"))
     parsed = F.from_xml("element", _shape(records), _OPTIONS)
     origin = F.col("file_name").alias(FILE), F.col("record").alias(RECORD)
     raw = records.select(*origin, F.inline(F.array(parsed)))

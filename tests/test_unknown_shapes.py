@@ -66,6 +66,13 @@ def test_each_path_gets_the_first_type_that_all_its_values_fit(strained_spark, t
     assert_same_rows(paths, [(name, kind, False, len(texts), count) for name, (kind, count, *texts) in values.items()])
 
 
+def test_a_comment_does_not_cut_a_value_and_case_does_not_split_a_name(spark, tmp_path):
+    records = "<stop><vin>1<!-- checked -->2<?page 3?>3</vin></stop>", "<stop><vin><![CDATA[<!-- 4 -->]]></vin></stop>"
+    paths, table = load_xml(spark, tmp_path, *records, "<stop><VIN>123</VIN></stop>")
+    assert [(path.lower(), *rest) for path, *rest in paths] == [("vin", "string", False, 3, 2)]
+    assert sorted(rows_of(table.select("vin"))) == [("123",), ("123",), ("<!-- 4 -->",)]
+
+
 def test_files_without_records_give_an_empty_table(spark, tmp_path):
     paths, table = load_xml(spark, tmp_path)
     assert paths == [] and table.count() == 0
