@@ -199,25 +199,41 @@ def audit_ticket_files(
 
     The status is ``skipped`` if the name does not match, ``corrupt`` if the text is not one JSON
     object, ``empty`` if it holds no tickets, and otherwise ``loaded``.
+
+    A large file is judged by many tasks and never becomes one row. If it is corrupt, its ``content`` in
+    ``corrupt_files`` is null, and ``corrupt_file_parts`` holds its text in the order of ``part``.
     """
     output_dir = output_dir or new_folder(spark, "audit_ticket_files")
-    content, is_input = F.col("content"), TICKET_FILES.name_matches()
-    tickets = F.when(is_input, F.array_size(ticket_json.ticket_array(content)))
-    counted = TICKET_FILES.read_with_leftovers(spark, data_dir).withColumn(
-        "ticket_count", F.zeroifnull(tickets).cast("long")
-    )
-    status = (
-        F.when(~is_input, "skipped")
-        .when(F.col("ticket_count") > 0, "loaded")
-        .when(ticket_json.is_one_object(content), "empty")
-        .otherwise("corrupt")
-    )
-    is_corrupt = F.col("status") == "corrupt"
-    audit = materialize(
-        counted.withColumn("status", status).withColumn("content", F.when(is_corrupt, content))
+    judged = materialize(_judged_ticket_files(spark, data_dir))
+    corrupt, is_small = judged.where(~F.col("is_whole")), F.isnull("part")
+    quarantined = {
+        "corrupt_files": corrupt.where(is_small | (F.col("part") == 0)).select(
+            "file_name", F.when(is_small, F.col("content")).alias("content")
+        ),
+        "corrupt_file_parts": corrupt.where(~is_small).select("file_name", "part", "content"),
+    }
+    side_by_side(lambda name, rows: publish(rows, f"{output_dir}/{name}"), quarantined)
+    tickets = F.sum("tickets")
+    status = F.when(tickets > 0, "loaded").when(F.min("is_whole"), "empty").otherwise("corrupt")
+    audited = judged.groupBy("file_name").agg(status.alias("status"), tickets.alias("ticket_count"))
+    return audited.union(TICKET_FILES.leftovers(spark, data_dir).select("file_name", F.lit("skipped"), F.lit(0)))
+
+
+def _judged_ticket_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``tickets`` of each small file and each ``part`` of a large one; the ``content`` unless it ``is_whole``."""
+    if TICKET_FILES.has_input(spark, data_dir):
+        small, large = ticket_json.read_documents(spark, data_dir, with_empty=True)
+    else:
+        small, large = TICKET_FILES.read(spark, data_dir).limit(0), None
+    content, is_whole = F.col("content"), F.col("is_whole")
+    tickets = F.zeroifnull(F.array_size(ticket_json.ticket_array(content)))
+    judged = small.withColumn("tickets", tickets).withColumns(
+        {"part": F.lit(None).cast("long"), "is_whole": (F.col("tickets") > 0) | ticket_json.is_one_object(content)}
     )
-    publish(audit.where(is_corrupt).select("file_name", "content"), f"{output_dir}/corrupt_files")
-    return audit.select("file_name", "status", "ticket_count")
+    if large is not None:
+        parts = large.withColumns({"tickets": F.when(is_whole, tickets).otherwise(0), "content": F.col("verbatim")})
+        judged = judged.union(parts.select(judged.columns))
+    return judged.withColumn("content", F.when(~is_whole, content))
 
 
 def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

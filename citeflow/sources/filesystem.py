@@ -26,6 +26,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def input_files(rows: DataFrame) -> DataFrame:
     """The ``path`` of each file that Spark has listed for the rows, as a URI."""
     spark = rows.sparkSession

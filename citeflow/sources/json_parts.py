@@ -6,16 +6,18 @@ an element ends. Every part then opens and closes the array that it was cut out
 and the file is well-formed exactly if all its parts are.
 """
 
+import codecs
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeflow.operators.ordered import ordered_groups, running_sum
 from citeflow.sources.numbering import numbered
-from citeflow.sources.raw_files import RawFiles
 from citeflow.sources.workspace import materialize
 
+SEPARATOR = "{"
+
 # Between two elements, the document and its array are open.
 ELEMENT_DEPTH = 2
 CLOSING = "]}"
@@ -29,40 +31,41 @@ def bracket_steps(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'), 0)
 
 
-def read_parts(
-    spark: SparkSession, data_dir: str, files: RawFiles, is_well_formed: Callable[[Column], Column]
-) -> DataFrame | None:
-    """The large files, if there are any, as rows of ``file_name``, ``part`` from 0, and ``content``.
+def into_parts(cut: DataFrame, is_well_formed: Callable[[Column], Column]) -> DataFrame:
+    """Large files that were cut at the ``SEPARATOR``, as rows of ``file_name``, ``part`` from 0, and ``content``.
 
-    ``is_last`` marks a file's last part, and ``is_whole`` all parts of a well-formed file. A stretch in which
-    no such element ends is never cut.
+    ``is_last`` marks a file's last part, and ``is_whole`` all parts of a well-formed file. The ``verbatim``
+    texts of the parts add up to the file. A stretch in which no such element ends is never cut.
     """
-    if (cut := files.read_large(spark, data_dir, "{")) is None:
-        return None
-    content, number, part = F.col("content"), F.col("number"), F.col("part")
+    content, number, part, is_last = map(F.col, ("content", "number", "part", "is_last"))
     pieces = numbered(cut.withColumns(_measures(content)))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(number, content)))["content"], "{")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(number, content)))["content"], SEPARATOR)
     gathered = (
         pieces.withColumn("block", _block(number))
         .join(_ranges(pieces), ["file_name", "block"])
         .where(number.between(F.col("first"), F.col("last")))
-        .groupBy("file_name", "part", "is_last")
-        .agg(text.alias("content"))
+        .groupBy("file_name", part, is_last, "tail")
+        .agg(F.concat(text, "tail").alias("content"))
     )
-    ending = F.concat(F.rtrim(content, F.lit(", \t\r\n")), F.lit(CLOSING))
-    closed = gathered.withColumn("content", F.when(F.col("is_last"), content).otherwise(ending))
+    closed = F.when(is_last, content).otherwise(F.concat(F.rtrim(content, F.lit(", \t\r\n")), F.lit(CLOSING)))
 
-    def opened(key: Column) -> Column:
-        return F.when(part == 0, content).otherwise(F.concat(F.lit("{"), key, F.lit(":[{"), content))
+    def document(key: Column) -> Column:
+        return F.when(part == 0, closed).otherwise(F.concat(F.lit("{"), key, F.lit(":[{"), closed))
 
-    findings = {"is_sound": is_well_formed(opened(F.lit('""'))), "last_key": _last_key(opened(F.lit("")))}
-    judged = materialize(closed.withColumns(findings), "parts")
+    findings = {"is_sound": is_well_formed(document(F.lit('""'))), "last_key": _last_key(document(F.lit("")))}
+    judged = materialize(gathered.withColumns(findings), "parts")
     in_file = Window.partitionBy("file_name")
     earlier = in_file.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     key, is_whole = F.last("last_key", ignorenulls=True).over(earlier), F.min("is_sound").over(in_file)
     contexts = materialize(judged.select("file_name", part, key.alias("key"), is_whole.alias("is_whole")))
-    document = opened(F.coalesce("key", F.lit('""'))).alias("content")
-    return judged.join(contexts, ["file_name", "part"]).select("file_name", part, document, "is_last", "is_whole")
+    return judged.join(contexts, ["file_name", "part"]).select(
+        "file_name",
+        part,
+        document(F.coalesce("key", F.lit('""'))).alias("content"),
+        F.when(part == 0, content).otherwise(F.concat(F.lit(SEPARATOR), content)).alias("verbatim"),
+        is_last,
+        "is_whole",
+    )
 
 
 def _measures(content: Column) -> dict[str, Column]:
@@ -72,6 +75,7 @@ def _measures(content: Column) -> dict[str, Column]:
 
     unescaped = F.when(content.contains("\\"), F.regexp_replace(content, r"\\.", "")).otherwise(content)
     return {
+        "bytes": F.octet_length(content),
         "quotes": F.octet_length(unescaped) - F.octet_length(F.replace(unescaped, F.lit('"'))),
         "from_outside": deepening(unescaped),
         "from_inside": deepening(F.concat(F.lit('"'), unescaped)),
@@ -97,9 +101,17 @@ def _ranges(pieces: DataFrame) -> DataFrame:
         .scan(elements=running_sum(ends_element))
     )
     ranges = scanned.rows.groupBy("file_name", _block(F.col("elements") - ends_element).alias("part")).agg(
-        F.min("number").alias("first"), F.max("number").alias("last")
+        F.min("number").alias("first"),
+        F.max("number").alias("last"),
+        F.sum(F.col("bytes") + own_brace).alias("bytes"),
+        F.max("file_size").alias("file_size"),
     )
-    marked = ranges.withColumn("is_last", F.col("part") == F.max("part").over(Window.partitionBy("file_name")))
+    in_file = Window.partitionBy("file_name")
+    is_last = F.col("part") == F.max("part").over(in_file)
+    # The reader drops a byte order mark and a separator that ends the file. Only the size shows the latter.
+    ends_in_separator = (F.col("file_size") - F.sum("bytes").over(in_file)) % len(codecs.BOM_UTF8) == 1
+    tail = F.when(is_last & ends_in_separator, SEPARATOR).otherwise("")
+    marked = ranges.withColumns({"is_last": is_last, "tail": tail}).drop("bytes", "file_size")
     return materialize(marked.withColumn("block", F.explode(F.sequence(_block(F.col("first")), _block(F.col("last"))))))
 
 

@@ -19,6 +19,8 @@ _MAX_BYTES_PER_CORE_TO_SPREAD = 2**26
 # A file that is read whole takes several times its size in memory.
 _MAX_BYTES_OF_SMALL_FILE = 2**25
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class RawFiles:
@@ -37,16 +39,24 @@ class RawFiles:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The files whose names match, each whole whatever its size."""
-        return self.read_with_leftovers(spark, data_dir).where(self.name_matches())
-
-    def read_with_leftovers(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The files of this kind, including those with a further suffix such as ``.tmp``."""
         if self.is_archived(spark, data_dir):
             archive = tables.read_table(spark, data_dir, self.archive)
-            return _spread(archive, archive)
+            return _spread(archive, archive).where(self.name_matches())
         pattern = f"{data_dir}/{self.pattern}*"
         texts = spark.read.text(pattern, wholetext=True)
-        return _with_file_name(texts).union(_empty_files(texts, pattern))
+        return _whole_files(texts).union(_empty_files(texts, pattern)).where(self.name_matches())
+
+    def has_input(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether there is an archive, or a file whose name matches."""
+        return self.is_archived(spark, data_dir) or filesystem.has_match(spark, f"{data_dir}/{self.pattern}")
+
+    def leftovers(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The ``file_name`` of each file that is no input, such as one that ends in ``.tmp``. None is opened."""
+        if self.is_archived(spark, data_dir):
+            names = tables.read_table(spark, data_dir, self.archive).select("file_name")
+        else:
+            names = _listed(spark.read.text(f"{data_dir}/{self.pattern}*"))
+        return names.where(~self.name_matches())
 
     def read_small(self, spark: SparkSession, data_dir: str, *, with_empty: bool = False) -> DataFrame:
         """The files that are read whole: all of an archive, or the small ones of a folder.
@@ -57,32 +67,37 @@ class RawFiles:
             return self.read(spark, data_dir)
         pattern = f"{data_dir}/{self.pattern}"
         texts = spark.read.text(pattern, wholetext=True)
-        small = _with_file_name(texts.where(~_is_large(spark)))
+        small = _whole_files(texts.where(~_is_large(spark)))
         return small.union(_empty_files(texts, pattern)) if with_empty else small
 
     def read_large(self, spark: SparkSession, data_dir: str, separator: str) -> DataFrame | None:
         """The other files, if there are any, cut at a separator and spread over tasks.
 
         A file's pieces are in order by the offset of their ``split``, and within that by a gapless ``serial``.
+        Each has the ``file_size`` in bytes.
         """
         if self.is_archived(spark, data_dir):
             return None
-        pieces = spark.read.text(f"{data_dir}/{self.pattern}", lineSep=separator).where(_is_large(spark))
-        if pieces.isEmpty():
-            return None
-        split, serial = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-        return _with_file_name(pieces, split.alias("split"), serial.alias("serial"))
+        pieces = _large_pieces(spark.read.text(f"{data_dir}/{self.pattern}", lineSep=separator))
+        return with_serials(pieces)
 
     def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+        self, spark: SparkSession, data_dir: str, separator: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The files whose names match, as they arrive."""
+        """The files whose names match, as they arrive.
+
+        A folder's stream also has the columns ``split`` and ``file_size``. They are null for a small file, which
+        comes whole. A large one comes cut at the separator, with all its pieces in the same micro-batch.
+        """
         if self.is_archived(spark, data_dir):
             arriving = tables.stream_table(spark, data_dir, self.archive, files_per_batch)
             archive = tables.read_table(spark, data_dir, self.archive)
             return _spread(arriving.where(self.name_matches()), archive)
-        reader = tables.stream_reader(spark, files_per_batch)
-        return _with_file_name(reader.text(f"{data_dir}/{self.pattern}", wholetext=True))
+        whole, cut = (
+            tables.stream_reader(spark, files_per_batch).text(f"{data_dir}/{self.pattern}", **options)
+            for options in ({"wholetext": True}, {"lineSep": separator})
+        )
+        return _whole_files(whole.where(~_is_large(spark))).unionByName(_large_pieces(cut), allowMissingColumns=True)
 
 
 # The name patterns of the three kinds of input file.
@@ -91,6 +106,11 @@ PEOPLE_FILES = RawFiles("people_files", "*_people_*.csv")
 AUTOMOBILE_FILES = RawFiles("automobile_files", "*_automobiles_*.xml")
 
 
+def with_serials(pieces: DataFrame) -> DataFrame | None:
+    """Pieces that are still in the order of their scan, each with its ``serial``; None if there are none."""
+    return None if pieces.isEmpty() else pieces.withColumn("serial", F.monotonically_increasing_id())
+
+
 def _spread(files: DataFrame, archive: DataFrame) -> DataFrame:
     """Deal the files over all cores if their archive is too compact to keep those busy.
 
@@ -106,8 +126,11 @@ def _spread(files: DataFrame, archive: DataFrame) -> DataFrame:
 def _empty_files(texts: DataFrame, pattern: str) -> DataFrame:
     """The files without bytes. Spark's readers give no row for them, but they do list them."""
     filled = texts.sparkSession.read.format("binaryFile").load(pattern).select(_decoded("_metadata.file_name"))
-    listed = filesystem.input_files(texts).select(_decoded(F.substring_index("path", "/", -1)))
-    return listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
+    return _listed(texts).join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
+
+
+def _listed(texts: DataFrame) -> DataFrame:
+    return filesystem.input_files(texts).select(_decoded(F.substring_index("path", "/", -1)))
 
 
 def _is_large(spark: SparkSession) -> Column:
@@ -119,9 +142,20 @@ def _decoded(encoded_name: Column | str) -> Column:
     return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _with_file_name(text: DataFrame, *more: Column) -> DataFrame:
-    """Give the rows of Spark's text reader the columns ``file_name`` and ``content``."""
-    return text.select(_decoded("_metadata.file_name"), F.col("value").alias("content"), *more)
+def _whole_files(texts: DataFrame) -> DataFrame:
+    """Files that were read whole, less a byte order mark. Spark drops that only from a file that it cuts."""
+    text = F.col("value")
+    content = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return texts.select(_decoded("_metadata.file_name"), content.alias("content"))
+
+
+def _large_pieces(texts: DataFrame) -> DataFrame:
+    return texts.where(_is_large(texts.sparkSession)).select(
+        _decoded("_metadata.file_name"),
+        F.col("value").alias("content"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "_metadata.file_size",
+    )
 
 
 def delivery_time(file_name: Column) -> Column:

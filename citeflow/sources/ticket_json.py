@@ -1,6 +1,8 @@
 """Ticket files: one JSON object each, usually over many lines, around an array of tickets."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from citeflow.schemas import TICKET, TICKET_DOCUMENT
 from citeflow.sources import json_parts
-from citeflow.sources.raw_files import TICKET_FILES
+from citeflow.sources.raw_files import TICKET_FILES, with_serials
+from citeflow.sources.workspace import cached
 
 ARRAY_FIELD = TICKET_DOCUMENT.names[0]
 
@@ -65,13 +68,40 @@ def parse_tickets(files: DataFrame) -> DataFrame:
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets of all ticket files in a data folder, each with its ``file_name``."""
-    small, large = read_documents(spark, data_dir)
-    return parse_tickets(small if large is None else small.union(large.where("is_whole").select(small.columns)))
+    return parse_tickets(loadable(*read_documents(spark, data_dir)))
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
-    """The small ticket files, and the parts of any large ones as ``json_parts.read_parts`` gives them."""
-    return TICKET_FILES.read_small(spark, data_dir), json_parts.read_parts(spark, data_dir, TICKET_FILES, is_one_object)
+def read_documents(
+    spark: SparkSession, data_dir: str, *, with_empty: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """The small ticket files, and the parts of any large ones as ``json_parts.into_parts`` gives them."""
+    small = TICKET_FILES.read_small(spark, data_dir, with_empty=with_empty)
+    return small, _parts(TICKET_FILES.read_large(spark, data_dir, json_parts.SEPARATOR))
+
+
+def loadable(small: DataFrame, large: DataFrame | None) -> DataFrame:
+    """The small files, and the parts of those large ones that have no damage anywhere."""
+    return small if large is None else small.union(large.where("is_whole").select(small.columns))
+
+
+def stream_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ticket files as they arrive. ``arrived_tickets`` reads a micro-batch of them."""
+    return TICKET_FILES.stream(spark, data_dir, json_parts.SEPARATOR, files_per_batch)
+
+
+@contextmanager
+def arrived_tickets(batch: DataFrame) -> Iterator[DataFrame]:
+    """The tickets of a micro-batch, each with its ``file_name``. Within the block, no file is opened twice."""
+    if "split" not in batch.columns:
+        yield parse_tickets(batch)
+        return
+    with cached(batch):
+        small = batch.where(F.isnull("split")).select("file_name", "content")
+        yield parse_tickets(loadable(small, _parts(with_serials(batch.dropna(subset="split")))))
+
+
+def _parts(pieces: DataFrame | None) -> DataFrame | None:
+    return None if pieces is None else json_parts.into_parts(pieces, is_one_object)
 
 
 def _is_read_whole(content: Column) -> Column:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from citeflow.domain.tickets import checked
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.schemas import TICKET_FIELDS
-from citeflow.sources.raw_files import TICKET_FILES
+from citeflow.sources import ticket_json
 from citeflow.sources.stored import StoredTable
 from citeflow.sources.tables import stream_table
-from citeflow.sources.ticket_json import parse_tickets
-from citeflow.sources.workspace import new_folder
+from citeflow.sources.workspace import cached, new_folder
 from citeflow.streaming.runner import for_each_batch, keep_current
 
 _BRANCHES = 256
@@ -27,23 +26,25 @@ def stream_load_ticket_files(
     """Append the tickets of arriving files to ``valid_tickets`` or ``rejected_tickets``.
 
     Returns how many rows each file has in either table. Damaged files give none and stop nothing.
+    A large file is read and parsed by many tasks, and all its tickets are appended in the same version.
     """
     output_dir = output_dir or new_folder(spark, "stream_load_ticket_files")
     kept = ["file_name", *TICKET_FIELDS]
-    parsed = parse_tickets(TICKET_FILES.stream(spark, data_dir, files_per_batch))
-    stream = checked(parsed, policy).select(*kept, "validation_errors", "is_valid")
-    valid = StoredTable(spark, f"{output_dir}/valid_tickets", stream.select(kept).schema)
-    rejected = StoredTable(spark, f"{output_dir}/rejected_tickets", stream.drop("is_valid").schema)
+    files = ticket_json.stream_files(spark, data_dir, files_per_batch)
+
+    def judged(tickets: DataFrame) -> DataFrame:
+        return checked(tickets, policy).select(*kept, "validation_errors", "is_valid")
+
+    shape = judged(ticket_json.parse_tickets(files))
+    valid = StoredTable(spark, f"{output_dir}/valid_tickets", shape.select(kept).schema)
+    rejected = StoredTable(spark, f"{output_dir}/rejected_tickets", shape.drop("is_valid").schema)
 
     def route(batch: DataFrame, version: int) -> None:
-        batch.persist()
-        try:
-            valid.apply(batch.where("is_valid").select(kept), version)
-            rejected.apply(batch.where(~F.col("is_valid")).drop("is_valid"), version)
-        finally:
-            batch.unpersist()
+        with ticket_json.arrived_tickets(batch) as parsed, cached(judged(parsed)) as tickets:
+            valid.apply(tickets.where("is_valid").select(kept), version)
+            rejected.apply(tickets.where(~F.col("is_valid")).drop("is_valid"), version)
 
-    for_each_batch(stream, f"{output_dir}/checkpoints/tickets", route)
+    for_each_batch(files, f"{output_dir}/checkpoints/tickets", route)
     return (
         valid.read()
         .unionByName(rejected.read(), allowMissingColumns=True)

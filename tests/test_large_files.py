@@ -5,13 +5,17 @@ import random
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from citeflow.operators.scans import entry_states
 from citeflow.plans import ingest
 from citeflow.sources import json_parts, numbering, people_csv, ticket_json
 from citeflow.sources.automobile_xml import VEHICLES
-from tests.building import raw_files, write_folder, write_tables
+from citeflow.sources.stored import StoredTable, open_table
+from citeflow.streaming.loading import stream_load_ticket_files
+from citeflow.streaming.runner import for_each_batch
+from tests.building import raw_files, ticket, write_folder, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 SPLIT_BYTES = 3001
@@ -84,6 +88,10 @@ def deliveries(tmp_path_factory):
         "speeding_tickets_3.json": ticket_file(3, None)[:8000],
         "speeding_tickets_4.json": ticket_file(4, None)[:-1],
         "speeding_tickets_5.json": '{"speeding_tickets": [{"id": "small"}]}',
+        "speeding_tickets_6.json": ticket_file(6, None) + "{",
+        "speeding_tickets_7.json": ticket_file(7, None).replace("speeding_tickets", "parking_tickets"),
+        "speeding_tickets_8.json": "",
+        "speeding_tickets_9.json.tmp": ticket_file(9, None),
     }
     files = {"people_files": people, "automobile_files": automobiles, "ticket_files": tickets}
     archives = {name: raw_files(contents) for name, contents in files.items()}
@@ -102,6 +110,8 @@ def deliveries(tmp_path_factory):
         ingest.load_tickets_json,
         ingest.salvage_ticket_files,
         ingest.discover_ticket_schema,
+        ingest.audit_ticket_files,
+        stream_load_ticket_files,
     ],
 )
 def test_split_files_give_the_rows_of_their_archive(spark, splitting, deliveries, job, monkeypatch):
@@ -145,6 +155,71 @@ def test_a_ticket_file_comes_in_small_parts_and_damage_in_one_spoils_it(splittin
     assert sorted(rows_of(per_file)) == [(name, text is whole, 30, True) for name, text in contents.items()]
 
 
+def test_a_large_corrupt_file_is_quarantined_in_parts_that_add_up_to_it(splitting, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_parts, "_ELEMENTS_PER_PART", 7)
+    large = {"speeding_tickets_1.json": ticket_file(1, 1)[:-9], "speeding_tickets_2.json": ticket_file(2, 1) + "{"}
+    folder = write_folder(tmp_path, {**large, "speeding_tickets_3.json": "{"})
+    ingest.audit_ticket_files(splitting, folder, output_dir=f"{folder}/out")
+    files, parts = (
+        sorted(rows_of(open_table(splitting, f"{folder}/out/{name}").read()))
+        for name in ("corrupt_files", "corrupt_file_parts")
+    )
+    assert files == [*((name, None) for name in large), ("speeding_tickets_3.json", "{")]
+    assert {name: "".join(text for owner, _, text in parts if owner == name) for name in large} == large
+    assert max(len(text) for *_, text in parts) < SPLIT_BYTES
+
+
+def test_a_folder_of_only_leftovers_is_audited(splitting, tmp_path):
+    folder = write_folder(tmp_path, {"speeding_tickets_1.json.tmp": ticket_file(1, None)})
+    assert rows_of(ingest.audit_ticket_files(splitting, folder)) == [("speeding_tickets_1.json.tmp", "skipped", 0)]
+
+
+def test_a_byte_order_mark_means_nothing_at_any_size(splitting, tmp_path):
+    contents = {
+        "speeding_tickets_1.json": ticket_file(1, None),
+        "speeding_tickets_2.json": ticket_file(1, None) + "{",
+        "speeding_tickets_3.json": '{"speeding_tickets": [{}]}',
+        "1_people_1.csv": "id\n1",
+        "2_people_2.csv": "id" + "\n1" * SPLIT_BYTES,
+    }
+    folder = write_folder(tmp_path, {name: "\ufeff" + text for name, text in contents.items()})
+    audit = sorted(rows_of(ingest.audit_ticket_files(splitting, folder)))
+    assert [row[1:] for row in audit] == [("loaded", 300), ("corrupt", 0), ("loaded", 1)]
+    assert rows_of(ingest.people_file_columns(splitting, folder)) == [(1, "id", 2)]
+
+
+def test_a_large_file_arrives_in_pieces_over_several_tasks(splitting, tmp_path):
+    folder, batches = write_folder(tmp_path, {"speeding_tickets_1.json": ticket_file(1, 1)}), []
+
+    def measure(batch, _):
+        batches.append(rows_of(batch.select(F.length("content"), F.spark_partition_id())))
+
+    for_each_batch(ticket_json.stream_files(splitting, folder, 1), f"{folder}/checkpoint", measure)
+    (rows,) = batches
+    lengths, tasks = zip(*rows)
+    assert max(lengths) < 200 and len(set(tasks)) > 3
+
+
+def test_a_stop_between_the_two_tables_neither_loses_nor_doubles_a_large_file(splitting, tmp_path, monkeypatch):
+    def delivery(valid, invalid):
+        return json.dumps({"speeding_tickets": [ticket()] * valid + [ticket(id=None)] * invalid}, default=str)
+
+    def fail_on_rejects(table, changes, version, apply=StoredTable.apply):
+        if table.path.endswith("rejected_tickets"):
+            raise OSError("the cluster went away")
+        apply(table, changes, version)
+
+    first, later = {"speeding_tickets_1.json": (90, 10)}, {"speeding_tickets_2.json": (1, 2)}
+    folder = write_folder(tmp_path, {name: delivery(*counts) for name, counts in first.items()})
+    options = {"output_dir": f"{folder}/out", "files_per_batch": 1}
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        patch.setattr(StoredTable, "apply", fail_on_rejects)
+        stream_load_ticket_files(splitting, folder, **options)
+    write_folder(tmp_path, {name: delivery(*counts) for name, counts in later.items()})
+    loaded = stream_load_ticket_files(splitting, folder, **options)
+    assert_same_rows(rows_of(loaded), [(name, *counts) for name, counts in (first | later).items()])
+
+
 @pytest.mark.parametrize("fan_in", [5, 1024])
 def test_the_parallel_scan_agrees_with_a_plain_run(spark, fan_in):
     draw, steps, expected = random.Random(5), [], []
