@@ -5,9 +5,10 @@ rerole or delete the next row, or insert a turn, and a bidirectional search find
 through. The search sees only a conversation's *shape*, two letters per row; texts stay in Spark.
 
 A long conversation is searched in parts, between every pair of states at a part's two ends. The same
-search then runs over those results, one small row per part, to choose the states at the cuts.
+search combines those results up a tree of bounded groups, and hands the states at the cuts down again.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
@@ -77,7 +78,7 @@ def repair_conversations(
     short = _with_shape(gathered.short.withColumn("firsts", _first_places())).withColumns(
         {"previous": F.lit(None), "entry": F.lit(_NOTHING), "exit": F.lit(_CLOSED)}
     )
-    long = None if gathered.long is None else _routed(gathered.long, costs)
+    long = None if gathered.long is None else _routed(gathered.long, costs, fan_in=max(part_turns, 2))
     return Conversations(short, long).transform(lambda parts: _repaired(parts, costs))
 
 
@@ -151,7 +152,7 @@ def _with_shape(parts: DataFrame) -> DataFrame:
     return parts.withColumn("shape", F.explode(F.array(F.array_join(F.transform("turns", letters), ""))))
 
 
-def _routed(parts: DataFrame, costs: Costs) -> DataFrame:
+def _routed(parts: DataFrame, costs: Costs, fan_in: int) -> DataFrame:
     """The parts of long conversations with their shape, the row before them and their states at the cuts."""
     parts = materialize(parts.withColumn("key", F.struct("conv_id")), "parts")
     said = F.struct("col.role", F.sha2("col.text", 256))
@@ -164,45 +165,67 @@ def _routed(parts: DataFrame, costs: Costs) -> DataFrame:
     )
     marked = parts.join(firsts, ["key", "part"], "left").withColumn("firsts", F.coalesce("firsts", F.array()))
     last = F.element_at("turns", -1).withField("text", F.lit("")).alias("last")
-    crossings = per_row(lambda shape: _crossings(shape, costs), _CROSSINGS, "shape").alias("crossings")
-    outlines = materialize(_with_shape(marked).select("key", "part", "shape", last, crossings), "outlines")
 
-    in_order = F.sort_array(F.collect_list(F.struct("part", "crossings")))
-    routes = (
-        outlines.groupBy("key")
-        .agg(in_order.alias("parts"))
-        .select("key", per_row(lambda own: _route(own, costs), _ROUTE, "parts").alias("route"))
-        .select("key", F.inline("route"))
+    def cross(shape: str) -> list[tuple]:
+        return _crossings(list(_lattice(shape, costs)), len(shape) // 2)
+
+    crossings = per_row(cross, _CROSSINGS, "shape").alias("crossings")
+    outlines = materialize(_with_shape(marked).select("key", "part", "shape", last, crossings), "outlines")
+    most_parts = outlines.groupBy("key").count().agg(F.max("count")).first()[0]
+    previous = outlines.select("key", (F.col("part") + 1).alias("part"), F.col("last").alias("previous"))
+    return (
+        parts.join(outlines.select("key", "part", "shape"), ["key", "part"])
+        .join(_routes(outlines, costs, most_parts, fan_in), ["key", "part"])
+        .join(previous, ["key", "part"], "left")
     )
-    previous = F.lag("last").over(Window.partitionBy("key").orderBy("part")).alias("previous")
-    for details in (outlines.select("key", "part", "shape"), outlines.select("key", "part", previous), routes):
-        parts = parts.join(details, ["key", "part"])
-    return parts
 
 
-def _crossings(shape: str, costs: Costs) -> list[tuple[int, int, int, int]]:
+def _routes(level: DataFrame, costs: Costs, most_parts: int, fan_in: int) -> DataFrame:
+    """The ``entry`` and ``exit`` of consecutive parts with ``crossings``, gathering at most ``fan_in`` at once.
+
+    A group of parts has crossings like a single one, so it is a part of the level above.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("part", "crossings"))).alias("parts")
+    if most_parts <= fan_in:
+        groups = level.groupBy("key").agg(in_order).withColumns({"entry": F.lit(_NOTHING), "exit": F.lit(_CLOSED)})
+    else:
+        crossings = per_row(lambda parts: _crossings(_chained(parts), len(parts)), _CROSSINGS, "parts")
+        gathered = level.groupBy("key", F.expr(f"part div {fan_in}").alias("part")).agg(in_order)
+        above = materialize(gathered.withColumn("crossings", crossings), "groups")
+        # A conversation may begin anywhere in its first group.
+        groups = above.join(_routes(above, costs, 1 + math.ceil((most_parts - 1) / fan_in), fan_in), ["key", "part"])
+    route = per_row(lambda parts, entry, exit: _route(parts, costs, entry, exit), _ROUTE, "parts", "entry", "exit")
+    return groups.select("key", route.alias("route")).select("key", F.inline("route"))
+
+
+def _crossings(edges: list[Edge], length: int) -> list[tuple[int, int, int, int]]:
     """The cost of each way through a part, and its audit's rank among those with the same entry.
 
     Each audit ends with the part's last row, so none is the start of another and the rank decides ties.
     """
-    edges, crossings = list(_lattice(shape, costs)), []
+    crossings = []
     for entry in _STATES:
-        paths = (cheapest_path(edges, _node(0, entry), _node(len(shape) // 2, exit)) for exit in _STATES)
+        paths = (cheapest_path(edges, _node(0, entry), _node(length, exit)) for exit in _STATES)
         for rank, path in enumerate(sorted(filter(None, paths))):
             crossings.append((entry, path[-1].target % len(_STATES), sum(edge.cost for edge in path), rank))
     return crossings
 
 
-def _route(parts: list[dict], costs: Costs) -> list[tuple[int, int, int]]:
-    """The states in which the conversation's cheapest repair enters and leaves each part."""
-    edges = [
+def _chained(parts: list[dict]) -> list[Edge]:
+    """A lattice in which each step crosses a whole part."""
+    return [
         Edge(str(way["rank"]), way["cost"], _node(place, way["entry"]), _node(place + 1, way["exit"]))
         for place, part in enumerate(parts)
         for way in part["crossings"]
     ]
-    path = cheapest_path([*edges, *_closing(len(parts), costs)], _node(0, _NOTHING), _node(len(parts), _CLOSED))
+
+
+def _route(parts: list[dict], costs: Costs, entry: int, exit: int) -> list[tuple[int, int, int]]:
+    """The states in which the cheapest repair between two states enters and leaves each part."""
+    edges = [*_chained(parts), *_closing(len(parts), costs)]
+    path = cheapest_path(edges, _node(0, entry), _node(len(parts), exit))
     entries = [edge.source % len(_STATES) for edge in path[: len(parts)]]
-    return list(zip((part["part"] for part in parts), entries, [*entries[1:], _CLOSED]))
+    return list(zip((part["part"] for part in parts), entries, [*entries[1:], exit]))
 
 
 def _repaired(parts: DataFrame, costs: Costs) -> DataFrame:
