@@ -4,7 +4,7 @@ Of the k-gram hashes in each window of words, only the least is kept as a finger
 share a window keep the same fingerprint at the same place in it. So a join on fingerprints meets
 every shared window, and extending each hit word by word to both sides recovers it exactly.
 
-No text is shuffled. A Bloom filter of bounded size discards most fingerprints that no item has, and
+Finding shuffles no text. A Bloom filter of bounded size discards most fingerprints that no item has, and
 the others travel with just the few words around them that an extension can reach.
 """
 
@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.llm.columns import per_text
+from citeflow.llm.columns import per_row, per_text, unwrap, whole_row
+from citeflow.llm.cutting import cut_out, word_places
 from citeflow.operators.joins import skew_safe_join
 from citeflow.sources.workspace import materialize, materialize_and_measure
 
@@ -102,6 +103,55 @@ def find_contamination(
     )
 
 
+def remove_passages(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    winnowing: Winnowing = Winnowing(),
+    *,
+    marker: str = "[…]",
+    text: str = "text",
+    item_identifier: str = "item_id",
+    item_text: str = "text",
+) -> DataFrame:
+    """Every document, with the marker in its text in place of each span that ``find_contamination`` gives.
+
+    All else stays as it was written, so a long document is not lost for one quoted question. The default
+    marker counts as a word, which keeps the words on its two sides from forming a new window. The columns
+    ``n_removed_words`` and ``item_ids`` are added, in place of any of the same name.
+
+    Null, empty and clean texts are unchanged, and texts of any length are read whole. No id is needed,
+    repeated rows each appear, and either table may be empty. The documents are read twice, and are shuffled
+    only if the spans are too many for Spark to broadcast.
+    """
+    keyed = documents.select(whole_row(), F.sha2(F.coalesce(text, F.lit("")), 256).alias("doc_id"))
+    original, spans = F.col("row")[text], F.col("spans")
+    found = find_contamination(
+        keyed.select("doc_id", original.alias("text")),
+        benchmark,
+        winnowing,
+        item_identifier=item_identifier,
+        item_text=item_text,
+    )
+    leaks = materialize(found.where(F.col("n_hit") > 0).dropDuplicates(["doc_id"]), "leaks")
+
+    def cut(content: bytes | None, own_spans: list[dict] | None) -> bytes | None:
+        if content is None:
+            return None
+        places = word_places(content.translate(_FOLDING))
+        stretches = ((places[span["start"]][0], places[span["end"] - 1][1]) for span in own_spans)
+        return cut_out(content, stretches, marker.encode())
+
+    # Only the texts with a span travel to Python.
+    remainder = per_row(cut, "binary", F.when(F.isnotnull(spans), original.cast("binary")), spans)
+    judged = skew_safe_join(keyed, leaks, "doc_id", "left").withColumn("remainder", remainder)
+    cleaned = judged.select(
+        F.col("row").withField(text, F.coalesce(F.col("remainder").cast("string"), original)).alias("row"),
+        F.zeroifnull("n_hit").alias("n_removed_words"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+    return unwrap(cleaned, "n_removed_words", "item_ids")
+
+
 def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
     """The places that hold the least of some ``width`` consecutive hashes; of equal ones the last."""
     count = len(hashes) - width + 1

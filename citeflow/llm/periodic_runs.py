@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from citeflow.llm.columns import per_text, with_fields
+from citeflow.llm.cutting import cut_out, word_places
 from citeflow.llm.suffix_tree import END, CommonExtensions
 
 _FOUND = """struct<
@@ -19,7 +20,9 @@ _FOUND = """struct<
     n_dropped_words: long, collapsed: string>"""
 
 
-def collapse_runs(documents: DataFrame, text: str = "text", *, min_words: int = 12) -> DataFrame:
+def collapse_runs(
+    documents: DataFrame, text: str = "text", *, min_words: int = 12, keep_layout: bool = False
+) -> DataFrame:
     """Every document with its periodic runs, and with its text cut down to one period of each.
 
     A run is a stretch of at least ``min_words`` words, and at least two periods, that no neighbouring
@@ -30,7 +33,8 @@ def collapse_runs(documents: DataFrame, text: str = "text", *, min_words: int =
     - ``runs``: the ``start``, counted in words from 0, the ``length`` and the smallest ``period`` of
       each, by start and then by period;
     - ``n_dropped_words``: those that some run holds after its first period;
-    - ``collapsed``: the other words, joined by one space.
+    - ``collapsed``: the other words, joined by one space. With ``keep_layout`` each keeps the white space
+      before it instead, so lines and indentation survive and a text without runs is unchanged.
 
     A null text counts as empty and has no runs. Texts and periods of any length are read whole.
     Repeated rows each appear, and an empty table gives an empty one.
@@ -40,7 +44,8 @@ def collapse_runs(documents: DataFrame, text: str = "text", *, min_words: int =
         words = content.split()
         runs = find_runs(words, min_words)
         kept = _without_repeats(words, runs) if runs else words
-        return len(words), runs, len(words) - len(kept), b" ".join(kept).decode(errors="replace")
+        collapsed = _cut_in_place(content, runs) if keep_layout else b" ".join(kept)
+        return len(words), runs, len(words) - len(kept), collapsed.decode(errors="replace")
 
     return with_fields(documents, per_text(collapse, text, _FOUND))
 
@@ -84,3 +89,8 @@ def _without_repeats(words: list[bytes], runs: list[tuple[int, int, int]]) -> li
     for start, length, period in runs:
         is_kept[start + period : start + length] = False
     return list(compress(words, is_kept.tolist()))
+
+
+def _cut_in_place(text: bytes, runs: list[tuple[int, int, int]]) -> bytes:
+    ends = [end for _, end in word_places(text)] if runs else []
+    return cut_out(text, ((ends[start + period - 1], ends[start + length - 1]) for start, length, period in runs))

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from citeflow.llm import decontamination, jobs
-from citeflow.llm.decontamination import Winnowing, find_contamination, winnow
+from citeflow.llm.decontamination import Winnowing, find_contamination, remove_passages, winnow
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import data_folder, documents, odd_rows, prose, sha256, with_clashing_columns
 
@@ -108,6 +108,36 @@ def test_empty_tables(spark):
     assert found_in(spark, [(1, "a text")], []) == [(1, 2, [], 0, [])]
 
 
+def test_removing_a_passage_keeps_the_layout_and_forms_no_new_window(spark):
+    items = spark.createDataFrame([(1, "red fox"), (2, "blue été")], ITEM)
+    texts = ["Q:\n  “ RED, fox!\n\nEnd.", "red Blue-été fox", "red fox blue été", "a  clean\ttext"]
+    cleaned = remove_passages(documents(spark, list(enumerate(texts))), items)
+    assert rows_of(cleaned.orderBy("doc_id").select("text", "n_removed_words", "item_ids")) == [
+        ("Q:\n  “ […]!\n\nEnd.", 2, [1]),
+        ("red […] fox", 2, [2]),
+        ("[…]", 4, [1, 2]),
+        (texts[3], 0, []),
+    ]
+    assert find_contamination(cleaned, items).where("n_hit > 0").isEmpty()
+
+
+def test_removal_agrees_with_all_windows_on_odd_rows_and_a_crowd_of_copies(strained_spark):
+    items = [(1, " ".join(prose(5, 80_000).split()[-30:])), (None, prose(6)), (2, prose(7, 12))]
+    rows = [*odd_rows(), *[(None, f"{prose(7, 12)}\n{prose(8)}\n{prose(7, 12)}", "a")] * 40]
+    expected = []
+    for (doc_id, text, source), (_, _, spans, n_hit, ids) in zip(rows, by_all_windows(rows, items, 10)):
+        words = list(re.finditer(r"[0-9A-Za-z\x80-\U0010FFFF]+", text or ""))
+        for start, end in reversed(spans):
+            text = f"{text[: words[start].start()]}#{text[words[end - 1].end() :]}"
+        expected.append((doc_id, text, source, n_hit, ids))
+    table = with_clashing_columns(documents(strained_spark, rows)).withColumnRenamed("key", "item_ids")
+    benchmark = strained_spark.createDataFrame(items, ITEM)
+    cleaned = remove_passages(table, benchmark, marker="#")
+    assert set(cleaned.columns) == {*table.columns, "n_removed_words"}
+    assert_same_rows(cleaned.select("doc_id", "text", "source", "n_removed_words", "item_ids").collect(), expected)
+    assert remove_passages(table.limit(0), benchmark.limit(0)).isEmpty()
+
+
 def test_the_sample_matches_its_sql(spark, medium_dir):
     connection = duckdb.connect()
     for table in ("documents", "benchmark"):
