@@ -10,6 +10,7 @@ from typing import Any
 from citeflow import catalog
 from citeflow.policy import DEFAULT_POLICY
 from citeflow.session import build_session
+from citeflow.sources.damage import DamagedInput
 
 _POLICY_FLAGS = ("first_year", "as_of", "min_reading", "max_reading")
 
@@ -79,7 +80,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if unknown := sorted(set(options) - set(catalog.options(job))):
         parser.error(f"{arguments.job} does not take {', '.join(unknown)}")
 
-    result = job(build_session(arguments.master), arguments.data_dir, **options)
+    try:
+        result = job(build_session(arguments.master), arguments.data_dir, **options)
+    except DamagedInput as error:
+        parser.exit(1, f"citeflow: damaged input: {error}\nRun list_file_damage for all faults.\n")
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

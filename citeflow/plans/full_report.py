@@ -13,7 +13,7 @@ from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.reporting import report_tables
 from citeflow.schemas import TICKET_FIELDS
 from citeflow.session import side_by_side
-from citeflow.sources import automobile_xml, people_csv, ticket_json
+from citeflow.sources import automobile_xml, damage, people_csv, ticket_json
 from citeflow.sources.stored import publish
 from citeflow.sources.workspace import materialize_all
 
@@ -22,6 +22,7 @@ def ticket_reports_from_files(
     spark: SparkSession,
     data_dir: str,
     *,
+    strict: bool = False,
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
@@ -29,8 +30,11 @@ def ticket_reports_from_files(
 
     Question 1 is the busiest officer, 2 the three busiest months and 3 the ten highest payers.
     Quality, keys and trends are reported on the side. With an ``output_dir`` those reports and the
-    answers are also stored there, one table each.
+    answers are also stored there, one table each. With ``strict``, damage in any file raises
+    ``DamagedInput`` before a report is made.
     """
+    if strict:
+        damage.refuse(damage.all_damage(spark, data_dir))
     reports = build_reports(
         ticket_json.read_tickets(spark, data_dir).select(*TICKET_FIELDS),
         people_csv.read_people(spark, data_dir),

@@ -14,6 +14,7 @@ from citeflow.session import side_by_side
 from citeflow.sources import (
     automobile_xml,
     by_header,
+    damage,
     json_paths,
     nested_xml,
     people_csv,
@@ -26,21 +27,29 @@ from citeflow.sources.workspace import materialize, materialize_and_measure, new
 from citeflow.sources.xml_records import XmlRecords
 
 
-def load_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_people_csv(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Read the people files into one typed table, and report its schema and row count.
 
     Columns get their plain names, whatever quotes or padding a header has. Short lines are padded,
     surplus fields are dropped and a bad birth date becomes null, so no line stops the load. The files
     are parsed and counted in one pass, and the result is read from the shared folder from then on.
+    With ``strict``, any such line raises ``DamagedInput`` instead.
     """
+    if strict:
+        damage.refuse(damage.people_damage(spark, data_dir))
     people = people_csv.read_people(spark, data_dir).select(*PERSON_FIELDS)
     people, measured = materialize_and_measure(people, count=F.count("*"))
     report(f"Loaded {measured['count']} people: {people.schema.simpleString()}")
     return people
 
 
-def load_tickets_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ticket files into one row per ticket. Damaged files give no rows."""
+def load_tickets_json(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Read the ticket files into one row per ticket. Damaged files give no rows.
+
+    A number or flag of the wrong type becomes null. With ``strict``, either fault raises ``DamagedInput``.
+    """
+    if strict:
+        damage.refuse(damage.ticket_damage(spark, data_dir))
     return ticket_json.read_tickets(spark, data_dir).select(*TICKET_FIELDS)
 
 
@@ -49,8 +58,13 @@ def load_ticket_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticket_json.parse_documents(TICKET_FILES.read(spark, data_dir))
 
 
-def load_automobiles_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the vehicle files into one typed table. Cut-off files give their complete elements."""
+def load_automobiles_xml(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Read the vehicle files into one typed table. Cut-off files give their complete elements.
+
+    With ``strict``, a cut-off file, a broken element or a year that is no integer raises ``DamagedInput``.
+    """
+    if strict:
+        damage.refuse(damage.automobile_damage(spark, data_dir))
     return automobile_xml.read_automobiles(spark, data_dir).select(*AUTOMOBILE_FIELDS)
 
 
@@ -236,6 +250,14 @@ def _judged_ticket_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("content", F.when(~is_whole, content))
 
 
+def list_file_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per raw file and kind of fault, what a lenient load drops or turns into null.
+
+    These are the faults that stop a load with ``strict``, so an empty result means that it would pass.
+    """
+    return damage.all_damage(spark, data_dir)
+
+
 def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV and XML column's type from all its raw values, with the counts behind it.
 

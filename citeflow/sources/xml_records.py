@@ -45,6 +45,11 @@ class XmlRecords:
         pattern = rf"(?s){VERBATIM}|({opening}{_ATTRIBUTES}(?:/>|>{inside}{closing}))"
         return F.array_remove(F.regexp_extract_all(content, F.lit(pattern), 1), "")
 
+    def count_opened(self, content: Column) -> Column:
+        """How many records begin in some content, whether or not they are complete."""
+        pattern = rf"(?s){VERBATIM}|(<\Q{self.tag}\E[\s/>])"
+        return F.array_size(F.array_remove(F.regexp_extract_all(content, F.lit(pattern), 1), ""))
+
     def read_pieces(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """``file_name`` and ``content`` of the small files, and of each possible record of the large ones."""
         small, large = self.files.read_small(spark, data_dir), self._read_large(spark, data_dir)
@@ -76,14 +81,15 @@ class XmlRecords:
     def _rejoined(self, members: DataFrame) -> DataFrame:
         """Each stretch as one text, but only up to the end of its record and without the bulk of its comments.
 
-        So a row is never much larger than a complete record, even after a section that never ends.
+        So a row is never much larger than a complete record. One that never ends keeps just its first piece.
         """
         keys, content, state = ["file_name", "stretch"], F.col("content"), F.col("state")
         opener = F.create_map(*(F.lit(text) for entry in _OPENERS.items() for text in entry))[state]
         closes = F.size(self.within(F.concat(F.lit(f"<{self.tag}>"), opener, content))) > 0
         needed = members.where((state != _COMMENT) | content.contains("-->"))
         marked = materialize(needed.select(*keys, "number", "content", closes.alias("closes")))
-        ends = marked.where("closes").groupBy(keys).agg(F.min("number").alias("end"))
+        end = F.coalesce(F.min(F.when(F.col("closes"), F.col("number"))), F.min("number"))
+        ends = marked.groupBy(keys).agg(end.alias("end"))
         in_order = F.sort_array(F.collect_list(F.struct("number", "content")))
         return (
             skew_safe_join(marked, ends, keys)

@@ -111,6 +111,7 @@ def deliveries(tmp_path_factory):
         ingest.salvage_ticket_files,
         ingest.discover_ticket_schema,
         ingest.audit_ticket_files,
+        ingest.list_file_damage,
         stream_load_ticket_files,
     ],
 )
