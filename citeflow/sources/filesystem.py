@@ -1,5 +1,7 @@
 """The few file system calls that the library needs, on any store that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,10 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
+def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a pattern, from the last by name to the first, fetched one at a time."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    # Hadoop sorts the matches by name.
+    for status in reversed(file_system.globStatus(location) or ()):
+        yield status.getPath().toString()
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:

@@ -11,8 +11,9 @@ Read a table with ``open_table``. Other tools read the folder that ``publish`` r
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ class StoredTable:
 
     def has(self, version: int) -> bool:
         """Whether this version has been written completely."""
-        return bool(filesystem.glob(self.spark, f"{self.path}/{version:010d}-*/{_MARKER}"))
+        return filesystem.has_match(self.spark, f"{self.path}/{version:010d}-*/{_MARKER}")
 
     def next_version(self) -> int:
         """The version after the newest complete one."""
@@ -150,17 +151,23 @@ class StoredTable:
     def _live_parts(self) -> list[_Part]:
         """The complete parts that no later one stands for, oldest first."""
         live = []
-        for marker in sorted(filesystem.glob(self.spark, f"{self.path}/*-*-*/{_MARKER}")):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            if kind == _SNAPSHOT:
-                live = []
-            elif kind == _MERGED:
-                live = [part for part in live if part.kind == _SNAPSHOT]
-            elif live and live[-1].version == int(version):
-                continue
-            live.append(_Part(int(version), kind, folder))
-        return live
+        for part in self._complete_parts("*"):
+            # Of two writes of one version, only one counts.
+            if live and live[-1].version == part.version:
+                live.pop()
+            live.append(part)
+            if part.kind == _MERGED:
+                live.extend(islice(self._complete_parts(_SNAPSHOT), 1))
+            if part.kind != _CHANGES:
+                break
+        return live[::-1]
+
+    def _complete_parts(self, kinds: str) -> Iterator[_Part]:
+        """The complete parts of these kinds, newest first. A folder is looked into only when its turn comes."""
+        for folder in filesystem.matches_descending(self.spark, f"{self.path}/*-{kinds}-*"):
+            if filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+                version, kind, _ = folder.rsplit("/", 1)[1].split("-")
+                yield _Part(int(version), kind, folder)
 
 
 def open_table(spark: SparkSession, path: str) -> StoredTable:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.plans import fees, merges, quality
-from citeflow.sources import workspace
+from citeflow.sources import filesystem, workspace
 from citeflow.sources.stored import StoredTable, open_table, publish
 from tests.building import add_rows, automobile, person, raw_files, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -197,3 +197,18 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert workspace.shared_folder(session_on("yarn", "hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_on("yarn", None))
+
+
+def test_reading_looks_into_no_version_that_a_later_one_stands_for(spark, tmp_path, monkeypatch):
+    table, opened = StoredTable(spark, str(tmp_path), SCHEMA), []
+    for value in range(4):
+        table.replace(frame(spark, ("a", value)))
+    table.apply(frame(spark, ("b", 4)), 4)
+
+    def exists(session, path, exists=filesystem.exists):
+        opened.append(int(re.search(r"/(\d{10})-", path)[1]))
+        return exists(session, path)
+
+    monkeypatch.setattr(filesystem, "exists", exists)
+    assert_same_rows(rows_of(table.read()), [("a", 3), ("b", 4)])
+    assert opened == [4, 3]
