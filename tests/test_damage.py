@@ -3,9 +3,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from citeflow import cli
 from citeflow.plans import full_report, ingest
 from citeflow.sources.damage import DamagedInput
+from citeflow.sources.ticket_json import ticket_array
 from tests.building import raw_files, ticket, write_folder, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -22,7 +25,7 @@ SOUND = {
 }
 DAMAGED = {
     "2_people_1.csv": f"header\nP1|Bo\nP2\n{OFFICER}1981-02-29|surplus",
-    "2_speeding_tickets_1.json": '{"speeding_tickets": [{"speed_limit": "30", "work_zone_ind": 0}, {"speed_limit": 5}]}',
+    "2_speeding_tickets_1.json": '{"speeding_tickets": [{"speed_limit": "30", "work_zone_ind": 0}, {"id": 5}]}',
     "2_speeding_tickets_2.json": '{"speeding_tickets": [{"speed_limit": "ERR"}',
     "2_speeding_tickets_3.json": "",
     "2_automobiles_1.xml": f"<automobiles>{VEHICLE.format('old')}{VEHICLE.format('1 & 2')}<automobile><vin>",
@@ -68,3 +71,30 @@ def test_a_refused_run_writes_no_report(spark, tmp_path):
     with pytest.raises(DamagedInput, match="corrupt file"):
         full_report.ticket_reports_from_files(spark, data_dir, strict=True, output_dir=str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_the_command_line_names_the_damage_and_fails(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "load_people_csv", write_folder(tmp_path, DAMAGED), "--set", "strict=True"])
+    assert "2_people_1.csv: 1 x long line" in capsys.readouterr().err
+
+
+def test_a_file_with_any_one_character_changed_gives_tickets_exactly_if_it_is_still_json(spark):
+    elements = [{"speed_limit": 30, "id": "T1"}, None, {"work_zone_ind": True, "note": [1, {}], "ticket_time": "x"}]
+    sound = json.dumps({"before": "a", "speeding_tickets": elements, "after": [None]}, indent=0)
+    texts = {
+        sound[:place] + added + sound[place + removed :]
+        for place in range(len(sound) + 1)
+        for added in ("", *'{}[]",:\\\n7q')
+        for removed in (0, 1)
+    }
+
+    def count_tickets(text):
+        try:
+            return len(json.loads(text)["speeding_tickets"])
+        except (ValueError, KeyError):
+            return None
+
+    files = spark.createDataFrame([(text,) for text in texts], "content string")
+    counted = files.select("content", F.array_size(ticket_array(F.col("content"))))
+    assert_same_rows(rows_of(counted), ((text, count_tickets(text)) for text in texts))
