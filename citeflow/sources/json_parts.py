@@ -22,7 +22,8 @@ SEPARATOR = "{"
 ELEMENT_DEPTH = 2
 CLOSING = "]}"
 
-_ELEMENTS_PER_PART = 1024
+# A task reads stored parts back 4,096 at a time, so each must stay within some tens of kilobytes.
+_ELEMENTS_PER_PART = 64
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 

@@ -152,8 +152,8 @@ def test_a_ticket_file_comes_in_small_parts_and_damage_in_one_spoils_it(splittin
     whole = json.dumps({"speeding_tickets": [{"id": f"{n:05d}"} for n in range(30_000)]})
     contents = {"speeding_tickets_1.json": whole, "speeding_tickets_2.json": whole.replace('"01234"', "oops")}
     _, parts = ticket_json.read_documents(splitting, write_folder(tmp_path, contents))
-    per_file = parts.groupBy("file_name", "is_whole").agg(F.count("*"), F.max(F.length("content")) < 20_000)
-    assert sorted(rows_of(per_file)) == [(name, text is whole, 30, True) for name, text in contents.items()]
+    per_file = parts.groupBy("file_name", "is_whole").agg(F.count("*"), F.max(F.length("content")) < 1_250)
+    assert sorted(rows_of(per_file)) == [(name, text is whole, 469, True) for name, text in contents.items()]
 
 
 def test_a_large_corrupt_file_is_quarantined_in_parts_that_add_up_to_it(splitting, tmp_path, monkeypatch):
