@@ -32,11 +32,19 @@ def salvage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_cut_off(parts: DataFrame) -> DataFrame:
-    """The parts of large files as unfinished documents, each with the number of elements ``passed`` before it."""
-    content, is_last = F.col("content"), F.col("is_last")
-    sizes = parts.select("file_name", "part", F.array_size(ticket_json.ticket_array(content)).alias("size"))
-    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(sizes.withColumn("passed", F.zeroifnull(F.sum("size").over(earlier))))
+    """The parts of large files as unfinished documents, each with the number of elements ``passed`` before it.
+
+    A file whose document ends before some stray text was not cut off, and is left out.
+    """
+    content, is_last, in_file = F.col("content"), F.col("is_last"), Window.partitionBy("file_name")
+    size, cut = F.array_size(ticket_json.ticket_array(content)), _last_clean_cut(bracket_steps(content))
+    sizes = parts.select("file_name", "part", size.alias("size"), F.when(is_last, cut).alias("cut"))
+    earlier = in_file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    findings = {
+        "passed": F.zeroifnull(F.sum("size").over(earlier)),
+        "has_ended": F.bool_or((F.col("cut.kept") > 0) & F.isnull("cut.ending")).over(in_file),
+    }
+    offsets = materialize(sizes.withColumns(findings).where(~F.col("has_ended")))
     reopened = F.when(is_last, content).otherwise(F.left(content, F.length(content) - len(CLOSING)))
     return parts.join(offsets, ["file_name", "part"]).select("file_name", reopened, "passed")
 
