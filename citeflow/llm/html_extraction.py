@@ -40,8 +40,9 @@ def extract_main_text(pages: DataFrame, html: str = "html", min_share: float = 0
     """Every page with its main ``text``, which replaces any column of that name.
 
     1. Markup that declares itself a menu, page header, footer, sidebar, notice, advert or comment weighs
-       like links and is never taken. A form, or a name with such a word among others, is only in doubt:
-       it stays if the highest density sum lies within it, and a name also if it lies within the main text.
+       like links and is never taken, nor is a series of posts under a heading such as "12 comments". A form,
+       or a name with such a word among others, is only in doubt: it stays if the highest density sum lies
+       within it, and a name also if it lies within the main text.
     2. The element with the highest density sum is taken. Others join it if they and their ancestors reach
        the threshold and their density sum is at least ``min_share`` of the highest.
     3. What was taken is rounded off: to its whole ``article``, by its sibling sections and paragraphs, and

@@ -1,10 +1,12 @@
 """A web page as a list of nodes, with the elements marked that declare themselves not to be the article."""
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Set
+from collections.abc import Iterable, Set
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # The marks: never shown at all, declared to be furniture, and perhaps furniture or perhaps a mere wrapper.
 UNSEEN, FURNITURE, DOUBTFUL = "unseen", "furniture", "doubtful"
@@ -30,7 +32,7 @@ _ENDS = {
     "a": ({"a"}, {"td"}),
 }
 
-# Elements, ARIA roles, and words in a class or id that declare something not to be the article.
+# Elements, ARIA roles, and words in a name or label that declare something not to be the article.
 _NEVER_SHOWN = frozenset("canvas head iframe noscript object script select style svg template textarea title".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer header label menu nav".split())
 _FURNITURE_ROLES = frozenset(
@@ -48,6 +50,14 @@ _NEUTRAL_WORDS = frozenset(
     "wrap wrapper".split()
 )
 
+# Headings over reader comments in English, German, French and Spanish, such as "3 responses to “News”".
+_THREAD_HEADING = re.compile(
+    r"(?:\d[\d,.]* )?(?:reader |user )?"
+    r"(?:comments?|replies|responses|thoughts|kommentare?|commentaires?|comentarios?)"
+    r"(?: ?\(\d[\d,.]*\)|:| \w+ [\"“„«].*)?",
+    re.IGNORECASE,
+)
+
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
@@ -70,9 +80,33 @@ def parse(html: str) -> list[Node]:
     # Python refuses to read very long numbers. Eight digits already lie beyond Unicode.
     builder.feed(_LONG_REFERENCE.sub(lambda number: f"&#{number[1].lstrip('0')[:8] or 0}", html))
     builder.close()
+    for heading in builder.thread_headings:
+        _mark_thread(builder.nodes, heading)
     return builder.nodes
 
 
+def _mark_thread(nodes: list[Node], heading: int) -> None:
+    """Make furniture of a heading and its section if that is a series of posts. Prose about comments stays."""
+
+    def shown(indices: Iterable[int]) -> list[Node]:
+        return [node for index in indices if (node := nodes[index]).text.strip() or node.tag and not node.mark]
+
+    def is_post(entry: Node) -> bool:
+        parts = [part.tag for part in shown(entry.children)]
+        has_byline_and_message = len(parts) > 1 and not BLOCKS.isdisjoint(parts) and HEADINGS.isdisjoint(parts)
+        return entry.tag == "article" or entry.tag in ("div", "li") and has_byline_and_message
+
+    rank, siblings = nodes[heading].tag, nodes[nodes[heading].parent].children
+    later = (siblings[place] for place in range(bisect_right(siblings, heading), len(siblings)))
+    section = list(takewhile(lambda index: nodes[index].tag not in HEADINGS or nodes[index].tag > rank, later))
+    entries = shown(section)
+    while len(entries) == 1 and entries[0].tag in ("div", "ol", "section", "ul"):
+        entries = shown(entries[0].children)
+    if entries and all(map(is_post, entries)):
+        for index in (heading, *section):
+            nodes[index].mark = nodes[index].mark or FURNITURE
+
+
 class _TreeBuilder(HTMLParser):
     """Ends open elements where browsers would."""
 
@@ -83,6 +117,8 @@ class _TreeBuilder(HTMLParser):
         # The open elements again, by tag and those with a mark, so that no step walks them all.
         self._open_tags = defaultdict(list)
         self._open_marked: list[int] = []
+        self.thread_headings: list[int] = []
+        self._last_heading, self._has_prose = 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._open[-1][1] == "head" and tag not in _METADATA:
@@ -99,6 +135,10 @@ class _TreeBuilder(HTMLParser):
             while self._open_marked:
                 self.nodes[self._open_marked.pop()].mark = None
         index = self._add(meaning, mark=self._mark(meaning, attributes))
+        if tag in HEADINGS:
+            self._last_heading = index
+        elif tag in ("br", "p") and not self._is_within("aside", "footer", "header", "nav"):
+            self._has_prose = True
         if tag not in _VOID:
             self._open.append((index, tag))
             self._open_tags[tag].append(index)
@@ -111,6 +151,8 @@ class _TreeBuilder(HTMLParser):
             self._open_tags[ended].pop()
             if self._open_marked[-1:] == [index]:
                 self._open_marked.pop()
+            if index == self._last_heading and self._may_head_thread(index):
+                self.thread_headings.append(index)
             if ended == tag:
                 break
 
@@ -133,6 +175,13 @@ class _TreeBuilder(HTMLParser):
         self.nodes.append(Node(tag, parent, text, mark))
         return len(self.nodes) - 1
 
+    def _may_head_thread(self, heading: int) -> bool:
+        """Whether the heading that has just ended names comments. Above all prose it only counts them."""
+        if not self._has_prose or self.nodes[heading].tag == "h1":
+            return False
+        text = "".join(node.text for node in self.nodes[heading:])
+        return _THREAD_HEADING.fullmatch(" ".join(text.split())) is not None
+
     def _innermost(self, tags: Set[str]) -> tuple[int, str]:
         """The innermost open element with one of these tags, or else the body."""
         return max([(opened[-1], tag) for tag in tags if (opened := self._open_tags[tag])], default=(0, "body"))
@@ -161,7 +210,8 @@ class _TreeBuilder(HTMLParser):
         if not (is_block or tag in ("ins", "span")) or self._is_within("code", "pre"):
             return mark
         telling = _FURNITURE_WORDS - {"header"} if self._is_within("article", "main") else _FURNITURE_WORDS
-        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        names = " ".join(attributes.get(naming) or "" for naming in ("class", "id", "itemprop")).split()
+        for name in (*names, attributes.get("aria-label") or ""):
             words = {word.lower() for word in _NAME_WORD.findall(name)} - _NEUTRAL_WORDS
             if words and words <= telling:
                 return FURNITURE

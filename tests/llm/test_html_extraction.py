@@ -129,6 +129,45 @@ def test_long_comments_do_not_beat_a_short_article(name, outer):
     assert main_text(page) == "Short."
 
 
+POST = f"<b>A reader</b><p>{prose(7, 40)}</p>"
+
+
+@pytest.mark.parametrize(
+    "thread",
+    [
+        f"<section><h2>12 Comments</h2>{f'<div>{POST}</div>' * 12}<form><p>Reply</p></form></section>",
+        f"<h3>Comments <span>(12)</span></h3><div><ol>{f'<li>{POST}' * 12}</ol></div>",
+        f"<div><h3>12 responses to “News”</h3>{f'<div>{POST}</div>' * 12}</div>",
+        f"<section><h2>Kommentare</h2><article>{BODY * 3}</article></section>",
+        f'<section aria-label="Reader comments">{BODY * 3}</section><div aria-label="Advertisement">{BODY}</div>',
+        f'<div itemprop="comment">{BODY * 3}</div>',
+    ],
+    ids=["counted", "listed", "titled", "nested", "labelled", "itemprop"],
+)
+@pytest.mark.parametrize("layout", ["<main><article>{}</article>{}</main>", "<div>{}</div>{}", "<article>{}{}"])
+def test_comments_go_that_only_a_heading_or_a_label_announces(layout, thread):
+    assert main_text(layout.format(f"<h1>News</h1>{BODY}", thread)).split("\n") == ["News", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize(
+    "section, lines",
+    [
+        ("<p>Use a sign.</p><div><pre># a</pre><p>Like so.</p></div>", ["Use a sign.", "# a", "Like so."]),
+        ("<ul><li>Keep them <b>short</b><li>Keep them <b>true</b></ul>", ["Keep them short", "Keep them true"]),
+        ("<div><h3>Line</h3><p>One.</p></div><div><h3>Block</h3><p>Two.</p></div>", ["Line", "One.", "Block", "Two."]),
+    ],
+)
+def test_a_section_about_comments_stays(section, lines):
+    assert main_text(f"<article>{BODY}<h2>Comments</h2>{section}").split("\n") == [*PARAGRAPHS, "Comments", *lines]
+
+
+def test_a_heading_over_comments_costs_no_text_beyond_them():
+    counted_above = f"<article><h4>12 comments</h4><div>{BODY}</div><div>{BODY}</div>"
+    assert main_text(counted_above).split("\n") == ["12 comments", *PARAGRAPHS * 2]
+    resumed = f"<article>{BODY}<h2>Comments</h2>{f'<div>{POST}</div>' * 2}<h2>Update</h2>{BODY}"
+    assert main_text(resumed).split("\n") == [*PARAGRAPHS, "Update", *PARAGRAPHS]
+
+
 class Element(NamedTuple):
     """A page as a plain tree, whose measures follow their definitions. A run of text has no tag."""
 
