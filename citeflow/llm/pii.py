@@ -27,6 +27,9 @@ _SECRET_ALPHABETS = ("af", "gz", "AF", "GZ", *_ALPHABETS)
 _FIRST_YEAR, _LAST_YEAR = 1900, 2099
 _LEAP_DAY = 229
 
+# How the numbers of payment cards begin. A year, a month or a time before 22:00 cannot be a card's first group.
+_CARD_ISSUERS = "2[2-7]|[3-6]"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? {0,3}[=:] {0,3}["']?+"""
 
@@ -144,15 +147,18 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _cards(pattern: str, unchecked: bool) -> _Format:
-    """Card numbers. The first digit, which names the industry, stays, and so does the Luhn remainder."""
+    """Card numbers. The first digit stays, and after a 2 also the second, and so does the Luhn remainder."""
+
+    def kept(digits: Column) -> Column:
+        return F.when(digits[0] == 2, 2).otherwise(1)
 
     def symbols_of(digits: Column) -> Column:
-        is_valid = digits[0].between(2, 6) & (_luhn_sum(digits) % 10 == 0)
-        inner = F.slice(digits, 2, F.size(digits) - 2)
+        is_valid = _luhn_sum(digits) % 10 == 0
+        inner = F.slice(digits, kept(digits) + 1, F.size(digits) - kept(digits) - 1)
         return F.when(is_valid | F.lit(unchecked), F.transform(inner, lambda digit: _symbol(digit, 10)))
 
     def write(value: Column, symbols: Column) -> Column:
-        body = F.array_prepend(symbols, _digits(value)[0])
+        body = F.concat(let(_digits(value), lambda digits: F.slice(digits, 1, kept(digits))), symbols)
         check = F.pmod(_luhn_sum(_digits(value)) - _luhn_sum(F.array_append(body, F.lit(0).cast("long"))), F.lit(10))
         return _fill(value, r"\d", F.array_append(body, check))
 
@@ -287,7 +293,7 @@ def _formats(scope: Scope) -> tuple[list[_Format], list[_Format]]:
         _framed("email", email, "", r"\.\p{L}+", _ALPHABETS),
     ]
     numeric = [
-        _cards(card, scope.unchecked_cards),
+        _cards(card if scope.unchecked_cards else f"(?={_CARD_ISSUERS})(?:{card})", scope.unchecked_cards),
         _Format("phone", phone, _read_phone, _write_phone),
         _Format("ssn", ssn, _read_ssn, _write_ssn),
         _Format("ipv4", ipv4, _read_ipv4, _write_ipv4),
@@ -303,7 +309,7 @@ def pseudonymize(
 
     Each finding has a ``kind`` and the ``pseudonym`` that now stands in the text. The kinds are
 
-    - ``card``: 13 to 19 digits that begin with 2 to 6 and pass the Luhn check, as the pseudonym does;
+    - ``card``: 13 to 19 digits that begin with 22 to 27 or 3 to 6 and pass the Luhn check, as the pseudonym does;
     - ``phone``: North American layouts, and international ones with ``+``;
     - ``ssn``: US social security numbers in the ranges that are issued;
     - ``ipv4``: four octets from 0 to 255;

@@ -17,6 +17,7 @@ KEY = "made-up key"
 VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
+    "2221 0000 0000 0009": "card",
     "3056 930902 5904": "card",
     "3782-822463-10005": "card",
     "+1 (212) 555-0142": "phone",
@@ -106,6 +107,16 @@ def test_no_part_of_a_value_stays_beside_a_slash_or_after_a_dot(spark):
     assert [row.text for row in replaced(spark, hidden, reverse=True)] == list(parts_by_text)
 
 
+def test_a_card_is_found_after_a_year_or_an_expiry_and_a_list_of_years_is_none(spark, pseudonyms):
+    cards, years = ("4111 1111 1111 1111", "2221 0000 0000 0009"), "2001 2002 2003 2008"
+    assert passes_luhn(years)
+    frames = ["In 2024 {} paid", "03/2026 {} 1225", "exp 1225 {}", "0930 7788 {0} {0}", years + " {}"]
+    texts = [frame.format(card) for frame in frames for card in cards]
+    hidden = [row.text for row in replaced(spark, texts)]
+    assert hidden == [frame.format(pseudonyms[card]) for frame in frames for card in cards]
+    assert [row.text for row in replaced(spark, hidden, reverse=True)] == texts
+
+
 def test_a_wider_scope_takes_short_secrets_and_unchecked_numbers(spark):
     scope, text = Scope(min_secret_chars=4, unchecked_cards=True), "4111111111111112 token = short"
     (hidden,) = replaced(spark, [text], scope=scope)
@@ -136,8 +147,9 @@ def plain_pseudonym(word, key):
         return "".join(map(str, plain_feistel(map(int, number), [10] * len(number), f"{key} {kind}")))
 
     octets = word.split(".")
-    if word.isdigit() and 13 <= len(word) <= 19 and word[0] in "23456" and passes_luhn(word):
-        body = word[0] + permuted(word[1:-1], "card")
+    if word.isdigit() and 13 <= len(word) <= 19 and ("22" <= word < "28" or word[0] in "3456") and passes_luhn(word):
+        kept = 2 if word[0] == "2" else 1
+        body = word[:kept] + permuted(word[kept:-1], "card")
         return next(filter(passes_luhn, (body + check for check in "0123456789")))
     if re.sub(r"\d", "9", word) == "999-999-9999":
         return "{}{}{}-{}{}{}-{}{}{}{}".format(*permuted(digits(word), "phone"))
