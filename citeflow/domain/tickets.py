@@ -11,7 +11,7 @@ from citeflow.functions import times
 from citeflow.functions.fees import fee
 from citeflow.functions.time_formats import with_iso_time
 from citeflow.operators.rules import Rule, annotate, passes, required
-from citeflow.operators.versions import winners
+from citeflow.operators.versions import winners_in_place
 from citeflow.policy import Policy
 
 READING = "recorded_mph_over_limit"
@@ -92,7 +92,7 @@ def with_clock(tickets: DataFrame) -> DataFrame:
 
 def newest(delivered: DataFrame) -> DataFrame:
     """The last delivered version of each ticket that has an id."""
-    return winners(delivered.dropna(subset="id"), "id", "delivered_at")
+    return winners_in_place(delivered.dropna(subset="id"), "id", "delivered_at")
 
 
 def has_plausible_reading(policy: Policy) -> Column:

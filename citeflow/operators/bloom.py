@@ -2,7 +2,7 @@
 
 Each value sets a few bits in one 64-bit word (Putze, Sanders and Singler, "Cache-, hash- and
 space-efficient Bloom filters", 2007). The filter has one row per word in use, and a lookup is an
-equi-join on the word's number.
+equi-join on the word's number. Only ``sieve`` broadcasts a filter, whose size is fixed.
 """
 
 import math
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 _WORD_BITS = 64
 _BITS_SET = 8
 
+# A sieve has 2 ** 18 pages of 16 words, which is 32 MB of bits if all pages are in use.
+_PAGE_BITS = 18
+_PAGE_WORDS = 16
+
 
 def _word(value: Column, words: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(words))
@@ -55,3 +59,24 @@ def screen(rows: DataFrame, column: str, bloom_filter: DataFrame, name: str) ->
     joined = rows.join(bloom_filter, _word(value, size["words"]) == F.col("word"), "left")
     missing_bits = _mask(value).bitwiseAND(F.bitwise_not("bits"))
     return joined.select(*rows.columns, missing_bits.eqNullSafe(0).alias(name))
+
+
+def sieve(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit hash may be in the one column of ``hashes``, and those whose hash is not.
+
+    No row is shuffled, so an exact join or grouping can be left to the first part. With more than
+    some tens of millions of hashes that part takes in more and more strangers, but it never lacks
+    a member. Each part reads the rows, which must be the same every time.
+    """
+    value = F.col("_hash")
+    page, word = F.shiftrightunsigned(value, _WORD_BITS - _PAGE_BITS), value.bitwiseAND(_PAGE_WORDS - 1)
+    words = (F.bit_or(F.when(word == n, F.col("_mask")).otherwise(0)) for n in range(_PAGE_WORDS))
+    pages = (
+        hashes.toDF("_hash")
+        .withColumn("_mask", _mask(value))
+        .groupBy(page.alias("_page"))
+        .agg(F.array(*words).alias("_words"))
+    )
+    joined = rows.withColumn("_hash", key_hash).join(F.broadcast(pages), page == F.col("_page"), "left")
+    passes = _mask(value).bitwiseAND(F.bitwise_not(F.get("_words", word.cast("int")))).eqNullSafe(0)
+    return joined.where(passes).select(rows.columns), joined.where(~passes).select(rows.columns)

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeflow.operators.bloom import sieve
+from citeflow.operators.joins import fits_broadcast
 from citeflow.operators.ordered import following, ordered_groups, previous, running_sum
 
 
@@ -25,6 +27,20 @@ def winners(rows: DataFrame, key: str | Sequence[str], precedence: str) -> DataF
     return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*fields)
 
 
+def winners_in_place(rows: DataFrame, key: str, precedence: str) -> DataFrame:
+    """The rows of ``winners``, for a table in which most keys occur once.
+
+    Hashes of the keys tell which rows may have a rival. Only those are shuffled, and all others
+    stay where they are.
+    """
+    if fits_broadcast(rows):
+        return winners(rows, key, precedence)
+    key_hash = F.xxhash64(key)
+    repeated = rows.groupBy(key_hash).count().where(F.col("count") > 1).drop("count")
+    contested, single = sieve(rows, key_hash, repeated)
+    return single.unionByName(winners(contested, key, precedence))
+
+
 def merge_changes(stored: DataFrame, incoming: DataFrame, key: str, precedence: str) -> DataFrame:
     """What merging would change: the structs ``before`` (null if new) and ``after``, per key.
 

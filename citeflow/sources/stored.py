@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeflow.operators.bloom import sieve
+from citeflow.operators.joins import fits_broadcast
 from citeflow.reporting import report
 from citeflow.session import estimated_bytes
 from citeflow.sources import filesystem
@@ -104,20 +106,19 @@ class StoredTable:
         snapshot, *changes = parts
         kept = self._read(snapshot)
         if key := self._key(changes):
-            keys = self._read(*changes).select(F.struct(*key).alias("_key"))
-            kept = kept.join(keys, F.struct(*key) == F.col("_key"), "left_anti")
+            kept = _without_keys(kept, key, self._read(*changes))
         return kept.unionByName(self._combined(changes))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in the given rows.
 
         The parts are cut down to those keys before they are combined. So the stored rows are not
-        shuffled at all if Spark can broadcast the keys, and otherwise once.
+        shuffled at all if Spark can broadcast the keys, and otherwise only those that pass a sieve.
         """
-        return self._combined(self._live_parts(), rows.select(F.struct(*self.key).alias("_key")).distinct())
+        return self._combined(self._live_parts(), rows)
 
     def _combined(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
-        """The rows of these parts, of each key only the newest, and only of the wanted keys."""
+        """The rows of these parts, of each key only the newest, and only of the wanted rows' keys."""
         if not parts:
             # The limit lets the optimizer drop whatever is joined to a table that has no rows yet.
             return self._read().limit(0)
@@ -127,7 +128,7 @@ class StoredTable:
         if key:
             rows = rows.withColumn("_part", F.substring_index("_metadata.file_path", "/", -2))
         if wanted is not None:
-            rows = rows.join(wanted, F.struct(*self.key) == F.col("_key"), "left_semi")
+            rows = _with_keys(rows, self.key, wanted)
         if key:
             rows = rows.groupBy(*key).agg(
                 F.max_by(F.struct(*columns), "_part").alias("_row")
@@ -187,5 +188,28 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return stored.select(rows.columns) if partition_by else stored
 
 
+def _with_keys(rows: DataFrame, key: Sequence[str], others: DataFrame) -> DataFrame:
+    """The rows whose key occurs in the other rows."""
+    keys = others.select(F.struct(*key).alias("_key")).distinct()
+    candidates, _ = _sieved(rows, key, others.select(*key))
+    return candidates.join(keys, F.struct(*key) == F.col("_key"), "left_semi")
+
+
+def _without_keys(rows: DataFrame, key: Sequence[str], others: DataFrame) -> DataFrame:
+    """The rows whose key does not occur in the other rows."""
+    keys = others.select(F.struct(*key).alias("_key"))
+    candidates, rest = _sieved(rows, key, others.select(*key))
+    kept = candidates.join(keys, F.struct(*key) == F.col("_key"), "left_anti")
+    return kept if rest is None else rest.unionByName(kept)
+
+
+def _sieved(rows: DataFrame, key: Sequence[str], keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that a join to these keys has to see, and any others, which are spared its shuffle."""
+    # Equal values of different types have different hashes.
+    if fits_broadcast(keys.select(F.struct(*key))) or keys.dtypes != rows.select(*key).dtypes:
+        return rows, None
+    return sieve(rows, F.xxhash64(*key), keys.select(F.xxhash64(*key)))
+
+
 def _description(spark: SparkSession, part: _Part) -> dict:
     return json.loads(filesystem.read_text(spark, f"{part.path}/{_DESCRIPTION}"))

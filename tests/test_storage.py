@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeflow.domain import tickets
 from citeflow.plans import fees, merges, quality
 from citeflow.sources import filesystem, workspace
 from citeflow.sources.stored import StoredTable, open_table, publish
 from tests.building import add_rows, automobile, person, raw_files, write_tables
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import metric
 
 SCHEMA = "key string, value int"
 
@@ -179,6 +181,37 @@ def test_a_lookup_shuffles_the_stored_rows_at_most_once(request, tmp_path, sessi
     assert_same_rows(rows_of(found), [("a", 1), (None, 0)])
 
 
+def assert_rows_stay_in_place(found, expected):
+    """The frame has these rows, and made them by shuffling under a tenth of 2,000 texts of 1,000 characters."""
+    assert_same_rows(map(tuple, found.collect()), expected)
+    assert sum(metric(found, "Exchange", "dataSize")) < 200_000
+
+
+def test_a_few_changes_shuffle_few_of_the_stored_rows(strained_spark, tmp_path):
+    schema = "key string, value string"
+    stored = {key: str(key).ljust(1_000, ".") for key in (None, "", *map(str, range(1_998)))}
+    changed = {None: "changed", "7": None, "new": "added"}
+    table = StoredTable(strained_spark, str(tmp_path), schema, ["key"])
+    table.seed(strained_spark.createDataFrame(stored.items(), schema))
+    table.apply(strained_spark.createDataFrame(changed.items(), schema), 1)
+    assert_rows_stay_in_place(table.read(), (stored | changed).items())
+    wanted = frame(strained_spark, (None, 0), ("", 0), ("7", 0), ("7", 1), ("unknown", 0))
+    assert_rows_stay_in_place(table.matching(wanted), [(None, "changed"), ("", stored[""]), ("7", None)])
+
+
+def test_a_lookup_finds_keys_that_are_given_in_another_type(strained_spark, tmp_path):
+    table = StoredTable(strained_spark, str(tmp_path), SCHEMA, ["value"])
+    table.seed(frame(strained_spark, ("a", 1), ("b", 2)))
+    assert rows_of(table.matching(strained_spark.range(2).toDF("value"))) == [("a", 1)]
+
+
+def test_tickets_that_were_delivered_once_are_not_shuffled(strained_spark):
+    once = [(str(n), str(n).ljust(1_000, "."), 1) for n in range(2_000)]
+    repeated = [("resent", "same", 1)] * 2 + [("corrected", "old", 1), ("corrected", None, 2), (None, "no id", 1)]
+    delivered = strained_spark.createDataFrame(once + repeated, "id string, note string, delivered_at int")
+    assert_rows_stay_in_place(tickets.newest(delivered), [*once, ("resent", "same", 1), ("corrected", None, 2)])
+
+
 def left_spine(start):
     """The nodes of a physical plan from a frame or node down to its first scan."""
     node = start._jdf.queryExecution().executedPlan().initialPlan() if isinstance(start, DataFrame) else start
