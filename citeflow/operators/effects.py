@@ -3,7 +3,7 @@
 The effects of the second factor are eliminated from the normal equations, and the system that is
 left is solved by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989),
 which needs one pass over the data per step. All vectors are DataFrames; only three sums per step
-leave the executors.
+leave the executors, and the subjects' vector if it is small enough to be broadcast.
 """
 
 from collections.abc import Callable
@@ -11,8 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.joins import laid_out, skew_safe_join
-from citeflow.sources.workspace import materialize, materialize_and_measure
+from citeflow.operators.joins import fits_broadcast, laid_out, skew_safe_join
+from citeflow.session import broadcast_threshold, shuffle_partitions
+from citeflow.sources.workspace import cached, materialize, materialize_and_measure
+
+# A vector has a number and a value for each subject.
+_BYTES_PER_SUBJECT = 16
 
 
 def crossed_effects(
@@ -31,7 +35,41 @@ def crossed_effects(
     """
     if penalty <= 0:
         raise ValueError("The penalty must be positive")
-    cells = _with_partner_weights(materialize(cells), penalty)
+    cells = materialize(cells)
+    # Every step shuffles sums per subject, and a number is far shorter than most keys.
+    subjects, measured = materialize_and_measure(
+        cells.select("subject").distinct().withColumn("number", F.monotonically_increasing_id()), count=F.count("*")
+    )
+    numbered = skew_safe_join(cells, subjects, "subject").select(F.col("number").alias("subject"), "partner", "n", "y")
+    few_subjects = measured["count"] * _BYTES_PER_SUBJECT <= broadcast_threshold(cells.sparkSession)
+    solve = _solve_in_place if few_subjects and not fits_broadcast(cells) else _solve_by_joins
+    effects = solve(numbered, penalty, tolerance, max_steps)
+    return subjects.join(effects.withColumnRenamed("subject", "number"), "number").select("subject", "effect")
+
+
+def _solve_in_place(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -> DataFrame:
+    """The effects of subjects that are few enough to be broadcast to the cells, which stay with their partner.
+
+    A partner has at most one cell per subject, so none has too many for one task.
+    """
+    gathered = cells.repartition(shuffle_partitions(cells.sparkSession), "partner").sortWithinPartitions("partner")
+    with cached(gathered) as kept:
+        # Spark knows how a cached table is laid out only once it has been computed.
+        kept.count()
+
+        def absorbed(vector: DataFrame) -> DataFrame:
+            mean = F.sum(F.col("n") * F.col("value")) / (F.sum("n") + penalty)
+            means = kept.join(F.broadcast(vector), "subject").groupBy("partner").agg(mean.alias("value"))
+            return _per_subject(kept.join(means.hint("merge"), "partner"))
+
+        weighted = _with_shares(kept.join(_partner_totals(kept, penalty).hint("merge"), "partner"))
+        return _solve(weighted, absorbed, penalty, tolerance, max_steps)
+
+
+def _solve_by_joins(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -> DataFrame:
+    """The effects of any number of subjects. Each step shuffles up to two sums per cell."""
+    cells = materialize(cells)
+    cells = materialize(_with_shares(skew_safe_join(cells, _partner_totals(cells, penalty), "partner")))
     with (
         laid_out(cells.select("subject", "partner", "share"), "subject") as by_subject,
         laid_out(cells.select("subject", "partner", "n"), "partner") as by_partner,
@@ -39,20 +77,24 @@ def crossed_effects(
 
         def absorbed(vector: DataFrame) -> DataFrame:
             means = by_subject(vector).groupBy("partner").agg(F.expr("sum(share * value) AS value"))
-            return by_partner(means).groupBy("subject").agg(F.expr("sum(n * value) AS value"))
+            return _per_subject(by_partner(means))
 
         return _solve(cells, absorbed, penalty, tolerance, max_steps)
 
 
-def _with_partner_weights(cells: DataFrame, penalty: float) -> DataFrame:
+def _per_subject(valued: DataFrame) -> DataFrame:
+    return valued.groupBy("subject").agg(F.expr("sum(n * value) AS value"))
+
+
+def _partner_totals(cells: DataFrame, penalty: float) -> DataFrame:
+    return cells.groupBy("partner").agg((F.sum("n") + penalty).alias("weight"), F.sum("y").alias("partner_y"))
+
+
+def _with_shares(totalled: DataFrame) -> DataFrame:
     """Add each cell's ``share`` in its partner's shrunken mean, and take that mean out of ``y``."""
-    partners = cells.groupBy("partner").agg(
-        (F.sum("n") + penalty).alias("weight"), F.sum("y").alias("partner_y")
-    )
     share = F.col("n") / F.col("weight")
     rest = F.col("y") - share * F.col("partner_y")
-    joined = skew_safe_join(cells, partners, "partner")
-    return materialize(joined.select("subject", "partner", "n", share.alias("share"), rest.alias("y")))
+    return totalled.select("subject", "partner", "n", share.alias("share"), rest.alias("y"))
 
 
 def _solve(

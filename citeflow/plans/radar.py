@@ -125,20 +125,20 @@ def officer_radar_calibration(
     """
     keys = ["officer_id", "license_plate", "speed_limit"]
     used = Dataset(spark, data_dir).tickets.dropna(subset=keys).where(has_plausible_reading(policy))
-    mean = F.try_divide(F.sum("mph"), F.sum("n"))
-    stops, overall = materialize_and_measure(
-        used.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(READING).alias("mph")), mean=mean
+    limits, overall = materialize_and_measure(
+        used.groupBy("speed_limit").agg(F.count("*").alias("n"), F.sum(READING).alias("mph")),
+        mean=F.try_divide(F.sum("mph"), F.sum("n")),
     )
-    usual = stops.groupBy("speed_limit").agg(mean.alias("usual_mph"))
+    usual = limits.select("speed_limit", (F.col("mph") / F.col("n")).alias("usual_mph"))
     cells = (
-        skew_safe_join(stops, usual, "speed_limit")
+        skew_safe_join(used.select(*keys, READING), usual, "speed_limit")
         .groupBy(F.col("officer_id").alias("subject"), F.col("license_plate").alias("partner"))
-        .agg(F.sum("n").alias("n"), F.sum(F.col("mph") - F.col("n") * F.col("usual_mph")).alias("y"))
+        .agg(F.count("*").alias("n"), F.sum(F.col(READING) - F.col("usual_mph")).alias("y"))
     )
     effects = crossed_effects(cells, penalty).toDF("officer_id", "effect")
     return (
-        stops.groupBy("officer_id")
-        .agg(F.sum("n").alias("readings"), mean.alias("mean_mph"))
+        used.groupBy("officer_id")
+        .agg(F.count("*").alias("readings"), F.avg(READING).alias("mean_mph"))
         .join(effects, "officer_id")
         .withColumn("adjusted_mph", F.col("effect") + F.lit(overall["mean"]))
         .drop("effect")

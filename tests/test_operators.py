@@ -18,7 +18,9 @@ from citeflow.operators.hot_keys import HotKeys
 from citeflow.operators.joins import skew_safe_join
 from citeflow.operators.scoring import area_under_roc
 from citeflow.operators.timelines import fill_gaps
+from citeflow.sources.workspace import materialize_and_measure
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import metric
 
 
 @pytest.fixture(scope="module")
@@ -229,6 +231,31 @@ def test_crossed_effects_solve_the_ridge_regression(strained_spark):
     assert effects == pytest.approx(exact[:6], abs=1e-7)
 
 
+def test_a_step_towards_the_effects_of_few_subjects_shuffles_no_cells(spark, monkeypatch):
+    session = spark.newSession()
+    # Room for the subjects' vector, but not for the cells.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    draw = np.random.default_rng(5)
+    subjects, partners = draw.integers(0, 6, 2_000), np.minimum(draw.integers(0, 600, 2_000), 399)
+    y = subjects - partners / 100 + draw.normal(size=2_000)
+    design = np.hstack([np.eye(6)[subjects], np.eye(400)[partners]])
+    exact = np.linalg.solve(design.T @ design + 5 * np.eye(406), design.T @ y)
+    shuffled = []
+
+    def measured(step, **measures):
+        step.collect()
+        shuffled.append(sum(metric(step, "Exchange", "shuffleRecordsWritten")))
+        return materialize_and_measure(step, **measures)
+
+    monkeypatch.setattr("citeflow.operators.effects.materialize_and_measure", measured)
+    rows = zip(map(str, subjects), map(str, partners), y.tolist())
+    observations = session.createDataFrame(rows, "subject string, partner string, y double")
+    cells = observations.groupBy("subject", "partner").agg(F.count("*").alias("n"), F.sum("y").alias("y"))
+    effects = dict(rows_of(crossed_effects(cells, penalty=5)))
+    assert effects == pytest.approx({str(n): exact[n] for n in range(6)}, abs=1e-7)
+    assert 0 < max(shuffled) < 100
+
+
 def test_the_area_under_the_curve_counts_ties_half(spark):
     scores = [(0.9, True), (0.5, True), (0.5, False), (0.1, False)]
     rows = spark.createDataFrame(scores, "risk double, happened boolean")
