@@ -1,6 +1,7 @@
-"""Describing every column of a table in one pass."""
+"""Describing every column of a table."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +22,22 @@ def _per_column(rows: DataFrame, describe: Callable[[Column], list[Column]]) ->
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls and exact distinct values, of which null is one."""
-
-    def describe(column: Column) -> list[Column]:
-        nulls = F.count_if(column.isNull())
-        return [
-            F.count("*").alias("row_count"),
-            nulls.alias("null_count"),
-            (F.count_distinct(column) + F.least(nulls, F.lit(1))).alias("distinct_count"),
-        ]
-
-    return _per_column(rows, describe)
+    """Per column: rows, nulls and exact distinct values, of which null is one.
+
+    Each column is read and counted by itself, so a task holds the values of only one. That costs a
+    Parquet table no more reading; materialize any rows that are costly to compute.
+    """
+
+    def describe(name: str) -> DataFrame:
+        values = rows.groupBy(F.col(name).alias("value")).count()
+        return values.agg(
+            F.lit(name).alias("column_name"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+            F.count("*").alias("distinct_count"),
+        )
+
+    return reduce(DataFrame.unionByName, map(describe, rows.columns))
 
 
 def infer_types(text_rows: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
 from citeflow.operators.profiling import column_profile
+from citeflow.sources.tables import has_table
+from citeflow.sources.workspace import materialize
 
 _PREVIEWED = ("tickets", "checked_tickets", "people", "automobiles")
 
 
-def _for_each_table(data: Dataset, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _for_each_table(data: Dataset, describe: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     tables = {"tickets": data.tickets, "people": data.people, "automobiles": data.automobiles}
     described = [
-        describe(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+        describe(name, rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, described)
 
@@ -23,13 +25,18 @@ def _for_each_table(data: Dataset, describe: Callable[[DataFrame], DataFrame]) -
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the tickets and of both registers."""
     return _for_each_table(
-        Dataset(spark, data_dir), lambda rows: rows.agg(F.count("*").alias("row_count"))
+        Dataset(spark, data_dir), lambda _, rows: rows.agg(F.count("*").alias("row_count"))
     )
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows, nulls and exact distinct values for every column of the three tables."""
-    return _for_each_table(Dataset(spark, data_dir), column_profile)
+
+    def profile(name: str, rows: DataFrame) -> DataFrame:
+        # Raw files would be parsed again for every column.
+        return column_profile(rows if has_table(spark, data_dir, name) else materialize(rows, name))
+
+    return _for_each_table(Dataset(spark, data_dir), profile)
 
 
 def preview_tickets(spark: SparkSession, data_dir: str, *, k: int = 5, table: str = "tickets") -> DataFrame:
