@@ -2,6 +2,7 @@
 
 A ladder lists types from the narrowest on, each with a reader: given a text as SQL, it gives the SQL
 for the typed value, which is null if the text does not fit. What fits no type stays a string.
+Two types share no text unless they are neighbours and the later one takes all that the earlier one does.
 """
 
 from collections.abc import Callable, Mapping
@@ -44,6 +45,20 @@ def narrowest_type(text: str, ladder: Ladder) -> Column:
     return F.coalesce(*fitting, F.lit("string"))
 
 
+def ranked_sql(text: str, ladder: Ladder) -> str:
+    """The SQL for a struct of the ``rung`` of the first type that a text fits and that ``text``, or null for null.
+
+    The least and the greatest of some texts, so ranked, have the same narrowest type as all of them.
+    A text that fits no type may be very long, so the empty text stands for it.
+    """
+    rungs = [(read(text), text) for read in ladder.values()] + [(text, "''")]
+    cases = (
+        f"WHEN {value} IS NOT NULL THEN struct({rung} AS rung, {example} AS text)"
+        for rung, (value, example) in enumerate(rungs)
+    )
+    return f"CASE {' '.join(cases)} END"
+
+
 def typed_sql(text: str, type_name: str, ladder: Ladder) -> str:
     """The SQL for a text's value in the type that was inferred for it."""
     return ladder[type_name](text) if type_name in ladder else text

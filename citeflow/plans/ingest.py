@@ -1,6 +1,6 @@
 """Loading the raw files, and auditing what a lenient load would hide."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain.dataset import Dataset
@@ -125,8 +125,10 @@ def load_nested_xml(
     """
     output_dir = output_dir or new_folder(spark, "load_nested_xml")
     records = XmlRecords(RawFiles(None, pattern) if pattern else AUTOMOBILE_FILES, record)
-    table = publish(nested_xml.typed_table(records.read(spark, data_dir)), f"{output_dir}/records")
-    rows, damaged = table.agg(F.count("*"), F.count(nested_xml.DAMAGED)).first()
+    typed, counts = nested_xml.typed_table(records.read(spark, data_dir)), Observation()
+    counted = typed.observe(counts, F.count("*").alias("rows"), F.count(nested_xml.DAMAGED).alias("damaged"))
+    table = publish(counted, f"{output_dir}/records")
+    rows, damaged = counts.get["rows"], counts.get["damaged"]
     report(f"Loaded {rows} records, {damaged} of them damaged: {table.schema.simpleString()}")
     return nested_xml.describe(table)
 

@@ -1,11 +1,12 @@
 """A Spark session with the settings that suit these jobs. Callers may bring their own instead."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -45,6 +46,12 @@ def bytes_per_task(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table. Unlike ``createDataFrame``, this needs no Python on the executors."""
+    listed = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def side_by_side(
     action: Callable[[str, DataFrame], Any], tables: Mapping[str, DataFrame]
 ) -> dict[str, Any]:

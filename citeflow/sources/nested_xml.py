@@ -10,12 +10,13 @@ expressions that follow the inferred shape are written as SQL, which reaches Spa
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from citeflow.functions.value_types import ALL_TYPES, Ladder, typed_sql
+from citeflow.functions.value_types import ALL_TYPES, Ladder, ranked_sql, typed_sql
 from citeflow.operators.profiling import types_by_name
+from citeflow.session import small_table
 from citeflow.sources.workspace import materialize
 
 # No XML name holds a number sign, so these columns clash with none.
@@ -29,6 +30,7 @@ _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 _PROBE = "citeflow-probe"
+_RANKED = "#ranked"
 
 # A comment or instruction would cut a value in two. This pattern matches those, and captures CDATA sections.
 _ASIDE_OR_CDATA = r"(?s)<!--.*?-->|<\?.*?\?>|(<!\[CDATA\[.*?\]\]>)"
@@ -36,6 +38,9 @@ _ASIDE_OR_CDATA = r"(?s)<!--.*?-->|<\?.*?\?>|(<!\[CDATA\[.*?\]\]>)"
 # How a value of these types is spelled so that exactly the equal ones are spelled alike.
 _COMPARABLE = {"double": "string({} + 0d)", "timestamp": "string(unix_micros({}))"}
 
+# Each task reports on every path that it ranks while writing. To keep that small, wider records are read again.
+_MAX_RANKED_PATHS = 30
+
 
 def typed_table(records: DataFrame, ladder: Ladder = ALL_TYPES) -> DataFrame:
     """A row for each record from ``XmlRecords.read``, after its ``#file`` and its ``#record`` number.
@@ -48,8 +53,8 @@ def typed_table(records: DataFrame, ladder: Ladder = ALL_TYPES) -> DataFrame:
     parsed = F.from_xml("element", _shape(records), _OPTIONS)
     origin = F.col("file_name").alias(FILE), F.col("record").alias(RECORD)
     raw = records.select(*origin, F.inline(F.array(parsed)))
-    texts = materialize(_with_values(raw, lambda text, _: rf"nullif(btrim({text}, ' \t\r\n'), '')"))
-    values = _values_by_path(texts).select("place", F.col("path").alias("name"), F.explode("values").alias("value"))
+    trimmed = _with_values(raw, lambda text, _: rf"nullif(btrim({text}, ' \t\r\n'), '')")
+    texts, values = _stored_with_deciding_values(trimmed, ladder)
     types = types_by_name(values, ladder)
     return _with_values(texts, lambda text, path: typed_sql(text, types.get(path, "string"), ladder))
 
@@ -120,8 +125,8 @@ def _with_values(table: DataFrame, convert: Callable[[str, str], str]) -> DataFr
     )
 
 
-def _values_by_path(table: DataFrame) -> DataFrame:
-    """For each record and ``path``: the path's ``place`` and ``value_type``, and its ``values`` as text."""
+def _lists_by_path(table: DataFrame) -> list[tuple[str, str, str]]:
+    """Each path, its type, and the SQL that lists a record's values there as text."""
 
     def lists(value: str, data_type: DataType, path: str) -> Iterator[tuple[str, str, str]]:
         if isinstance(data_type, ArrayType):
@@ -135,10 +140,33 @@ def _values_by_path(table: DataFrame) -> DataFrame:
             spelled = _COMPARABLE.get(type_name, "string({})").format(value)
             yield path, type_name, f"if({value} IS NULL, array(), array({spelled}))"
 
+    return [entry for field in _value_columns(table) for entry in lists(f"`{field.name}`", field.dataType, field.name)]
+
+
+def _values_by_path(table: DataFrame) -> DataFrame:
+    """For each record and ``path``: the path's ``place`` and ``value_type``, and its ``values`` as text."""
     entries = [
-        F.struct(F.lit(path), F.lit(type_name), F.expr(values))
-        for field in _value_columns(table)
-        for path, type_name, values in lists(f"`{field.name}`", field.dataType, field.name)
+        F.struct(F.lit(path), F.lit(type_name), F.expr(values)) for path, type_name, values in _lists_by_path(table)
     ]
     listed = F.array(*entries).cast("array<struct<path: string, value_type: string, values: array<string>>>")
     return table.select(F.posexplode(listed).alias("place", "entry")).select("place", "entry.*")
+
+
+def _stored_with_deciding_values(texts: DataFrame, ladder: Ladder) -> tuple[DataFrame, DataFrame]:
+    """The texts, materialized, and the ``place``, ``name`` and ``value`` of those that decide each path's type.
+
+    A path's least and greatest value by rank are enough, and are found among all while they are written.
+    """
+    lists = {path: values for path, _, values in _lists_by_path(texts)}
+    if not 0 < len(lists) <= _MAX_RANKED_PATHS:
+        stored = materialize(texts)
+        return stored, _values_by_path(stored).selectExpr("place", "path AS name", "explode(values) AS value")
+    # Every task sends the observed expressions back to the driver, so the long one becomes a column first.
+    rank_all = f"texts -> transform(texts, text -> {ranked_sql('text', ladder)})"
+    ranked = texts.withColumn(_RANKED, F.expr(f"transform(array({', '.join(lists.values())}), {rank_all})"))
+    by_path = (F.col(_RANKED)[place] for place in range(len(lists)))
+    ends = F.array(*(F.array(F.min(F.array_min(ranks)), F.max(F.array_max(ranks)))["text"] for ranks in by_path))
+    found = Observation()
+    stored = materialize(ranked.observe(found, ends.alias("ends")).drop(_RANKED))
+    values = [(place, path, text) for place, (path, pair) in enumerate(zip(lists, found.get["ends"])) for text in pair]
+    return stored, small_table(texts.sparkSession, values, "place int, name string, value string")

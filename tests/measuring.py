@@ -1,8 +1,9 @@
 """What the steps of a physical plan have counted while they ran."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _nodes(node) -> Iterator:
@@ -19,3 +20,23 @@ def metric(collected: DataFrame, step: str, name: str) -> list[int]:
     """A metric of each step of one kind, in the plan of a frame that has been collected."""
     plan = collected._jdf.queryExecution().executedPlan()
     return [node.metrics().apply(name).value() for node in _nodes(plan) if node.nodeName() == step]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of an action read from their sources."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    in_jvm = context._jsc.sc()
+    in_jvm.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, in_jvm.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(in_jvm.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages if _ran(spark, stage))
+
+
+def _ran(spark: SparkSession, stage: int) -> bool:
+    # A long session soon forgets the stages that it skipped.
+    return spark.sparkContext.statusTracker().getStageInfo(stage) is not None

@@ -1,15 +1,20 @@
 """Loading XML without a schema, and looking into JSON beyond its schema. All files here are made up."""
 
 import json
+import logging
 from datetime import date, datetime
+from itertools import combinations_with_replacement
 
 import pytest
+from pyspark.sql import functions as F
 
+from citeflow.functions.value_types import ALL_TYPES, PLAIN_TYPES, narrowest_type, ranked_sql
 from citeflow.plans import ingest
 from citeflow.schemas import TICKET_FIELDS
 from citeflow.sources.stored import open_table
 from tests.building import raw_files, ticket, write_folder, write_tables
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import rows_read
 
 
 def load_xml(spark, folder, *records):
@@ -66,6 +71,35 @@ def test_each_path_gets_the_first_type_that_all_its_values_fit(strained_spark, t
     assert_same_rows(paths, [(name, kind, False, len(texts), count) for name, (kind, count, *texts) in values.items()])
 
 
+@pytest.mark.parametrize("ladder", [PLAIN_TYPES, ALL_TYPES])
+def test_the_least_and_greatest_text_by_rank_have_the_type_of_all(spark, ladder):
+    numbers = "-1", "+2", "9" * 19, "1.5", "1e999"
+    texts = None, "x", "true", *numbers, "0000-01-01", "0001-01-01", "9999-12-31", "2021-02-29", "2020-01-01 10:00:00"
+    trios = spark.createDataFrame(enumerate(combinations_with_replacement(texts, 3)), "trio int, texts array<string>")
+    every = trios.selectExpr("trio", "explode(texts) AS text")
+    ranked = F.expr(ranked_sql("text", ladder))
+    ends = every.groupBy("trio").agg(F.explode(F.array(F.min(ranked), F.max(ranked))["text"]).alias("text"))
+    assert_same_rows(*(rows_of(rows.groupBy("trio").agg(narrowest_type("text", ladder))) for rows in (ends, every)))
+
+
+def test_parsed_records_are_read_only_to_type_and_to_describe_them(spark, tmp_path, caplog):
+    records = ["<stop id='1'><at>2</at><at/></stop>"] * 997 + ["<stop/>", "<stop>&</stop>", "<stop><at>.5</at></stop>"]
+    data_dir, paths = write_folder(tmp_path, {"a.xml": "".join(records)}), []
+    with caplog.at_level(logging.INFO, "citeflow"):
+        read = rows_read(
+            spark, lambda: paths.extend(rows_of(ingest.load_nested_xml(spark, data_dir, pattern="*", record="stop")))
+        )
+    assert_same_rows(paths, [("@id", "bigint", False, 997, 1), ("at", "double", False, 998, 2)])
+    assert "Loaded 1000 records, 1 of them damaged" in caplog.text
+    assert 2 * len(records) <= read < 3 * len(records)
+
+
+def test_wide_records_are_typed_like_narrow_ones(spark, tmp_path):
+    names = [f"c{number}" for number in range(40)]
+    records = ("<stop>" + "".join(f"<{name}>{text}</{name}>" for name in names) + "</stop>" for text in ("1", "", ".5"))
+    assert_same_rows(load_xml(spark, tmp_path, *records)[0], [(name, "double", False, 2, 2) for name in names])
+
+
 def test_a_comment_does_not_cut_a_value_and_case_does_not_split_a_name(spark, tmp_path):
     records = "<stop><vin>1<!-- checked -->2<?page 3?>3</vin></stop>", "<stop><vin><![CDATA[<!-- 4 -->]]></vin></stop>"
     paths, table = load_xml(spark, tmp_path, *records, "<stop><VIN>123</VIN></stop>")
