Stop rereading tables in build_ticket_warehouse to count and validate

Symptom: build_ticket_warehouse read every source and every table it had written again only to count them, and validated each ticket three times.
Evidence: On 1.5 million stored tickets, the profiler gave 19,301,950 rows read, 48 scans, 36 stages and 497 MB shuffled; the reconciliation alone read 6.5 million rows.
Fix: Later steps reuse what the merge knows: tickets are validated there once and stored with only the columns needed, counts are taken by the tasks that write, and hot plates are sampled without running the officer join again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 997 -> 894 s, shuffle 4.78 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 5.69 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4056 -> 3563 s, shuffle 35.49 -> 34.76 GB, spill 0.00 -> 0.00 GB, read 63.33 -> 38.20 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1122 -> 842 s, shuffle 4.64 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 5.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,17 +1,17 @@
 """The whole load: every source consolidated into linked tables of tickets, people and vehicles."""
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.domain import registers, tickets
+from citeflow.operators.hot_keys import HotKeys
 from citeflow.operators.joins import skew_safe_join
 from citeflow.policy import DEFAULT_POLICY, Policy
 from citeflow.reporting import report_tables
 from citeflow.schemas import AUTOMOBILE_FIELDS, PERSON_FIELDS, TICKET_FIELDS
-from citeflow.session import side_by_side
+from citeflow.session import side_by_side, small_table
 from citeflow.sources import automobile_xml, people_csv, ticket_json
 from citeflow.sources.stored import publish
 from citeflow.sources.tables import read_table
@@ -35,21 +35,27 @@ def build_ticket_warehouse(
     """
     output_dir = output_dir or new_folder(spark, "build_ticket_warehouse")
     offered = _offered(spark, data_dir)
-    newest = dict(zip(_KEYS, materialize_all(**{name: _newest(rows, _KEYS[name]) for name, rows in offered.items()})))
-    checked = tickets.checked(newest["tickets"], policy)
+    merged = {name: _newest(rows, _KEYS[name]) for name, rows in offered.items()}
+    merged["tickets"] = _validated(merged["tickets"], policy)
+    # Rows are counted by the tasks that write them. Before a shuffle, a retried task would count twice.
+    intake = {name: Observation() for name in _KEYS}
+    newest = dict(zip(_KEYS, materialize_all(**{name: _count_intake(merged[name], intake[name]) for name in _KEYS})))
     rejects = [
-        _rejects(name, rows.where(F.isnull(_KEYS[name])), F.lit(f"Missing {_KEYS[name]}"))
+        _rejects(name, rows.where(F.isnull(_KEYS[name])), _missing_key(name), _content(name))
         for name, rows in offered.items()
     ]
-    rejects.append(_rejects("tickets", checked.where(~F.col("is_valid")), F.col("validation_errors")))
+    checked, reason = newest["tickets"], F.col("reason")
+    rejects.append(_rejects("tickets", checked.where(reason.isNotNull()), reason, F.col("content")))
     tables = {
-        "tickets": _linked(checked.where("is_valid"), newest["people"], newest["vehicles"], policy),
+        "tickets": _linked(checked.where(reason.isNull()), newest["people"], newest["vehicles"], policy),
         "people": newest["people"].select(*PERSON_FIELDS),
         "vehicles": newest["vehicles"].select(*AUTOMOBILE_FIELDS),
         "quarantine": reduce(DataFrame.union, rejects),
     }
-    written = side_by_side(lambda name, rows: publish(rows, f"{output_dir}/{name}"), tables)
-    _reconcile(offered, newest, written)
+    output = {name: Observation() for name in tables}
+    counted = {name: _count_output(name, rows, output[name]) for name, rows in tables.items()}
+    written = side_by_side(lambda name, rows: publish(rows, f"{output_dir}/{name}"), counted)
+    _reconcile(spark, intake, output)
     return written["tickets"]
 
 
@@ -78,16 +84,30 @@ def _offered(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _newest(offered: DataFrame, key: str) -> DataFrame:
-    """The winning row of each key, and how many others it has ``superseded``."""
-    winner, superseded = F.max(F.struct(*offered.columns)), F.count("*") - 1
-    grouped = offered.dropna(subset=key).groupBy(key).agg(
-        winner.alias("winner"), superseded.alias("superseded")
+    """The winning row of each key, and how many ``versions`` of it were offered."""
+    winner = F.max(F.struct(*offered.drop(key).columns))
+    grouped = offered.dropna(subset=key).groupBy(key).agg(winner.alias("winner"), F.count("*").alias("versions"))
+    return grouped.select(key, "winner.*", "versions")
+
+
+def _validated(newest: DataFrame, policy: Policy) -> DataFrame:
+    """What the ticket table needs of each ticket, and the ``reason`` and ``content`` of the invalid ones."""
+    is_invalid = ~F.col("is_valid")
+    reason, content = F.when(is_invalid, F.col("validation_errors")), F.when(is_invalid, _content("tickets"))
+    return tickets.checked(newest, policy).select(
+        "id", "issued_on", _PLATE, "fee", "officer_id", "versions", reason.alias("reason"), content.alias("content")
     )
-    return grouped.select("winner.*", "superseded")
 
 
-def _rejects(name: str, rows: DataFrame, reason: Column) -> DataFrame:
-    content = F.to_json(F.struct("origin", *_FIELDS[name]))
+def _missing_key(name: str) -> Column:
+    return F.lit(f"Missing {_KEYS[name]}")
+
+
+def _content(name: str) -> Column:
+    return F.to_json(F.struct("origin", *_FIELDS[name]))
+
+
+def _rejects(name: str, rows: DataFrame, reason: Column, content: Column) -> DataFrame:
     return rows.select(F.lit(name).alias("table_name"), reason.alias("reason"), content.alias("content"))
 
 
@@ -106,31 +126,35 @@ def _linked(valid: DataFrame, people: DataFrame, vehicles: DataFrame, policy: Po
     stops = valid.select(
         "id", F.col("issued_on").alias("day"), _PLATE, "fee", F.col("officer_id").alias("issuer")
     )
-    linked = skew_safe_join(skew_safe_join(stops, officers, "issuer", "left"), owned, _PLATE, "left")
+    issued = skew_safe_join(stops, officers, "issuer", "left")
+    linked = skew_safe_join(issued, owned, _PLATE, "left", left_hot=HotKeys(stops, _PLATE))
     return linked.select("id", "day", _PLATE, "fee", "officer_id", "vin", "owner_id", "owner_last_name")
 
 
-def _reconcile(
-    offered: dict[str, DataFrame], newest: dict[str, DataFrame], written: dict[str, DataFrame]
-) -> None:
-    def counted(name: str, rows: DataFrame, outcome: str, weight: Column = F.lit(1)) -> DataFrame:
-        return rows.select(
-            F.lit(name).alias("table_name"), F.lit(outcome).alias("outcome"), weight.alias("rows")
-        )
-
-    counts: Sequence[DataFrame] = [
-        part
-        for name in _KEYS
-        for part in (
-            counted(name, offered[name], "read"),
-            counted(name, written[name], "kept"),
-            counted(name, newest[name], "superseded", F.col("superseded")),
-            counted(name, written["quarantine"].where(F.col("table_name") == name), "quarantined"),
-        )
-    ]
-    outcomes = ["read", "kept", "superseded", "quarantined"]
-    totals = reduce(DataFrame.union, counts).groupBy("table_name").pivot("outcome", outcomes).sum("rows")
-    (totals,) = materialize_all(reconciliation=totals.fillna(0))
-    report_tables({"reconciliation": totals.orderBy("table_name")})
-    if not totals.where("read != kept + superseded + quarantined").isEmpty():
+def _count_intake(newest: DataFrame, counts: Observation) -> DataFrame:
+    keyed = F.zeroifnull(F.sum("versions"))
+    counted = newest.observe(counts, keyed.alias("keyed"), (keyed - F.count("*")).alias("superseded"))
+    return counted.drop("origin", "versions")
+
+
+def _count_output(name: str, rows: DataFrame, counts: Observation) -> DataFrame:
+    if name != "quarantine":
+        return rows.observe(counts, F.count("*").alias("kept"))
+    measures = []
+    for source in _KEYS:
+        is_own = F.col("table_name") == source
+        measures.append(F.count_if(is_own).alias(source))
+        measures.append(F.count_if(is_own & (F.col("reason") == _missing_key(source))).alias(f"keyless_{source}"))
+    return rows.observe(counts, *measures)
+
+
+def _reconcile(spark: SparkSession, intake: dict[str, Observation], output: dict[str, Observation]) -> None:
+    totals, rejected = [], output["quarantine"].get
+    for name in sorted(_KEYS):
+        merged = intake[name].get
+        read = merged["keyed"] + rejected[f"keyless_{name}"]
+        totals.append((name, read, output[name].get["kept"], merged["superseded"], rejected[name]))
+    schema = "table_name string, read bigint, kept bigint, superseded bigint, quarantined bigint"
+    report_tables({"reconciliation": small_table(spark, totals, schema)})
+    if any(read != sum(outcomes) for _, read, *outcomes in totals):
         raise RuntimeError("The rows read do not add up to those kept, superseded and quarantined")
