@@ -44,16 +44,17 @@ def winners_in_place(rows: DataFrame, key: str, precedence: str) -> DataFrame:
 def merge_changes(stored: DataFrame, incoming: DataFrame, key: str, precedence: str) -> DataFrame:
     """What merging would change: the structs ``before`` (null if new) and ``after``, per key.
 
-    ``stored`` has the current row of each incoming key that has one. Incoming rows that lose to it,
-    or repeat it, change nothing.
+    ``stored`` has the current row of each incoming key that has one, and may have those of other keys.
+    Incoming rows that lose to it, or repeat it, change nothing.
     """
-    row = _ranked_row(stored, precedence)
+    # Within a struct, a null key matches like any other.
+    row, boxed_key = _ranked_row(stored, precedence), F.struct(key).alias("_key")
     return (
-        stored.select(key, row.alias("before"), row.alias("after"))
-        .unionByName(incoming.select(key, row.alias("after")), allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-        .where(~F.col("after").eqNullSafe(F.col("before")))
+        incoming.groupBy(boxed_key)
+        .agg(F.max(row).alias("after"))
+        .join(stored.select(boxed_key, row.alias("before")), "_key", "left")
+        .where(F.isnull("before") | (F.col("after") > F.col("before")))
+        .select("_key.*", "before", "after")
     )
 
 

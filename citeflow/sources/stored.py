@@ -109,15 +109,16 @@ class StoredTable:
             kept = _without_keys(kept, key, self._read(*changes))
         return kept.unionByName(self._combined(changes))
 
-    def matching(self, rows: DataFrame) -> DataFrame:
+    def matching(self, rows: DataFrame, *, exact: bool = True) -> DataFrame:
         """The current rows whose key occurs in the given rows.
 
         The parts are cut down to those keys before they are combined. So the stored rows are not
         shuffled at all if Spark can broadcast the keys, and otherwise only those that pass a sieve.
+        Unless ``exact``, current rows of other keys may come too, which saves a join if the caller makes its own.
         """
-        return self._combined(self._live_parts(), rows)
+        return self._combined(self._live_parts(), rows, exact)
 
-    def _combined(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
+    def _combined(self, parts: Sequence[_Part], wanted: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """The rows of these parts, of each key only the newest, and only of the wanted rows' keys."""
         if not parts:
             # The limit lets the optimizer drop whatever is joined to a table that has no rows yet.
@@ -128,7 +129,8 @@ class StoredTable:
         if key:
             rows = rows.withColumn("_part", F.substring_index("_metadata.file_path", "/", -2))
         if wanted is not None:
-            rows = _with_keys(rows, self.key, wanted)
+            # Rows that still have to be combined are cut down fully, or unwanted ones would be shuffled twice.
+            rows = _with_keys(rows, self.key, wanted, exact or bool(key))
         if key:
             rows = rows.groupBy(*key).agg(
                 F.max_by(F.struct(*columns), "_part").alias("_row")
@@ -188,10 +190,12 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return stored.select(rows.columns) if partition_by else stored
 
 
-def _with_keys(rows: DataFrame, key: Sequence[str], others: DataFrame) -> DataFrame:
-    """The rows whose key occurs in the other rows."""
+def _with_keys(rows: DataFrame, key: Sequence[str], others: DataFrame, exact: bool) -> DataFrame:
+    """The rows whose key occurs in the other rows and, unless ``exact``, any more that pass a sieve."""
+    candidates, rest = _sieved(rows, key, others.select(*key))
+    if rest is not None and not exact:
+        return candidates
     keys = others.select(F.struct(*key).alias("_key")).distinct()
-    candidates, _ = _sieved(rows, key, others.select(*key))
     return candidates.join(keys, F.struct(*key) == F.col("_key"), "left_semi")
 
 

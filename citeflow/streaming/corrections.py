@@ -33,7 +33,7 @@ def _current_tickets(loaded: DataFrame, output_dir: str) -> StoredTable:
 
 def _changes(current: StoredTable, delivered: DataFrame) -> DataFrame:
     keyed = delivered.dropna(subset="id")
-    return merge_changes(current.matching(keyed), keyed, "id", "delivered_at")
+    return merge_changes(current.matching(keyed, exact=False), keyed, "id", "delivered_at")
 
 
 def _for_each_delivery(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.domain import tickets
+from citeflow.operators.versions import merge_changes
 from citeflow.plans import fees, merges, quality
 from citeflow.sources import filesystem, workspace
 from citeflow.sources.stored import StoredTable, open_table, publish
@@ -205,6 +206,18 @@ def test_a_lookup_finds_keys_that_are_given_in_another_type(strained_spark, tmp_
     assert rows_of(table.matching(strained_spark.range(2).toDF("value"))) == [("a", 1)]
 
 
+def test_a_merge_changes_only_the_keys_that_get_a_greater_row(strained_spark):
+    schema = "key string, value int, time int"
+    stored = [(None, 1, 1), ("", None, 1), ("same", None, None), ("newer", 1, 2), ("tied", 1, 1), ("other", 1, 1)]
+    incoming = [(None, None, 2), ("", 0, 1), ("same", None, None), ("newer", 9, 1), ("tied", None, 1), ("new", 1, None)]
+    frames = (strained_spark.createDataFrame(rows, schema) for rows in (stored, incoming * 2))
+    assert {key: rows for key, *rows in merge_changes(*frames, "key", "time").collect()} == {
+        None: [(1, None, 1), (2, None, None)],
+        "": [(1, "", None), (1, "", 0)],
+        "new": [None, (None, "new", 1)],
+    }
+
+
 def test_tickets_that_were_delivered_once_are_not_shuffled(strained_spark):
     once = [(str(n), str(n).ljust(1_000, "."), 1) for n in range(2_000)]
     repeated = [("resent", "same", 1)] * 2 + [("corrected", "old", 1), ("corrected", None, 2), (None, "no id", 1)]

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from citeflow import catalog
-from citeflow.sources.stored import StoredTable
+from citeflow.sources.stored import StoredTable, open_table
 from citeflow.streaming import alerts, corrections, loading, totals
 from tests import odd_rows
 from tests.building import add_rows, batch, ticket, utc, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, query_shared, rows_of
+from tests.measuring import rows_read
 
 STREAMED_TABLE = {
     loading.stream_load_ticket_files: "ticket_files",
@@ -92,6 +93,26 @@ def test_a_stop_between_two_tables_takes_a_correction_back_once(spark, tmp_path,
     assert_same_rows(rows_of(refreshed), [(2022, 3, 1, 30, 0, 0), (2022, 4, 0, 0, 1, 60)])
 
 
+def test_a_delivery_is_read_only_to_quarantine_sieve_and_merge_it(strained_spark, tmp_path, monkeypatch):
+    fresh = [ticket(id=str(number)) for number in range(994)]
+    odd = [None, ticket(id=None), ticket(id=""), ticket(id="newer"), ticket(speed_limit=None), ticket(speed_limit=5)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        tickets=[ticket(), ticket(), ticket(id=None), ticket(id="newer", delivered_at=utc("2025-01-01"))],
+        ticket_batches=[batch(1, "2024-01-01", fresh + odd), batch(2, "2024-01-01", None)],
+    )
+    apply, read = StoredTable.apply, []
+
+    def apply_and_count(table, changes, version):
+        read.append(rows_read(table.spark, lambda: apply(table, changes, version)))
+
+    monkeypatch.setattr(StoredTable, "apply", apply_and_count)
+    merged = corrections.upsert_ticket_batches(strained_spark, data_dir, output_dir=f"{tmp_path}/out")
+    assert_matches_sql(merged, corrections.upsert_ticket_batches, data_dir)
+    assert open_table(strained_spark, f"{tmp_path}/out/quarantine").read().count() == 3
+    assert sum(read) // len(fresh + odd) == 3
+
+
 def test_good_readings_that_arrive_later_lift_an_alert(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", tickets=[ticket(recorded_mph_over_limit=None)] * 5)
     output_dir = str(tmp_path / "out")
